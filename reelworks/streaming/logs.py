@@ -1,0 +1,116 @@
+"""Parquet tables that grow by one folder per micro-batch.
+
+A batch reads only the folders of earlier batches and overwrites only its own. When Spark replays it
+after a stop, it therefore writes the same rows again: nothing is lost or doubled. A batch also
+writes no more than it changes, where rewriting partitions would cost the whole table each time.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelworks.operators.joins import broadcast_if_few, join_null_safe
+from reelworks.schemas import Schema, ddl
+from reelworks.scratch import materialize
+from reelworks.sources import files
+from reelworks.sources.tables import no_rows
+
+COMPACT_EVERY = 64
+
+
+class AppendLog:
+    """Rows that are only ever added.
+
+    ``timeline`` is a date or number column in which the rows of one batch lie close together.
+    Lookups go by its range first, which lets Parquet skip most of the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, timeline: str) -> None:
+        self.spark, self.path, self.schema, self.timeline = spark, path, schema, timeline
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The batches that are completely written, or those of them below ``before``."""
+        markers = files.matching(self.spark, f"{self.path}/*/_SUCCESS")
+        written = sorted(int(marker.split("/")[-2]) for marker in markers)
+        return [batch_id for batch_id in written if before is None or batch_id < before]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` a batch."""
+        return self._select(self.batches(before), lambda rows: rows)
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, which has the timeline and other columns."""
+        keys = materialize(wanted.distinct())
+        count, first, last = keys.agg(F.count("*"), F.min(self.timeline), F.max(self.timeline)).first()
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            near = rows.where(F.col(self.timeline).between(F.lit(first), F.lit(last)))
+            return join_null_safe(near, broadcast_if_few(keys, count), keys.columns, "semi")
+
+        return self._select(self.batches(before), narrow)
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and read them back."""
+        stamped = rows.select(*self.schema, F.lit(batch_id).cast("bigint").alias("_batch"))
+        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(self._folder(batch_id))
+        return self._scan([batch_id]).drop("_batch")
+
+    def write_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store, and read back, the distinct rows that no earlier batch has stored."""
+        fresh = rows.select(*self.schema).distinct()
+        if self.batches(batch_id):
+            fresh = materialize(fresh)
+            fresh = join_null_safe(fresh, self.lookup(fresh, batch_id), fresh.columns, "anti")
+        return self.write(fresh, batch_id)
+
+    def _select(self, batches: Sequence[int], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return narrow(self._scan(batches)).drop("_batch")
+
+    def _scan(self, batches: Sequence[int]) -> DataFrame:
+        schema = {**self.schema, "_batch": "bigint"}
+        if not batches:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(ddl(schema)).parquet(*map(self._folder, batches))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{batch_id:09}"
+
+
+class UpsertLog(AppendLog):
+    """One row per key: the one that was written last.
+
+    Every ``COMPACT_EVERY``-th batch writes the whole table, so readers merge a bounded number of
+    folders and older ones may be expired. Look rows up only by columns that never change for a key.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, timeline: str, keys: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path, schema, timeline)
+        self.keys = keys
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace ``rows``, which has one row per key."""
+        if batch_id % COMPACT_EVERY == 0 and self.batches(batch_id):
+            rows = materialize(rows.select(*self.schema))
+            rows = rows.unionByName(join_null_safe(self.read(batch_id), rows.select(*self.keys), self.keys, "anti"))
+        self.write(rows, batch_id)
+
+    def merge(self, parts: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert partial results; ``combine`` makes one row of a key's stored row and its new part."""
+        if self.batches(batch_id):
+            parts = materialize(parts.select(*self.schema))
+            wanted = parts.select(*dict.fromkeys([self.timeline, *self.keys]))
+            parts = combine(parts.unionByName(self.lookup(wanted, batch_id)))
+        self.upsert(parts, batch_id)
+
+    def _select(self, batches: Sequence[int], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        whole = max((batch_id for batch_id in batches if batch_id % COMPACT_EVERY == 0), default=0)
+        needed = [batch_id for batch_id in batches if batch_id >= whole]
+        if len(needed) <= 1:
+            return super()._select(needed, narrow)
+        latest = F.max_by(F.struct(*(name for name in self.schema if name not in self.keys)), "_batch")
+        rows = narrow(self._scan(needed)).groupBy(*self.keys).agg(latest.alias("_latest"))
+        return rows.select(*self.keys, "_latest.*").select(*self.schema)
