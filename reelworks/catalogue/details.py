@@ -88,7 +88,7 @@ def fetch_outcomes(ids: DataFrame, responses: DataFrame, max_attempts: int = MAX
 
 
 def _answers(responses: DataFrame, max_attempts: int) -> DataFrame:
-    """Judge each response on its own, as if a client had reached it."""
+    """Read each response on its own, as if a client had reached it."""
     status, details = F.col("status"), F.col("details")
     body = F.when(status == HTTPStatus.OK, json.parse_strictly(F.col("body"), "struct<revenue variant>"))
     undecided = (status != HTTPStatus.OK) & (status < HTTPStatus.BAD_REQUEST)

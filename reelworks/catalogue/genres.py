@@ -47,16 +47,8 @@ def few_genre_names(genres: DataFrame, limit: int) -> list[str] | None:
     return sorted({row.genre_name for row in rows}) if len(rows) <= limit else None
 
 
-def unknown_ids(genre_ids: Column, genres: DataFrame) -> Column:
-    """The distinct non-null elements of a list that the dimension lacks."""
-    return F.array_except(genre_ids, F.array_append(_known_ids(genres), F.lit(None).cast("int")))
-
-
 def has_known_genre(genre_ids: Column, genres: DataFrame) -> Column:
     """Whether the dimension has any element of a list; never null."""
-    return F.coalesce(F.arrays_overlap(genre_ids, _known_ids(genres)), F.lit(False))
-
-
-def _known_ids(genres: DataFrame) -> Column:
-    """The dimension's ids as one value; it came as one answer of the service, so it is no larger."""
-    return genres.agg(F.collect_set("genre_id")).scalar()
+    # The dimension came as one answer of the service, so its ids fit into one value.
+    known = genres.agg(F.collect_set("genre_id")).scalar()
+    return F.coalesce(F.arrays_overlap(genre_ids, known), F.lit(False))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.functions import json
+from reelworks.operators.joins import Lookup, join_lookup
 
 LISTING = ["partition_month", "listing_id"]
 
@@ -87,7 +88,7 @@ def walk_listings(headers: DataFrame) -> DataFrame:
     return stops.select(*LISTING, state.alias("state"), pages_read.alias("pages_read"))
 
 
-def accepted_pages(pages: DataFrame, listings: DataFrame) -> DataFrame:
+def accepted_pages(pages: DataFrame, listings: Lookup) -> DataFrame:
     """The pages that the walks in ``listings`` have read."""
     read = F.col("page").between(1, F.col("pages_read"))
-    return pages.join(listings, LISTING).where(read).select(*pages.columns)
+    return join_lookup(pages, listings, LISTING).where(read).select(*pages.columns)

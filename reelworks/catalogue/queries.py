@@ -8,7 +8,7 @@ from reelworks.catalogue.grains import Catalogue
 from reelworks.catalogue.reports import GENRE_YEAR, TITLE_KEY
 from reelworks.functions import dates
 from reelworks.functions.stats import correlation_band
-from reelworks.operators.joins import lookup_side
+from reelworks.operators.joins import Lookup
 from reelworks.schemas import MEASURES
 from reelworks.sources.snapshot import Snapshot
 
@@ -17,7 +17,7 @@ def listed_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records on the pages of every complete listing, repeats included."""
     pages = Snapshot(spark, folder).read("discover_pages")
     complete = paging.walk_listings(paging.page_headers(pages)).where(F.col("state") == "complete")
-    accepted = paging.accepted_pages(pages, lookup_side(complete))
+    accepted = paging.accepted_pages(pages, Lookup.of(complete))
     return records.preview_records(accepted.withColumn("content", paging.page_results()), *paging.LISTING, "page")
 
 

@@ -6,7 +6,7 @@ JSON array of fitting records, and a delivery if all its chunks are.
 """
 
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,42 +19,46 @@ RAW_RECORD: Schema = {**RECORD, "release_date": "string"}
 TEXT_FIELDS = [name for name, kind in RAW_RECORD.items() if kind == "string"]
 REAL_FIELDS = [name for name, kind in RAW_RECORD.items() if kind == "double"]
 
-# The name of a text field, or an escaped letter that may spell one, before something other than text.
-MAYBE_NOT_TEXT = rf'"(?:{"|".join(TEXT_FIELDS)}|\w*\\u00[\w\\]*)"\s*+:\s*+[^"n]'
+# What a value other than text looks like once Spark has read it into a string column.
+MAYBE_NOT_TEXT = r"(?s)\A(?:true|false|-?[0-9][-+.0-9eE]*|\"-?Infinity\"|[\[{].*[\]}])\z"
 
 
-def typed_records(content: Column) -> Column:
-    """A chunk's records, with dates still as text; null unless all are objects of the right types."""
+def sound_records(content: Column) -> Column:
+    """A sound chunk's records, with dates still as text; null for any other chunk."""
+    return json.let(_typed(content), lambda records: F.when(_fault(content, records).isNull(), records))
 
-    def well_formed(record: Column) -> Column:
-        finite = [~F.abs(record[name]).eqNullSafe(float("inf")) for name in REAL_FIELDS]
-        return reduce(and_, finite, record.isNotNull())
 
-    records = json.parse_strictly(content, f"array<{struct_of(RAW_RECORD)}>")
-    checked = json.let(records, lambda parsed: F.when(F.forall(parsed, well_formed), parsed))
-    return F.when(~_has_mistyped_text(content), checked)
+def record_fault(element: Column) -> Column:
+    """For the JSON text of one element: 'bad_type', 'bad_date', or null if it is a fitting record."""
+    alone = F.concat(F.lit("["), element, F.lit("]"))
+    return json.let(_typed(alone), lambda records: _fault(alone, records))
 
 
-def _has_mistyped_text(content: Column) -> Column:
-    """Spark reads any value into a string column, so suspect chunks are parsed again, untyped."""
+def _typed(content: Column) -> Column:
+    return json.parse_strictly(content, f"array<{struct_of(RAW_RECORD)}>")
 
-    def mistyped(record: Column) -> Column:
-        values = [record[name] for name in TEXT_FIELDS]
-        return reduce(or_, [~(json.is_absent(value) | json.is_text(value)) for value in values])
 
-    untyped = json.parse_strictly(content, f"array<{json.untyped_struct(TEXT_FIELDS)}>")
-    return content.rlike(MAYBE_NOT_TEXT) & F.exists(untyped, mistyped)
+def _fault(content: Column, records: Column) -> Column:
+    """What is wrong with a chunk, given what typed parsing made of it."""
 
+    def out_of_range(record: Column) -> Column:
+        return record.isNull() | (F.greatest(*(F.abs(record[name]) for name in REAL_FIELDS)) == float("inf"))
 
-def has_fitting_date(record: Column) -> Column:
-    """Whether a typed record's release date is missing, null, '' or a real date."""
-    text = record["release_date"]
-    return text.isNull() | (text == "") | iso_date(text).isNotNull()
+    def suspect(record: Column) -> Column:
+        return reduce(or_, [record[name].rlike(MAYBE_NOT_TEXT) for name in TEXT_FIELDS])
 
+    def mistyped(record: Column) -> Column:
+        values = F.array(*(record[name] for name in TEXT_FIELDS))
+        return F.exists(values, lambda value: ~(json.is_absent(value) | json.is_text(value)))
 
-def sound_records(content: Column) -> Column:
-    """A sound chunk's records, with dates still as text; null for any other chunk."""
-    return json.let(typed_records(content), lambda typed: F.when(F.forall(typed, has_fitting_date), typed))
+    def misdated(record: Column) -> Column:
+        return (record["release_date"] != "") & iso_date(record["release_date"]).isNull()
+
+    # Typed parsing takes any value for text, so the few suspect chunks are parsed again, untyped.
+    untyped = json.parse_strictly(content, f"array<{json.untyped_struct(TEXT_FIELDS)}>")
+    not_text = F.exists(records, suspect) & (untyped.isNull() | F.exists(untyped, mistyped))
+    bad_type = records.isNull() | F.exists(records, out_of_range) | not_text
+    return F.when(bad_type, "bad_type").when(F.exists(records, misdated), "bad_date")
 
 
 def parse_chunks(chunks: DataFrame) -> DataFrame:

@@ -59,9 +59,11 @@ def merge_titles(rows: DataFrame, genres: DataFrame | None = None) -> DataFrame:
 
 def _names_by_mask(names: Sequence[str]) -> Column:
     """Gather a group's names as bits. A fixed-width state keeps Spark from sorting every row."""
-    listed = F.lit(names)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.array_position(listed, F.col("genre_name")))
-    return F.filter(listed, lambda _, index: F.getbit(F.bit_or(bit), index + 1) == 1)
+    # Spelled out, because a lambda would end code generation; as bytes, names need no escaping.
+    literals = [f"CAST(X'{name.encode().hex()}' AS STRING)" for name in names]
+    mask = f"bit_or(shiftleft(1L, array_position(array({', '.join(literals)}), genre_name)))"
+    picks = (f"if(getbit({mask}, {bit}) = 1, array({name}), array())" for bit, name in enumerate(literals, start=1))
+    return F.expr(f"concat({', '.join(picks)})")
 
 
 def split_genres(genres: Column) -> Column:
@@ -74,6 +76,11 @@ def by_genre_name(titles: DataFrame) -> DataFrame:
     return titles.withColumn("genre_name", F.explode("genre_names")).drop("genre_names", "genres")
 
 
+def with_logarithms(titles: DataFrame) -> DataFrame:
+    """The titles with a popularity above 0, with ``x``, its logarithm, and ``y``, that of revenue."""
+    return titles.where(F.col("popularity") > 0).withColumns({"x": F.ln("popularity"), "y": F.ln("revenue")})
+
+
 def genre_year_report(rows: DataFrame) -> DataFrame:
     """Means, distinct films and the correlation of popularity and revenue per genre and year."""
     return rows.groupBy(*GENRE_YEAR).agg(

@@ -5,9 +5,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.catalogue.reports import title_hash
+from reelworks.catalogue.reports import title_hash, with_logarithms
 from reelworks.functions.stats import floor_log2, pearson, varies
-from reelworks.operators.joins import lookup_side
+from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.operators.moments import merge_moments, moment_correlation, moments
 from reelworks.operators.ordering import is_middle, numbered, value_ranks
 from reelworks.schemas import MEASURES
@@ -17,18 +17,13 @@ PAIR = ["popularity", "revenue"]
 WINDOW_MONTHS = 12
 
 
-def with_logarithms(titles: DataFrame) -> DataFrame:
-    """The titles with a popularity above 0, with ``x``, its logarithm, and ``y``, that of revenue."""
-    return titles.where(F.col("popularity") > 0).withColumns({"x": F.ln("popularity"), "y": F.ln("revenue")})
-
-
 def rank_correlations(genre_titles: DataFrame) -> DataFrame:
     """Spearman's correlation per genre; tied values share the mean of their ranks."""
     ranked = materialize(genre_titles.select("genre_name", *PAIR))
     mean_rank = F.col("below") + (F.col("equal") + 1) / 2
     for measure, values in value_ranks(ranked, ["genre_name"], PAIR).items():
         keys = ["genre_name", measure]
-        ranked = ranked.join(values.select(*keys, mean_rank.alias(f"{measure}_rank")), keys)
+        ranked = join_lookup(ranked, Lookup.of(values.select(*keys, mean_rank.alias(f"{measure}_rank"))), keys)
     return ranked.groupBy("genre_name").agg(
         F.count("*").alias("nb_titles"), pearson("popularity_rank", "revenue_rank").alias("rank_correlation")
     )
@@ -75,7 +70,7 @@ def decile_revenues(genre_titles: DataFrame) -> DataFrame:
 
     edges = by_popularity.groupBy("genre_name").agg(*(edge(tenths) for tenths in range(1, 10)))
     decile = 1 + sum((F.col("popularity") > F.col(f"edge_{tenths}")).cast("int") for tenths in range(1, 10))
-    placed = by_popularity.join(lookup_side(edges), "genre_name").select(*rows.columns, decile.alias("decile"))
+    placed = join_lookup(by_popularity, Lookup.of(edges), ["genre_name"]).select(*rows.columns, decile.alias("decile"))
     return (
         numbered(placed, ["genre_name", "decile"], ["revenue", "tiebreak"])
         .groupBy("genre_name", "decile")

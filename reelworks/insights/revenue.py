@@ -10,7 +10,7 @@ from reelworks.catalogue.reports import GENRE_YEAR, TITLE_KEY, by_genre_name, ti
 from reelworks.functions.stats import ceil_div, floor_div
 from reelworks.insights.levels import level_name
 from reelworks.operators.itemsets import frequent_subsets
-from reelworks.operators.joins import lookup_side
+from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.operators.moments import merge_moments, moment_correlation, moments
 from reelworks.operators.ordering import first_per_group, is_lower_median, numbered, running_sums, value_ranks
 from reelworks.scratch import materialize
@@ -63,9 +63,11 @@ def leading_titles(genre_titles: DataFrame, count: int = LEADERS) -> DataFrame:
     # The highest figures alone decide every rank that counts, however many titles tie on them.
     highest = first_per_group(rows.select(*GENRE_YEAR, revenue), GENRE_YEAR, [revenue.desc()], count)
     podium = highest.groupBy(*GENRE_YEAR, revenue).agg(F.min("position").cast("bigint").alias("revenue_rank"))
-    leaders = rows.join(lookup_side(podium), [*GENRE_YEAR, "revenue"])
-    popularities = value_ranks(rows, GENRE_YEAR, ["popularity"])["popularity"]
-    return leaders.join(popularities, [*GENRE_YEAR, "popularity"]).select(
+    leaders = materialize(join_lookup(rows, Lookup.of(podium), [*GENRE_YEAR, "revenue"]))
+    standing = [*GENRE_YEAR, "popularity"]
+    ranks = value_ranks(rows, GENRE_YEAR, ["popularity"])["popularity"]
+    needed = ranks.join(leaders.select(*standing).distinct(), standing, "semi")
+    return join_lookup(leaders, Lookup.of(needed), standing).select(
         *rows.columns, "revenue_rank", (F.col("above") + 1).alias("popularity_rank")
     )
 
@@ -106,7 +108,7 @@ def outliers(genre_titles: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFra
     # Nine decimals, so that a quotient of exactly 20 is not flagged for an error in its last bit.
     quotient = F.round(F.col("ratio") / F.col("genre_median"), 9)
     direction = F.when(quotient > factor, "high").when(quotient < 1 / factor, "low")
-    flagged = rows.join(lookup_side(medians), "genre_name").withColumn("direction", direction)
+    flagged = join_lookup(rows, Lookup.of(medians), ["genre_name"]).withColumn("direction", direction)
     return flagged.where(F.col("direction").isNotNull())
 
 

@@ -1,63 +1,29 @@
-"""One ridge regression that separates the effects of popularity, genre and year on revenue.
+"""One regression that separates the effects of popularity, genre and year on revenue."""
 
-Spark reduces the titles to the normal equations, which have one unknown per genre and year, however
-many titles there are. Solving those gives the exact minimum.
-"""
+from math import exp
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.insights.association import with_logarithms
+from reelworks.catalogue.reports import with_logarithms
+from reelworks.operators.ridge import fit_ridge
 from reelworks.schemas import Schema
-from reelworks.sources.tables import from_rows
+from reelworks.sources.tables import from_rows, no_rows
 
 EFFECT: Schema = {"kind": "string", "term": "string", "factor": "double"}
 
 
 def revenue_effects(titles: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """The ``factor`` by which each term multiplies revenue; all but the intercept are penalised."""
-    cells = _normal_equations(titles).collect()
-    terms = sorted({(cell.row.kind, cell.row.term) for cell in cells})
-    place = {term: index for index, term in enumerate(terms)}
-    gram = np.diag([0.0 if kind == "intercept" else penalty for kind, _ in terms])
-    target = np.zeros(len(terms))
-    for cell in cells:
-        row, column = place[cell.row.kind, cell.row.term], place[cell.column.kind, cell.column.term]
-        gram[row, column] += cell.product
-        if row == column:
-            target[row] = cell.target
-    factors = np.exp(np.linalg.solve(gram, target))
-    return from_rows(titles.sparkSession, [(*term, factor) for term, factor in zip(terms, factors)], EFFECT)
-
-
-def _normal_equations(titles: DataFrame) -> DataFrame:
-    """The sums of products of every two terms that meet, and of each term with log revenue."""
-
-    def term(kind: str, name: Column, power: int = 0) -> Column:
-        """An input whose value is log popularity to the given power."""
-        return F.struct(F.lit(kind).alias("kind"), name.alias("term"), F.lit(power).alias("power"))
-
-    # Titles with the same genres and year differ only in x and y, so they are summed up first.
-    x, y = F.col("x"), F.col("y")
-    profiles = (
-        with_logarithms(titles)
-        .groupBy("genre_names", "release_year")
-        .agg(
-            F.array(F.count("*"), F.sum(x), F.sum(x * x)).alias("x_powers"),
-            F.array(F.sum(y), F.sum(x * y)).alias("y_products"),
-        )
-    )
-    year = term("year", F.col("release_year").cast("string"))
-    shared = F.array(term("intercept", F.lit("")), term("popularity", F.lit(""), power=1), year)
-    terms = F.concat(shared, F.transform("genre_names", lambda name: term("genre", name)))
-    return (
-        profiles.withColumn("terms", terms)
-        .withColumn("row", F.explode("terms"))
-        .withColumn("column", F.explode("terms"))
-        .groupBy("row", "column")
-        .agg(
-            F.sum(F.col("x_powers")[F.col("row.power") + F.col("column.power")]).alias("product"),
-            F.sum(F.col("y_products")[F.col("row.power")]).alias("target"),
-        )
-    )
+    """The ``factor`` by which each term multiplies revenue.
+
+    Log revenue is modelled as an intercept, a multiple of log popularity, and one coefficient for each
+    of the title's genres and for its year. All but the intercept are shrunk by ``penalty``.
+    """
+    genres = F.transform("genre_names", lambda name: F.concat(F.lit("genre:"), name))
+    tags = F.array_append(genres, F.concat(F.lit("year:"), F.col("release_year").cast("string")))
+    model = fit_ridge(with_logarithms(titles).withColumn("tags", tags), "y", ["x"], "tags", penalty)
+    if model is None:
+        return no_rows(titles.sparkSession, EFFECT)
+    coefficients = {"intercept:": model.intercept, "popularity:": model.slopes["x"], **model.effects}
+    factors = [(*tag.split(":", 1), exp(coefficient)) for tag, coefficient in coefficients.items()]
+    return from_rows(titles.sparkSession, factors, EFFECT)

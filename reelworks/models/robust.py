@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelworks.insights.association import with_logarithms
-from reelworks.operators.joins import broadcast_if_few
+from reelworks.catalogue.reports import with_logarithms
+from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.schemas import Schema
 from reelworks.scratch import materialize
 from reelworks.sources.tables import from_rows
@@ -89,13 +89,13 @@ def _descend(points: DataFrame, searches: Mapping[str, _Search]) -> None:
         if not searches:
             return
         lines = [(genre, search.centre, *search.trial) for genre, search in searches.items()]
-        trials = broadcast_if_few(from_rows(points.sparkSession, lines, LINE), len(lines))
+        trials = Lookup(from_rows(points.sparkSession, lines, LINE), len(lines))
         measured = {sums.genre_name: sums for sums in _huber_sums(points, trials).collect()}
         searches = {genre: search for genre, search in searches.items() if search.advance(measured[genre])}
     raise RuntimeError(f"no robust line after {MAX_PASSES} passes for {sorted(searches)}")
 
 
-def _huber_sums(points: DataFrame, lines: DataFrame) -> DataFrame:
+def _huber_sums(points: DataFrame, lines: Lookup) -> DataFrame:
     """Per genre: the mean loss, its downhill direction, and its curvature inside and beyond 1."""
     x = F.col("x") - F.col("centre")
     residual = F.col("y") - F.col("height") - F.col("slope") * x
@@ -106,7 +106,7 @@ def _huber_sums(points: DataFrame, lines: DataFrame) -> DataFrame:
         return F.array(F.avg(weight), F.avg(weight * x), F.avg(weight * x * x))
 
     return (
-        points.join(lines, "genre_name")
+        join_lookup(points, lines, ["genre_name"])
         .groupBy("genre_name")
         .agg(
             F.avg(clipped * (residual - clipped / 2)).alias("loss"),

@@ -9,9 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.catalogue.reports import TITLE_KEY
+from reelworks.catalogue.reports import TITLE_KEY, with_logarithms
 from reelworks.functions.stats import varies
-from reelworks.insights.association import with_logarithms
 from reelworks.scratch import materialize
 
 SEGMENTS = 6

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.scratch import materialize
 
 # A graph that has shrunk to this many edges (16 MB) is finished by one task.
@@ -26,13 +27,14 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     contractions = []
     edges = materialize(_simple(edges))
     while edges.count() > max_task_edges:
-        survivors = materialize(_choose_survivors(edges, seed=len(contractions)))
+        survivors = Lookup.of(_choose_survivors(edges, seed=len(contractions)))
         contractions.append(survivors)
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", survivors), "b", survivors)))
-    labels = materialize(_finish(edges))
+        half_drawn = materialize(_relabel(edges, "a", survivors))
+        edges = materialize(_simple(_relabel(half_drawn, "b", survivors)))
+    labels = _finish(edges)
     for survivors in reversed(contractions):
-        labels = materialize(_relabel(survivors, "component", labels))
-    return labels
+        labels = _relabel(survivors.rows, "component", Lookup.of(labels))
+    return materialize(labels)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -50,8 +52,8 @@ def _choose_survivors(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("vertex").agg(F.min_by("offer", "draw").alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.select("vertex", "component").toDF(column, "_label"), column, "left")
+def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
+    joined = join_lookup(rows, Lookup(labels.rows.toDF(column, "_label"), labels.size), [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 

@@ -1,34 +1,57 @@
-"""Join helpers."""
+"""Joins that broadcast only what has been counted, and spread hot keys when they must shuffle."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.scratch import materialize
 
 # About 100 MB as a hash table, for rows of a few keys and numbers.
 MAX_BROADCAST_ROWS = 1_000_000
+# A key is hot if it holds one row in this many of a sample, and is then spread over up to SALTS tasks.
+HOT_ONE_IN = 1000
+SAMPLE_FRACTION = 0.01
+SALTS = 512
 
 
-def fits_broadcast(row_count: int) -> bool:
-    """Whether this many narrow rows may be sent to every executor."""
-    return row_count <= MAX_BROADCAST_ROWS
+@dataclass(frozen=True)
+class Lookup:
+    """The narrow side of a join, with about one row per key: stored ``rows`` and their ``size``."""
 
+    rows: DataFrame
+    size: int
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcasting if ``row_count``, their known number, allows it."""
-    return F.broadcast(rows) if fits_broadcast(row_count) else rows
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute the rows once and count them."""
+        stored = materialize(rows)
+        return cls(stored, stored.count())
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be sent to every executor."""
+        return self.size <= MAX_BROADCAST_ROWS
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare narrow rows to be joined to a much larger table.
 
-    They are computed once and counted. Few are broadcast, so the large side is not shuffled.
-    Many are shuffled afresh, which lets adaptive execution split the large side's hot keys.
+def join_lookup(
+    rows: DataFrame, lookup: Lookup, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """An inner, left, semi or anti join of many ``rows``, of which one key may hold most, to a lookup.
+
+    A small lookup is broadcast, so the rows stay where they are. With a large one, the rows of hot
+    keys are salted and those keys' lookup rows are repeated once per salt.
     """
-    stored = materialize(rows)
-    return broadcast_if_few(stored, stored.count())
+    join = join_null_safe if null_safe else _join
+    if lookup.is_small:
+        return join(rows, F.broadcast(lookup.rows), keys, how)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    salts = F.when(key_hash.isin(_frequent_values(rows, key_hash)), SALTS).otherwise(1)
+    # Unlike a random number, the task's number is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,9 +61,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def update_from(rows: DataFrame, updates: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def update_from(rows: DataFrame, updates: Lookup, keys: Sequence[str], column: str) -> DataFrame:
     """Set ``column``, even to null, on every row whose key is in ``updates`` (one row per key)."""
-    assignments = updates.select(*keys, F.struct(column).alias("_update"))
+    assignments = Lookup(updates.rows.select(*keys, F.struct(column).alias("_update")), updates.size)
     update = F.col("_update")
     value = F.when(update.isNotNull(), update[column]).otherwise(F.col(column))
-    return rows.join(assignments, list(keys), "left").withColumn(column, value).select(*rows.columns)
+    return join_lookup(rows, assignments, keys, "left").withColumn(column, value).select(*rows.columns)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return left.join(right, list(keys), how)
+
+
+def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    """The hot values of a non-null expression; there are ``HOT_ONE_IN`` of them at most."""
+    counts = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0).rollup("value").count()
+    leading = dict(counts.orderBy(F.desc("count")).take(HOT_ONE_IN + 1))
+    sampled = leading.pop(None, 0)
+    return [found for found, count in leading.items() if count > 1 and count * HOT_ONE_IN >= sampled]

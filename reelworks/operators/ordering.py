@@ -1,8 +1,8 @@
 """Positions, running sums and exact medians over groups of any size.
 
 A window partitioned by genre sends a whole genre to one task. These operators instead sort all rows
-into even *slices* with a range shuffle, so a large group spans many tasks. Each slice works on its
-own rows and learns what precedes it from a table with one row per group and slice.
+with a range shuffle and cut them into *slices*, so a large group spans many tasks. Each slice works on
+its own rows and learns what precedes it from a table with one row per group and slice.
 
 Group columns must not be null.
 """
@@ -13,18 +13,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelworks.functions.stats import ceil_div, floor_div
-from reelworks.operators.joins import lookup_side
+from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.scratch import materialize
 
 SLICE = "_slice"
+# A slice holds at most 2**16 rows.
+SLICE_BITS = 16
 
 
 def sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add a slice number that never decreases along ``order``.
 
-    The slices' bounds come from a sample, so the result is stored: every reader sees the same ones.
+    The sort's ranges come from a sample, so the result is stored: every reader sees the same slices.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    serial = F.monotonically_increasing_id()
+    return materialize(rows.orderBy(*order).withColumn(SLICE, F.shiftright(serial, SLICE_BITS)))
 
 
 def earlier_slices(group: Sequence[str]) -> WindowSpec:
@@ -50,7 +53,7 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
         (before + 1 - F.col("_first")).alias("_offset"),
         F.sum("_rows").over(Window.partitionBy(*group)).alias("group_size"),
     )
-    return ordered.join(lookup_side(offsets), run).select(
+    return join_lookup(ordered, Lookup.of(offsets), run).select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "group_size"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelworks.catalogue import paging
 from reelworks.catalogue.genres import genre_entries, usable_genre_lists
-from reelworks.operators.joins import broadcast_if_few
+from reelworks.operators.joins import Lookup
 from reelworks.plans.outcome import Outcome
 from reelworks.schemas import TABLES
 from reelworks.scratch import materialize
@@ -37,7 +37,7 @@ def extract_months(warehouse: Warehouse, service: FilmService, months: Sequence[
     }
     done = sorted(set(months) - set(refused))
     if done:
-        walks = broadcast_if_few(listings, sum(tally["count"] for tally in tallies))
+        walks = Lookup(listings, sum(tally["count"] for tally in tallies))
         accepted = paging.accepted_pages(pages, walks).where(F.col("partition_month").isin(done))
         warehouse.landing.land(accepted.select("partition_month", paging.page_results().alias("content")))
     return Outcome(done, refused).logged("extract")

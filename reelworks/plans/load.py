@@ -12,7 +12,7 @@ from reelworks.functions.dates import looks_like_landing_name, month_token
 from reelworks.months import file_name, month_key
 from reelworks.plans.outcome import Outcome
 from reelworks.scratch import materialize
-from reelworks.sources.tables import gathered_by_month, in_months
+from reelworks.sources.tables import in_months
 from reelworks.sources.warehouse import Warehouse
 
 CURSOR_TABLE = "landing_cursor"
@@ -66,7 +66,7 @@ def store(warehouse: Warehouse, staged: Staged) -> Outcome:
     """Report the refused months, then replace the sound ones; an empty file clears its month."""
     outcome = staged.outcome.logged("load")
     if staged.filled:
-        warehouse.films.replace_months(gathered_by_month(staged.rows))
+        warehouse.films.replace_months(staged.rows)
     if staged.empty:
         warehouse.films.clear_months(staged.empty)
     return outcome

@@ -69,5 +69,5 @@ def backfill(warehouse: Warehouse, service: FilmService, first: date | str, last
     staged = load.stage_files(warehouse.landing.chunks(), extracted.done)
     updates = enrich.fetch_revenue(warehouse, service, staged.rows, staged.outcome.done)
     warehouse.films.add_column("revenue", MOVIE["revenue"])
-    loaded = load.store(warehouse, replace(staged, rows=updates.applied_to(staged.rows)))
+    loaded = load.store(warehouse, replace(staged, rows=updates.applied_for_writing(staged.rows)))
     return Outcome(loaded.done, {**extracted.refused, **loaded.refused})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelworks.catalogue import cleaning, reports
 from reelworks.catalogue.grains import Catalogue
-from reelworks.operators.joins import broadcast_if_few, join_null_safe
+from reelworks.operators.joins import Lookup, join_lookup, join_null_safe
 from reelworks.plans.updates import RevenueUpdates
 from reelworks.schemas import TABLES
 from reelworks.scratch import materialize
@@ -58,10 +58,10 @@ def refresh_genre_year_report(warehouse: Warehouse, before: Catalogue, updates:
     groups, first, last = affected.agg(F.count("*"), F.min("release_year"), F.max("release_year")).first()
     if not groups:
         return stored
-    affected = broadcast_if_few(affected, groups)
     films = before.films.where(F.col("release_date").between(date(first, 1, 1), date(last, 12, 31)))
     rows = replace(before, films=updates.applied_to(films)).genre_rows()
-    redone = reports.genre_year_report(join_null_safe(rows, affected, reports.GENRE_YEAR, "semi"))
+    touched = join_lookup(rows, Lookup(affected, groups), reports.GENRE_YEAR, "semi", null_safe=True)
+    redone = reports.genre_year_report(touched)
     carried = join_null_safe(stored, affected, reports.GENRE_YEAR, "anti")
     return publish_genre_year_report(warehouse, materialize(carried.unionByName(redone)))
 

@@ -16,7 +16,7 @@ from reelworks.sources.csv import read_csv
 from reelworks.sources.jdbc import Database, embedded_database_url
 from reelworks.sources.service import RecordedService
 from reelworks.sources.snapshot import AS_OF, LAST_MONTH, Snapshot
-from reelworks.sources.tables import gathered_by_month, no_rows
+from reelworks.sources.tables import no_rows
 from reelworks.sources.warehouse import Warehouse
 
 BACKFILL_FROM = date(2017, 1, 1)
@@ -28,11 +28,7 @@ RELOAD_COLUMNS = ["id", "title", "release_date", "genre_ids", "popularity", "par
 def working_copy(snapshot: Snapshot, *tables: str) -> Warehouse:
     """A scratch warehouse that starts with some of the snapshot's tables."""
     warehouse = Warehouse.scratch(snapshot.spark)
-    for table in tables:
-        if table == "movie":
-            warehouse.films.append(gathered_by_month(snapshot.read(table)))
-        else:
-            warehouse.replace(table, snapshot.read(table))
+    warehouse.restore(snapshot, tables)
     return warehouse
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.corrections import latest_corrections
-from reelworks.operators.joins import broadcast_if_few, fits_broadcast, update_from
+from reelworks.operators.joins import Lookup, join_lookup, update_from
 from reelworks.scratch import materialize
 from reelworks.sources.tables import MonthlyTable, gathered_by_month, in_months
 
@@ -28,19 +28,18 @@ class RevenueUpdates:
         figures = materialize(latest_corrections(batches))
         return cls(figures, dict(figures.groupBy("partition_month").count().collect()))
 
-    @property
-    def size(self) -> int:
-        """The number of figures."""
-        return sum(self.counts.values())
-
     def applied_to(self, films: DataFrame) -> DataFrame:
         """The film rows after the updates; none is added or removed."""
-        return update_from(films, broadcast_if_few(self.figures, self.size), KEY, "revenue")
+        return update_from(films, self._lookup("revenue"), KEY, "revenue")
+
+    def applied_for_writing(self, films: DataFrame) -> DataFrame:
+        """The same, for rows that were read month by month, gathered again if the join mixed them."""
+        updated = self.applied_to(films)
+        return updated if self._lookup("revenue").is_small else gathered_by_month(updated)
 
     def changed_rows(self, films: DataFrame) -> DataFrame:
         """The film rows whose revenue would change, each with its ``new_revenue``."""
-        figures = self.figures.select(*KEY, F.col("revenue").alias("new_revenue"))
-        matched = in_months(films, self.counts).join(broadcast_if_few(figures, self.size), KEY)
+        matched = join_lookup(in_months(films, self.counts), self._lookup("new_revenue"), KEY)
         return matched.where(~F.col("revenue").eqNullSafe(F.col("new_revenue")))
 
     def write_to(self, table: MonthlyTable) -> list[date]:
@@ -49,7 +48,8 @@ class RevenueUpdates:
         changed = self.changed_rows(films).select("partition_month").distinct()
         months = sorted(row.partition_month for row in changed.collect())
         if months:
-            updated = self.applied_to(in_months(films, months))
-            # A broadcast leaves the rows where they were read, month by month; a shuffle mixes them.
-            table.replace_months(updated if fits_broadcast(self.size) else gathered_by_month(updated))
+            table.replace_months(self.applied_for_writing(in_months(films, months)))
         return months
+
+    def _lookup(self, name: str) -> Lookup:
+        return Lookup(self.figures.select(*KEY, F.col("revenue").alias(name)), sum(self.counts.values()))

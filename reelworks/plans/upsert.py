@@ -22,7 +22,7 @@ KEYED_FILM: Schema = {
     "action": "string",
 }
 # Of a key's rows on one side, the greatest by these columns stands for it.
-PREFERENCE = ["vote_count", "popularity", "title"]
+RANKING = ["vote_count", "popularity", "title"]
 
 
 def keyed_table(warehouse: Warehouse) -> MonthlyTable:
@@ -46,16 +46,16 @@ def merge_landed(warehouse: Warehouse, chunks: DataFrame) -> Outcome:
 
 def _side(rows: DataFrame, landed: bool) -> DataFrame:
     keyed = rows.where(F.col("id").isNotNull())
-    return keyed.select("partition_month", "id", *PREFERENCE, "revenue", F.lit(landed).alias("landed"))
+    return keyed.select("partition_month", "id", *RANKING, "revenue", F.lit(landed).alias("landed"))
 
 
 def _one_row_per_key(rows: DataFrame) -> DataFrame:
     """Both sides meet in one aggregation: a landed row outranks stored ones and has no revenue."""
-    best = F.max(F.struct("landed", *PREFERENCE))
+    best = F.max(F.struct("landed", *RANKING))
     action = F.when(F.bool_and("landed"), "inserted").when(F.bool_or("landed"), "updated").otherwise("kept")
     return gathered_by_month(
         rows.groupBy("partition_month", "id").agg(
-            *(best[name].alias(name) for name in PREFERENCE),
+            *(best[name].alias(name) for name in RANKING),
             F.max("revenue").alias("revenue"),
             action.alias("action"),
         )

@@ -79,15 +79,11 @@ def faults(chunks: DataFrame) -> DataFrame:
     Records count from position 1; position 0 is a chunk that is no complete JSON array.
     """
 
-    def verdict(typed: Column) -> Column:
-        return F.when(typed.isNull(), "bad_type").when(~records.has_fitting_date(typed[0]), "bad_date")
-
     def fault(position: Column, content: Column, reason: Column) -> Column:
         return F.struct(position.alias("position"), reason.alias("reason"), content.alias("content"))
 
     def examine(element: Column, index: Column) -> Column:
-        alone = F.concat(F.lit("["), element, F.lit("]"))
-        return fault(index + 1, element, json.let(records.typed_records(alone), verdict))
+        return fault(index + 1, element, records.record_fault(element))
 
     # Only the few unsound chunks are taken apart; each element then faces the loader's own test.
     content = F.col("content")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.catalogue.genres import has_known_genre, unknown_ids
+from reelworks.catalogue.genres import has_known_genre
 from reelworks.catalogue.grains import Catalogue
+from reelworks.operators.joins import Lookup, join_lookup
 
 
 def load_counts(films: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -70,7 +71,10 @@ def column_profile(films: DataFrame) -> DataFrame:
 
 def repeated_films(films: DataFrame) -> DataFrame:
     """The films with several rows: how many are exact copies, and in what the others disagree."""
-    variants = films.where(F.col("id").isNotNull()).groupBy(*films.columns).agg(F.count("*").alias("rows"))
+    # Most films have one row. Finding that out from the ids alone spares comparing their texts.
+    ids = films.groupBy("id").count().where(F.col("count") > 1).select("id")
+    rows = join_lookup(films, Lookup.of(ids), ["id"], "semi")
+    variants = rows.groupBy(*films.columns).agg(F.count("*").alias("rows"))
     repeated = variants.groupBy("id").agg(
         F.sum("rows").alias("row_count"),
         F.sum(F.col("rows") - 1).alias("exact_copies"),
@@ -80,15 +84,18 @@ def repeated_films(films: DataFrame) -> DataFrame:
         F.count_distinct("revenue").alias("revenues"),
     )
     conflicting = F.greatest("titles", "release_years", "revenues") > 1
-    return repeated.where(F.col("row_count") > 1).withColumn("conflicting", conflicting)
+    return repeated.withColumn("conflicting", conflicting)
 
 
 def unknown_genres(films: DataFrame, genres: DataFrame) -> DataFrame:
     """The genre ids that the dimension lacks, with the rows that hold them and those they cost."""
     genre_ids = F.col("genre_ids")
+    is_first_mention = F.array_position(genre_ids, F.col("genre_id")) == F.col("index") + 1
     return (
-        films.withColumns({"unknown": unknown_ids(genre_ids, genres), "kept": has_known_genre(genre_ids, genres)})
-        .withColumn("genre_id", F.explode("unknown"))
+        films.select("*", F.posexplode(genre_ids).alias("index", "genre_id"))
+        .where(is_first_mention)
+        .join(genres, "genre_id", "anti")
+        .withColumn("kept", has_known_genre(genre_ids, genres))
         .groupBy("genre_id")
         .agg(
             F.count("*").alias("row_count"),

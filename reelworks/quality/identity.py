@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.components import connected_components
-from reelworks.operators.joins import lookup_side
+from reelworks.operators.joins import Lookup, join_lookup
 
 
 def identity_groups(films: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def identity_groups(films: DataFrame) -> DataFrame:
     groups = components.groupBy("component").agg(
         F.min("vertex").alias("group_id"), F.count("*").alias("group_size")
     )
-    members = components.join(lookup_side(groups), "component").withColumnRenamed("vertex", "id")
+    members = join_lookup(components, Lookup.of(groups), ["component"]).withColumnRenamed("vertex", "id")
     return (
         identified.select("id")
         .distinct()
@@ -39,4 +39,4 @@ def _links(films: DataFrame) -> DataFrame:
     clues = films.select("id", F.explode(F.array(poster, premiere)).alias("clue")).dropna()
     hubs = clues.groupBy("clue").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
     shared = hubs.where(F.col("hub") < F.col("last")).drop("last")
-    return clues.join(lookup_side(shared), "clue").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    return join_lookup(clues, Lookup.of(shared), ["clue"]).select(F.col("id").alias("a"), F.col("hub").alias("b"))

@@ -7,14 +7,17 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # One film or month may hold a third of the rows: splitting it is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job runs hundreds of small plans: keep their compiled code, and don't trace how each was built.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A monthly table has a few hundred folders at most, which is less than a listing job is worth.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """The active session as it is, or a new one. Without ``master``, ``spark-submit`` says where."""
     builder = SparkSession.builder.appName("reelworks").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()

@@ -10,6 +10,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``. The catalog and the file readers resolve relative paths differently."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _resolve(spark, pattern)

@@ -1,6 +1,6 @@
 """The film web service as the jobs see it: three tables of answers.
 
-Jobs never speak HTTP. They ask a service for answers and judge those with DataFrame code, so a live
+Jobs never speak HTTP. They ask a service for answers and evaluate those with DataFrame code, so a live
 service and a recording of it lead to the same results.
 """
 

@@ -1,5 +1,6 @@
 """The folder in which the jobs keep their tables, landed files and exports."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from reelworks.scratch import new_folder
 from reelworks.sources import files
 from reelworks.sources.csv import write_csv
 from reelworks.sources.landing import LandingFolder
-from reelworks.sources.tables import MonthlyTable
+from reelworks.sources.snapshot import Snapshot
+from reelworks.sources.tables import MonthlyTable, gathered_by_month
 
 
 class Warehouse:
@@ -17,7 +19,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = files.absolute(spark, root)
         self.landing = LandingFolder(spark, self.path("landing"))
 
     @classmethod
@@ -52,6 +54,13 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def restore(self, snapshot: Snapshot, tables: Collection[str] = ("movie", "genres")) -> None:
+        """Take over a snapshot's film table, month by month, and its genre dimension."""
+        if "movie" in tables:
+            self.films.replace_months(gathered_by_month(snapshot.read("movie")))
+        if "genres" in tables:
+            self.replace("genres", snapshot.read("genres"))
+
     def export(self, name: str, rows: DataFrame) -> str:
         """Replace the CSV export ``name`` and give its path."""
         path = self.path(f"exports/{name}.csv")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelworks.catalogue import records
 from reelworks.schemas import Schema, struct_of
 from reelworks.scratch import materialize
-from reelworks.sources.tables import gathered_by_month, in_months
+from reelworks.sources.tables import in_months
 from reelworks.sources.warehouse import Warehouse
 from reelworks.streaming.job import StreamJob
 
@@ -73,4 +73,4 @@ class FileIngest(StreamJob):
             # One row per calendar month at most.
             current = F.broadcast(standing.select("partition_month", "current.landed_at"))
             chunks = in_months(self.chunks.read(batch_id + 1), months).join(current, [*DELIVERY], "semi")
-            self.films.replace_months(gathered_by_month(records.film_rows(chunks)))
+            self.films.replace_months(records.film_rows(chunks))

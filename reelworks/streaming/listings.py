@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelworks.catalogue import paging
 from reelworks.catalogue.paging import LISTING
 from reelworks.operators.asof import join_next_event
+from reelworks.operators.joins import Lookup
 from reelworks.schemas import Schema
 from reelworks.scratch import materialize
 from reelworks.streaming.job import StreamJob
@@ -40,9 +41,9 @@ class ListingProgress(StreamJob):
         pages = self.pages.write(batch, batch_id)
         if self.pages.batches(batch_id):
             pages = materialize(pages.unionByName(self.pages.lookup(pages.select(*LISTING), batch_id)))
-        walks = materialize(paging.walk_listings(pages))
+        walks = Lookup.of(paging.walk_listings(pages))
         records = paging.accepted_pages(pages, walks).groupBy(*LISTING).agg(F.sum("records").alias("records"))
-        self.listings.upsert(walks.join(records, LISTING, "left").fillna(0, "records"), batch_id)
+        self.listings.upsert(walks.rows.join(records, LISTING, "left").fillna(0, "records"), batch_id)
 
     def result(self) -> DataFrame:
         return self.listings.read()

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.operators.joins import broadcast_if_few, join_null_safe
+from reelworks.operators.joins import Lookup, join_lookup, join_null_safe
 from reelworks.schemas import Schema, ddl
 from reelworks.scratch import materialize
 from reelworks.sources import files
@@ -46,7 +46,7 @@ class AppendLog:
 
         def narrow(rows: DataFrame) -> DataFrame:
             near = rows.where(F.col(self.timeline).between(F.lit(first), F.lit(last)))
-            return join_null_safe(near, broadcast_if_few(keys, count), keys.columns, "semi")
+            return join_lookup(near, Lookup(keys, count), keys.columns, "semi", null_safe=True)
 
         return self._select(self.batches(before), narrow)
 

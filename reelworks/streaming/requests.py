@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.details import is_error, is_throttled, wait_seconds
-from reelworks.operators.joins import lookup_side
+from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.operators.ordering import running_sums
 from reelworks.schemas import Schema
 from reelworks.scratch import materialize
@@ -94,8 +94,8 @@ class ThrottleEpisodes(StreamJob):
         first, last = map(F.lit, arrived.agg(F.min(minute), F.max(minute)).first())
         near = ~F.col("absorbed") & (last_minute + 1 >= first) & (minute - 1 <= last)
         stored = materialize(self.episodes.read(batch_id).where(near))
-        first, last = map(F.lit, stored.agg(F.least(F.min(minute), first), F.greatest(F.max(last_minute), last)).first())
-        redone = materialize(_episodes(self.film_minutes.read(batch_id + 1).where(minute.between(first, last))))
+        stretch = stored.agg(F.least(F.min(minute), first), F.greatest(F.max(last_minute), last)).first()
+        redone = materialize(_episodes(self.film_minutes.read(batch_id + 1).where(minute.between(*stretch))))
         return redone.unionByName(stored.join(redone, "started_at", "anti").withColumn("absorbed", F.lit(True)))
 
 
@@ -118,7 +118,7 @@ def _episodes(film_minutes: DataFrame) -> DataFrame:
     episode = (F.col("starts_before") + F.col("starts")).alias("episode")
     labels = running_sums(marked, [], ["minute"], ["starts"]).select("minute", episode)
     return (
-        film_minutes.join(lookup_side(labels), "minute")
+        join_lookup(film_minutes, Lookup.of(labels), ["minute"])
         .groupBy("episode")
         .agg(
             F.min("minute").alias("minute"),
