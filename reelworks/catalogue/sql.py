@@ -8,8 +8,14 @@ from reelworks.schemas import RECORD
 
 _WHOLE = "('BIGINT', 'UBIGINT')"
 
+# The cosine of the centred values. DuckDB's ``corr`` loses digits on large revenues that lie close together.
+PEARSON = """
+    CASE WHEN count(DISTINCT popularity) > 1 AND count(DISTINCT revenue) > 1 THEN list_cosine_similarity(
+        [x - avg(popularity) FOR x IN list(popularity)],
+        [(y * count(*)::HUGEINT - sum(revenue))::DOUBLE FOR y IN list(revenue)]) END"""
+
 # Needs ``films`` and ``dimension``.
-GRAINS_PART = """
+GRAINS_PART = f"""
 genre_rows AS (
     SELECT id, title, year(release_date)::INT AS release_year, genre_name, popularity, revenue,
            vote_average, vote_count, release_date
@@ -26,16 +32,11 @@ titles AS (
 genre_titles AS (SELECT *, unnest(names) AS genre_name FROM titles),
 genre_years AS (
     SELECT genre_name, release_year, avg(popularity) AS avg_popularity, avg(revenue) AS avg_revenue,
-           count(DISTINCT id) AS nb_films,
-           CASE WHEN count(DISTINCT popularity) > 1 AND count(DISTINCT revenue) > 1
-                THEN corr(popularity, revenue) END AS popularity_revenue_correlation
+           count(DISTINCT id) AS nb_films, {PEARSON} AS popularity_revenue_correlation
     FROM genre_rows GROUP BY genre_name, release_year)
 """
 STORED_GRAINS_PART = f"films AS (FROM movie), dimension AS (FROM genres), {GRAINS_PART}"
 
-PEARSON = """CASE WHEN count(DISTINCT popularity) > 1 AND count(DISTINCT revenue) > 1
-                  THEN corr(popularity, revenue) END"""
-
 PAGES_PART = """
 bodies AS (
     SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN body END::JSON AS doc FROM discover_pages),
