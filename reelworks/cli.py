@@ -1,20 +1,23 @@
 """Run one job on a warehouse. The exit status is 1 if a month or the genre list was refused."""
 
 import argparse
+import importlib
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.dashboard import panels
 from reelworks.dashboard.selection import Dashboard, Selection
 from reelworks.months import month_key
 from reelworks.plans import enrich, extract, load, monthly, publish
-from reelworks.plans.outcome import MonthRefused
+from reelworks.plans.outcome import Refused
 from reelworks.plans.updates import RevenueUpdates
 from reelworks.schemas import TABLES, ddl
+from reelworks.scratch import materialize
 from reelworks.session import build_session
 from reelworks.sources.http import TIMEOUT_SECONDS, Client
 from reelworks.sources.jdbc import Database
@@ -23,7 +26,11 @@ from reelworks.sources.live import WORKERS, LiveService
 from reelworks.sources.service import MAX_ATTEMPTS, FilmService, RecordedService
 from reelworks.sources.snapshot import Snapshot
 from reelworks.sources.warehouse import Warehouse
+from reelworks.streaming.corrections import CurrentRevenues
+from reelworks.streaming.films import GenreYearReport, RevenueQueue, TitleReport
 from reelworks.streaming.ingest import FileIngest
+from reelworks.streaming.listings import EnrichmentLag, ListingProgress
+from reelworks.streaming.requests import RequestHealth, ThrottleEpisodes
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +46,27 @@ PANELS: dict[str, Callable[[Dashboard], DataFrame]] = {
     "top": lambda shown: panels.top_rankings(shown.titles).orderBy("ranking", "position"),
     "listing": lambda shown: panels.title_listing(shown.titles).orderBy("position"),
 }
+REPORT_STREAMS = {"title-report": TitleReport, "genre-year-report": GenreYearReport}
+OTHER_STREAMS = {
+    "revenue-queue": RevenueQueue,
+    "current-revenues": CurrentRevenues,
+    "listing-progress": ListingProgress,
+    "enrichment-lag": EnrichmentLag,
+    "request-health": RequestHealth,
+    "throttle-episodes": ThrottleEpisodes,
+}
+QUERY_PACKAGES = ("plans", "dashboard", "quality", "insights", "models", "streaming", "catalogue")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of each package's ``queries`` module, as ``package.function``."""
+    modules = {package: importlib.import_module(f"reelworks.{package}.queries") for package in QUERY_PACKAGES}
+    return {
+        f"{package}.{name}": query
+        for package, module in modules.items()
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _restore(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -64,7 +92,7 @@ def _extract(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _refresh_genres(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace the genre dimension."""
     if not extract.refresh_genres(warehouse, _service(warehouse, args)):
-        raise SystemExit(1)
+        raise Refused("no usable genre list")
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -87,6 +115,17 @@ def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     FileIngest(warehouse).start(Inbox(warehouse.spark, args.inbox).arrivals(), every=args.every).awaitTermination()
 
 
+def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run or resume a streaming job on tables that grow by new Parquet files."""
+    spark, folder = warehouse.spark, warehouse.path(f"streams/{args.name}")
+    if args.name in REPORT_STREAMS:
+        job = REPORT_STREAMS[args.name](spark, folder, materialize(warehouse.read("genres")), args.as_of)
+    else:
+        job = OTHER_STREAMS[args.name](spark, folder)
+    job.start(*map(Snapshot(spark, args.source).stream, job.inputs), every=args.every).awaitTermination()
+    job.result().show(args.rows, truncate=False)
+
+
 def _correct(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Apply a Parquet table of correction batches to the film table."""
     batches = warehouse.spark.read.schema(ddl(TABLES["revenue_batches"])).parquet(args.batches)
@@ -113,6 +152,14 @@ def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
     PANELS[args.panel](shown).show(args.rows, truncate=False)
 
 
+def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a ready-made audit, analysis, model or rehearsal."""
+    rows = named_queries()[args.name](warehouse.spark, args.snapshot or warehouse.root)
+    if args.save_as:
+        rows = warehouse.replace(f"results/{args.save_as}", rows)
+    rows.show(args.rows, truncate=False)
+
+
 def _service(warehouse: Warehouse, args: argparse.Namespace) -> FilmService:
     if args.recorded:
         return RecordedService(Snapshot(warehouse.spark, args.recorded), args.attempts)
@@ -132,7 +179,7 @@ def _secret(variable: str) -> str:
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
-    service, dated, landed = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    service, dated, landed, repeated, printed = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source = service.add_mutually_exclusive_group(required=True)
     source.add_argument("--service-url", help=f"base URL of the live service; the token is ${TOKEN_VARIABLE}")
     source.add_argument("--recorded", help="snapshot folder whose recorded answers stand in for the service")
@@ -141,6 +188,8 @@ def build_parser() -> argparse.ArgumentParser:
     service.add_argument("--attempts", type=int, default=MAX_ATTEMPTS, help="tries per request")
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the reports' date")
     landed.add_argument("--inbox", help="folder of dropped JSON files to read instead of the landing folder")
+    repeated.add_argument("--every", help="an interval such as '1 minute'; without it, stop when caught up")
+    printed.add_argument("--rows", type=int, default=40, help="how many rows to print")
 
     parser = argparse.ArgumentParser(prog="reelworks", description=__doc__)
     parser.add_argument("warehouse", help="the warehouse's folder or URI")
@@ -163,19 +212,25 @@ def build_parser() -> argparse.ArgumentParser:
     command("load", _load, landed).add_argument("months", type=month_key, nargs="*")
     command("enrich", _enrich, service).add_argument("months", type=month_key, nargs="+")
     command("poll", _poll, landed)
-    watch = command("watch", _watch)
-    watch.add_argument("inbox")
-    watch.add_argument("--every", help="an interval such as '1 minute'; without it, stop when caught up")
+    command("watch", _watch, repeated).add_argument("inbox")
+    stream = command("stream", _stream, repeated, dated, printed)
+    stream.add_argument("name", choices=REPORT_STREAMS | OTHER_STREAMS)
+    stream.add_argument("source", help="the folder that holds a <table>.parquet folder for each input")
     command("correct", _correct).add_argument("batches")
     command("rebuild", _rebuild, dated)
     command("publish", _publish).add_argument("tables", nargs="+")
-    show = command("show", _show)
+    show = command("show", _show, printed)
     show.add_argument("panel", choices=PANELS)
     show.add_argument("--year-from", type=int)
     show.add_argument("--year-to", type=int)
     show.add_argument("--genre", action="append", default=[])
     show.add_argument("--title", action="append", default=[])
-    show.add_argument("--rows", type=int, default=40)
+    query, queries = command("query", _query, printed), named_queries()
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("--snapshot", help="folder of tables to read instead of the warehouse")
+    query.add_argument("--save-as", help="keep the whole result as this table under results/")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())
     return parser
 
 
@@ -186,7 +241,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("reelworks").setLevel(logging.INFO)
     try:
         args.job(Warehouse(build_session(), args.warehouse), args)
-    except MonthRefused as refusal:
+    except Refused as refusal:
         log.error("refused: %s", refusal)
         return 1
     return 0

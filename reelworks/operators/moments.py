@@ -20,10 +20,10 @@ MOMENTS: Schema = {
 
 
 def moments(left: str, right: str) -> list[Column]:
-    """The aggregates that summarise two non-null measures."""
+    """The aggregates that summarise two measures, of which a row has both or neither."""
     x, y = F.col(left).cast("double"), F.col(right).cast("double")
     return [
-        F.count("*").alias("n"),
+        F.count(x).alias("n"),
         F.avg(x).alias("mean_x"),
         F.avg(y).alias("mean_y"),
         F.regr_sxx(y, x).alias("sxx"),

@@ -78,7 +78,7 @@ def load_months(warehouse: Warehouse, chunks: DataFrame, months: Sequence[date]
 
 
 def load_month(warehouse: Warehouse, chunks: DataFrame, month: date | str) -> None:
-    """Load one month, or raise ``MonthRefused`` before anything is written."""
+    """Load one month, or raise ``Refused`` before anything is written."""
     load_months(warehouse, chunks, [month_key(month)]).raise_if_refused()
 
 
@@ -106,7 +106,7 @@ def poll_latest_file(warehouse: Warehouse, chunks: DataFrame) -> Poll:
 
 def read_cursor(warehouse: Warehouse) -> str | None:
     """The name of the file that polling loaded last."""
-    if not warehouse.has(CURSOR_TABLE):
+    if not warehouse.table(CURSOR_TABLE).exists():
         return None
     cursor = warehouse.read(CURSOR_TABLE, {"file_name": "string"}).first()
     return cursor and cursor.file_name

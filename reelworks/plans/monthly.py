@@ -7,7 +7,7 @@ from datetime import date
 
 from reelworks.months import month_key, month_range
 from reelworks.plans import enrich, extract, load, publish
-from reelworks.plans.outcome import Outcome
+from reelworks.plans.outcome import Outcome, Refused
 from reelworks.schemas import MOVIE
 from reelworks.sources import files
 from reelworks.sources.service import FilmService
@@ -32,7 +32,7 @@ def run_month(
     """
     month = month_key(month)
     steps = {
-        "genres": lambda: extract.refresh_genres(warehouse, service),
+        "genres": lambda: _refresh_or_keep_genres(warehouse, service),
         "extract": lambda: extract.extract_months(warehouse, service, [month]).raise_if_refused(),
         "load": lambda: load.load_month(warehouse, warehouse.landing.chunks(), month),
         "enrich": lambda: enrich.enrich_months(warehouse, service, [month]),
@@ -40,25 +40,31 @@ def run_month(
     }
     if stop_after is not None and stop_after not in steps:
         raise ValueError(f"stop_after must be one of {', '.join(steps)}")
-    notes = f"runs/{month}_{as_of}_{run_id or uuid.uuid4().hex}"
-    finished = {step for step in steps if warehouse.has(f"{notes}/{step}.finished")}
-    if warehouse.has(f"{notes}/enrich.begun") and "enrich" not in finished:
+    run_id = run_id or uuid.uuid4().hex
+    spark, notes = warehouse.spark, warehouse.path(f"runs/{month}_{as_of}_{run_id}")
+    finished = {step for step in steps if files.exists(spark, f"{notes}/{step}.finished")}
+    if files.exists(spark, f"{notes}/enrich.begun") and "enrich" not in finished:
         # The stop may have fallen while the month's files were being swapped.
         finished.discard("load")
 
     ran = []
     for step, run in steps.items():
         if step not in finished:
-            log.info("month %s: %s", month, step)
-            files.touch(warehouse.spark, warehouse.path(f"{notes}/{step}.begun"))
+            log.info("month %s, run %s: %s", month, run_id, step)
+            files.touch(spark, f"{notes}/{step}.begun")
             run()
-            files.touch(warehouse.spark, warehouse.path(f"{notes}/{step}.finished"))
+            files.touch(spark, f"{notes}/{step}.finished")
             ran.append(step)
         if step == stop_after:
             break
     return ran
 
 
+def _refresh_or_keep_genres(warehouse: Warehouse, service: FilmService) -> None:
+    if not extract.refresh_genres(warehouse, service) and not warehouse.table("genres").exists():
+        raise Refused("no usable genre list, and none is stored")
+
+
 def backfill(warehouse: Warehouse, service: FilmService, first: date | str, last: date | str) -> Outcome:
     """Extract, load and enrich every month from ``first`` to ``last``, all months side by side.
 

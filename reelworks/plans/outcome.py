@@ -8,8 +8,8 @@ from datetime import date
 log = logging.getLogger(__name__)
 
 
-class MonthRefused(RuntimeError):
-    """A month could not be extracted or loaded; nothing of it was changed."""
+class Refused(RuntimeError):
+    """A month or the genre list could not be taken in; nothing of it was changed."""
 
 
 @dataclass(frozen=True)
@@ -30,4 +30,4 @@ class Outcome:
     def raise_if_refused(self) -> None:
         """Stop the caller unless every month is done."""
         if self.refused:
-            raise MonthRefused("; ".join(f"{month}: {why}" for month, why in sorted(self.refused.items())))
+            raise Refused("; ".join(f"{month}: {why}" for month, why in sorted(self.refused.items())))

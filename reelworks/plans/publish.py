@@ -63,7 +63,7 @@ def refresh_genre_year_report(warehouse: Warehouse, before: Catalogue, updates:
     touched = join_lookup(rows, Lookup(affected, groups), reports.GENRE_YEAR, "semi", null_safe=True)
     redone = reports.genre_year_report(touched)
     carried = join_null_safe(stored, affected, reports.GENRE_YEAR, "anti")
-    return publish_genre_year_report(warehouse, materialize(carried.unionByName(redone)))
+    return publish_genre_year_report(warehouse, carried.unionByName(redone))
 
 
 def affected_groups(before: Catalogue, updates: RevenueUpdates) -> DataFrame:

@@ -9,9 +9,9 @@ from reelworks.catalogue import cleaning, corrections, details, history, records
 from reelworks.catalogue.grains import Catalogue
 from reelworks.months import month_key
 from reelworks.plans import enrich, extract, load, monthly, publish, upsert
-from reelworks.plans.outcome import MonthRefused
+from reelworks.plans.outcome import Refused
 from reelworks.plans.updates import RevenueUpdates
-from reelworks.schemas import MOVIE, Schema, ddl
+from reelworks.schemas import MOVIE, TABLES, Schema, ddl
 from reelworks.sources.csv import read_csv
 from reelworks.sources.jdbc import Database, embedded_database_url
 from reelworks.sources.service import RecordedService
@@ -25,7 +25,7 @@ REVENUE_COLUMNS = ["id", "title", "partition_month", "popularity", "revenue"]
 RELOAD_COLUMNS = ["id", "title", "release_date", "genre_ids", "popularity", "partition_month", "revenue"]
 
 
-def working_copy(snapshot: Snapshot, *tables: str) -> Warehouse:
+def _working_copy(snapshot: Snapshot, *tables: str) -> Warehouse:
     """A scratch warehouse that starts with some of the snapshot's tables."""
     warehouse = Warehouse.scratch(snapshot.spark)
     warehouse.restore(snapshot, tables)
@@ -51,11 +51,11 @@ def monthly_run_resumed(
 def _report_after(
     snapshot: Snapshot, month: date, as_of: date, stops: list[str | None], table: str, schema: Schema
 ) -> DataFrame:
-    warehouse = working_copy(snapshot, "movie", "genres")
+    warehouse = _working_copy(snapshot, "movie", "genres")
     try:
         for stop in stops:
             monthly.run_month(warehouse, RecordedService(snapshot), month, as_of, "rehearsal", stop)
-    except MonthRefused:
+    except Refused:
         return no_rows(snapshot.spark, schema)
     return warehouse.read(table, schema)
 
@@ -65,7 +65,7 @@ def backfill_months(
 ) -> DataFrame:
     """The film table after a range of months has been fetched again."""
     snapshot = Snapshot(spark, folder)
-    warehouse = working_copy(snapshot, "movie")
+    warehouse = _working_copy(snapshot, "movie")
     monthly.backfill(warehouse, RecordedService(snapshot), first, last)
     return warehouse.films.read().select(*RELOAD_COLUMNS)
 
@@ -80,15 +80,15 @@ def extract_months(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_genres(spark: SparkSession, folder: str) -> DataFrame:
     """The genre dimension after the recorded refreshes."""
     snapshot = Snapshot(spark, folder)
-    warehouse = working_copy(snapshot, "genres")
+    warehouse = _working_copy(snapshot, "genres")
     extract.refresh_genres(warehouse, RecordedService(snapshot))
-    return warehouse.read("genres")
+    return warehouse.read("genres", TABLES["genres"])
 
 
 def load_month(spark: SparkSession, folder: str, month: date | str = LAST_MONTH) -> DataFrame:
     """The film table after one month's file has been loaded, or refused."""
     snapshot = Snapshot(spark, folder)
-    warehouse = working_copy(snapshot, "movie")
+    warehouse = _working_copy(snapshot, "movie")
     load.load_months(warehouse, snapshot.read("landing_chunks"), [month_key(month)])
     return warehouse.films.read().select(*MOVIE)
 
@@ -96,7 +96,7 @@ def load_month(spark: SparkSession, folder: str, month: date | str = LAST_MONTH)
 def reload_landed_months(spark: SparkSession, folder: str) -> DataFrame:
     """The film table after every landed month has been loaded again."""
     snapshot = Snapshot(spark, folder)
-    warehouse = working_copy(snapshot, "movie")
+    warehouse = _working_copy(snapshot, "movie")
     load.load_months(warehouse, snapshot.read("landing_chunks"))
     return warehouse.films.read().select(*RELOAD_COLUMNS)
 
@@ -121,7 +121,7 @@ def upsert_landed_films(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_revenue(spark: SparkSession, folder: str, month: date | str = LAST_MONTH) -> DataFrame:
     """The film table after one month's missing revenue has been fetched."""
     snapshot = Snapshot(spark, folder)
-    warehouse = working_copy(snapshot, "movie")
+    warehouse = _working_copy(snapshot, "movie")
     enrich.enrich_months(warehouse, RecordedService(snapshot), [month_key(month)])
     return warehouse.films.read().select(*REVENUE_COLUMNS)
 
@@ -135,7 +135,7 @@ def revenue_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def apply_revenue_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The film table after all revenue corrections."""
     snapshot = Snapshot(spark, folder)
-    films = working_copy(snapshot, "movie").films
+    films = _working_copy(snapshot, "movie").films
     RevenueUpdates.of_batches(snapshot.read("revenue_batches")).write_to(films)
     return films.read().select(*REVENUE_COLUMNS)
 

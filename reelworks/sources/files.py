@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Without this option, a file stream passes over files a week older than the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""

@@ -1,7 +1,8 @@
 """Raw JSON files of film records.
 
-Every reader here gives *chunks*: rows of ``file_name``, ``landed_at`` and ``content``, a JSON array
-of records. All chunks with one name and time are a *delivery*; a later one replaces the file.
+Every reader here gives *chunks*: rows of ``file_name`` and ``content``, a JSON array of records. Where
+a file's history is known, they also have ``landed_at``. All chunks with one name and time are a
+*delivery*; a later one replaces the file.
 """
 
 from dataclasses import dataclass
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.dates import landing_name
 from reelworks.months import LANDING_PREFIX, LANDING_SUFFIX
-from reelworks.schemas import Schema
+from reelworks.schemas import Schema, ddl
 from reelworks.sources import files
 from reelworks.sources.tables import no_rows
 
-CHUNK: Schema = {"file_name": "string", "landed_at": "timestamp_ntz", "content": "string"}
+CHUNK: Schema = {"content": "string", "file_name": "string"}
 WHOLE_FILES = {"wholetext": "true", "pathGlobFilter": f"{LANDING_PREFIX}*{LANDING_SUFFIX}"}
 
 
@@ -37,11 +38,10 @@ class LandingFolder:
         writer.partitionBy("file_name").text(self.path)
 
     def chunks(self) -> DataFrame:
-        """The landed lines. Only a file's last delivery is kept, so all count as landed now."""
+        """The lines of the files that lie there now."""
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, CHUNK)
-        lines = self.spark.read.schema("content string, file_name string").text(self.path)
-        return lines.withColumn("landed_at", F.localtimestamp()).select(*CHUNK)
+        return self.spark.read.schema(ddl(CHUNK)).text(self.path)
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,11 @@ class Inbox:
 
     def chunks(self) -> DataFrame:
         """The files that lie there now."""
-        return self._as_chunks(self.spark.read.load(self.path, format="text", **WHOLE_FILES))
+        return self._as_chunks(self.spark.read.load(self.path, format="text", **WHOLE_FILES)).select(*CHUNK)
 
     def arrivals(self) -> DataFrame:
         """A stream of the files, each when its name is first seen."""
-        # By default the stream passes over files a week older than the newest one it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(**files.FILES_OF_ANY_AGE)
         return self._as_chunks(reader.load(self.path, format="text", **WHOLE_FILES))
 
     @staticmethod

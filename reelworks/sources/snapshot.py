@@ -1,7 +1,8 @@
 """A snapshot: a read-only folder with one ``<table>.parquet`` file or folder per source table.
 
 It holds the stored film and genre tables beside recordings of the web service and of the landing
-folder, so every job can be rehearsed on it without a network and without changing it.
+folder, so every job can be rehearsed on it without a network and without changing it. A warehouse
+names its tables the same way, so whatever needs only films and genres also runs on its folder.
 """
 
 from dataclasses import dataclass
@@ -10,12 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.schemas import TABLES, ddl
+from reelworks.sources.files import FILES_OF_ANY_AGE
 
 # The calendar that the ready-made queries assume for a snapshot unless they are told otherwise.
 FIRST_MONTH = date(2015, 1, 1)
 LAST_MONTH = date(2025, 12, 1)
 AS_OF = date(2026, 1, 1)
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -26,10 +30,13 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         """The whole table."""
-        return self.spark.read.schema(ddl(TABLES[table])).parquet(f"{self.folder}/{table}.parquet")
+        schema = TABLES[table]
+        return self.spark.read.schema(ddl(schema)).parquet(f"{self.folder}/{table}.parquet").selectExpr(*schema)
 
-    def stream(self, table: str, **options: str | int) -> DataFrame:
-        """The table's files as a stream; ``options`` such as ``maxBytesPerTrigger`` pace it."""
+    def stream(self, table: str) -> DataFrame:
+        """The table's files as a stream, in batches of a size that the cluster's cores share out well."""
         # The stream source takes a single file only if the path is a pattern.
-        pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(pattern)
+        schema, pattern = TABLES[table], f"{self.folder}/{{{table}.parquet}}"
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, **FILES_OF_ANY_AGE)
+        return reader.schema(ddl(schema)).parquet(pattern).selectExpr(*schema)

@@ -1,4 +1,4 @@
-"""Parquet tables divided by month."""
+"""Parquet tables that are replaced as a whole or month by month. A write that fails changes nothing."""
 
 import hashlib
 from collections.abc import Iterable, Sequence
@@ -38,12 +38,52 @@ def gathered_by_month(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "partition_month")
 
 
+def lies_by_month(stored: DataFrame) -> bool:
+    """Whether stored rows can be written without a shuffle: many tasks read them, each only a few months."""
+    shares = stored.select(F.spark_partition_id().alias("task"), "partition_month").distinct()
+    parts, tasks, months = shares.agg(F.count("*"), *map(F.approx_count_distinct, shares.columns)).first()
+    return parts <= 2 * (tasks + months) and 2 * tasks >= stored.sparkSession.sparkContext.defaultParallelism
+
+
+class WholeTable:
+    """A table under ``location`` that is replaced as a whole.
+
+    Spark empties a plain folder before it starts to write, but swaps a partition only when all tasks
+    have succeeded. The rows therefore lie in one partition, and stay readable during a rebuild.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location
+        self.folder = f"{location}/edition=current"
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return files.exists(self.spark, self.folder)
+
+    def read(self, schema: Schema | None = None) -> DataFrame:
+        """The rows stored now. Declaring their schema saves a look into the files."""
+        reader = self.spark.read.schema(ddl(schema)) if schema else self.spark.read
+        return reader.parquet(self.folder)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace the table by ``rows``, which may be read from it, and read it back."""
+        outgoing = f"{self.folder}/_outgoing"
+        if self.exists():
+            files.touch(self.spark, outgoing)
+        writer = rows.withColumn("edition", F.lit("current")).write.partitionBy("edition")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
+        # Without a single row, Spark has no partition to swap in.
+        if not self.exists() or files.exists(self.spark, outgoing):
+            no_rows(self.spark, dict(rows.dtypes)).write.parquet(self.folder, mode="overwrite")
+        return self.read(dict(rows.dtypes))
+
+
 class MonthlyTable:
     """A table in the session's catalog, with one folder per ``partition_month`` under ``location``.
 
     It is created if it is absent; months that already lie there are picked up. Spark stages new
-    months aside and moves them in when all tasks have succeeded, so a failed job changes nothing.
-    There must be only one writer at a time.
+    months aside and moves them in when all tasks have succeeded. There must be only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: Schema) -> None:

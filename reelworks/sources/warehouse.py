@@ -5,17 +5,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelworks.schemas import MOVIE, Schema, ddl
+from reelworks.schemas import MOVIE, Schema
 from reelworks.scratch import new_folder
 from reelworks.sources import files
 from reelworks.sources.csv import write_csv
 from reelworks.sources.landing import LandingFolder
 from reelworks.sources.snapshot import Snapshot
-from reelworks.sources.tables import MonthlyTable, gathered_by_month
+from reelworks.sources.tables import MonthlyTable, WholeTable, gathered_by_month, lies_by_month
 
 
 class Warehouse:
-    """Parquet tables under ``root``, beside ``landing/`` for raw JSON and ``exports/`` for CSV."""
+    """``<table>.parquet`` folders under ``root``, beside ``landing/`` for raw JSON and ``exports/`` for CSV."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -33,31 +33,30 @@ class Warehouse:
         return self.monthly_table("movie", MOVIE)
 
     def path(self, name: str) -> str:
-        """Where ``name`` lies."""
+        """Where the file or folder ``name`` lies."""
         return f"{self.root}/{name}"
 
-    def has(self, name: str) -> bool:
-        """Whether ``name`` has been written."""
-        return files.exists(self.spark, self.path(name))
-
     def monthly_table(self, name: str, schema: Schema) -> MonthlyTable:
         """A table that is replaced month by month; it is created if it is absent."""
-        return MonthlyTable(self.spark, self.path(name), schema)
+        return MonthlyTable(self.spark, self.path(f"{name}.parquet"), schema)
+
+    def table(self, name: str) -> WholeTable:
+        """A table that is replaced as a whole."""
+        return WholeTable(self.spark, self.path(f"{name}.parquet"))
 
     def read(self, name: str, schema: Schema | None = None) -> DataFrame:
-        """A table that ``replace`` wrote. Declaring its schema saves a look into its files."""
-        reader = self.spark.read.schema(ddl(schema)) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        """The rows of the whole table ``name``."""
+        return self.table(name).read(schema)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table as a whole by rows that are not read from it, and read it back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Replace the whole table ``name`` and read it back."""
+        return self.table(name).replace(rows)
 
     def restore(self, snapshot: Snapshot, tables: Collection[str] = ("movie", "genres")) -> None:
         """Take over a snapshot's film table, month by month, and its genre dimension."""
         if "movie" in tables:
-            self.films.replace_months(gathered_by_month(snapshot.read("movie")))
+            films = snapshot.read("movie")
+            self.films.replace_months(films if lies_by_month(films) else gathered_by_month(films))
         if "genres" in tables:
             self.replace("genres", snapshot.read("genres"))
 

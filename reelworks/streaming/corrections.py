@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelworks.catalogue.corrections import FILM_MONTH, PRECEDENCE, correction_pairs, prevailing_pair
 from reelworks.schemas import Schema
 from reelworks.streaming.job import StreamJob
+from reelworks.streaming.state import with_first_sightings
 
 FIGURE: Schema = {
     "partition_month": "date",
@@ -21,19 +22,17 @@ FIGURE: Schema = {
 class CurrentRevenues(StreamJob):
     """Per month and film, the figure that holds and the number of distinct batches that named it."""
 
+    inputs = ("revenue_batches",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.applied = self._append_log("applied_batches", {"batch_id": "bigint"}, "batch_id")
-        self.figures = self._upsert_log("revenues", FIGURE, "partition_month", FILM_MONTH)
+        self.figures = self._table("revenues", FIGURE, lambda rows: _prevailing(rows, F.sum("batches")))
 
     def prepare(self, corrections: DataFrame) -> DataFrame:
-        return corrections
+        return with_first_sightings(correction_pairs(corrections), [*FILM_MONTH, "batch_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self.applied.write_unseen(batch, batch_id)
-        pairs = correction_pairs(batch.dropDuplicates(["batch_id"]).join(unseen, "batch_id", "semi"))
-        parts = _prevailing(pairs, F.count_distinct("batch_id"))
-        self.figures.merge(parts, batch_id, lambda rows: _prevailing(rows, F.sum("batches")))
+        self.figures.write(_prevailing(batch, F.count_if("is_sighting")), batch_id)
 
     def result(self) -> DataFrame:
         return self.figures.read().drop("position")

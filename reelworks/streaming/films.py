@@ -4,95 +4,80 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.catalogue import cleaning, details, reports
-from reelworks.catalogue.reports import GENRE_YEAR
-from reelworks.operators.joins import join_null_safe
+from reelworks.catalogue.reports import GENRE_YEAR, GENRE_YEAR_REPORT
 from reelworks.operators.moments import MOMENTS, merge_moments, moment_correlation, moments
 from reelworks.schemas import Schema
+from reelworks.sources.tables import WholeTable, no_rows
 from reelworks.streaming.job import StreamJob
+from reelworks.streaming.state import first_sightings, with_first_sightings
+from reelworks.streaming.tables import latest_wins
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-GROUP: Schema = {"genre_name": "string", "release_year": "int"}
+SUMMARY: Schema = {"genre_name": "string", "release_year": "int", **MOMENTS, "nb_films": "bigint"}
+REQUEST: Schema = {"partition_month": "date", "id": "bigint"}
 
 
 class TitleReport(StreamJob):
     """The title report. Spark's state store merges the titles; those a batch touches are upserted."""
 
+    inputs = ("movie",)
+
     def __init__(self, spark: SparkSession, folder: str, genres: DataFrame, as_of: date) -> None:
         super().__init__(spark, folder)
         self.genres, self.since = genres, cleaning.first_year(as_of)
-        self.titles = self._upsert_log("titles", reports.TITLE_REPORT, "release_year", reports.TITLE_KEY)
+        self.titles = self._table("titles", reports.TITLE_REPORT, latest_wins(*reports.TITLE_KEY))
 
     def prepare(self, films: DataFrame) -> DataFrame:
         return reports.merge_titles(cleaning.genre_rows(films, self.genres, self.since))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.titles.upsert(batch, batch_id)
+        self.titles.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.titles.read()
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with the state on disk, as it outgrows the heap, unless the session names a store."""
-        if self.spark.conf.get(STATE_STORE_SETTING, None):
-            return super().start(*streams, every=every)
-        self.spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
-        try:
-            return super().start(*streams, every=every)
-        finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)
-
 
 class GenreYearReport(StreamJob):
-    """The genre and year report, from mergeable summaries and the films each group has counted."""
+    """The genre and year report, rewritten after each batch from mergeable summaries of its groups."""
+
+    inputs = ("movie",)
 
     def __init__(self, spark: SparkSession, folder: str, genres: DataFrame, as_of: date) -> None:
         super().__init__(spark, folder)
         self.genres, self.since = genres, cleaning.first_year(as_of)
-        self.counted = self._append_log("counted_films", {**GROUP, "id": "bigint"}, "release_year")
-        summary = {**GROUP, **MOMENTS, "nb_films": "bigint"}
-        self.groups = self._upsert_log("groups", summary, "release_year", GENRE_YEAR)
+        films = F.sum("nb_films").alias("nb_films")
+        self.summaries = self._table("summaries", SUMMARY, lambda rows: merge_moments(rows, GENRE_YEAR, films))
+        self.report = WholeTable(spark, f"{folder}/report")
 
     def prepare(self, films: DataFrame) -> DataFrame:
         rows = cleaning.genre_rows(films, self.genres, self.since)
-        return rows.select(*GENRE_YEAR, "id", "popularity", "revenue")
+        return with_first_sightings(rows.select(*GENRE_YEAR, "id", "popularity", "revenue"), [*GENRE_YEAR, "id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        newcomers = self.counted.write_unseen(batch.where(F.col("id").isNotNull()), batch_id)
-        parts = join_null_safe(
-            batch.groupBy(*GENRE_YEAR).agg(*moments("popularity", "revenue")),
-            newcomers.groupBy(*GENRE_YEAR).agg(F.count("*").alias("nb_films")),
-            GENRE_YEAR,
-            "left",
-        ).fillna(0, "nb_films")
-        films = F.sum("nb_films").alias("nb_films")
-        self.groups.merge(parts, batch_id, lambda rows: merge_moments(rows, GENRE_YEAR, films))
+        newcomers = F.count_if(F.col("is_sighting") & F.col("id").isNotNull()).alias("nb_films")
+        self.summaries.write(batch.groupBy(*GENRE_YEAR).agg(*moments("popularity", "revenue"), newcomers), batch_id)
+        figures = [*GENRE_YEAR, "mean_x", "mean_y", "nb_films", moment_correlation()]
+        self.report.replace(self.summaries.read(batch_id + 1).select(*figures).toDF(*GENRE_YEAR_REPORT))
 
     def result(self) -> DataFrame:
-        return self.groups.read().select(
-            *GENRE_YEAR,
-            F.col("mean_x").alias("avg_popularity"),
-            F.col("mean_y").alias("avg_revenue"),
-            "nb_films",
-            moment_correlation().alias("popularity_revenue_correlation"),
-        )
+        return self.report.read(GENRE_YEAR_REPORT) if self.report.exists() else no_rows(self.spark, GENRE_YEAR_REPORT)
 
 
 class RevenueQueue(StreamJob):
     """The queue of films to fetch revenue for: each once per month, appended when first seen."""
 
+    inputs = ("movie",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.queue = self._append_log("queue", {"partition_month": "date", "id": "bigint"}, "partition_month")
+        self.queue = self._table("queue", REQUEST)
 
     def prepare(self, films: DataFrame) -> DataFrame:
-        return details.pending_rows(films).where(F.col("id").isNotNull()).select("partition_month", "id")
+        return first_sightings(details.pending_rows(films).where(F.col("id").isNotNull()), [*REQUEST])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.queue.write_unseen(batch, batch_id)
+        self.queue.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()

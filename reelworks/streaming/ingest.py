@@ -12,6 +12,7 @@ from reelworks.scratch import materialize
 from reelworks.sources.tables import in_months
 from reelworks.sources.warehouse import Warehouse
 from reelworks.streaming.job import StreamJob
+from reelworks.streaming.tables import adding_up
 
 log = logging.getLogger(__name__)
 
@@ -27,20 +28,20 @@ class FileIngest(StreamJob):
     then falls back to an earlier delivery, which is why the records of all deliveries are kept.
     """
 
+    inputs = ("landing_chunks",)
+
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse.spark, warehouse.path("streams/file_ingest"))
         self.films = warehouse.films
-        self.chunks = self._append_log("chunks", {**DELIVERY, **PARSED}, "partition_month")
-        self.deliveries = self._upsert_log("deliveries", {**DELIVERY, **TOTALS}, "partition_month", [*DELIVERY])
+        self.chunks = self._table("chunks", {**DELIVERY, **PARSED})
+        self.deliveries = self._table("deliveries", {**DELIVERY, **TOTALS}, adding_up(*DELIVERY))
 
     def prepare(self, chunks: DataFrame) -> DataFrame:
         return records.parse_chunks(records.month_chunks(chunks)).select(*DELIVERY, *PARSED)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.chunks.write(batch, batch_id)
-        sums = [F.sum(total).alias(total) for total in TOTALS]
-        parts = arrived.groupBy(*DELIVERY).agg(*records.delivery_totals())
-        self.deliveries.merge(parts, batch_id, lambda rows: rows.groupBy(*DELIVERY).agg(*sums))
+        self.deliveries.write(arrived.groupBy(*DELIVERY).agg(*records.delivery_totals()), batch_id)
 
         standing = materialize(self._standing(batch_id + 1))
         earlier = {month.partition_month: month for month in self._standing(batch_id).collect()}

@@ -2,16 +2,23 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.schemas import Schema
-from reelworks.streaming.logs import AppendLog, UpsertLog
+from reelworks.streaming.state import state_on_disk
+from reelworks.streaming.tables import Step, StreamTable
 
 
 class StreamJob(ABC):
-    """A job that keeps all it knows in ``folder``; a new instance on the same folder resumes it."""
+    """A job that keeps all it knows in ``folder``; a new instance on the same folder resumes it.
+
+    It takes one stream for each of its ``inputs``, with the columns of the source table of that name.
+    """
+
+    inputs: ClassVar[Sequence[str]]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -32,15 +39,13 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or go on with a batch ``every`` interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").trigger(**trigger)
-        return writer.foreachBatch(self.absorb).start(checkpointLocation=f"{self.folder}/checkpoint")
+        with state_on_disk(self.spark):
+            return writer.foreachBatch(self.absorb).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and give the result."""
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def _append_log(self, name: str, schema: Schema, timeline: str) -> AppendLog:
-        return AppendLog(self.spark, f"{self.folder}/{name}", schema, timeline)
-
-    def _upsert_log(self, name: str, schema: Schema, timeline: str, keys: Sequence[str]) -> UpsertLog:
-        return UpsertLog(self.spark, f"{self.folder}/{name}", schema, timeline, keys)
+    def _table(self, name: str, schema: Schema, merge: Step | None = None) -> StreamTable:
+        return StreamTable(self.spark, f"{self.folder}/{name}", schema, merge)

@@ -12,6 +12,7 @@ from reelworks.operators.joins import Lookup
 from reelworks.schemas import Schema
 from reelworks.scratch import materialize
 from reelworks.streaming.job import StreamJob
+from reelworks.streaming.tables import latest_wins
 
 LISTING_KEY: Schema = {"partition_month": "date", "listing_id": "bigint"}
 PAGE: Schema = {**LISTING_KEY, "page": "int", "total_pages": "bigint", "records": "int"}
@@ -29,21 +30,24 @@ MATCH: Schema = {
 class ListingProgress(StreamJob):
     """Whether each listing is complete, failed or waiting. Only listings with a new page are walked."""
 
+    inputs = ("discover_pages",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.pages = self._append_log("pages", PAGE, "partition_month")
-        self.listings = self._upsert_log("listings", PROGRESS, "partition_month", LISTING)
+        self.pages = self._table("pages", PAGE)
+        self.listings = self._table("listings", PROGRESS, latest_wins(*LISTING))
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         return paging.page_contents(pages).withColumn("records", F.size("film_ids")).select(*PAGE)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         pages = self.pages.write(batch, batch_id)
-        if self.pages.batches(batch_id):
-            pages = materialize(pages.unionByName(self.pages.lookup(pages.select(*LISTING), batch_id)))
+        if batch_id > 0:
+            earlier = self.pages.lookup(pages.select(*LISTING), "partition_month", batch_id)
+            pages = materialize(pages.unionByName(earlier))
         walks = Lookup.of(paging.walk_listings(pages))
         records = paging.accepted_pages(pages, walks).groupBy(*LISTING).agg(F.sum("records").alias("records"))
-        self.listings.upsert(walks.rows.join(records, LISTING, "left").fillna(0, "records"), batch_id)
+        self.listings.write(walks.rows.join(records, LISTING, "left").fillna(0, "records"), batch_id)
 
     def result(self) -> DataFrame:
         return self.listings.read()
@@ -56,10 +60,12 @@ class EnrichmentLag(StreamJob):
     answer, arrives.
     """
 
+    inputs = ("discover_pages", "detail_responses")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.answers = self._append_log("answers", ANSWER, "day")
-        self.matches = self._upsert_log("matches", MATCH, "day", ["response_id", "movie_id"])
+        self.answers = self._table("answers", ANSWER)
+        self.matches = self._table("matches", MATCH, latest_wins("response_id", "movie_id"))
 
     def prepare(self, pages: DataFrame, responses: DataFrame) -> DataFrame:
         film = F.explode(F.array_distinct(F.array_compact("film_ids"))).alias("movie_id")
@@ -74,9 +80,9 @@ class EnrichmentLag(StreamJob):
         answers = self.answers.write(arrived, batch_id)
         listed = events.where(~is_answer).withColumnRenamed("fetched_at", "listed_at")
         listed = listed.withColumns({"answered_at": F.lit(None).cast("timestamp_ntz"), "is_new": F.lit(True)})
-        if self.matches.batches(batch_id):
-            earlier_listed = self.matches.lookup(_film_days(answers, -1), batch_id)
-            answers = answers.unionByName(self.answers.lookup(_film_days(listed, 1), batch_id))
+        if batch_id > 0:
+            earlier_listed = self.matches.lookup(_film_days(answers, -1), "day", batch_id)
+            answers = answers.unionByName(self.answers.lookup(_film_days(listed, 1), "day", batch_id))
             listed = listed.unionByName(earlier_listed.withColumn("is_new", F.lit(False)))
 
         next_answer, known = F.col("next_answer"), F.col("answered_at")
@@ -84,7 +90,7 @@ class EnrichmentLag(StreamJob):
         earliest = F.least(known, F.when(in_time, next_answer))
         matched = join_next_event(listed, answers, "movie_id", "listed_at", "next_answer")
         changed = matched.where(F.col("is_new") | ~earliest.eqNullSafe(known))
-        self.matches.upsert(changed.withColumn("answered_at", earliest), batch_id)
+        self.matches.write(changed.withColumn("answered_at", earliest), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("day")

@@ -1,5 +1,7 @@
 """Each streaming job run over a snapshot's tables until it has caught up."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,16 @@ from reelworks.sources.warehouse import Warehouse
 from reelworks.streaming.corrections import CurrentRevenues
 from reelworks.streaming.films import GenreYearReport, RevenueQueue, TitleReport
 from reelworks.streaming.ingest import FileIngest
+from reelworks.streaming.job import StreamJob
 from reelworks.streaming.listings import EnrichmentLag, ListingProgress
 from reelworks.streaming.requests import RequestHealth, ThrottleEpisodes
 
 
+def _caught_up(job: type[StreamJob], snapshot: Snapshot, *settings: object) -> DataFrame:
+    started = job(snapshot.spark, new_folder(snapshot.spark, "stream"), *settings)
+    return started.catch_up(*map(snapshot.stream, job.inputs))
+
+
 def file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """An empty film table after the landing folder's history has streamed into it."""
     films = FileIngest(Warehouse.scratch(spark)).catch_up(Snapshot(spark, folder).stream("landing_chunks"))
@@ -22,51 +30,43 @@ def file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return films.select(landing_name(month).alias("file_name"), month, *fields)
 
 
-def genre_year_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def genre_year_statistics(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The genre and year report, kept current while film rows stream in."""
     snapshot = Snapshot(spark, folder)
-    job = GenreYearReport(spark, new_folder(spark, "stream"), snapshot.read("genres"), AS_OF)
-    return job.catch_up(snapshot.stream("movie"))
+    return _caught_up(GenreYearReport, snapshot, snapshot.read("genres"), as_of)
 
 
-def title_report(spark: SparkSession, folder: str) -> DataFrame:
+def title_report(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The title report, upserted while film rows stream in."""
     snapshot = Snapshot(spark, folder)
-    job = TitleReport(spark, new_folder(spark, "stream"), snapshot.read("genres"), AS_OF)
-    return job.catch_up(snapshot.stream("movie"))
+    return _caught_up(TitleReport, snapshot, snapshot.read("genres"), as_of)
 
 
 def pending_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue fetcher's queue, fed from arriving film rows."""
-    return RevenueQueue(spark, new_folder(spark, "stream")).catch_up(Snapshot(spark, folder).stream("movie"))
+    return _caught_up(RevenueQueue, Snapshot(spark, folder))
 
 
 def revenue_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Each film's current revenue, from correction batches that come late and twice."""
-    job = CurrentRevenues(spark, new_folder(spark, "stream"))
-    return job.catch_up(Snapshot(spark, folder).stream("revenue_batches"))
+    return _caught_up(CurrentRevenues, Snapshot(spark, folder))
 
 
 def listing_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Which listings are complete, failed or still waiting, as pages arrive out of order."""
-    job = ListingProgress(spark, new_folder(spark, "stream"))
-    return job.catch_up(Snapshot(spark, folder).stream("discover_pages"))
+    return _caught_up(ListingProgress, Snapshot(spark, folder))
 
 
 def request_health(spark: SparkSession, folder: str) -> DataFrame:
     """The health of the details service in ten-minute windows."""
-    job = RequestHealth(spark, new_folder(spark, "stream"))
-    return job.catch_up(Snapshot(spark, folder).stream("detail_responses"))
+    return _caught_up(RequestHealth, Snapshot(spark, folder))
 
 
 def throttle_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The spells of rate limiting, and how much waiting each demanded."""
-    job = ThrottleEpisodes(spark, new_folder(spark, "stream"))
-    return job.catch_up(Snapshot(spark, folder).stream("detail_responses"))
+    return _caught_up(ThrottleEpisodes, Snapshot(spark, folder))
 
 
 def enrichment_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Listed films matched with their detail answers, and those that got none within a day."""
-    snapshot = Snapshot(spark, folder)
-    job = EnrichmentLag(spark, new_folder(spark, "stream"))
-    return job.catch_up(snapshot.stream("discover_pages"), snapshot.stream("detail_responses"))
+    return _caught_up(EnrichmentLag, Snapshot(spark, folder))

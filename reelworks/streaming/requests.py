@@ -11,11 +11,13 @@ from reelworks.operators.ordering import running_sums
 from reelworks.schemas import Schema
 from reelworks.scratch import materialize
 from reelworks.streaming.job import StreamJob
+from reelworks.streaming.state import with_first_sightings
+from reelworks.streaming.tables import adding_up, latest_wins
 
-WINDOW: Schema = {"day": "date", "window_start": "timestamp_ntz"}
-COUNTS: Schema = dict.fromkeys(
-    ("requests", "succeeded", "throttled", "errors", "timeouts", "nb_films"), "bigint"
-)
+WINDOW: Schema = {
+    "window_start": "timestamp_ntz",
+    **dict.fromkeys(("requests", "succeeded", "throttled", "errors", "timeouts", "nb_films"), "bigint"),
+}
 SPELL: Schema = {
     "started_at": "timestamp_ntz",
     "ended_at": "timestamp_ntz",
@@ -29,32 +31,31 @@ EPISODE: Schema = {"minute": "bigint", **SPELL, "nb_films": "bigint", "absorbed"
 class RequestHealth(StreamJob):
     """Successes, rate limits, errors, timeouts and distinct films per window of time."""
 
+    inputs = ("detail_responses",)
+
     def __init__(self, spark: SparkSession, folder: str, window: str = "10 minutes") -> None:
         super().__init__(spark, folder)
         self.window = window
-        self.counted = self._append_log("counted_films", {**WINDOW, "movie_id": "bigint"}, "day")
-        self.windows = self._upsert_log("windows", {**WINDOW, **COUNTS}, "day", ["window_start"])
+        self.windows = self._table("windows", WINDOW, adding_up("window_start"))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         start = F.window("fetched_at", self.window)["start"].alias("window_start")
-        return responses.select(start, "movie_id", "status").withColumn("day", F.col("window_start").cast("date"))
+        return with_first_sightings(responses.select(start, "movie_id", "status"), ["window_start", "movie_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        status = F.col("status")
-        answers = batch.groupBy(*WINDOW).agg(
-            F.count("*").alias("requests"),
+        status, is_request = F.col("status"), ~F.col("is_sighting")
+        counts = batch.groupBy("window_start").agg(
+            F.count_if(is_request).alias("requests"),
             F.count_if(status == HTTPStatus.OK).alias("succeeded"),
             F.count_if(is_throttled(status)).alias("throttled"),
             F.count_if(is_error(status)).alias("errors"),
-            F.count_if(status.isNull()).alias("timeouts"),
+            F.count_if(is_request & status.isNull()).alias("timeouts"),
+            F.count_if("is_sighting").alias("nb_films"),
         )
-        films = self.counted.write_unseen(batch, batch_id).groupBy(*WINDOW).agg(F.count("*").alias("nb_films"))
-        parts = answers.join(films, [*WINDOW], "left").fillna(0, "nb_films")
-        sums = [F.sum(count).alias(count) for count in COUNTS]
-        self.windows.merge(parts, batch_id, lambda rows: rows.groupBy(*WINDOW).agg(*sums))
+        self.windows.write(counts, batch_id)
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("day")
+        return self.windows.read()
 
 
 class ThrottleEpisodes(StreamJob):
@@ -64,10 +65,12 @@ class ThrottleEpisodes(StreamJob):
     touches; an episode that a late answer has joined to an earlier one is marked as absorbed.
     """
 
+    inputs = ("detail_responses",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.film_minutes = self._append_log("film_minutes", FILM_MINUTE, "minute")
-        self.episodes = self._upsert_log("episodes", EPISODE, "minute", ["started_at"])
+        self.film_minutes = self._table("film_minutes", FILM_MINUTE)
+        self.episodes = self._table("episodes", EPISODE, latest_wins("started_at"))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         throttled = responses.where(is_throttled(F.col("status")))
@@ -81,8 +84,7 @@ class ThrottleEpisodes(StreamJob):
             F.sum("wait").alias("wait_seconds"),
         )
         arrived = self.film_minutes.write(summaries, batch_id)
-        has_history = bool(self.episodes.batches(batch_id))
-        self.episodes.upsert(self._revised(arrived, batch_id) if has_history else _episodes(arrived), batch_id)
+        self.episodes.write(self._revised(arrived, batch_id) if batch_id > 0 else _episodes(arrived), batch_id)
 
     def result(self) -> DataFrame:
         episodes = self.episodes.read().where(~F.col("absorbed"))
