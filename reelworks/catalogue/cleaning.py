@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.operators.joins import broadcast_if_small
 from reelworks.schemas import MEASURES
 
 # The reports cover the as-of year, this many years before it, and every later year.
@@ -38,11 +39,8 @@ def by_genre_id(films: DataFrame) -> DataFrame:
 
 
 def with_genre_names(rows: DataFrame, genres: DataFrame) -> DataFrame:
-    """One row per row and dimension entry of its ``genre_id``; unknown ids drop out.
-
-    Spark broadcasts the dimension after checking its size.
-    """
-    return rows.join(genres, "genre_id")
+    """One row per row and dimension entry of its ``genre_id``; unknown ids drop out."""
+    return rows.join(broadcast_if_small(genres), "genre_id")
 
 
 def cleaned(films: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ PRECEDENCE = ["sent_at", "batch_id", "position"]
 
 def correction_pairs(batches: DataFrame) -> DataFrame:
     """One row per ``position`` with a ``movie_id``; a short or missing list of figures gives nulls."""
-    pairs = batches.select("*", F.posexplode("movie_ids").alias("position", "movie_id"))
-    revenue = F.get("revenues", F.col("position")).alias("revenue")
-    return pairs.where(F.col("movie_id").isNotNull()).select(*FILM_MONTH, *PRECEDENCE, revenue)
+    figures = F.coalesce("revenues", F.array()).alias("revenue")
+    zipped = F.arrays_zip(F.col("movie_ids").alias("movie_id"), figures)
+    pairs = batches.select("*", F.posexplode(zipped).alias("position", "pair")).select("*", "pair.*")
+    return pairs.where(F.col("movie_id").isNotNull()).select(*FILM_MONTH, *PRECEDENCE, "revenue")
 
 
 def prevailing_pair() -> Column:

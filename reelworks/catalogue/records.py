@@ -20,7 +20,7 @@ TEXT_FIELDS = [name for name, kind in RAW_RECORD.items() if kind == "string"]
 REAL_FIELDS = [name for name, kind in RAW_RECORD.items() if kind == "double"]
 
 # What a value other than text looks like once Spark has read it into a string column.
-MAYBE_NOT_TEXT = r"(?s)\A(?:true|false|-?[0-9][-+.0-9eE]*|\"-?Infinity\"|[\[{].*[\]}])\z"
+MAYBE_NOT_TEXT = r"(?s)\A(?:true|false|-?[0-9.]+(?:[eE][-+]?[0-9]+)?|\"-?Infinity\"|[\[{].*[\]}])\z"
 
 
 def sound_records(content: Column) -> Column:
@@ -56,7 +56,7 @@ def _fault(content: Column, records: Column) -> Column:
 
     # Typed parsing takes any value for text, so the few suspect chunks are parsed again, untyped.
     untyped = json.parse_strictly(content, f"array<{json.untyped_struct(TEXT_FIELDS)}>")
-    not_text = F.exists(records, suspect) & (untyped.isNull() | F.exists(untyped, mistyped))
+    not_text = F.when(F.exists(records, suspect), F.coalesce(F.exists(untyped, mistyped), F.lit(True)))
     bad_type = records.isNull() | F.exists(records, out_of_range) | not_text
     return F.when(bad_type, "bad_type").when(F.exists(records, misdated), "bad_date")
 
@@ -116,7 +116,12 @@ def month_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(chunks: DataFrame) -> DataFrame:
-    """Of chunks that know their ``partition_month``, those of each month's latest delivery."""
+    """Of chunks that know their ``partition_month``, those of each month's latest delivery.
+
+    Chunks without ``landed_at`` are a folder as it stands, which holds no earlier deliveries.
+    """
+    if "landed_at" not in chunks.columns:
+        return chunks
     latest = chunks.groupBy("partition_month").agg(F.max("landed_at").alias("landed_at"))
     # One row per calendar month at most, so the contents need not move.
     return chunks.join(F.broadcast(latest), ["partition_month", "landed_at"], "semi")

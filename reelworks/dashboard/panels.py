@@ -62,7 +62,9 @@ def genre_correlations(genre_rows: DataFrame) -> DataFrame:
 
 def _genre_rank(figure: Column) -> Column:
     """The place among genres, highest first. The window spans one row per genre."""
-    return F.row_number().over(Window.orderBy(figure.desc(), "genre_name"))
+    # Twelve digits, so that equal means tie in whatever order Spark added them up.
+    leading_digits = F.format_string("%.11e", figure).cast("double") + 0.0
+    return F.row_number().over(Window.orderBy(leading_digits.desc(), "genre_name"))
 
 
 def top_titles(titles: DataFrame, measure: str, count: int = TOP_TITLES) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.dashboard.selection import Dashboard, within_years
+from reelworks.operators.joins import Lookup, join_lookup
 
 
 def apply_views(dashboard: Dashboard, views: DataFrame) -> Dashboard:
     """Each title and genre row once per ``view_id`` that keeps it."""
     years = dashboard.genre_rows.select("release_year").distinct().agg(F.collect_list("release_year"))
-    view_years = (
+    view_years = Lookup.of(
         views.withColumn("years", years.scalar())
         .withColumn("release_year", F.explode("years"))
         .where(within_years(F.col("release_year"), F.col("year_from"), F.col("year_to")))
@@ -23,7 +24,7 @@ def apply_views(dashboard: Dashboard, views: DataFrame) -> Dashboard:
     def kept(rows: DataFrame, genre_matches: Column) -> DataFrame:
         title_matches = F.array_contains("_titles", F.col("title"))
         matches = (_is_open("_names") | genre_matches) & (_is_open("_titles") | title_matches)
-        return rows.join(view_years, "release_year").where(matches).select("view_id", *rows.columns)
+        return join_lookup(rows, view_years, ["release_year"]).where(matches).select("view_id", *rows.columns)
 
     return Dashboard(
         kept(dashboard.titles, F.arrays_overlap("_names", "genre_names")),

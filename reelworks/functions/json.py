@@ -28,10 +28,15 @@ def parse_strictly(text: Column, kind: str) -> Column:
 
     Declare a field as ``variant`` to accept any value there.
     """
-    # Inside an envelope, trailing text becomes a syntax error and any error is flagged.
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"value {kind}, closed boolean, rejected string", STANDARD_JSON)
-    return let(parsed, lambda row: F.when(row["closed"] & row["rejected"].isNull(), row["value"]))
+    # Inside an envelope, trailing text becomes a syntax error or a second value, and errors are flagged.
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, f"values array<{kind}>, closed boolean, rejected string", STANDARD_JSON)
+
+    def only_value(row: Column) -> Column:
+        intact = row["closed"] & row["rejected"].isNull() & (F.array_size(row["values"]) == 1)
+        return F.when(intact, F.get(row["values"], 0))
+
+    return let(parsed, only_value)
 
 
 def untyped_struct(fields: Iterable[str]) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.reports import title_hash, with_logarithms
-from reelworks.functions.stats import floor_log2, pearson, varies
+from reelworks.functions.stats import correlation_from_sums, floor_log2, pearson, varies
 from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.operators.moments import merge_moments, moment_correlation, moments
 from reelworks.operators.ordering import is_middle, numbered, value_ranks
@@ -18,14 +18,20 @@ WINDOW_MONTHS = 12
 
 
 def rank_correlations(genre_titles: DataFrame) -> DataFrame:
-    """Spearman's correlation per genre; tied values share the mean of their ranks."""
-    ranked = materialize(genre_titles.select("genre_name", *PAIR))
-    mean_rank = F.col("below") + (F.col("equal") + 1) / 2
-    for measure, values in value_ranks(ranked, ["genre_name"], PAIR).items():
-        keys = ["genre_name", measure]
-        ranked = join_lookup(ranked, Lookup.of(values.select(*keys, mean_rank.alias(f"{measure}_rank"))), keys)
-    return ranked.groupBy("genre_name").agg(
-        F.count("*").alias("nb_titles"), pearson("popularity_rank", "revenue_rank").alias("rank_correlation")
+    """Spearman's correlation per genre; tied values share the mean of their ranks.
+
+    Only the rank in popularity is joined back to the titles. Those with one revenue then share their
+    other rank, so they are summed before it is known.
+    """
+    rows, keys = materialize(genre_titles.select("genre_name", *PAIR)), ["genre_name", "popularity"]
+    # The distance from the genre's mean rank.
+    rank = (F.col("below") - F.col("above")) / 2
+    popularities = value_ranks(rows, ["genre_name"], "popularity").select(*keys, rank.alias("x"))
+    x, ranked = F.col("x"), join_lookup(rows, Lookup.of(popularities), keys)
+    revenues = value_ranks(ranked, ["genre_name"], "revenue", F.sum(x).alias("x"), F.sum(x * x).alias("xx"))
+    correlation = correlation_from_sums(F.sum(x * rank), F.sum("xx"), F.sum(F.col("equal") * rank * rank))
+    return revenues.groupBy("genre_name").agg(
+        F.sum("equal").alias("nb_titles"), correlation.alias("rank_correlation")
     )
 
 

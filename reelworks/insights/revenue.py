@@ -65,8 +65,7 @@ def leading_titles(genre_titles: DataFrame, count: int = LEADERS) -> DataFrame:
     podium = highest.groupBy(*GENRE_YEAR, revenue).agg(F.min("position").cast("bigint").alias("revenue_rank"))
     leaders = materialize(join_lookup(rows, Lookup.of(podium), [*GENRE_YEAR, "revenue"]))
     standing = [*GENRE_YEAR, "popularity"]
-    ranks = value_ranks(rows, GENRE_YEAR, ["popularity"])["popularity"]
-    needed = ranks.join(leaders.select(*standing).distinct(), standing, "semi")
+    needed = value_ranks(rows, GENRE_YEAR, "popularity").join(leaders.select(*standing).distinct(), standing, "semi")
     return join_lookup(leaders, Lookup.of(needed), standing).select(
         *rows.columns, "revenue_rank", (F.col("above") + 1).alias("popularity_rank")
     )

@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.reports import GENRE_YEAR, TITLE_KEY, title_hash
@@ -37,13 +37,14 @@ def distinct_films(sketches: DataFrame) -> DataFrame:
 
 def measure_quantiles(genre_rows: DataFrame) -> DataFrame:
     """Estimated quantiles of revenue and of popularity per genre and year."""
-    values = genre_rows.select(*GENRE_YEAR, F.col("revenue").cast("double"), "popularity")
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        values.unpivot(GENRE_YEAR, ["revenue", "popularity"], "measure", "value")
-        .groupBy(*GENRE_YEAR, "measure")
-        .agg(F.count("*").alias("row_count"), *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)))
-    )
+
+    def spread(measure: str) -> Column:
+        estimates = F.percentile_approx(F.col(measure).cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+        quantiles = (estimates[index].alias(name) for index, name in enumerate(QUANTILES))
+        return F.struct(F.lit(measure).alias("measure"), F.count("*").alias("row_count"), *quantiles)
+
+    groups = genre_rows.groupBy(*GENRE_YEAR).agg(F.array(spread("revenue"), spread("popularity")).alias("spreads"))
+    return groups.select(*GENRE_YEAR, F.inline("spreads"))
 
 
 def frequent_titles(films: DataFrame, share: float = 0.002) -> DataFrame:
@@ -59,7 +60,8 @@ def frequent_titles(films: DataFrame, share: float = 0.002) -> DataFrame:
         F.count("*").alias("rows"),
         F.call_function("approx_top_k_accumulate", F.col("title"), tracked).alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouped by a constant, so that without titles there is no row rather than an unusable sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )

@@ -1,16 +1,22 @@
-"""Suggest a genre from a film's synopsis, by naive Bayes over all its words."""
+"""Suggest a genre from a film's synopsis, by complement naive Bayes over all its words.
+
+One genre holds a third of the films, and plain naive Bayes would nearly always name that one. The
+complement form learns each genre from the films of all the others instead (Rennie et al., 2003).
+"""
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.catalogue.cleaning import by_genre_id
+from reelworks.catalogue.cleaning import by_genre_id, with_genre_names
 from reelworks.models.holdout import is_training, role
 from reelworks.scratch import materialize
 
 # Words are hashed into this many inputs, so the model does not grow with the vocabulary.
 WORD_SLOTS = 2**15
+# Added to every slot's count. Most slots are empty, so a whole 1 would drown the words that occur.
+SMOOTHING = 0.1
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -26,7 +32,8 @@ def suggest_genres(films: DataFrame, genres: DataFrame) -> DataFrame:
     if not classes:
         return examples.select("id", "role", F.lit(None).cast("int").alias("predicted_genre_id"))
     known = F.lit(classes)
-    model = NaiveBayes().fit(lessons.withColumn("label", F.array_position(known, F.col("genre_id")) - 1))
+    learner = NaiveBayes(modelType="complement", smoothing=SMOOTHING)
+    model = learner.fit(lessons.withColumn("label", F.array_position(known, F.col("genre_id")) - 1))
     predicted = known[F.col("prediction").cast("int")]
     return model.transform(examples).select("id", "role", predicted.alias("predicted_genre_id"))
 
@@ -35,12 +42,8 @@ def _examples(films: DataFrame, genres: DataFrame) -> DataFrame:
     """Per film: its known genres as ``labels``, and the words of its greatest synopsis."""
     identified = films.where(F.col("id").isNotNull())
     texts = identified.where(F.col("overview") != "").groupBy("id").agg(F.max("overview").alias("text"))
-    labels = (
-        by_genre_id(identified)
-        .join(genres, "genre_id", "semi")
-        .groupBy("id")
-        .agg(F.collect_set("genre_id").alias("labels"))
-    )
+    known = with_genre_names(by_genre_id(identified), genres)
+    labels = known.groupBy("id").agg(F.collect_set("genre_id").alias("labels"))
     # Through upper case first, so that letters with several lower-case forms agree.
     words = F.regexp_extract_all(F.lower(F.upper("text")), F.lit(WORD), 0)
     labelled = texts.join(labels, "id", "left").select(

@@ -25,11 +25,10 @@ def segment_titles(titles: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
     points = _standardised(with_logarithms(materialize(titles.select(*shown))))
     x, y = F.col("x"), F.col("y")
     cells = _gathered(points, F.floor(x * CELLS_PER_DEVIATION), F.floor(y * CELLS_PER_DEVIATION))
-    cell_count = cells.count()
-    if not cell_count:
-        return points.select(*shown, F.lit(1).alias("segment"))
-    if cell_count < MIN_CELLS:
+    if cells.count() < MIN_CELLS:
         cells = _gathered(points, x, y)
+        if cells.count() < 2:
+            return points.select(*shown, F.lit(1).alias("segment"))
     model = KMeans(k=segments, weightCol="titles", maxIter=100, tol=0.005, seed=seed).fit(cells)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
     distances = F.array(*((x - cx) * (x - cx) + (y - cy) * (y - cy) for cx, cy in centres))

@@ -10,6 +10,7 @@ from reelworks.scratch import materialize
 
 # About 100 MB as a hash table, for rows of a few keys and numbers.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_DIMENSION_ROWS = 10_000
 # A key is hot if it holds one row in this many of a sample, and is then spread over up to SALTS tasks.
 HOT_ONE_IN = 1000
 SAMPLE_FRACTION = 0.01
@@ -35,6 +36,11 @@ class Lookup:
         return self.size <= MAX_BROADCAST_ROWS
 
 
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast, unless a look at its first rows shows that it is large."""
+    return F.broadcast(dimension) if dimension.offset(MAX_DIMENSION_ROWS).isEmpty() else dimension
+
+
 def join_lookup(
     rows: DataFrame, lookup: Lookup, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:

@@ -92,23 +92,15 @@ def running_sums(
     return ordered.join(offsets, run).withColumns(sums).drop(SLICE)
 
 
-def value_ranks(rows: DataFrame, group: Sequence[str], measures: Sequence[str]) -> dict[str, DataFrame]:
-    """For each measure, its distinct values per group with the number of rows ``below`` the value,
-    ``equal`` to it and ``above`` it. Ties collapse first, and all measures share one sort.
+def value_ranks(rows: DataFrame, group: Sequence[str], measure: str, *aggregates: Column) -> DataFrame:
+    """A measure's distinct values per group, with the number of rows ``below`` the value, ``equal`` to
+    it and ``above`` it, and any ``aggregates`` over the equal rows. Ties collapse before the sort.
     """
-    counts = rows.groupingSets([[*group, measure] for measure in measures], *group, *measures).agg(
-        F.grouping_id().alias("_measure"), F.count("*").alias("equal")
-    )
-    known = counts.where(F.coalesce(*measures).isNotNull())
-    ranks = running_sums(known, [*group, "_measure"], measures, ["equal"])
+    values = rows.groupBy(*group, measure).agg(F.count("*").alias("equal"), *aggregates)
     below = F.col("equal_before")
     above = F.col("equal_total") - below - F.col("equal")
-    return {
-        measure: ranks.where(F.col(measure).isNotNull()).select(
-            *group, measure, below.alias("below"), "equal", above.alias("above")
-        )
-        for measure in measures
-    }
+    ranked = running_sums(values, group, [measure], ["equal"])
+    return ranked.select(*values.columns, below.alias("below"), above.alias("above"))
 
 
 def first_per_group(

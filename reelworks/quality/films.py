@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelworks.catalogue.genres import has_known_genre
 from reelworks.catalogue.grains import Catalogue
-from reelworks.operators.joins import Lookup, join_lookup
+from reelworks.operators.joins import Lookup, broadcast_if_small, join_lookup
 
 
 def load_counts(films: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def unknown_genres(films: DataFrame, genres: DataFrame) -> DataFrame:
     return (
         films.select("*", F.posexplode(genre_ids).alias("index", "genre_id"))
         .where(is_first_mention)
-        .join(genres, "genre_id", "anti")
+        .join(broadcast_if_small(genres), "genre_id", "anti")
         .withColumn("kept", has_known_genre(genre_ids, genres))
         .groupBy("genre_id")
         .agg(
