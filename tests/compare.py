@@ -1,6 +1,8 @@
 """Compare Spark results with DuckDB's, as bags of rows."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,6 +51,13 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_rows(result, expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)

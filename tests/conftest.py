@@ -10,7 +10,8 @@ from reelworks.session import build_session
 from reelworks.sources.snapshot import Snapshot
 from reelworks.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.rows import write_snapshot
+from tests.lifelike import lifelike_films
+from tests.rows import GENRES, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,24 @@ def awkward(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
+    """The largest sample snapshot."""
+    return f"{data_dir}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def lifelike(tmp_path_factory) -> str:
+    """A snapshot of films from which there is something to learn."""
+    return write_snapshot(tmp_path_factory.mktemp("lifelike"), movie=lifelike_films(), genres=GENRES)
+
+
+@pytest.fixture(params=["lifelike", "sf0.01", "sf0.1"])
+def learnable(request, lifelike, data_dir) -> str:
+    """Each snapshot that is large enough to score a model on."""
+    return lifelike if request.param == "lifelike" else f"{data_dir}/{request.param}"
+
+
 @pytest.fixture
 def snapshot_of(spark, tmp_path) -> Callable[..., Snapshot]:
     """Make a snapshot from lists of rows; tables that are not given are empty."""
@@ -67,3 +86,10 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request) -> None:
+    """Run a test on the paths of small data and again on those of large data."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -1,16 +1,18 @@
 """Builders of small input rows. Each gives an ordinary row, and a test overrides what matters to it."""
 
 import json
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelworks.months import file_name
 from reelworks.schemas import TABLES
+from reelworks.sources.tables import from_rows
 
 OCTOBER, NOVEMBER, DECEMBER = (date(2025, month, 1) for month in (10, 11, 12))
 NOON = datetime(2026, 1, 1, 12)
@@ -76,6 +78,16 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], **schema: str) -> DataFrame:
+    return from_rows(spark, list(rows), schema)
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], kind: str, values: list) -> list:
+    """What the expression makes of each value."""
+    inputs = table_of(spark, zip(values), value=kind)
+    return [row[0] for row in inputs.select(expression(inputs.value)).collect()]
+
+
 def write_snapshot(folder: Path, **tables: list[dict]) -> str:
     folder.mkdir(exist_ok=True)
     for table in TABLES:
@@ -83,6 +95,10 @@ def write_snapshot(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
 def data_files(location: str) -> set[Path]:
     """The data files under a local URI. Every write gives its files new names."""
-    return set(Path(location.removeprefix("file:")).rglob("part-*"))
+    return set(local_path(location).rglob("part-*"))
