@@ -56,29 +56,34 @@ def fetch_outcomes(ids: DataFrame, responses: DataFrame, max_attempts: int = MAX
     """Add to each ``movie_id`` its ``outcome`` ('fetched' or 'failed'), the fetched ``revenue``,
     the number of ``attempts``, the ``last_status`` and the ``waited_seconds``.
     """
-    attempts = range(1, max_attempts + 1)
-    answers = _answers(responses.where(F.col("attempt").between(1, max_attempts)), max_attempts)
-    facts = ("status", "moves_on", "fetches", "revenue", "waited")
-    # One fixed-width row per film; should an attempt be recorded twice, its first recording counts.
-    films = answers.groupBy("movie_id").agg(
-        *(
-            F.expr(f"min_by({fact}, if(attempt = {attempt}, response_id, NULL)) AS _{fact}_{attempt}")
-            for attempt in attempts
-            for fact in facts
-        )
-    )
+    return _outcomes(ids, responses, [max_attempts]).drop("max_attempts")
+
+
+def outcomes_by_limit(ids: DataFrame, responses: DataFrame, up_to: int) -> DataFrame:
+    """The outcomes for every ``max_attempts`` from 1 ``up_to`` the given one."""
+    return _outcomes(ids, responses, list(range(1, up_to + 1)))
+
+
+def _outcomes(ids: DataFrame, responses: DataFrame, limits: list[int]) -> DataFrame:
+    numbers = range(1, max(limits) + 1)
+
+    def is_final(attempt: int) -> Column:
+        status = F.col(f"_status_{attempt}")
+        moves_on = (is_throttled(status) | _is_undecided(status)).eqNullSafe(True)
+        return ~moves_on | (F.col("max_attempts") == attempt)
 
     def last(fact: str) -> Column:
-        return F.element_at(F.array(*(f"_{fact}_{attempt}" for attempt in attempts)), F.col("attempts"))
+        return F.element_at(F.array(*(f"_{fact}_{attempt}" for attempt in numbers)), F.col("attempts"))
 
-    made = F.coalesce(*(F.when(~F.col(f"_moves_on_{n}").eqNullSafe(True), n) for n in attempts))
-    waits = [F.when(F.col("attempts") > n, F.col(f"_waited_{n}")).otherwise(0) for n in attempts]
+    waits = [F.when(F.col("attempts") > attempt, F.col(f"_wait_{attempt}")).otherwise(0) for attempt in numbers]
     return (
-        ids.join(films, "movie_id", "left")
-        .withColumn("attempts", made)
+        ids.join(_answers(responses, numbers), "movie_id", "left")
+        .withColumn("max_attempts", F.explode(F.lit(limits)))
+        .withColumn("attempts", F.coalesce(*(F.when(is_final(attempt), attempt) for attempt in numbers)))
         .select(
             *ids.columns,
-            F.when(last("fetches"), "fetched").otherwise("failed").alias("outcome"),
+            "max_attempts",
+            F.when(last("intact") | _is_undecided(last("status")), "fetched").otherwise("failed").alias("outcome"),
             last("revenue").alias("revenue"),
             "attempts",
             last("status").alias("last_status"),
@@ -87,17 +92,26 @@ def fetch_outcomes(ids: DataFrame, responses: DataFrame, max_attempts: int = MAX
     )
 
 
-def _answers(responses: DataFrame, max_attempts: int) -> DataFrame:
-    """Read each response on its own, as if a client had reached it."""
+def _is_undecided(status: Column) -> Column:
+    return (status != HTTPStatus.OK) & (status < HTTPStatus.BAD_REQUEST)
+
+
+def _answers(responses: DataFrame, numbers: range) -> DataFrame:
+    """One fixed-width row per film, with the facts of each attempt as ``_<fact>_<attempt>``."""
     status, details = F.col("status"), F.col("details")
     body = F.when(status == HTTPStatus.OK, json.parse_strictly(F.col("body"), "struct<revenue variant>"))
-    undecided = (status != HTTPStatus.OK) & (status < HTTPStatus.BAD_REQUEST)
-    is_last = F.col("attempt") == max_attempts
-    return responses.withColumn("details", body).withColumns(
-        {
-            "moves_on": (is_throttled(status) | undecided) & ~is_last,
-            "fetches": details.isNotNull() | (undecided & is_last),
-            "revenue": json.as_integer(details["revenue"]),
-            "waited": F.when(is_throttled(status), wait_seconds(F.col("retry_after"))).otherwise(0),
-        }
+    facts = {
+        "status": status,
+        "intact": details.isNotNull(),
+        "revenue": json.as_integer(details["revenue"]),
+        "wait": F.when(is_throttled(status), wait_seconds(F.col("retry_after"))).otherwise(0),
+    }
+    answers = responses.where(F.col("attempt").isin(*numbers)).withColumn("details", body).withColumns(facts)
+    # Should an attempt be recorded twice, its first recording counts.
+    return answers.groupBy("movie_id").agg(
+        *(
+            F.expr(f"min_by({fact}, if(attempt = {attempt}, response_id, NULL)) AS _{fact}_{attempt}")
+            for attempt in numbers
+            for fact in facts
+        )
     )

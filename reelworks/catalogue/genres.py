@@ -8,7 +8,20 @@ from pyspark.sql import functions as F
 from reelworks.functions import json
 
 
-def usable_genre_lists(responses: DataFrame) -> DataFrame:
+def latest_genre_list(responses: DataFrame) -> DataFrame | None:
+    """The dimension that the last usable answer lists, repeats included; None if no answer is usable."""
+    usable = _usable_lists(responses)
+    latest = usable.orderBy(F.desc("fetched_at"), F.desc("response_id")).select("response_id").first()
+    if latest is None:
+        return None
+    entries = usable.where(F.col("response_id") == latest.response_id).select(F.explode("entries").alias("entry"))
+    return entries.select(
+        F.try_variant_get("entry", "$.id", "int").alias("genre_id"),
+        F.try_variant_get("entry", "$.name", "string").alias("genre_name"),
+    )
+
+
+def _usable_lists(responses: DataFrame) -> DataFrame:
     """The answers that may replace the dimension, each with its ``entries``.
 
     They have status 200 and a JSON object in which every genre has the keys ``id`` and ``name``,
@@ -31,16 +44,6 @@ def usable_genre_lists(responses: DataFrame) -> DataFrame:
     )
 
 
-def genre_entries(lists: DataFrame) -> DataFrame:
-    """Replace ``entries`` by one row per entry, repeats included: ``genre_id`` and ``genre_name``."""
-    return (
-        lists.withColumn("entries", F.explode("entries"))
-        .withColumn("genre_id", F.try_variant_get("entries", "$.id", "int"))
-        .withColumn("genre_name", F.try_variant_get("entries", "$.name", "string"))
-        .drop("entries")
-    )
-
-
 def few_genre_names(genres: DataFrame, limit: int) -> list[str] | None:
     """The distinct names in code-point order, or None if more than ``limit`` rows have a name."""
     rows = genres.select("genre_name").dropna().take(limit + 1)

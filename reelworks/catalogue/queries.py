@@ -10,6 +10,7 @@ from reelworks.functions import dates
 from reelworks.functions.stats import correlation_band
 from reelworks.operators.joins import Lookup
 from reelworks.schemas import MEASURES
+from reelworks.scratch import materialize
 from reelworks.sources.snapshot import Snapshot
 
 
@@ -49,7 +50,7 @@ def checked_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_film_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The film rows that the sound chunks of the latest deliveries turn into."""
-    return records.film_rows(_parsed_deliveries(spark, folder)).drop("revenue")
+    return records.film_rows(materialize(_parsed_deliveries(spark, folder))).drop("revenue")
 
 
 def _parsed_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,13 @@ from reelworks.schemas import RECORD
 
 _WHOLE = "('BIGINT', 'UBIGINT')"
 
-# The cosine of the centred values. DuckDB's ``corr`` loses digits on large revenues that lie close together.
-PEARSON = """
-    CASE WHEN count(DISTINCT popularity) > 1 AND count(DISTINCT revenue) > 1 THEN list_cosine_similarity(
-        [x - avg(popularity) FOR x IN list(popularity)],
-        [(y * count(*)::HUGEINT - sum(revenue))::DOUBLE FOR y IN list(revenue)]) END"""
+# DuckDB's ``corr`` loses digits on values that lie close together, so these are moved near 0 first.
+_XS = "[x - min(popularity) FOR x IN list(popularity)]"
+_CENTRED_YS = "[(y * count(*)::HUGEINT - sum(revenue))::DOUBLE FOR y IN list(revenue)]"
+PEARSON = f"""
+    CASE WHEN count(DISTINCT popularity) > 1 AND count(DISTINCT revenue) > 1
+         THEN list_dot_product({_XS}, {_CENTRED_YS})
+              / (count(*) * list_stddev_pop({_XS}) * list_stddev_pop({_CENTRED_YS})) END"""
 
 # Needs ``films`` and ``dimension``.
 GRAINS_PART = f"""
@@ -136,25 +138,30 @@ RECORDED_LANDING_PART = f"chunks AS (FROM landing_chunks), {LANDING_PART}"
 
 WAIT_SECONDS = "CASE WHEN regexp_full_match(retry_after, '[0-9]+') THEN retry_after::BIGINT ELSE 1 END"
 
-# Needs ``asked``, with distinct values of ``movie_id``.
-OUTCOMES_PART = f"""
-tries AS (
-    SELECT movie_id, attempt, status, {WAIT_SECONDS} AS wait,
-           CASE WHEN status = 200 AND json_valid(body) THEN body END::JSON AS doc,
-           attempt < 3 AND coalesce(status = 429 OR (status < 400 AND status <> 200), false) AS moves_on
-    FROM (SELECT movie_id, unnest([1, 2, 3]) AS attempt FROM asked)
-    LEFT JOIN detail_responses USING (movie_id, attempt)),
-outcomes AS (
-    SELECT movie_id,
-           CASE WHEN json_type(doc) = 'OBJECT' OR (status < 400 AND status <> 200)
-                THEN 'fetched' ELSE 'failed' END AS outcome,
-           CASE WHEN json_type(doc, '$.revenue') IN {_WHOLE} THEN try_cast(doc ->> 'revenue' AS BIGINT) END
-               AS revenue,
-           attempt AS attempts, status AS last_status,
-           (sum(if(moves_on AND status = 429, wait, 0)) OVER (PARTITION BY movie_id ORDER BY attempt))::BIGINT
-               AS waited_seconds
-    FROM tries QUALIFY attempt = min(attempt) FILTER (NOT moves_on) OVER (PARTITION BY movie_id))
-"""
+
+def outcomes_part(max_attempts: int) -> str:
+    """Needs ``asked``, with distinct values of ``movie_id``."""
+    return f"""
+    tries AS (
+        SELECT movie_id, attempt, status, {WAIT_SECONDS} AS wait,
+               CASE WHEN status = 200 AND json_valid(body) THEN body END::JSON AS doc,
+               attempt < {max_attempts} AND coalesce(status = 429 OR (status < 400 AND status <> 200), false) AS moves_on
+        FROM (SELECT movie_id, unnest({list(range(1, max_attempts + 1))}) AS attempt FROM asked)
+        LEFT JOIN detail_responses USING (movie_id, attempt)),
+    outcomes AS (
+        SELECT movie_id,
+               CASE WHEN json_type(doc) = 'OBJECT' OR (status < 400 AND status <> 200)
+                    THEN 'fetched' ELSE 'failed' END AS outcome,
+               CASE WHEN json_type(doc, '$.revenue') IN {_WHOLE} THEN try_cast(doc ->> 'revenue' AS BIGINT) END
+                   AS revenue,
+               attempt AS attempts, status AS last_status,
+               (sum(if(moves_on AND status = 429, wait, 0)) OVER (PARTITION BY movie_id ORDER BY attempt))::BIGINT
+                   AS waited_seconds
+        FROM tries QUALIFY attempt = min(attempt) FILTER (NOT moves_on) OVER (PARTITION BY movie_id))
+    """
+
+
+OUTCOMES_PART = outcomes_part(max_attempts=3)
 
 CORRECTIONS_PART = """
 pairs AS (

@@ -5,16 +5,19 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.catalogue.reports import title_hash, with_logarithms
+from reelworks.catalogue.reports import TITLE_KEY, by_title_key, title_hash, with_logarithms
 from reelworks.functions.stats import correlation_from_sums, floor_log2, pearson, varies
 from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.operators.moments import merge_moments, moment_correlation, moments
-from reelworks.operators.ordering import is_middle, numbered, value_ranks
+from reelworks.operators.ordering import first_per_group, is_middle, numbered, value_ranks
 from reelworks.schemas import MEASURES
 from reelworks.scratch import materialize
 
 PAIR = ["popularity", "revenue"]
 WINDOW_MONTHS = 12
+INFLUENTIAL_TITLES = 5
+# A smaller part of a sum of squares cannot be told from the error of subtracting the rest.
+NEGLIGIBLE = 1e-9
 
 
 def rank_correlations(genre_titles: DataFrame) -> DataFrame:
@@ -35,6 +38,26 @@ def rank_correlations(genre_titles: DataFrame) -> DataFrame:
     )
 
 
+def influential_titles(genre_titles: DataFrame, count: int = INFLUENTIAL_TITLES) -> DataFrame:
+    """Each genre's ``count`` titles without which its correlation would differ most, by ``position``.
+
+    A title's share is taken out of the genre's sums, so leaving out each in turn costs one pass. A title
+    that holds all of a measure's variation leaves no correlation behind, and is not listed.
+    """
+    rows = materialize(genre_titles.select("genre_name", *TITLE_KEY, *PAIR))
+    genres = rows.groupBy("genre_name").agg(*moments(*PAIR)).withColumn("correlation", moment_correlation())
+    dx, dy = F.col("popularity") - F.col("mean_x"), F.col("revenue") - F.col("mean_y")
+    sxx, syy, sxy = (
+        F.col(name) - share * F.try_divide("n", F.col("n") - 1)
+        for name, share in {"sxx": dx * dx, "syy": dy * dy, "sxy": dx * dy}.items()
+    )
+    still_varies = (sxx > NEGLIGIBLE * F.col("sxx")) & (syy > NEGLIGIBLE * F.col("syy"))
+    without = F.when(still_varies, correlation_from_sums(sxy, sxx, syy)).alias("correlation_without")
+    compared = join_lookup(rows, Lookup.of(genres), ["genre_name"]).select(*rows.columns, "correlation", without)
+    shift = F.abs(F.col("correlation") - F.col("correlation_without"))
+    return first_per_group(compared.where(shift.isNotNull()), ["genre_name"], [shift.desc(), *by_title_key()], count)
+
+
 def elasticities(genre_titles: DataFrame) -> DataFrame:
     """Each genre's least-squares line of log revenue on log popularity."""
     return (

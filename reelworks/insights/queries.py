@@ -13,6 +13,11 @@ def rank_correlation_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return association.rank_correlations(Catalogue.of_snapshot(spark, folder).genre_titles())
 
 
+def correlation_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """The five titles on which each genre's correlation depends most: the figures to verify first."""
+    return association.influential_titles(Catalogue.of_snapshot(spark, folder).genre_titles())
+
+
 def revenue_elasticity_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """By how many percent revenue rises with one percent more popularity."""
     return association.elasticities(Catalogue.of_snapshot(spark, folder).genre_titles())

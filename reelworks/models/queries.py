@@ -32,6 +32,11 @@ def predict_hits(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.estimate_hit_chances(Snapshot(spark, folder).read("movie"))
 
 
+def revenue_unit_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """The films whose revenue looks as if it was entered in thousands."""
+    return revenue.revenues_in_thousands(Snapshot(spark, folder).read("movie"))
+
+
 def infer_missing_genres(spark: SparkSession, folder: str) -> DataFrame:
     """A genre suggested by each film's synopsis, for films that drop out for having none."""
     snapshot = Snapshot(spark, folder)

@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from reelworks.catalogue import paging
-from reelworks.catalogue.genres import genre_entries, usable_genre_lists
+from reelworks.catalogue.genres import latest_genre_list
 from reelworks.operators.joins import Lookup
 from reelworks.plans.outcome import Outcome
-from reelworks.schemas import TABLES
 from reelworks.scratch import materialize
 from reelworks.sources.service import FilmService
 from reelworks.sources.warehouse import Warehouse
@@ -45,11 +44,9 @@ def extract_months(warehouse: Warehouse, service: FilmService, months: Sequence[
 
 def refresh_genres(warehouse: Warehouse, service: FilmService) -> bool:
     """Replace the dimension by the last list that came intact; without one, leave it and say so."""
-    usable = usable_genre_lists(service.genre_responses())
-    latest = usable.orderBy(F.desc("fetched_at"), F.desc("response_id")).select("response_id").first()
-    if latest is None:
+    listed = latest_genre_list(service.genre_responses())
+    if listed is None:
         log.warning("the service gave no usable genre list")
         return False
-    entries = genre_entries(usable.where(F.col("response_id") == latest.response_id))
-    warehouse.replace("genres", entries.select(*TABLES["genres"]))
+    warehouse.replace("genres", listed)
     return True

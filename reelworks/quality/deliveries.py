@@ -1,6 +1,7 @@
 """Audits of recorded listings and landed files."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,3 +150,30 @@ def differences(stored: DataFrame, landed: DataFrame) -> DataFrame:
     return films.where("differs").select(
         "partition_month", "id", change.alias("change"), stored_rows, landed_rows
     )
+
+
+def reconcile(pages: DataFrame, chunks: DataFrame, films: DataFrame) -> DataFrame:
+    """Per month with listed or landed films: how many each stage holds, and how many got lost between.
+
+    A film is *listed* on a good page, *landed* in the month's latest delivery, and *stored* in the table.
+    """
+    delivered = records.latest_deliveries(records.month_chunks(chunks))
+    stages = {
+        "listed": paging.page_contents(pages).withColumn("id", F.explode_outer("film_ids")),
+        "landed": records.preview_records(delivered, "partition_month"),
+        "stored": films,
+    }
+    seen = (rows.select("partition_month", "id", F.lit(stage).alias("stage")) for stage, rows in stages.items())
+    listed, landed, stored = map(F.col, stages)
+    return (
+        reduce(DataFrame.unionByName, seen)
+        .groupBy("partition_month", "id")
+        .agg(*(F.bool_or(F.col("id").isNotNull() & (F.col("stage") == stage)).alias(stage) for stage in stages))
+        .groupBy("partition_month")
+        .agg(
+            *(F.count_if(stage).alias(stage) for stage in stages),
+            F.count_if(listed & ~landed).alias("listed_not_landed"),
+            F.count_if(landed & ~stored).alias("landed_not_stored"),
+        )
+        .where(listed + landed > 0)
+    )

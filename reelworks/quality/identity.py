@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.catalogue.reports import GENRE_YEAR
 from reelworks.operators.components import connected_components
 from reelworks.operators.joins import Lookup, join_lookup
 
@@ -31,6 +32,16 @@ def identity_groups(films: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_film(genre_rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Genre rows in which a film stands once per genre and year, under its group's id and with its
+    highest popularity and revenue. Rows without an id cannot be told apart, and are left out.
+    """
+    highest = [F.max(measure).alias(measure) for measure in ("popularity", "revenue")]
+    # An id's rows are merged before the join, so a much repeated film weighs no more in it than any other.
+    by_id = genre_rows.groupBy(*GENRE_YEAR, "id").agg(*highest)
+    return by_id.join(groups, "id").groupBy(*GENRE_YEAR, F.col("group_id").alias("id")).agg(*highest)
+
+
 def _links(films: DataFrame) -> DataFrame:
     """Link each id to the least id that shares a clue with it: a star per clue, never all pairs."""
     # Each kind of clue has its own prefix, and a null part makes the whole clue null.

@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelworks.catalogue import history
+from reelworks.catalogue import details, history, reports
+from reelworks.catalogue.genres import latest_genre_list
 from reelworks.catalogue.grains import Catalogue
 from reelworks.plans.enrich import pending_outcomes
 from reelworks.plans.load import stage_files
-from reelworks.quality import deliveries, films, identity
+from reelworks.quality import deliveries, films, genres, identity, revenue
 from reelworks.sources.service import RecordedService
 from reelworks.sources.snapshot import FIRST_MONTH, LAST_MONTH, Snapshot
 from reelworks.sources.tables import in_months
@@ -72,7 +73,7 @@ def repeated_film_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_genre_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The genre ids that films use but the dimension lacks."""
     snapshot = Snapshot(spark, folder)
-    return films.unknown_genres(snapshot.read("movie"), snapshot.read("genres"))
+    return genres.unknown_genres(snapshot.read("movie"), snapshot.read("genres"))
 
 
 def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +84,39 @@ def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
 def film_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of ids that stand for one film."""
     return identity.identity_groups(Snapshot(spark, folder).read("movie"))
+
+
+def deduplicated_genre_year_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """The main report with every film counted once, to see how far repeats and second ids distort it."""
+    catalogue = Catalogue.of_snapshot(spark, folder)
+    groups = identity.identity_groups(catalogue.films)
+    return reports.genre_year_report(identity.one_row_per_film(catalogue.genre_rows(), groups))
+
+
+def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's films get lost between the listing, the landed file and the film table."""
+    return deliveries.reconcile(*map(Snapshot(spark, folder).read, ("discover_pages", "landing_chunks", "movie")))
+
+
+def genre_refresh_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Which genres a refresh of the dimension would add, remove or rename, and how many films that touches."""
+    snapshot = Snapshot(spark, folder)
+    stored, listed = snapshot.read("genres"), latest_genre_list(snapshot.read("genre_responses"))
+    return genres.refresh_impact(snapshot.read("movie"), stored, stored if listed is None else listed)
+
+
+def retry_policy_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """What one to five attempts per film would cost and fetch, to choose the limit."""
+    snapshot = Snapshot(spark, folder)
+    return revenue.retry_yields(details.pending_ids(snapshot.read("movie")), snapshot.read("detail_responses"))
+
+
+def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each month's correction batches would do to its revenue, and which of them look damaged."""
+    snapshot = Snapshot(spark, folder)
+    return revenue.audit_corrections(snapshot.read("revenue_batches"), snapshot.read("movie"))
+
+
+def revenue_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many films of each genre and year report a revenue at all, and whether they are typical."""
+    return revenue.coverage(Catalogue.of_snapshot(spark, folder))

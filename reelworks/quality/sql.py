@@ -1,6 +1,16 @@
 """The audits restated in DuckDB SQL over a snapshot's tables; tests compare the two."""
 
-from reelworks.catalogue.sql import OUTCOMES_PART, PAGES_PART, PREVIEW_COLUMNS, RECORDED_LANDING_PART
+from reelworks.catalogue.sql import (
+    CORRECTIONS_PART,
+    OUTCOMES_PART,
+    PAGES_PART,
+    PEARSON,
+    PREVIEW_COLUMNS,
+    RECORDED_LANDING_PART,
+    STORED_GRAINS_PART,
+    outcomes_part,
+)
+from reelworks.plans.sql import REFRESHED_GENRES
 from reelworks.schemas import MOVIE
 
 _KNOWN = "(SELECT coalesce(list(genre_id) FILTER (genre_id IS NOT NULL), []) FROM genres)"
@@ -138,3 +148,87 @@ SELECT m.id, m.partition_month, p.partition_month AS previous_month, m.popularit
        m.votes - p.votes AS new_votes
 FROM monthly m ASOF JOIN monthly p ON m.id = p.id AND m.partition_month > p.partition_month
 """
+
+DEDUPLICATED_GENRE_YEARS = f"""
+WITH {STORED_GRAINS_PART},
+merged AS (
+    SELECT genre_name, release_year, group_id, max(popularity) AS popularity, max(revenue) AS revenue
+    FROM genre_rows JOIN ({FILM_IDENTITY_GROUPS}) USING (id) GROUP BY ALL)
+SELECT genre_name, release_year, avg(popularity) AS avg_popularity, avg(revenue) AS avg_revenue,
+       count(*) AS nb_films, {PEARSON} AS popularity_revenue_correlation
+FROM merged GROUP BY genre_name, release_year
+"""
+
+DELIVERY_RECONCILIATION = f"""
+WITH {PAGES_PART}, {RECORDED_LANDING_PART},
+listed AS (
+    SELECT DISTINCT partition_month, id, true AS is_listed
+    FROM (SELECT *, {PREVIEW_COLUMNS} FROM (SELECT partition_month, unnest(results) AS record FROM read_pages))),
+landed AS (
+    SELECT DISTINCT partition_month, id, true AS is_landed
+    FROM (SELECT *, {PREVIEW_COLUMNS} FROM elements)
+    SEMI JOIN (FROM deliveries WHERE is_latest) USING (partition_month, landed_at)),
+kept AS (SELECT DISTINCT partition_month, id, true AS is_stored FROM movie)
+SELECT partition_month, count(is_listed) AS listed, count(is_landed) AS landed, count(is_stored) AS stored,
+       count(is_listed) FILTER (is_landed IS NULL) AS listed_not_landed,
+       count(is_landed) FILTER (is_stored IS NULL) AS landed_not_stored
+FROM listed FULL JOIN landed USING (partition_month, id) FULL JOIN kept USING (partition_month, id)
+WHERE id IS NOT NULL GROUP BY partition_month HAVING count(is_listed) + count(is_landed) > 0
+"""
+
+GENRE_REFRESH_IMPACT = f"""
+WITH entries AS (SELECT *, true AS old FROM genres UNION ALL SELECT *, false FROM ({REFRESHED_GENRES})),
+compared AS (
+    SELECT genre_id, count(*) FILTER (old) AS stored_entries,
+           [name FOR name IN list(genre_name ORDER BY genre_name) FILTER (old) IF name IS NOT NULL] AS stored_names,
+           count(*) FILTER (NOT old) AS listed_entries,
+           [name FOR name IN list(genre_name ORDER BY genre_name) FILTER (NOT old) IF name IS NOT NULL]
+               AS listed_names
+    FROM entries WHERE genre_id IS NOT NULL GROUP BY genre_id)
+SELECT *, CASE WHEN stored_entries = 0 THEN 'added' WHEN listed_entries = 0 THEN 'removed' ELSE 'changed' END
+              AS change,
+       (SELECT count(*) FROM movie WHERE list_contains(genre_ids, genre_id)) AS row_count,
+       (SELECT count(DISTINCT id) FROM movie WHERE list_contains(genre_ids, genre_id)) AS nb_films
+FROM compared WHERE stored_entries <> listed_entries OR stored_names <> listed_names
+"""
+
+RETRY_POLICY_SWEEP = " UNION ALL ".join(
+    f"""
+    (WITH asked AS (SELECT DISTINCT id AS movie_id FROM movie WHERE revenue IS NULL AND id IS NOT NULL),
+     {outcomes_part(limit)}
+     SELECT {limit} AS max_attempts, count(*) AS films, sum(attempts)::BIGINT AS requests,
+            sum(waited_seconds)::BIGINT AS waited_seconds, count(*) FILTER (outcome = 'fetched') AS fetched,
+            count(*) FILTER (revenue > 0) AS with_revenue
+     FROM outcomes HAVING count(*) > 0)
+    """
+    for limit in range(1, 6)
+)
+
+CORRECTION_AUDIT = f"""
+WITH {CORRECTIONS_PART},
+sent AS (
+    SELECT partition_month, count(DISTINCT batch_id) AS batches, count(*) - batches AS repeated_batches,
+           count(DISTINCT batch_id) FILTER (coalesce(len(movie_ids), 0) <> coalesce(len(revenues), 0))
+               AS ragged_batches
+    FROM revenue_batches GROUP BY partition_month),
+figures AS (
+    SELECT partition_month, movie_id, greatest(revenue, 0) AS new,
+           (SELECT max(greatest(m.revenue, 0)) FROM movie m
+            WHERE m.id = w.movie_id AND m.partition_month = w.partition_month) AS old
+    FROM winners w)
+SELECT sent.*, count(movie_id) AS films, count(movie_id) - count(old) AS unmatched_films,
+       count(*) FILTER (old > 0 AND new = 0) AS erased_films, coalesce(sum(new - old), 0)::BIGINT AS revenue_change
+FROM sent LEFT JOIN figures USING (partition_month) GROUP BY ALL
+"""
+
+REVENUE_COVERAGE = """
+WITH named AS (
+    SELECT genre_name, year(release_date)::INT AS release_year, id, max(revenue) AS revenue,
+           max(popularity) AS popularity
+    FROM movie JOIN genres ON list_contains(genre_ids, genre_id)
+    WHERE id IS NOT NULL AND year(release_date) >= 2018 GROUP BY ALL)
+SELECT genre_name, release_year, count(*) AS nb_films, count(*) FILTER (revenue > 0) AS reporting_films,
+       count(*) - count(revenue) AS pending_films, avg(popularity) FILTER (revenue > 0) AS reporting_popularity,
+       avg(popularity) FILTER (coalesce(revenue, 0) <= 0) AS other_popularity
+FROM named GROUP BY ALL
+"""

@@ -55,24 +55,25 @@ class LiveService:
 
     def genre_responses(self) -> DataFrame:
         """Fetch the genre list."""
-        answers = self._ask(self.spark.range(1), F.lit(GENRES_TARGET), tasks=1)
+        answers = self._ask(self.spark.range(1), F.lit(GENRES_TARGET))
         return answers.where("is_last").select(*TABLES["genre_responses"])
 
     def detail_responses(self, ids: DataFrame) -> DataFrame:
         """Fetch each film's details, keeping the answer to every attempt."""
         target = F.format_string(DETAILS_TARGET, "movie_id")
-        return self._ask(ids.select("movie_id"), target, self.workers).select(*TABLES["detail_responses"])
+        return self._ask(ids.select("movie_id"), target).select(*TABLES["detail_responses"])
 
     def _pages(self, wanted: DataFrame) -> DataFrame:
         month = F.col("partition_month")
         period = month.cast("string"), F.last_day(month).cast("string")
-        answers = self._ask(wanted, F.format_string(LISTING_TARGET, *period, "page"), self.workers)
+        answers = self._ask(wanted, F.format_string(LISTING_TARGET, *period, "page"))
         pages = answers.where("is_last").withColumn("listing_id", F.unix_date(month).cast("bigint"))
         return pages.select(*TABLES["discover_pages"])
 
-    def _ask(self, subjects: DataFrame, target: Column, tasks: int) -> DataFrame:
-        """One row per subject and attempt at its ``target``."""
-        requests = subjects.withColumn("target", target).repartition(tasks)
+    def _ask(self, subjects: DataFrame, target: Column) -> DataFrame:
+        """One row per subject and attempt at its ``target``. Each task works through a range of targets."""
+        shares = subjects.withColumn("target", target).repartitionByRange(self.workers, "target")
+        requests = shares.sortWithinPartitions("target")
         schema = StructType([*requests.schema, *StructType.fromDDL(ANSWER)])
         client, max_attempts, arrow_schema = self.client, self.max_attempts, to_arrow_schema(schema)
 

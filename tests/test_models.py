@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.grains import Catalogue
+from reelworks.insights.queries import correlation_influence
 from reelworks.models import queries
 from reelworks.models.genres import suggest_genres
 from reelworks.models.revenue import estimate_hit_chances, estimate_revenues
 from reelworks.models.robust import robust_lines
 from reelworks.sources.snapshot import Snapshot
 from tests.compare import assert_rows, run_sql
+from tests.lifelike import IN_THOUSANDS
 from tests.rows import GENRES, film, frame, table_of
 
 
@@ -53,6 +55,24 @@ def test_intervals_agree_with_redrawing_the_titles_themselves(spark, lifelike):
     assert_rows(queries.correlation_intervals(spark, lifelike), found)
 
 
+def test_influential_titles_are_those_found_by_leaving_each_out(spark, lifelike):
+    expected = []
+    for genre, titles in titles_by_genre(spark, lifelike).items():
+        points = titles[["popularity", "revenue"]].to_numpy()
+        if len(points) > 2:
+            without = np.array([np.corrcoef(np.delete(points, at, 0).T)[0, 1] for at in range(len(points))])
+            leaders = np.argsort(-np.abs(without - np.corrcoef(points.T)[0, 1]))[:5]
+            expected += [(genre, n + 1, int(titles.id.iloc[at]), float(without[at])) for n, at in enumerate(leaders)]
+    found = correlation_influence(spark, lifelike)
+    assert_rows(found.select("genre_name", "position", "id", "correlation_without"), expected)
+
+
+def test_a_title_that_holds_all_the_variation_leaves_no_correlation(spark, snapshot_of):
+    films = [film(1, popularity=0.1, revenue=1), film(2, popularity=0.1, revenue=2), film(3, popularity=0.7, revenue=5)]
+    found = correlation_influence(spark, snapshot_of(movie=[*films, film(4, genre_ids=[18])], genres=GENRES).folder)
+    assert_rows(found.select("id", "correlation_without"), [(1, 1.0), (2, 1.0)])
+
+
 def test_robust_lines_reach_the_least_loss(spark):
     random = Random(5)
     shapes = {
@@ -103,6 +123,12 @@ def test_hit_chances_beat_popularity_and_the_base_rate_on_held_out_films(spark,
     assert np.mean((test.is_hit - test.hit_probability) ** 2) < 0.8 * np.mean((test.is_hit - train.is_hit.mean()) ** 2)
 
 
+def test_exactly_the_revenues_that_were_entered_in_thousands_are_suspected(spark, lifelike):
+    suspects = queries.revenue_unit_suspects(spark, lifelike).collect()
+    assert sorted(row.id for row in suspects) == list(IN_THOUSANDS)
+    assert all(0.5 < row.probability <= 1 and row.expected_revenue > 30 * row.revenue for row in suspects)
+
+
 @pytest.mark.parametrize("estimate", [estimate_revenues, estimate_hit_chances])
 def test_held_out_revenues_never_reach_a_prediction(spark, awkward, estimate):
     films = Snapshot(spark, awkward).read("movie")

@@ -61,6 +61,12 @@ STATEMENTS = {
     quality.unknown_genre_ids: quality_sql.UNKNOWN_GENRE_IDS,
     quality.popularity_drift: quality_sql.POPULARITY_DRIFT,
     quality.film_identity_groups: quality_sql.FILM_IDENTITY_GROUPS,
+    quality.deduplicated_genre_year_statistics: quality_sql.DEDUPLICATED_GENRE_YEARS,
+    quality.delivery_reconciliation: quality_sql.DELIVERY_RECONCILIATION,
+    quality.genre_refresh_impact: quality_sql.GENRE_REFRESH_IMPACT,
+    quality.retry_policy_sweep: quality_sql.RETRY_POLICY_SWEEP,
+    quality.correction_audit: quality_sql.CORRECTION_AUDIT,
+    quality.revenue_coverage: quality_sql.REVENUE_COVERAGE,
     insights.rank_correlation_by_genre: insights_sql.RANK_CORRELATION_BY_GENRE,
     insights.revenue_elasticity_by_genre: insights_sql.REVENUE_ELASTICITY_BY_GENRE,
     insights.measure_correlation_matrix: insights_sql.MEASURE_CORRELATION_MATRIX,
@@ -114,6 +120,8 @@ SCALE_DEPENDENT = [
     plans.revenue_history,
     dashboard.filter_options,
     dashboard.title_listing,
+    dashboard.view_title_slices,
+    quality.genre_refresh_impact,
     quality.repeated_film_conflicts,
     quality.film_identity_groups,
     insights.rank_correlation_by_genre,
