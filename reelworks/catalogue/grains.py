@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,8 +31,11 @@ class Catalogue:
         return cleaning.first_year(self.as_of, self.trailing_years)
 
     def genre_rows(self, *keep: str) -> DataFrame:
-        """One row per recent, valid film row and genre; repeats count."""
-        return cleaning.genre_rows(self.films, self.genres, self.first_year, *keep)
+        """One row per recent, valid film row and genre; repeats count.
+
+        It may ``keep`` the film row's ``release_date`` and ``partition_month``.
+        """
+        return self._dated_genre_rows.select(*cleaning.GENRE_ROW, *keep)
 
     def titles(self) -> DataFrame:
         """One row per id, title and release year of the genre rows."""
@@ -40,3 +44,7 @@ class Catalogue:
     def genre_titles(self) -> DataFrame:
         """Each title once under each of its genre names."""
         return reports.by_genre_name(self.titles())
+
+    @cached_property
+    def _dated_genre_rows(self) -> DataFrame:
+        return cleaning.genre_rows(self.films, self.genres, self.first_year, "release_date", "partition_month")

@@ -15,7 +15,6 @@ from reelworks.dashboard.selection import Dashboard, Selection
 from reelworks.months import month_key
 from reelworks.plans import enrich, extract, load, monthly, publish
 from reelworks.plans.outcome import Refused
-from reelworks.plans.updates import RevenueUpdates
 from reelworks.schemas import TABLES, ddl
 from reelworks.scratch import materialize
 from reelworks.session import build_session
@@ -127,9 +126,9 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _correct(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Apply a Parquet table of correction batches to the film table."""
+    """Apply a Parquet table of correction batches to the film table and the genre and year report."""
     batches = warehouse.spark.read.schema(ddl(TABLES["revenue_batches"])).parquet(args.batches)
-    log.info("%d months rewritten", len(RevenueUpdates.of_batches(batches).write_to(warehouse.films)))
+    log.info("%d months rewritten", len(publish.apply_corrections(warehouse, batches, args.as_of)))
 
 
 def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -216,7 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, repeated, dated, printed)
     stream.add_argument("name", choices=REPORT_STREAMS | OTHER_STREAMS)
     stream.add_argument("source", help="the folder that holds a <table>.parquet folder for each input")
-    command("correct", _correct).add_argument("batches")
+    command("correct", _correct, dated).add_argument("batches")
     command("rebuild", _rebuild, dated)
     command("publish", _publish).add_argument("tables", nargs="+")
     show = command("show", _show, printed)

@@ -89,7 +89,7 @@ def _descend(points: DataFrame, searches: Mapping[str, _Search]) -> None:
         if not searches:
             return
         lines = [(genre, search.centre, *search.trial) for genre, search in searches.items()]
-        trials = Lookup(from_rows(points.sparkSession, lines, LINE), len(lines))
+        trials = Lookup.counted(from_rows(points.sparkSession, lines, LINE), len(lines))
         measured = {sums.genre_name: sums for sums in _huber_sums(points, trials).collect()}
         searches = {genre: search for genre, search in searches.items() if search.advance(measured[genre])}
     raise RuntimeError(f"no robust line after {MAX_PASSES} passes for {sorted(searches)}")

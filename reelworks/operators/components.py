@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.operators.joins import Lookup, join_lookup
+from reelworks.operators.joins import Lookup, has_at_most, join_lookup
 from reelworks.scratch import materialize
 
 # A graph that has shrunk to this many edges (16 MB) is finished by one task.
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     """
     contractions = []
     edges = materialize(_simple(edges))
-    while edges.count() > max_task_edges:
+    while not has_at_most(edges, max_task_edges):
         survivors = Lookup.of(_choose_survivors(edges, seed=len(contractions)))
         contractions.append(survivors)
         half_drawn = materialize(_relabel(edges, "a", survivors))
@@ -53,7 +53,7 @@ def _choose_survivors(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
-    joined = join_lookup(rows, Lookup(labels.rows.toDF(column, "_label"), labels.size), [column], "left")
+    joined = join_lookup(rows, Lookup(labels.rows.toDF(column, "_label"), labels.is_small), [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 

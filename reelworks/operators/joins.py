@@ -19,26 +19,31 @@ SALTS = 512
 
 @dataclass(frozen=True)
 class Lookup:
-    """The narrow side of a join, with about one row per key: stored ``rows`` and their ``size``."""
+    """The narrow side of a join: stored ``rows``, few per key, and whether every executor may hold them."""
 
     rows: DataFrame
-    size: int
+    is_small: bool
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute the rows once and count them."""
+        """Compute the rows once and check their number."""
         stored = materialize(rows)
-        return cls(stored, stored.count())
+        return cls(stored, has_at_most(stored, MAX_BROADCAST_ROWS))
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the rows may be sent to every executor."""
-        return self.size <= MAX_BROADCAST_ROWS
+    @classmethod
+    def counted(cls, stored: DataFrame, count: int) -> "Lookup":
+        """Stored rows whose number is known."""
+        return cls(stored, count <= MAX_BROADCAST_ROWS)
+
+
+def has_at_most(stored: DataFrame, count: int) -> bool:
+    """Whether there are no more than ``count`` rows. Unlike counting them, this stops as soon as it knows."""
+    return stored.offset(count).isEmpty()
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast, unless a look at its first rows shows that it is large."""
-    return F.broadcast(dimension) if dimension.offset(MAX_DIMENSION_ROWS).isEmpty() else dimension
+    return F.broadcast(dimension) if has_at_most(dimension, MAX_DIMENSION_ROWS) else dimension
 
 
 def join_lookup(
@@ -69,7 +74,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def update_from(rows: DataFrame, updates: Lookup, keys: Sequence[str], column: str) -> DataFrame:
     """Set ``column``, even to null, on every row whose key is in ``updates`` (one row per key)."""
-    assignments = Lookup(updates.rows.select(*keys, F.struct(column).alias("_update")), updates.size)
+    assignments = Lookup(updates.rows.select(*keys, F.struct(column).alias("_update")), updates.is_small)
     update = F.col("_update")
     value = F.when(update.isNotNull(), update[column]).otherwise(F.col(column))
     return join_lookup(rows, assignments, keys, "left").withColumn(column, value).select(*rows.columns)

@@ -36,7 +36,7 @@ def extract_months(warehouse: Warehouse, service: FilmService, months: Sequence[
     }
     done = sorted(set(months) - set(refused))
     if done:
-        walks = Lookup(listings, sum(tally["count"] for tally in tallies))
+        walks = Lookup.counted(listings, sum(tally["count"] for tally in tallies))
         accepted = paging.accepted_pages(pages, walks).where(F.col("partition_month").isin(done))
         warehouse.landing.land(accepted.select("partition_month", paging.page_results().alias("content")))
     return Outcome(done, refused).logged("extract")

@@ -47,6 +47,18 @@ def publish_genre_year_report(warehouse: Warehouse, report: DataFrame) -> DataFr
     return stored
 
 
+def apply_corrections(warehouse: Warehouse, batches: DataFrame, as_of: date) -> list[date]:
+    """Correct the genre and year report, if there is one, and the film table; give the rewritten months.
+
+    The report goes first: until the film table has changed, a second run finds the same groups to redo.
+    The other derived tables follow at the next rebuild.
+    """
+    updates = RevenueUpdates.of_batches(batches)
+    if warehouse.table(GENRE_YEAR_TABLE).exists():
+        refresh_genre_year_report(warehouse, stored_catalogue(warehouse, as_of), updates)
+    return updates.write_to(warehouse.films)
+
+
 def refresh_genre_year_report(warehouse: Warehouse, before: Catalogue, updates: RevenueUpdates) -> DataFrame:
     """Bring the report that was built from ``before`` up to date with revenue updates.
 
@@ -60,7 +72,7 @@ def refresh_genre_year_report(warehouse: Warehouse, before: Catalogue, updates:
         return stored
     films = before.films.where(F.col("release_date").between(date(first, 1, 1), date(last, 12, 31)))
     rows = replace(before, films=updates.applied_to(films)).genre_rows()
-    touched = join_lookup(rows, Lookup(affected, groups), reports.GENRE_YEAR, "semi", null_safe=True)
+    touched = join_lookup(rows, Lookup.counted(affected, groups), reports.GENRE_YEAR, "semi", null_safe=True)
     redone = reports.genre_year_report(touched)
     carried = join_null_safe(stored, affected, reports.GENRE_YEAR, "anti")
     return publish_genre_year_report(warehouse, carried.unionByName(redone))

@@ -52,4 +52,4 @@ class RevenueUpdates:
         return months
 
     def _lookup(self, name: str) -> Lookup:
-        return Lookup(self.figures.select(*KEY, F.col("revenue").alias(name)), sum(self.counts.values()))
+        return Lookup.counted(self.figures.select(*KEY, F.col("revenue").alias(name)), sum(self.counts.values()))

@@ -10,6 +10,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process, as in tests."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -12,6 +12,8 @@ DEFAULTS = {
     # A job runs hundreds of small plans: keep their compiled code, and don't trace how each was built.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream stores intermediate results in every batch; Spark may drop those that it no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A monthly table has a few hundred folders at most, which is less than a listing job is worth.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }

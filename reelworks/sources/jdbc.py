@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.scratch import materialize, new_folder
+from reelworks.scratch import is_one_process, materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ class Database:
 
 def embedded_database_url(spark: SparkSession) -> str:
     """A new Derby database inside this process, for trying the connector without a server."""
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_one_process(spark):
         raise RuntimeError("executors cannot reach an embedded database: pass a connection string")
     folder = new_folder(spark, "database").removeprefix("file:")
     system = spark._jvm.java.lang.System

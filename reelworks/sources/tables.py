@@ -40,9 +40,12 @@ def gathered_by_month(rows: DataFrame) -> DataFrame:
 
 def lies_by_month(stored: DataFrame) -> bool:
     """Whether stored rows can be written without a shuffle: many tasks read them, each only a few months."""
-    shares = stored.select(F.spark_partition_id().alias("task"), "partition_month").distinct()
-    parts, tasks, months = shares.agg(F.count("*"), *map(F.approx_count_distinct, shares.columns)).first()
-    return parts <= 2 * (tasks + months) and 2 * tasks >= stored.sparkSession.sparkContext.defaultParallelism
+    tasks = stored.rdd.getNumPartitions()
+    if 2 * tasks < stored.sparkSession.sparkContext.defaultParallelism:
+        return False
+    shares = stored.select(F.spark_partition_id(), "partition_month").distinct()
+    parts, months = shares.agg(F.count("*"), F.count_distinct("partition_month")).first()
+    return parts <= 2 * (tasks + months)
 
 
 class WholeTable:

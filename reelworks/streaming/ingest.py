@@ -1,14 +1,14 @@
 """Load each month into the film table as its file arrives."""
 
 import logging
-from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.catalogue import records
 from reelworks.schemas import Schema, struct_of
 from reelworks.scratch import materialize
+from reelworks.sources import files
 from reelworks.sources.tables import in_months
 from reelworks.sources.warehouse import Warehouse
 from reelworks.streaming.job import StreamJob
@@ -42,18 +42,24 @@ class FileIngest(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.chunks.write(batch, batch_id)
         self.deliveries.write(arrived.groupBy(*DELIVERY).agg(*records.delivery_totals()), batch_id)
-
-        standing = materialize(self._standing(batch_id + 1))
-        earlier = {month.partition_month: month for month in self._standing(batch_id).collect()}
-        filled, emptied = [], []
-        for month in standing.collect():
-            before = earlier.get(month.partition_month, Row(unsound=0, current=None))
-            if month.unsound > before.unsound:
+        changes = materialize(self._changes(batch_id))
+        months = {"cleared": [], "replaced": [], "grown": [], "same": []}
+        for month in changes.collect():
+            months[month.change].append(month.partition_month)
+            if month.newly_unsound:
                 log.warning("a delivery for %s is not sound", month.partition_month)
-            if month.current != before.current:
-                (filled if month.current and month.current.record_count else emptied).append(month.partition_month)
-        self._load(standing, filled, batch_id)
-        self.films.clear_months(emptied)
+
+        # Appending spares a large month a rewrite per batch, but only a rewrite is safe to replay.
+        appended = f"{self.folder}/appended/{batch_id}"
+        if files.exists(self.spark, appended):
+            months["replaced"] += months["grown"]
+        elif months["grown"]:
+            files.touch(self.spark, appended)
+            self.films.append(_current_rows(in_months(arrived, months["grown"]), changes))
+        if months["replaced"]:
+            chunks = in_months(self.chunks.read(batch_id + 1), months["replaced"])
+            self.films.replace_months(_current_rows(chunks, changes))
+        self.films.clear_months(months["cleared"])
 
     def result(self) -> DataFrame:
         return self.films.read()
@@ -62,16 +68,30 @@ class FileIngest(StreamJob):
         """The deliveries that were not loaded, with their number of unsound chunks."""
         return self.deliveries.read().where(F.col("unsound_chunks") > 0)
 
-    def _standing(self, before: int) -> DataFrame:
-        """Per month: its ``current`` delivery, if any, and the number of ``unsound`` ones."""
-        sound = F.col("unsound_chunks") == 0
-        current = F.max(F.when(sound, F.struct("landed_at", "record_count")))
-        months = self.deliveries.read(before).groupBy("partition_month")
-        return months.agg(current.alias("current"), F.count_if(~sound).alias("unsound"))
-
-    def _load(self, standing: DataFrame, months: list[date], batch_id: int) -> None:
-        if months:
-            # One row per calendar month at most.
-            current = F.broadcast(standing.select("partition_month", "current.landed_at"))
-            chunks = in_months(self.chunks.read(batch_id + 1), months).join(current, [*DELIVERY], "semi")
-            self.films.replace_months(records.film_rows(chunks))
+    def _changes(self, batch_id: int) -> DataFrame:
+        """Per month: its latest sound delivery's ``landed_at``, and the ``change`` that the batch brought."""
+
+        def standing(before: int, name: str) -> DataFrame:
+            sound = F.col("unsound_chunks") == 0
+            latest = F.max(F.when(sound, F.struct("landed_at", "record_count")))
+            months = self.deliveries.read(before).groupBy("partition_month")
+            return months.agg(latest.alias(name), F.count_if(~sound).alias(f"{name}_unsound"))
+
+        old, new = F.col("old"), F.col("new")
+        change = (
+            F.when(new.eqNullSafe(old), "same")
+            .when(new.isNull() | (new["record_count"] == 0), "cleared")
+            .when(new["landed_at"] == old["landed_at"], "grown")
+            .otherwise("replaced")
+        )
+        newly_unsound = F.col("new_unsound") > F.coalesce("old_unsound", F.lit(0))
+        return (
+            standing(batch_id + 1, "new")
+            .join(standing(batch_id, "old"), "partition_month", "left")
+            .select("partition_month", "new.landed_at", change.alias("change"), newly_unsound.alias("newly_unsound"))
+        )
+
+
+def _current_rows(chunks: DataFrame, changes: DataFrame) -> DataFrame:
+    # The changes are one row per calendar month at most.
+    return records.film_rows(chunks.join(F.broadcast(changes), [*DELIVERY], "semi"))

@@ -47,5 +47,5 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: Schema, merge: Step | None = None) -> StreamTable:
-        return StreamTable(self.spark, f"{self.folder}/{name}", schema, merge)
+    def _table(self, name: str, schema: Schema, merge: Step | None = None, timeline: str | None = None) -> StreamTable:
+        return StreamTable(self.spark, f"{self.folder}/{name}", schema, merge, timeline)

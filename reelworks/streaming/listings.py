@@ -34,7 +34,7 @@ class ListingProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.pages = self._table("pages", PAGE)
+        self.pages = self._table("pages", PAGE, timeline="partition_month")
         self.listings = self._table("listings", PROGRESS, latest_wins(*LISTING))
 
     def prepare(self, pages: DataFrame) -> DataFrame:
@@ -43,8 +43,7 @@ class ListingProgress(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         pages = self.pages.write(batch, batch_id)
         if batch_id > 0:
-            earlier = self.pages.lookup(pages.select(*LISTING), "partition_month", batch_id)
-            pages = materialize(pages.unionByName(earlier))
+            pages = materialize(pages.unionByName(self.pages.lookup(pages.select(*LISTING), batch_id)))
         walks = Lookup.of(paging.walk_listings(pages))
         records = paging.accepted_pages(pages, walks).groupBy(*LISTING).agg(F.sum("records").alias("records"))
         self.listings.write(walks.rows.join(records, LISTING, "left").fillna(0, "records"), batch_id)
@@ -64,8 +63,8 @@ class EnrichmentLag(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.answers = self._table("answers", ANSWER)
-        self.matches = self._table("matches", MATCH, latest_wins("response_id", "movie_id"))
+        self.answers = self._table("answers", ANSWER, timeline="day")
+        self.matches = self._table("matches", MATCH, latest_wins("response_id", "movie_id"), timeline="day")
 
     def prepare(self, pages: DataFrame, responses: DataFrame) -> DataFrame:
         film = F.explode(F.array_distinct(F.array_compact("film_ids"))).alias("movie_id")
@@ -81,8 +80,8 @@ class EnrichmentLag(StreamJob):
         listed = events.where(~is_answer).withColumnRenamed("fetched_at", "listed_at")
         listed = listed.withColumns({"answered_at": F.lit(None).cast("timestamp_ntz"), "is_new": F.lit(True)})
         if batch_id > 0:
-            earlier_listed = self.matches.lookup(_film_days(answers, -1), "day", batch_id)
-            answers = answers.unionByName(self.answers.lookup(_film_days(listed, 1), "day", batch_id))
+            earlier_listed = self.matches.lookup(_film_days(answers, -1), batch_id)
+            answers = answers.unionByName(self.answers.lookup(_film_days(listed, 1), batch_id))
             listed = listed.unionByName(earlier_listed.withColumn("is_new", F.lit(False)))
 
         next_answer, known = F.col("next_answer"), F.col("answered_at")

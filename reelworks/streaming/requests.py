@@ -69,8 +69,8 @@ class ThrottleEpisodes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.film_minutes = self._table("film_minutes", FILM_MINUTE)
-        self.episodes = self._table("episodes", EPISODE, latest_wins("started_at"))
+        self.film_minutes = self._table("film_minutes", FILM_MINUTE, timeline="minute")
+        self.episodes = self._table("episodes", EPISODE, latest_wins("started_at"), timeline="minute")
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         throttled = responses.where(is_throttled(F.col("status")))
@@ -91,14 +91,15 @@ class ThrottleEpisodes(StreamJob):
         return episodes.select("started_at", "ended_at", "responses", "nb_films", "wait_seconds")
 
     def _revised(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The episodes of the stretch that spans the arrivals and the stored episodes they may touch."""
+        """What changes in the stretch that spans the arrivals and the stored episodes they may touch."""
         minute, last_minute = F.col("minute"), _minute("ended_at")
         first, last = map(F.lit, arrived.agg(F.min(minute), F.max(minute)).first())
         near = ~F.col("absorbed") & (last_minute + 1 >= first) & (minute - 1 <= last)
         stored = materialize(self.episodes.read(batch_id).where(near))
         stretch = stored.agg(F.least(F.min(minute), first), F.greatest(F.max(last_minute), last)).first()
         redone = materialize(_episodes(self.film_minutes.read(batch_id + 1).where(minute.between(*stretch))))
-        return redone.unionByName(stored.join(redone, "started_at", "anti").withColumn("absorbed", F.lit(True)))
+        absorbed = stored.join(redone, "started_at", "anti").withColumn("absorbed", F.lit(True))
+        return redone.join(stored, ["started_at", "responses"], "anti").unionByName(absorbed)
 
 
 def _minute(time: str) -> Column:

@@ -47,12 +47,14 @@ class StreamTable:
 
     The merge makes one row per key of several batches' rows, when they are read or compacted. Folders
     are named after the batches they span; those inside an earlier batch's longer span may be expired.
+    Rows lie in the order of the ``timeline`` column, if any, so that Parquet can skip most of the history.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     merge: Step | None = None
+    timeline: str | None = None
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store what a batch adds, one row per key if the table has keys, and read that back."""
@@ -67,18 +69,14 @@ class StreamTable:
         """The table as it stands, or as it stood ``before`` a batch."""
         return self._read(_spans(self._finished_batches() if before is None else before))
 
-    def lookup(self, wanted: DataFrame, timeline: str, before: int) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, in columns that never change for a key.
-
-        One of those is the ``timeline``, in which the rows of a batch lie close together. Its range
-        lets Parquet skip most of the history.
-        """
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in the timeline and other columns that never change."""
         keys = materialize(wanted.distinct())
-        count, first, last = keys.agg(F.count("*"), F.min(timeline), F.max(timeline)).first()
+        count, first, last = keys.agg(F.count("*"), F.min(self.timeline), F.max(self.timeline)).first()
 
         def narrow(rows: DataFrame) -> DataFrame:
-            near = rows.where(F.col(timeline).between(F.lit(first), F.lit(last)))
-            return join_lookup(near, Lookup(keys, count), keys.columns, "semi")
+            near = rows.where(F.col(self.timeline).between(F.lit(first), F.lit(last)))
+            return join_lookup(near, Lookup.counted(keys, count), keys.columns, "semi")
 
         return self._read(_spans(before), narrow)
 
@@ -90,7 +88,8 @@ class StreamTable:
         return (self.merge(rows) if self.merge and len(spans) > 1 else rows).select(*self.schema)
 
     def _store(self, rows: DataFrame, span: range) -> None:
-        stamped = rows.select(*self.schema, F.lit(span[-1]).cast("bigint").alias("_batch"))
+        ordered = rows.sortWithinPartitions(self.timeline) if self.timeline else rows
+        stamped = ordered.select(*self.schema, F.lit(span[-1]).cast("bigint").alias("_batch"))
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(span), mode="overwrite")
 

@@ -54,7 +54,9 @@ def test_the_steps_one_by_one(warehouse, recorded, run):
     run(f"extract 2025-12-01 --recorded {recorded}")
     run("load")
     run(f"enrich 2025-12-01 --recorded {recorded}")
-    run(f"correct {recorded}/revenue_batches.parquet")
+    run("rebuild --as-of 2026-01-01")
+    run(f"correct {recorded}/revenue_batches.parquet --as-of 2026-01-01")
+    assert_rows(warehouse.read("genre_year_statistics").select("avg_revenue"), [(55.0,), (7000.0,)])
     run("rebuild --as-of 2026-01-01")
     assert_rows(warehouse.read("movie_title_analysis").select("id", "revenue"), [(1, 55), (2, 7000)])
 

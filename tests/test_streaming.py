@@ -126,6 +126,16 @@ def test_a_month_falls_back_when_its_delivery_turns_out_unsound(warehouse, deliv
     assert_rows(FileIngest(warehouse).unsound_deliveries().select("landed_at"), [(NOON,), (later,)])
 
 
+def test_further_chunks_of_a_delivery_are_appended_and_never_doubled(warehouse, deliver):
+    deliver(FileIngest(warehouse), [chunk([record(1)])])
+    first = data_files(warehouse.films.location)
+    deliver(FileIngest(warehouse), [chunk([record(2)]), chunk([record(9)], landed_at=at(days=-1))])
+    assert first < data_files(warehouse.films.location)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        deliver(crashing(FileIngest(warehouse)), [chunk([record(3)])])
+    assert_rows(deliver(FileIngest(warehouse), []).select("id"), [(1,), (2,), (3,)])
+
+
 def test_files_dropped_into_a_folder_are_loaded_however_old_they_are(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
