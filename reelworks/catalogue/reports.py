@@ -45,25 +45,27 @@ def merge_titles(rows: DataFrame, genres: DataFrame | None = None) -> DataFrame:
     that named the rows gives the same result faster.
     """
     names = None if genres is None else few_genre_names(genres, MASK_BITS)
-    gathered = _names_by_mask(names) if names else F.sort_array(F.collect_set("genre_name"))
-    titles = rows.groupBy(*TITLE_KEY).agg(
-        gathered.alias("genre_names"), *(F.max(measure).alias(measure) for measure in MEASURES)
+    gather, spell = _as_bits(names) if names else (F.collect_set("genre_name"), F.sort_array("gathered"))
+    return (
+        rows.groupBy(*TITLE_KEY)
+        .agg(gather.alias("gathered"), *(F.max(measure).alias(measure) for measure in MEASURES))
+        .withColumn("genre_names", spell)
+        .withColumn("genres", F.when(F.size("genre_names") > 0, F.array_join("genre_names", GENRE_SEPARATOR)))
+        .withColumn("revenue_per_popularity_point", guarded_ratio(F.col("revenue"), F.col("popularity")))
+        .select(*TITLE_REPORT, "genre_names")
     )
-    return titles.withColumns(
-        {
-            "genres": F.when(F.size("genre_names") > 0, F.array_join("genre_names", GENRE_SEPARATOR)),
-            "revenue_per_popularity_point": guarded_ratio(F.col("revenue"), F.col("popularity")),
-        }
-    ).select(*TITLE_REPORT, "genre_names")
 
 
-def _names_by_mask(names: Sequence[str]) -> Column:
-    """Gather a group's names as bits. A fixed-width state keeps Spark from sorting every row."""
+def _as_bits(names: Sequence[str]) -> tuple[Column, Column]:
+    """The aggregate that gathers a group's names as one bit each, and the list that ``gathered`` stands for.
+
+    Unlike a set, this state has a fixed width, which keeps Spark from sorting every row.
+    """
     # Spelled out, because a lambda would end code generation; as bytes, names need no escaping.
     literals = [f"CAST(X'{name.encode().hex()}' AS STRING)" for name in names]
-    mask = f"bit_or(shiftleft(1L, array_position(array({', '.join(literals)}), genre_name)))"
-    picks = (f"if(getbit({mask}, {bit}) = 1, array({name}), array())" for bit, name in enumerate(literals, start=1))
-    return F.expr(f"concat({', '.join(picks)})")
+    bits = f"bit_or(shiftleft(1L, array_position(array({', '.join(literals)}), genre_name)))"
+    picks = (f"if(getbit(gathered, {bit}) = 1, array({name}), array())" for bit, name in enumerate(literals, start=1))
+    return F.expr(bits), F.expr(f"concat({', '.join(picks)})")
 
 
 def split_genres(genres: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.dashboard import panels
 from reelworks.dashboard.selection import Dashboard, Selection
+from reelworks.insights.association import scatter_cells
 from reelworks.months import month_key
 from reelworks.plans import enrich, extract, load, monthly, publish
 from reelworks.plans.outcome import Refused
@@ -39,6 +40,7 @@ DATABASE_VARIABLE = "REELWORKS_JDBC_URL"
 
 PANELS: dict[str, Callable[[Dashboard], DataFrame]] = {
     "headline": lambda shown: panels.headline(shown.titles),
+    "scatter": lambda shown: scatter_cells(shown.titles).orderBy("release_year", "popularity_bin", "revenue_bin"),
     "genres": lambda shown: panels.genre_summary(shown.genre_rows).orderBy("revenue_rank"),
     "trend": lambda shown: panels.yearly_trend(shown.genre_rows).orderBy("release_year", "genre_name"),
     "correlations": lambda shown: panels.genre_correlations(shown.genre_rows).orderBy("position"),
@@ -144,10 +146,11 @@ def _publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Print a dashboard panel; without a selection, that of the opening view."""
+    """Print a dashboard panel, over the default period unless years are given."""
     dashboard = Dashboard.of_warehouse(warehouse)
-    selection = Selection(args.year_from, args.year_to, tuple(args.genre), tuple(args.title))
-    shown = dashboard.select_default() if selection == Selection() else dashboard.select(selection)
+    if args.year_from is None and args.year_to is None:
+        dashboard = dashboard.select_default()
+    shown = dashboard.select(Selection(args.year_from, args.year_to, args.genre, args.title))
     PANELS[args.panel](shown).show(args.rows, truncate=False)
 
 

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.catalogue.cleaning import GENRE_ROW
 from reelworks.catalogue.grains import Catalogue
-from reelworks.catalogue.reports import split_genres
+from reelworks.catalogue.reports import TITLE_REPORT, split_genres
 from reelworks.operators.ordering import numbered
 from reelworks.plans.publish import ANALYSIS_TABLE, TITLE_TABLE
+from reelworks.scratch import materialize
+from reelworks.sources.jdbc import Database
 from reelworks.sources.warehouse import Warehouse
 
 DEFAULT_PERIOD_YEARS = 8
@@ -30,6 +33,11 @@ def within_years(year: Column, year_from: Column, year_to: Column) -> Column:
     return (year_from.isNull() | (year >= year_from)) & (year_to.isNull() | (year <= year_to))
 
 
+def read_published(database: Database, table: str, columns: Sequence[str]) -> DataFrame:
+    """Those rows of a published table that can be shown: they have a popularity and a revenue."""
+    return database.read(table, columns, (F.col("revenue") > 0) & F.col("popularity").isNotNull())
+
+
 @dataclass(frozen=True)
 class Dashboard:
     """The two grains from which all panels are computed."""
@@ -45,8 +53,21 @@ class Dashboard:
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse) -> "Dashboard":
         """From the tables that the monthly job stored, which is cheaper for repeated use."""
-        titles = warehouse.read(TITLE_TABLE).withColumn("genre_names", split_genres(F.col("genres")))
-        return cls(titles, warehouse.read(ANALYSIS_TABLE))
+        return cls._of_tables(warehouse.read(TITLE_TABLE), warehouse.read(ANALYSIS_TABLE))
+
+    @classmethod
+    def of_database(cls, database: Database) -> "Dashboard":
+        """From the same two tables, published to a database. They are read once, so panels don't load it."""
+        titles = read_published(database, TITLE_TABLE, list(TITLE_REPORT))
+        return cls._of_tables(materialize(titles), materialize(read_published(database, ANALYSIS_TABLE, GENRE_ROW)))
+
+    @classmethod
+    def _of_tables(cls, titles: DataFrame, genre_rows: DataFrame) -> "Dashboard":
+        return cls(titles.withColumn("genre_names", split_genres(F.col("genres"))), genre_rows)
+
+    def cached(self) -> "Dashboard":
+        """Keep both grains on the executors, for a session that shows panel after panel."""
+        return Dashboard(self.titles.cache(), self.genre_rows.cache())
 
     def year_bounds(self) -> DataFrame:
         """One row: the least and greatest year, and where the default period starts."""

@@ -104,9 +104,9 @@ def outliers(genre_titles: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFra
         .where(is_lower_median())
         .select("genre_name", F.col("ratio").alias("genre_median"))
     )
-    # Nine decimals, so that a quotient of exactly 20 is not flagged for an error in its last bit.
-    quotient = F.round(F.col("ratio") / F.col("genre_median"), 9)
-    direction = F.when(quotient > factor, "high").when(quotient < 1 / factor, "low")
+    # Nine decimals count, so that a quotient of exactly 20 is not flagged for an error in its last bit.
+    quotient, margin = F.col("ratio") / F.col("genre_median"), 0.5e-9
+    direction = F.when(quotient >= factor + margin, "high").when(quotient < 1 / factor - margin, "low")
     flagged = join_lookup(rows, Lookup.of(medians), ["genre_name"]).withColumn("direction", direction)
     return flagged.where(F.col("direction").isNotNull())
 

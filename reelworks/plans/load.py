@@ -1,5 +1,6 @@
 """From landed files to the film table. A month is replaced as a whole or not at all."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,6 +16,8 @@ from reelworks.scratch import materialize
 from reelworks.sources.tables import in_months
 from reelworks.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 CURSOR_TABLE = "landing_cursor"
 
 
@@ -58,6 +61,7 @@ def _stage(chunks: DataFrame, expected: Sequence[date]) -> Staged:
         **dict.fromkeys(set(expected) - set(sound), "its file is missing"),
         **{row.partition_month: "its file is not sound" for row in totals if row.unsound_chunks},
     }
+    log.info("%d records in %d sound files", sum(sound.values()), len(sound))
     empty = [month for month, record_count in sound.items() if not record_count]
     return Staged(records.film_rows(in_months(parsed, sound)), empty, Outcome(sorted(sound), refused))
 

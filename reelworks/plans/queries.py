@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelworks.catalogue import cleaning, corrections, details, history, records, reports
 from reelworks.catalogue.grains import Catalogue
+from reelworks.dashboard.selection import read_published
 from reelworks.months import month_key
 from reelworks.plans import enrich, extract, load, monthly, publish, upsert
 from reelworks.plans.outcome import Refused
@@ -198,5 +199,4 @@ def database_roundtrip(spark: SparkSession, folder: str, url: str | None = None)
     """
     database = Database(spark, url or embedded_database_url(spark))
     database.publish(publish.ANALYSIS_TABLE, Catalogue.of_snapshot(spark, folder).genre_rows())
-    reportable = (F.col("revenue") > 0) & F.col("popularity").isNotNull()
-    return database.read(publish.ANALYSIS_TABLE, cleaning.GENRE_ROW, reportable)
+    return read_published(database, publish.ANALYSIS_TABLE, cleaning.GENRE_ROW)

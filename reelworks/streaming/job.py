@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelworks.schemas import Schema
-from reelworks.streaming.state import state_on_disk
+from reelworks.streaming.state import state_defaults
 from reelworks.streaming.tables import Step, StreamTable
 
 
@@ -39,7 +39,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or go on with a batch ``every`` interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").trigger(**trigger)
-        with state_on_disk(self.spark):
+        with state_defaults(self.spark):
             return writer.foreachBatch(self.absorb).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.functions.stats import varies
+from reelworks.scratch import is_one_process
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,14 +19,18 @@ STATE_ON_DISK = {
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_defaults(spark: SparkSession) -> Iterator[None]:
     """Queries started within keep their state, which outgrows the heap, in RocksDB.
 
     What the session sets itself is respected, and the session is left as it was.
     """
-    added = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_ON_DISK)
+    if is_one_process(spark):
+        # Spark never merges the partitions of a state, and would open 200 stores on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    added = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, STATE_ON_DISK[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

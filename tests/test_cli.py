@@ -5,6 +5,7 @@ import json
 import pytest
 
 from reelworks import cli
+from reelworks.dashboard.selection import Dashboard, Selection
 from reelworks.months import file_name
 from reelworks.sources.jdbc import Database, embedded_database_url
 from tests.compare import assert_rows
@@ -36,7 +37,8 @@ def run(warehouse, capsys):
 def test_from_a_snapshot_to_panels_queries_and_a_database(spark, warehouse, recorded, run, monkeypatch):
     run(f"restore {recorded}")
     run(f"run-month 2025-12-01 --as-of 2026-01-01 --recorded {recorded}")
-    assert "4000.0" in run("show headline")
+    assert all(run(f"show {panel}").startswith("+-") for panel in cli.PANELS)
+    assert "4000.0" in run("show headline --year-from 2020")
     listing = run("show listing --genre Drama")
     assert "Film 2" in listing and "Film 1" not in listing
 
@@ -45,8 +47,10 @@ def test_from_a_snapshot_to_panels_queries_and_a_database(spark, warehouse, reco
 
     url = embedded_database_url(spark)
     monkeypatch.setenv(cli.DATABASE_VARIABLE, url)
-    run("publish movies_analysis")
-    assert Database(spark, url).count("movies_analysis") == 2
+    run("publish movies_analysis movie_title_analysis")
+    shown = Dashboard.of_database(Database(spark, url)).cached().select(Selection(genre_names=["Drama"]))
+    assert_rows(shown.titles.select("id", "genres"), [(2, "Drama")])
+    assert_rows(shown.genre_rows.select("id", "genre_name"), [(2, "Drama")])
 
 
 def test_the_steps_one_by_one(warehouse, recorded, run):

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,20 @@ def test_a_body_that_is_cut_anywhere_is_refused(spark):
     check(spark, is_object, "string", {body: True, **dict.fromkeys(cuts, False)})
 
 
+def test_randomly_damaged_arrays_are_judged_as_python_judges_them(spark):
+    def length(text: str) -> int | None:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None
+        return len(value) if isinstance(value, list) else None
+
+    random, whole = Random(4), json.dumps([{"id": 10, "title": "é\\", "more": {"a": [1.5, None]}}, {"id": -1}, "x", 2])
+    places = (sorted(random.choices(range(len(whole) + 1), k=2)) for _ in range(4000))
+    texts = {whole[:start] + random.choice(["", *'[]{},:"\\ \n0e-']) + whole[end:] for start, end in places}
+    check(spark, lambda text: F.array_size(strict.array_objects(text, ["id"])), "string", {t: length(t) for t in texts})
+
+
 def test_array_elements_keep_their_json_types(spark):
     values = [1, 1.0, "1", '{"a": 1}', None, True, {"a": [None]}, []]
     (elements,) = evaluate(spark, strict.array_elements, "string", [json.dumps(values)])

@@ -1,6 +1,7 @@
 """Tables, exports and the database: what is written comes back, and what fails changes nothing."""
 
 import csv
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -110,6 +111,12 @@ def test_an_export_is_standard_csv_and_replaces_the_earlier_one(spark, warehouse
     assert read_by_others == [title or "" for title in titles]
 
 
+def test_every_short_text_of_troublesome_characters_survives_an_export(spark, warehouse):
+    texts = ["".join(letters) for length in (1, 2, 3, 4) for letters in product('",\\\r\n \0#a', repeat=length)]
+    rows = table_of(spark, [(1, text, text) for text in texts], id="int", title="string", last="string")
+    assert_rows(read_csv(spark, warehouse.export("report", rows), rows.schema), rows)
+
+
 @pytest.fixture(scope="module")
 def database(spark) -> Database:
     return Database(spark, embedded_database_url(spark), connections=3)

@@ -176,6 +176,6 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
 
 def test_starting_a_job_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll
-    with state.state_on_disk(spark):
+    with state.state_defaults(spark):
         assert state.STATE_ON_DISK.items() <= spark.conf.getAll.items()
     assert spark.conf.getAll == before
