@@ -145,7 +145,8 @@ def outcomes_part(max_attempts: int) -> str:
     tries AS (
         SELECT movie_id, attempt, status, {WAIT_SECONDS} AS wait,
                CASE WHEN status = 200 AND json_valid(body) THEN body END::JSON AS doc,
-               attempt < {max_attempts} AND coalesce(status = 429 OR (status < 400 AND status <> 200), false) AS moves_on
+               attempt < {max_attempts} AND coalesce(status = 429 OR (status < 400 AND status <> 200), false)
+                   AS moves_on
         FROM (SELECT movie_id, unnest({list(range(1, max_attempts + 1))}) AS attempt FROM asked)
         LEFT JOIN detail_responses USING (movie_id, attempt)),
     outcomes AS (

@@ -26,9 +26,9 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute the rows once and check their number."""
+        """Compute the rows once and count them."""
         stored = materialize(rows)
-        return cls(stored, has_at_most(stored, MAX_BROADCAST_ROWS))
+        return cls.counted(stored, stored.count())
 
     @classmethod
     def counted(cls, stored: DataFrame, count: int) -> "Lookup":
@@ -36,14 +36,10 @@ class Lookup:
         return cls(stored, count <= MAX_BROADCAST_ROWS)
 
 
-def has_at_most(stored: DataFrame, count: int) -> bool:
-    """Whether there are no more than ``count`` rows. Unlike counting them, this stops as soon as it knows."""
-    return stored.offset(count).isEmpty()
-
-
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast, unless a look at its first rows shows that it is large."""
-    return F.broadcast(dimension) if has_at_most(dimension, MAX_DIMENSION_ROWS) else dimension
+    is_small = len(dimension.select().take(MAX_DIMENSION_ROWS + 1)) <= MAX_DIMENSION_ROWS
+    return F.broadcast(dimension) if is_small else dimension
 
 
 def join_lookup(

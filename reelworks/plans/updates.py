@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelworks.catalogue.corrections import latest_corrections
 from reelworks.operators.joins import Lookup, join_lookup, update_from
 from reelworks.scratch import materialize
-from reelworks.sources.tables import MonthlyTable, gathered_by_month, in_months
+from reelworks.sources.tables import MonthlyTable, gathered_by_month, in_months, month_counts
 
 KEY = ["partition_month", "id"]
 
@@ -26,7 +26,7 @@ class RevenueUpdates:
     def of_batches(cls, batches: DataFrame) -> "RevenueUpdates":
         """The figures that hold after all the correction batches."""
         figures = materialize(latest_corrections(batches))
-        return cls(figures, dict(figures.groupBy("partition_month").count().collect()))
+        return cls(figures, month_counts(figures))
 
     def applied_to(self, films: DataFrame) -> DataFrame:
         """The film rows after the updates; none is added or removed."""
@@ -35,7 +35,9 @@ class RevenueUpdates:
     def applied_for_writing(self, films: DataFrame) -> DataFrame:
         """The same, for rows that were read month by month, gathered again if the join mixed them."""
         updated = self.applied_to(films)
-        return updated if self._lookup("revenue").is_small else gathered_by_month(updated)
+        if self._lookup("revenue").is_small:
+            return updated
+        return gathered_by_month(updated, self.counts, spread=F.hash("id", F.spark_partition_id()))
 
     def changed_rows(self, films: DataFrame) -> DataFrame:
         """The film rows whose revenue would change, each with its ``new_revenue``."""
@@ -45,8 +47,7 @@ class RevenueUpdates:
     def write_to(self, table: MonthlyTable) -> list[date]:
         """Rewrite, and give, those months of a film table in which some row changes."""
         films = table.read()
-        changed = self.changed_rows(films).select("partition_month").distinct()
-        months = sorted(row.partition_month for row in changed.collect())
+        months = sorted(month_counts(self.changed_rows(films)))
         if months:
             table.replace_months(self.applied_for_writing(in_months(films, months)))
         return months

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelworks.plans.load import stage_files
 from reelworks.plans.outcome import Outcome
 from reelworks.schemas import Schema
-from reelworks.sources.tables import MonthlyTable, gathered_by_month, in_months
+from reelworks.sources.tables import MonthlyTable, gathered_by_month, in_months, month_counts
 from reelworks.sources.warehouse import Warehouse
 
 KEYED_FILM: Schema = {
@@ -53,10 +53,7 @@ def _one_row_per_key(rows: DataFrame) -> DataFrame:
     """Both sides meet in one aggregation: a landed row outranks stored ones and has no revenue."""
     best = F.max(F.struct("landed", *RANKING))
     action = F.when(F.bool_and("landed"), "inserted").when(F.bool_or("landed"), "updated").otherwise("kept")
-    return gathered_by_month(
-        rows.groupBy("partition_month", "id").agg(
-            *(best[name].alias(name) for name in RANKING),
-            F.max("revenue").alias("revenue"),
-            action.alias("action"),
-        )
+    keyed = rows.groupBy("partition_month", "id").agg(
+        *(best[name].alias(name) for name in RANKING), F.max("revenue").alias("revenue"), action.alias("action")
     )
+    return gathered_by_month(keyed, month_counts(rows), F.col("id"))

@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from reelworks.sources.snapshot import Snapshot
-from reelworks.sources.tables import in_months
+from reelworks.sources.tables import in_months, month_counts
 
 # How a film's details are requested: tries in all, and the wait after a 429 that names none.
 MAX_ATTEMPTS = 3
@@ -43,8 +43,7 @@ class RecordedService:
 
     def months(self) -> list[date]:
         """The months with recorded pages."""
-        months = self.snapshot.read("discover_pages").select("partition_month").distinct()
-        return sorted(row.partition_month for row in months.collect())
+        return sorted(month_counts(self.snapshot.read("discover_pages")))
 
     def listing_pages(self, months: Sequence[date]) -> DataFrame:
         return in_months(self.snapshot.read("discover_pages"), months)

@@ -1,16 +1,20 @@
 """Parquet tables that are replaced as a whole or month by month. A write that fails changes nothing."""
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.schemas import Schema, ddl
 from reelworks.sources import files
 
+# No piece of a month holds much more than one row in this many of a write.
+PIECES = 32
+
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty frame with the given columns."""
@@ -30,12 +34,32 @@ def in_months(rows: DataFrame, months: Iterable[date]) -> DataFrame:
     return rows.where(F.col("partition_month").isin(list(months)))
 
 
-def gathered_by_month(rows: DataFrame) -> DataFrame:
+def month_counts(rows: DataFrame) -> dict[date, int]:
+    """The number of rows in each month."""
+    return dict(rows.groupBy("partition_month").count().collect())
+
+
+def gathered_by_month(rows: DataFrame, weights: Mapping[date, int], spread: Column) -> DataFrame:
     """Shuffle rows so that they are written as few, even files.
 
-    Unlike ``repartition``, a rebalance spreads a large month over as many tasks as it needs.
+    A month that ``weights`` shows to hold a large share is cut into pieces by ``spread``, which must give
+    a row the same value when a lost task is run again. Unlike ``repartition``, the rebalance then splits
+    any piece that is still too large for one task.
     """
-    return rows.hint("rebalance", "partition_month")
+    total = sum(weights.values())
+    pieces = F.lit(1)
+    for month, weight in weights.items():
+        if weight * PIECES > total:
+            pieces = F.when(F.col("partition_month") == month, ceil(weight * PIECES / total)).otherwise(pieces)
+    piece = F.pmod(F.hash(spread), pieces)
+    return rows.withColumn("_piece", piece).hint("rebalance", "partition_month", "_piece").drop("_piece")
+
+
+def arranged_by_month(stored: DataFrame) -> DataFrame:
+    """Rows read straight from files, gathered by month unless they already lie that way."""
+    if lies_by_month(stored):
+        return stored
+    return gathered_by_month(stored, month_counts(stored), spread=F.monotonically_increasing_id())
 
 
 def lies_by_month(stored: DataFrame) -> bool:

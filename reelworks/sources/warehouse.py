@@ -11,7 +11,7 @@ from reelworks.sources import files
 from reelworks.sources.csv import write_csv
 from reelworks.sources.landing import LandingFolder
 from reelworks.sources.snapshot import Snapshot
-from reelworks.sources.tables import MonthlyTable, WholeTable, gathered_by_month, lies_by_month
+from reelworks.sources.tables import MonthlyTable, WholeTable, arranged_by_month
 
 
 class Warehouse:
@@ -55,8 +55,7 @@ class Warehouse:
     def restore(self, snapshot: Snapshot, tables: Collection[str] = ("movie", "genres")) -> None:
         """Take over a snapshot's film table, month by month, and its genre dimension."""
         if "movie" in tables:
-            films = snapshot.read("movie")
-            self.films.replace_months(films if lies_by_month(films) else gathered_by_month(films))
+            self.films.replace_months(arranged_by_month(snapshot.read("movie")))
         if "genres" in tables:
             self.replace("genres", snapshot.read("genres"))
 

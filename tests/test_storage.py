@@ -14,7 +14,7 @@ from reelworks.schemas import MOVIE
 from reelworks.sources.csv import read_csv
 from reelworks.sources.jdbc import Database, embedded_database_url
 from reelworks.sources.snapshot import Snapshot
-from reelworks.sources.tables import lies_by_month
+from reelworks.sources.tables import arranged_by_month, lies_by_month
 from reelworks.sources.warehouse import Warehouse
 from tests.awkward import TITLES
 from tests.compare import assert_rows, plan_of
@@ -97,6 +97,13 @@ def test_only_rows_that_many_tasks_read_month_by_month_are_spared_the_shuffle(sp
     assert not lies_by_month(laid_out(cores + 4, "id % 100"))
 
 
+def test_a_large_month_of_identical_rows_is_written_by_several_tasks_and_a_small_one_by_one(spark, as_if_large):
+    month = F.add_months(F.lit(DECEMBER), F.expr("int(if(id % 2 = 0, 0, id % 200))"))
+    rows = arranged_by_month(spark.range(10_000, numPartitions=8).select(month.alias("partition_month")))
+    tasks = rows.select("partition_month", F.spark_partition_id()).distinct().groupBy("partition_month").count()
+    assert [row.partition_month for row in tasks.where("count > 1").collect()] == [DECEMBER]
+
+
 def test_an_export_is_standard_csv_and_replaces_the_earlier_one(spark, warehouse):
     titles = [*TITLES, "\\", "#1", "\ufeffmark", "a\rb", '"', "\t", "x" * 100_000]
     rows = table_of(spark, [(title, 0.1 + 0.2, 2**62) for title in titles], title="string", x="double", n="bigint")
