@@ -1,8 +1,8 @@
 """The live web service, called from executors.
 
-Requests are rows. They are spread over ``workers`` tasks, which bounds the load on the service, and
-the answers are stored at once, so that no later action or lost executor repeats a finished task's
-requests.
+Requests are rows. They go out in waves, each spread over ``workers`` tasks, which bounds the load on the
+service. A wave's answers are stored at once, so no later action asks again, and a lost executor repeats
+only its part of one wave.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,12 +18,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelworks.catalogue.paging import LISTING, page_headers, walk_listings
+from reelworks.operators.ordering import SLICE, sliced
 from reelworks.schemas import TABLES
-from reelworks.scratch import materialize
+from reelworks.scratch import materialize, new_folder
 from reelworks.sources import http
 from reelworks.sources.service import MAX_ATTEMPTS
 
 WORKERS = 8
+ANSWERS_PER_BATCH = 200
 
 # The service's endpoints, below its base URL.
 LISTING_TARGET = "/discover/movie?release_date.gte=%s&release_date.lte=%s&page=%d"
@@ -48,20 +50,20 @@ class LiveService:
     def listing_pages(self, months: Sequence[date]) -> DataFrame:
         """Fetch all first pages, then all the pages they announce, and again if a listing grew."""
         requested = F.explode(F.lit(list(months)).cast("array<date>")).alias("partition_month")
-        pages = self._pages(self.spark.range(1).select(requested, F.lit(1).alias("page")))
+        pages = self._pages(self.spark.range(1, numPartitions=1).select(requested, F.lit(1).alias("page")))
         while not (announced := materialize(_announced_pages(pages))).isEmpty():
             pages = pages.unionByName(self._pages(announced))
         return pages
 
     def genre_responses(self) -> DataFrame:
         """Fetch the genre list."""
-        answers = self._ask(self.spark.range(1), F.lit(GENRES_TARGET))
+        answers = self._ask(self.spark.range(1, numPartitions=1), F.lit(GENRES_TARGET))
         return answers.where("is_last").select(*TABLES["genre_responses"])
 
     def detail_responses(self, ids: DataFrame) -> DataFrame:
         """Fetch each film's details, keeping the answer to every attempt."""
-        target = F.format_string(DETAILS_TARGET, "movie_id")
-        return self._ask(ids.select("movie_id"), target).select(*TABLES["detail_responses"])
+        answers = self._ask(ids.select("movie_id"), F.format_string(DETAILS_TARGET, "movie_id"))
+        return answers.select(*TABLES["detail_responses"])
 
     def _pages(self, wanted: DataFrame) -> DataFrame:
         month = F.col("partition_month")
@@ -71,32 +73,42 @@ class LiveService:
         return pages.select(*TABLES["discover_pages"])
 
     def _ask(self, subjects: DataFrame, target: Column) -> DataFrame:
-        """One row per subject and attempt at its ``target``. Each task works through a range of targets."""
-        shares = subjects.withColumn("target", target).repartitionByRange(self.workers, "target")
-        requests = shares.sortWithinPartitions("target")
-        schema = StructType([*requests.schema, *StructType.fromDDL(ANSWER)])
-        client, max_attempts, arrow_schema = self.client, self.max_attempts, to_arrow_schema(schema)
+        """The stored answers: one row per subject and attempt at its ``target``."""
+        requests, folder = sliced(subjects.withColumn("target", target), ["target"]), new_folder(self.spark, "answers")
+        # Without requests, one empty wave leaves a table to read.
+        waves = sorted(row[SLICE] for row in requests.select(SLICE).distinct().collect()) or [0]
+        for wave in waves:
+            shares = requests.where(F.col(SLICE) == wave).drop(SLICE).repartitionByRange(self.workers, "target")
+            answers = _answered(shares.sortWithinPartitions("target"), self.client, self.max_attempts)
+            answers.write.parquet(folder, mode="append")
+        return self.spark.read.schema(answers.schema).parquet(folder)
 
-        def attempts(request: dict) -> list[dict]:
-            rows = [
-                {**request, **reply._asdict(), "attempt": attempt, "fetched_at": datetime.now(UTC)}
-                for attempt, reply in enumerate(client.replies(request["target"], max_attempts), start=1)
-            ]
-            return [{**row, "is_last": row is rows[-1]} for row in rows]
 
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for request in batch.to_pylist() for row in attempts(request))
-            for some in batched(rows, 200):
-                yield pa.RecordBatch.from_pylist(some, arrow_schema)
+def _answered(requests: DataFrame, client: http.Client, max_attempts: int) -> DataFrame:
+    """Each task makes its requests one after the other, whenever the result is computed."""
+    schema = StructType([*requests.schema, *StructType.fromDDL(ANSWER)])
+    arrow_schema = to_arrow_schema(schema)
 
-        answers = requests.mapInArrow(fetch, schema)
-        return materialize(answers.withColumn("response_id", F.xxhash64("target", "attempt", "fetched_at")))
+    def attempts(request: dict) -> list[dict]:
+        rows = [
+            {**request, **reply._asdict(), "attempt": attempt, "fetched_at": datetime.now(UTC)}
+            for attempt, reply in enumerate(client.replies(request["target"], max_attempts), start=1)
+        ]
+        return [{**row, "is_last": row is rows[-1]} for row in rows]
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for request in batch.to_pylist() for row in attempts(request))
+        for some in batched(rows, ANSWERS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return requests.mapInArrow(fetch, schema).withColumn("response_id", F.xxhash64("target", "attempt", "fetched_at"))
 
 
 def _announced_pages(pages: DataFrame) -> DataFrame:
     """The pages that unfinished listings still lack, according to the last page read."""
     headers = page_headers(pages)
-    waiting = walk_listings(headers).where(F.col("state") == "waiting")
-    last_read = headers.join(waiting, LISTING).where(F.col("page") == F.col("pages_read"))
+    waiting = walk_listings(headers).where(F.col("state") == "waiting").withColumnRenamed("pages_read", "page")
+    # The live service has one listing per calendar month.
+    last_read = headers.join(F.broadcast(waiting), [*LISTING, "page"])
     following = F.sequence(F.col("page") + 1, F.col("total_pages").cast("int"))
     return last_read.select("partition_month", F.explode(following).alias("page"))

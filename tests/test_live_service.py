@@ -11,6 +11,7 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 from pyspark import TaskContext, cloudpickle
 
+from reelworks.operators import ordering
 from reelworks.plans import extract, monthly, publish
 from reelworks.sources import http
 from reelworks.sources.http import Client, KeepAliveTransport, Reply
@@ -77,13 +78,21 @@ def test_a_failed_page_refuses_only_its_month(spark, warehouse, stub):
     assert (outcome.done, list(outcome.refused)) == ([DECEMBER], [NOVEMBER])
 
 
-def test_no_more_requests_than_workers_are_under_way_and_the_token_stays_hidden(spark, stub):
+def test_no_more_requests_than_workers_are_under_way_and_the_token_stays_hidden(spark, stub, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_BITS", 4)
     service = LiveService(spark, Client(BASE_URL, TOKEN, transport=stub), workers=2)
     answers = service.detail_responses(spark.range(60).toDF("movie_id"))
     assert answers.count() == answers.count() == len(stub.requests()) == 60
     spans = [span for _, *span in stub.requests()]
     assert max(sum(began <= moment < ended for began, ended in spans) for moment, _ in spans) <= 2
     assert TOKEN not in repr(service) + plan_of(answers)
+    assert len(answers.inputFiles()) == 4 * 2
+
+
+def test_with_nothing_to_ask_no_request_is_made(spark, stub):
+    service = LiveService(spark, Client(BASE_URL, TOKEN, transport=stub))
+    assert service.detail_responses(spark.range(0).toDF("movie_id")).isEmpty()
+    assert not stub.journal.exists()
 
 
 @pytest.mark.parametrize(
