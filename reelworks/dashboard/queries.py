@@ -26,47 +26,50 @@ def _saved_views(spark: SparkSession, folder: str) -> Dashboard:
 
 
 def year_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """The range of years and the start of the default period."""
+    """The ends of the year slider, and ``default_from``, the year at which the opening view starts."""
     return _everything(spark, folder).year_bounds()
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
-    """The genres and titles offered as filters, in sorted order."""
+    """What the genre and title pickers offer: each ``option`` with its ``position`` in its ``kind``."""
     return _everything(spark, folder).filter_options()
 
 
 def kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The default period's headline figures and verdict."""
+    """The opening view's films, means and correlation, with the correlation's strength in words."""
     return panels.headline(_opening_view(spark, folder).titles)
 
 
 def genre_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Genres ranked by mean revenue and by mean popularity over the default period."""
+    """The opening view's bar charts: each genre's mean revenue and popularity, and its place in both."""
     return panels.genre_summary(_opening_view(spark, folder).genre_rows)
 
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean revenue and popularity by year and genre over the default period."""
+    """The opening view's line charts: each genre's means and films, year by year."""
     return panels.yearly_trend(_opening_view(spark, folder).genre_rows)
 
 
 def genre_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Genres ranked by how closely popularity and revenue move together over the default period."""
+    """The opening view's genres from the highest correlation down; those without one are left out."""
     return panels.genre_correlations(_opening_view(spark, folder).genre_rows)
 
 
 def top_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """The default period's ten titles with the highest revenue, and the ten most popular."""
+    """The opening view's ten titles with the highest revenue, and its ten most popular."""
     return panels.top_rankings(_opening_view(spark, folder).titles)
 
 
 def title_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every title of the default period, numbered by revenue."""
+    """The opening view's table of all titles, with a gapless ``position`` to page by."""
     return panels.title_listing(_opening_view(spark, folder).titles)
 
 
 def view_title_slices(spark: SparkSession, folder: str) -> DataFrame:
-    """The titles that each saved view keeps."""
+    """The titles that each saved view keeps.
+
+    A view has years, genre names and titles. Those that it leaves null or empty do not filter.
+    """
     return _saved_views(spark, folder).titles.select("view_id", *TITLE_KEY, "genres", "popularity", "revenue")
 
 

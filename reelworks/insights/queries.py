@@ -9,7 +9,7 @@ from reelworks.sources.warehouse import Warehouse
 
 
 def rank_correlation_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    """How popularity and revenue agree in rank, so that a few blockbusters can't decide the answer."""
+    """Spearman's correlation per genre, in which a blockbuster weighs no more than any other title."""
     return association.rank_correlations(Catalogue.of_snapshot(spark, folder).genre_titles())
 
 
@@ -19,76 +19,76 @@ def correlation_influence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_elasticity_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    """By how many percent revenue rises with one percent more popularity."""
+    """Each genre's line through the logarithms; a ``slope`` of 1 means that revenue doubles with popularity."""
     return association.elasticities(Catalogue.of_snapshot(spark, folder).genre_titles())
 
 
 def measure_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """How popularity, revenue, mean vote and vote count relate to each other, year by year."""
+    """Per year, the correlation of each pair of the four measures, to see if votes say more than popularity."""
     return association.measure_correlations(Catalogue.of_snapshot(spark, folder).titles())
 
 
 def popularity_decile_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """How revenue climbs from the least to the most popular tenth of each genre."""
+    """Mean and median revenue in each tenth of a genre by popularity; it assumes no straight line."""
     return association.decile_revenues(Catalogue.of_snapshot(spark, folder).genre_titles())
 
 
 def rolling_genre_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each genre's link between popularity and revenue over a moving twelve months of releases."""
+    """Each genre's correlation over the twelve months up to every release month, to see it change."""
     return association.rolling_correlations(Catalogue.of_snapshot(spark, folder).genre_rows("release_date"))
 
 
 def scatter_density(spark: SparkSession, folder: str) -> DataFrame:
-    """The scatter of popularity against revenue as grid cells that can be drawn at any data size."""
+    """A heat map in place of the scatter plot: titles per year, power of 2 in popularity and of 10 in revenue."""
     return association.scatter_cells(Catalogue.of_snapshot(spark, folder).titles())
 
 
 def scatter_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """A weighted random sample of titles per year, small enough for a scatter plot."""
+    """200 random titles per year for the scatter plot, each with the ``weight`` of those it stands for."""
     return sketches.yearly_sample(Catalogue.of_snapshot(spark, folder).titles())
 
 
 def genre_year_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals by genre, year, both and overall that don't count a film of several genres twice."""
+    """Titles, films and revenue at four levels; adding up genres would count a title once per genre."""
     return revenue.totals(Catalogue.of_snapshot(spark, folder).titles())
 
 
 def genre_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Each genre's share of each year's revenue, and whether it gains or loses."""
+    """Each genre's ``share`` of a year's revenue, its ``growth_factor`` over the year before, and its sum so far."""
     return revenue.revenue_shares(Catalogue.of_snapshot(spark, folder).titles())
 
 
 def top_titles_per_genre_year(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten highest-earning titles of every genre and year, with their standing in popularity."""
+    """Revenue ranks 1 to 10 of each genre and year, ties included, beside each title's rank in popularity."""
     return revenue.leading_titles(Catalogue.of_snapshot(spark, folder).genre_titles())
 
 
 def genre_combinations(spark: SparkSession, folder: str) -> DataFrame:
-    """The genres that often come together, and what such films earn."""
+    """Means and the correlation for every mix of genres that at least 0.2% of the titles have."""
     return revenue.genre_combinations(Catalogue.of_snapshot(spark, folder).titles())
 
 
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each genre's revenue rests on a few hits."""
+    """How unequally each genre earns: its ``gini``, its ``top_tenth_share`` and its ``titles_for_half``."""
     return revenue.concentration(Catalogue.of_snapshot(spark, folder).genre_titles())
 
 
 def revenue_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """The titles that earn far more or less per popularity point than is usual in their genre."""
+    """The titles whose revenue per popularity point is more than 20 times off their genre's median."""
     return revenue.outliers(Catalogue.of_snapshot(spark, folder).genre_titles())
 
 
 def approx_distinct_films(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct films by genre, year and overall, answered from stored monthly sketches."""
+    """Store a sketch of each month's films, and estimate distinct films at four levels from those alone."""
     monthly = sketches.film_sketches(Catalogue.of_snapshot(spark, folder).genre_rows("partition_month"))
     return sketches.distinct_films(Warehouse.scratch(spark).replace("film_sketches", monthly))
 
 
 def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The spread of revenue and popularity in each genre and year, where means mislead."""
+    """Estimated 10th, 50th, 90th and 99th percentiles of revenue and popularity per genre and year."""
     return sketches.measure_quantiles(Catalogue.of_snapshot(spark, folder).genre_rows())
 
 
 def approx_frequent_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """The titles that fill the film table, through namesakes or repeats."""
+    """The title texts on at least 0.2% of the film rows, which are likely placeholders or repeats."""
     return sketches.frequent_titles(Snapshot(spark, folder).read("movie"))

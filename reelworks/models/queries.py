@@ -8,27 +8,31 @@ from reelworks.sources.snapshot import Snapshot
 
 
 def correlation_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """A 95% interval for each genre's correlation, to tell real differences from chance."""
+    """A 95% bootstrap interval for each genre's correlation: how much of its ranking may be luck."""
     return intervals.correlation_intervals(Catalogue.of_snapshot(spark, folder).genre_titles())
 
 
 def robust_revenue_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each genre's line of revenue on popularity, which wrongly entered revenues can't bend."""
+    """Each genre's line through the logarithms under Huber's loss, which limits the pull of wrong figures."""
     return robust.robust_lines(Catalogue.of_snapshot(spark, folder).genre_titles())
 
 
 def revenue_effects(spark: SparkSession, folder: str) -> DataFrame:
-    """The separate effects of popularity, genre and year on revenue."""
+    """By which ``factor`` popularity, each genre and each year multiply revenue, all else being equal."""
     return effects.revenue_effects(Catalogue.of_snapshot(spark, folder).titles())
 
 
 def predict_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Every film's estimated revenue, also for the many that report none."""
+    """Each film's estimated log revenue, from its popularity, votes, year, genres and language.
+
+    ``role`` tells whether the model learned from the film ('train'), held it out ('test') or has no figure
+    for it ('unknown').
+    """
     return revenue.estimate_revenues(Snapshot(spark, folder).read("movie"))
 
 
 def predict_hits(spark: SparkSession, folder: str) -> DataFrame:
-    """Every film's chance of earning ten million or more."""
+    """Each film's probability of a revenue of at least ten million, beside whether it ``is_hit``."""
     return revenue.estimate_hit_chances(Snapshot(spark, folder).read("movie"))
 
 
@@ -38,11 +42,11 @@ def revenue_unit_suspects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_missing_genres(spark: SparkSession, folder: str) -> DataFrame:
-    """A genre suggested by each film's synopsis, for films that drop out for having none."""
+    """The genre that each film's synopsis points to; 'unlabelled' films are those that need one."""
     snapshot = Snapshot(spark, folder)
     return genres.suggest_genres(snapshot.read("movie"), snapshot.read("genres"))
 
 
 def film_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """The titles divided into six segments by popularity and revenue."""
+    """Six k-means clusters of the titles in log popularity and log revenue, numbered by rising revenue."""
     return segments.segment_titles(Catalogue.of_snapshot(spark, folder).titles())

@@ -36,7 +36,10 @@ def _working_copy(snapshot: Snapshot, *tables: str) -> Warehouse:
 def monthly_run(
     spark: SparkSession, folder: str, month: date | str = LAST_MONTH, as_of: date = AS_OF
 ) -> DataFrame:
-    """The genre and year report after the whole monthly job; no rows if the month is refused."""
+    """Run the monthly job from end to end, and give the genre and year report that it leaves.
+
+    There are no rows if the month's listing is incomplete or its records do not fit.
+    """
     table, schema = publish.GENRE_YEAR_TABLE, reports.GENRE_YEAR_REPORT
     return _report_after(Snapshot(spark, folder), month_key(month), as_of, [None], table, schema)
 
@@ -44,7 +47,10 @@ def monthly_run(
 def monthly_run_resumed(
     spark: SparkSession, folder: str, month: date | str = LAST_MONTH, as_of: date = AS_OF
 ) -> DataFrame:
-    """The title report after the monthly job was stopped behind its load and started again."""
+    """Stop the monthly job behind its load, start it again, and give the title report.
+
+    The second start skips the finished steps, and every table ends as after an unbroken run.
+    """
     table, schema = publish.TITLE_TABLE, reports.TITLE_REPORT
     return _report_after(Snapshot(spark, folder), month_key(month), as_of, ["load", None], table, schema)
 
@@ -64,7 +70,10 @@ def _report_after(
 def backfill_months(
     spark: SparkSession, folder: str, first: date | str = BACKFILL_FROM, last: date | str = LAST_MONTH
 ) -> DataFrame:
-    """The film table after a range of months has been fetched again."""
+    """Fetch a range of months again, and give the film table afterwards.
+
+    A month that comes in whole gets new rows with freshly fetched revenue. Any other keeps what it had.
+    """
     snapshot = Snapshot(spark, folder)
     warehouse = _working_copy(snapshot, "movie")
     monthly.backfill(warehouse, RecordedService(snapshot), first, last)
@@ -72,14 +81,17 @@ def backfill_months(
 
 
 def extract_months(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that land when every recorded month is extracted."""
+    """Land every recorded month, and give a few fields of each record as it lies in its file.
+
+    Nothing is validated yet: dates are raw text, and a wrongly typed field shows as null.
+    """
     warehouse, service = Warehouse.scratch(spark), RecordedService(Snapshot(spark, folder))
     extract.extract_months(warehouse, service, service.months())
     return records.preview_records(warehouse.landing.chunks(), "file_name")
 
 
 def refresh_genres(spark: SparkSession, folder: str) -> DataFrame:
-    """The genre dimension after the recorded refreshes."""
+    """Take over the last usable genre list, and give the dimension afterwards."""
     snapshot = Snapshot(spark, folder)
     warehouse = _working_copy(snapshot, "genres")
     extract.refresh_genres(warehouse, RecordedService(snapshot))
@@ -87,7 +99,10 @@ def refresh_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_month(spark: SparkSession, folder: str, month: date | str = LAST_MONTH) -> DataFrame:
-    """The film table after one month's file has been loaded, or refused."""
+    """Load one month's file, and give the film table afterwards.
+
+    If the file is missing or damaged, the refusal is logged and the table is as it was.
+    """
     snapshot = Snapshot(spark, folder)
     warehouse = _working_copy(snapshot, "movie")
     load.load_months(warehouse, snapshot.read("landing_chunks"), [month_key(month)])
@@ -95,7 +110,10 @@ def load_month(spark: SparkSession, folder: str, month: date | str = LAST_MONTH)
 
 
 def reload_landed_months(spark: SparkSession, folder: str) -> DataFrame:
-    """The film table after every landed month has been loaded again."""
+    """Load every month that has a file, without asking the service, and give the film table afterwards.
+
+    Only a file's latest delivery counts. If that is damaged, the month keeps its stored rows.
+    """
     snapshot = Snapshot(spark, folder)
     warehouse = _working_copy(snapshot, "movie")
     load.load_months(warehouse, snapshot.read("landing_chunks"))
@@ -103,7 +121,10 @@ def reload_landed_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_latest_file(spark: SparkSession, folder: str, cursor: str = LAST_POLLED_FILE) -> DataFrame:
-    """The rows that one poll of the landing folder loads into an empty film table."""
+    """Poll once with an empty film table, and give the rows that this loads.
+
+    ``cursor`` is the name of the file that was loaded last.
+    """
     warehouse = Warehouse.scratch(spark)
     load.write_cursor(warehouse, cursor)
     poll = load.poll_latest_file(warehouse, Snapshot(spark, folder).read("landing_chunks"))
@@ -112,7 +133,11 @@ def load_latest_file(spark: SparkSession, folder: str, cursor: str = LAST_POLLED
 
 
 def upsert_landed_films(spark: SparkSession, folder: str) -> DataFrame:
-    """The table keyed by month and film after the landed files have been merged into it."""
+    """Merge the landed files into one row per month and film, so that no fetched revenue is lost.
+
+    ``action`` is 'inserted' for a film that only landed, 'kept' for one that was only stored, else
+    'updated'.
+    """
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
     upsert.store_keyed(warehouse, snapshot.read("movie"))
     upsert.merge_landed(warehouse, snapshot.read("landing_chunks"))
@@ -120,7 +145,7 @@ def upsert_landed_films(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_revenue(spark: SparkSession, folder: str, month: date | str = LAST_MONTH) -> DataFrame:
-    """The film table after one month's missing revenue has been fetched."""
+    """Ask the service for the revenue that one month lacks, and give the film table afterwards."""
     snapshot = Snapshot(spark, folder)
     warehouse = _working_copy(snapshot, "movie")
     enrich.enrich_months(warehouse, RecordedService(snapshot), [month_key(month)])
@@ -128,13 +153,13 @@ def enrich_revenue(spark: SparkSession, folder: str, month: date | str = LAST_MO
 
 
 def revenue_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Attempts, waiting time and outcome for every film that lacks revenue in any month."""
+    """What asking for each film without revenue comes to, and what it costs in requests and waiting."""
     snapshot = Snapshot(spark, folder)
     return enrich.ask_for_revenue(RecordedService(snapshot), details.pending_ids(snapshot.read("movie")))
 
 
 def apply_revenue_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The film table after all revenue corrections."""
+    """Write all revenue corrections into their months, and give the film table afterwards."""
     snapshot = Snapshot(spark, folder)
     films = _working_copy(snapshot, "movie").films
     RevenueUpdates.of_batches(snapshot.read("revenue_batches")).write_to(films)
@@ -142,43 +167,52 @@ def apply_revenue_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored history of which corrected figure held for a film and month at any time."""
+    """Store when each corrected figure held, so that an earlier report can be explained.
+
+    A month and film have one row per ``version``. ``valid_to`` is null for the figure that holds now.
+    """
     periods = corrections.revenue_periods(Snapshot(spark, folder).read("revenue_batches"))
     return Warehouse.scratch(spark).replace("revenue_history", periods)
 
 
 def latest_film_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table of one current row per film."""
+    """Store one row per film, for readers who want its present state rather than its monthly listings.
+
+    Revenue is the last one above 0, even if a later month has none.
+    """
     current = history.current_films(Snapshot(spark, folder).read("movie"))
     return Warehouse.scratch(spark).replace("current_films", current)
 
 
 def movies_cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """The rebuilt cleaned table."""
+    """Store the film rows that have a date, a popularity and a revenue, once per genre id."""
     cleaned = cleaning.cleaned(Snapshot(spark, folder).read("movie"))
     return Warehouse.scratch(spark).replace(publish.CLEANED_TABLE, cleaned)
 
 
 def movies_analysis(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The rebuilt analysis table."""
+    """Store the genre rows of the years that ``as_of`` covers; both reports are built from them."""
     rows = Catalogue.of_snapshot(spark, folder, as_of).genre_rows()
     return Warehouse.scratch(spark).replace(publish.ANALYSIS_TABLE, rows)
 
 
 def movie_title_analysis(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The title report, stored and exported."""
+    """Store and export the title report: each title's genres, highest measures and revenue per popularity point."""
     titles = Catalogue.of_snapshot(spark, folder, as_of).titles()
     return publish.publish_title_report(Warehouse.scratch(spark), titles)
 
 
 def genre_year_statistics(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The main report, stored and exported: how popularity relates to revenue per genre and year."""
+    """Store and export the main report: means, films and the correlation per genre and year."""
     report = reports.genre_year_report(Catalogue.of_snapshot(spark, folder, as_of).genre_rows())
     return publish.publish_genre_year_report(Warehouse.scratch(spark), report)
 
 
 def incremental_report_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The genre and year report, first stored and then refreshed for the revenue corrections."""
+    """Store the genre and year report, then redo just the groups that the corrections change.
+
+    The result is that of a rebuild from the corrected film table.
+    """
     catalogue, warehouse = Catalogue.of_snapshot(spark, folder, as_of), Warehouse.scratch(spark)
     warehouse.replace(publish.GENRE_YEAR_TABLE, reports.genre_year_report(catalogue.genre_rows()))
     updates = RevenueUpdates.of_batches(Snapshot(spark, folder).read("revenue_batches"))
@@ -186,7 +220,10 @@ def incremental_report_refresh(spark: SparkSession, folder: str, as_of: date = A
 
 
 def title_report_csv_roundtrip(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The title report as it is read back from its CSV export."""
+    """Export the title report and read the CSV back, to see what other tools get.
+
+    CSV cannot tell '' from null, so both return as null. All other values are unchanged.
+    """
     titles = Catalogue.of_snapshot(spark, folder, as_of).titles().select(*reports.TITLE_REPORT)
     path = Warehouse.scratch(spark).export(publish.TITLE_TABLE, titles)
     return read_csv(spark, path, ddl(reports.TITLE_REPORT))

@@ -17,17 +17,27 @@ from reelworks.sources.warehouse import Warehouse
 
 
 def paging_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's failed pages, shifting page counts and films delivered twice."""
+    """Whether each month's listings can be trusted.
+
+    It counts ``bad_pages``, ``shifting_listings`` whose page count changed while they were read, and
+    ``repeated_records`` of a film that had come before.
+    """
     return deliveries.audit_pages(Snapshot(spark, folder).read("discover_pages"))
 
 
 def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Each delivery in the landing folder: its month, size and damage, and if it is current or late."""
+    """What has landed: one row per file name and time of landing, with its chunks and records.
+
+    ``is_current`` marks a name's last delivery, and ``is_late`` one that came after a later month's.
+    """
     return deliveries.inventory(Snapshot(spark, folder).read("landing_chunks"))
 
 
 def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Set faulty chunks and records aside in a quarantine table, and list them with the reason."""
+    """Store whatever would get a file refused in the table ``quarantine``, and list it.
+
+    ``reason`` is 'bad_json' for a whole chunk, and 'bad_type' or 'bad_date' for a record.
+    """
     found = deliveries.faults(Snapshot(spark, folder).read("landing_chunks"))
     return Warehouse.scratch(spark).replace("quarantine", found).drop("content")
 
@@ -35,20 +45,20 @@ def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def month_calendar(
     spark: SparkSession, folder: str, first: date = FIRST_MONTH, last: date = LAST_MONTH
 ) -> DataFrame:
-    """Which calendar months have landed and been loaded, to plan backfills."""
+    """Which months still need a backfill: each calendar month is 'loaded', only 'landed', or 'missing'."""
     snapshot = Snapshot(spark, folder)
     return deliveries.month_states(snapshot.read("movie"), snapshot.read("landing_chunks"), first, last)
 
 
 def reload_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Which films a reload of the landed months would add, remove or change."""
+    """A dry run of a reload: per month, the films that would be 'added', 'removed' or 'changed'."""
     snapshot = Snapshot(spark, folder)
     staged = stage_files(snapshot.read("landing_chunks"))
     return deliveries.differences(in_months(snapshot.read("movie"), staged.outcome.done), staged.rows)
 
 
 def monthly_load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored audit of each month's rows, pending films, and films that the service answers."""
+    """Store, per month, its rows, its films without revenue, and for how many the service has an answer."""
     snapshot = Snapshot(spark, folder)
     stored = snapshot.read("movie")
     counts = films.load_counts(stored, pending_outcomes(RecordedService(snapshot), stored))
@@ -56,33 +66,36 @@ def monthly_load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Why each month's rows do or don't reach the reports."""
+    """Where rows get lost on the way to the reports: each month's rows by the first rule that drops them."""
     return films.funnel(Catalogue.of_snapshot(spark, folder))
 
 
 def monthly_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Every column of the film table profiled by month, to spot changes in the source."""
+    """Null, empty and distinct values per month and column; a jump shows that the service has changed."""
     return films.column_profile(Snapshot(spark, folder).read("movie"))
 
 
 def repeated_film_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The films stored more than once, and where their rows disagree."""
+    """The films with several rows, and whether those are ``conflicting`` in title, year or revenue.
+
+    A second title or year splits a film into several rows of the title report.
+    """
     return films.repeated_films(Snapshot(spark, folder).read("movie"))
 
 
 def unknown_genre_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The genre ids that films use but the dimension lacks."""
+    """The genre ids that are missing from the dimension; ``lost_rows`` have no other genre to count under."""
     snapshot = Snapshot(spark, folder)
     return genres.unknown_genres(snapshot.read("movie"), snapshot.read("genres"))
 
 
 def popularity_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How each film's popularity and votes change between the months in which it is listed."""
+    """For a film that is listed again: its ``popularity_ratio`` and ``new_votes`` since the last time."""
     return history.popularity_changes(Snapshot(spark, folder).read("movie"))
 
 
 def film_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of ids that stand for one film."""
+    """Which ids stand for the same film: each id with the least id of its group and the group's size."""
     return identity.identity_groups(Snapshot(spark, folder).read("movie"))
 
 

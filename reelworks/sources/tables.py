@@ -121,12 +121,14 @@ class MonthlyTable:
             self._register(schema)
 
     def _register(self, schema: Schema) -> None:
+        existed = files.exists(self.spark, self.location)
+        files.make_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(schema)}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (partition_month) LOCATION :location",
             args={"location": self.location},
         )
-        if files.exists(self.spark, self.location):
+        if existed:
             self.spark.catalog.recoverPartitions(self.name)
 
     @property

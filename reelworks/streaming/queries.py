@@ -23,7 +23,7 @@ def _caught_up(job: type[StreamJob], snapshot: Snapshot, *settings: object) -> D
 
 
 def file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """An empty film table after the landing folder's history has streamed into it."""
+    """Stream the landing folder's history into an empty film table, and give that table."""
     films = FileIngest(Warehouse.scratch(spark)).catch_up(Snapshot(spark, folder).stream("landing_chunks"))
     month = F.col("partition_month")
     fields = ["id", "title", "release_date", "genre_ids", "popularity", "vote_count"]
@@ -31,42 +31,42 @@ def file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_year_statistics(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The genre and year report, kept current while film rows stream in."""
+    """The main report built from a stream of film rows; it equals the one built in a batch."""
     snapshot = Snapshot(spark, folder)
     return _caught_up(GenreYearReport, snapshot, snapshot.read("genres"), as_of)
 
 
 def title_report(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The title report, upserted while film rows stream in."""
+    """The title report built from a stream of film rows; it equals the one built in a batch."""
     snapshot = Snapshot(spark, folder)
     return _caught_up(TitleReport, snapshot, snapshot.read("genres"), as_of)
 
 
 def pending_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The revenue fetcher's queue, fed from arriving film rows."""
+    """The queue of months and films for which some streamed row had no revenue."""
     return _caught_up(RevenueQueue, Snapshot(spark, folder))
 
 
 def revenue_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each film's current revenue, from correction batches that come late and twice."""
+    """The corrected figure that holds for each month and film, and how many ``batches`` named it."""
     return _caught_up(CurrentRevenues, Snapshot(spark, folder))
 
 
 def listing_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Which listings are complete, failed or still waiting, as pages arrive out of order."""
+    """How far each listing has come: its ``state``, and the pages and records read so far."""
     return _caught_up(ListingProgress, Snapshot(spark, folder))
 
 
 def request_health(spark: SparkSession, folder: str) -> DataFrame:
-    """The health of the details service in ten-minute windows."""
+    """The details service's answers per ten minutes, counted by kind."""
     return _caught_up(RequestHealth, Snapshot(spark, folder))
 
 
 def throttle_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """The spells of rate limiting, and how much waiting each demanded."""
+    """The stretches in which the service kept answering 429, with their films and the waiting that it asked for."""
     return _caught_up(ThrottleEpisodes, Snapshot(spark, folder))
 
 
 def enrichment_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Listed films matched with their detail answers, and those that got none within a day."""
+    """When each film on each page got its details; ``answered_at`` is null unless that took at most a day."""
     return _caught_up(EnrichmentLag, Snapshot(spark, folder))

@@ -1,6 +1,8 @@
 """The commands, run as a user would run them."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,8 @@ from reelworks.sources.jdbc import Database, embedded_database_url
 from tests.compare import assert_rows
 from tests.rows import DECEMBER, GENRES, NOVEMBER, OCTOBER, answer, correction, film, page, record
 
+REPOSITORY = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def recorded(snapshot_of) -> str:
@@ -95,8 +99,10 @@ def test_the_live_service_needs_a_token(run, monkeypatch):
         run("extract 2025-12-01 --service-url https://films.invalid")
 
 
-def test_the_help_describes_every_query(capsys):
+def test_the_help_and_the_documentation_describe_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["anywhere", "query", "--help"])
     described = capsys.readouterr().out
     assert all(f"{name}\n    " in described for name in cli.named_queries())
+    documented = re.findall(r"^\| `(\S+)` \|", (REPOSITORY / "docs/queries.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(cli.named_queries())
