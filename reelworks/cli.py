@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelworks.dashboard import panels
 from reelworks.dashboard.selection import Dashboard, Selection
 from reelworks.insights.association import scatter_cells
-from reelworks.months import month_key
-from reelworks.plans import enrich, extract, load, monthly, publish
+from reelworks.months import month_before, month_key
+from reelworks.plans import enrich, extract, load, migrate, monthly, publish
 from reelworks.plans.outcome import Refused
 from reelworks.schemas import TABLES, ddl
 from reelworks.scratch import materialize
@@ -25,6 +25,7 @@ from reelworks.sources.landing import Inbox
 from reelworks.sources.live import WORKERS, LiveService
 from reelworks.sources.service import MAX_ATTEMPTS, FilmService, RecordedService
 from reelworks.sources.snapshot import Snapshot
+from reelworks.sources.tables import month_counts
 from reelworks.sources.warehouse import Warehouse
 from reelworks.streaming.corrections import CurrentRevenues
 from reelworks.streaming.films import GenreYearReport, RevenueQueue, TitleReport
@@ -75,9 +76,16 @@ def _restore(warehouse: Warehouse, args: argparse.Namespace) -> None:
     warehouse.restore(Snapshot(warehouse.spark, args.snapshot))
 
 
+def _import(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take over the film table and genre dimension of a relational database."""
+    months = migrate.import_database(warehouse, Database(warehouse.spark, _secret(DATABASE_VARIABLE)))
+    log.info("%d months imported", len(months))
+
+
 def _run_month(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run the whole monthly job."""
-    monthly.run_month(warehouse, _service(warehouse, args), args.month, args.as_of, args.run_id)
+    month = args.month or month_before(args.as_of)
+    monthly.run_month(warehouse, _service(warehouse, args), month, args.as_of, args.run_id)
 
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -102,8 +110,9 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _enrich(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Fetch the revenue that stored months lack."""
-    enrich.enrich_months(warehouse, _service(warehouse, args), args.months)
+    """Fetch the revenue that the given months lack, or that all do."""
+    months = args.months or sorted(month_counts(warehouse.films.read()))
+    enrich.enrich_months(warehouse, _service(warehouse, args), months)
 
 
 def _poll(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -203,8 +212,9 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     command("restore", _restore).add_argument("snapshot")
+    command("import", _import)
     run_month = command("run-month", _run_month, service, dated)
-    run_month.add_argument("month", type=month_key)
+    run_month.add_argument("month", type=month_key, nargs="?", help="by default the month before --as-of")
     run_month.add_argument("--run-id", help="give the same id again to resume a run that stopped")
     backfill = command("backfill", _backfill, service)
     backfill.add_argument("first", type=month_key)
@@ -212,7 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("extract", _extract, service).add_argument("months", type=month_key, nargs="+")
     command("refresh-genres", _refresh_genres, service)
     command("load", _load, landed).add_argument("months", type=month_key, nargs="*")
-    command("enrich", _enrich, service).add_argument("months", type=month_key, nargs="+")
+    command("enrich", _enrich, service).add_argument("months", type=month_key, nargs="*")
     command("poll", _poll, landed)
     command("watch", _watch, repeated).add_argument("inbox")
     stream = command("stream", _stream, repeated, dated, printed)

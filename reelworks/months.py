@@ -1,7 +1,7 @@
 """Month keys as job parameters. A month is named by its first day."""
 
 from calendar import monthrange
-from datetime import date
+from datetime import date, timedelta
 
 # A month's landing file is called movies_<first day>_<last day>.json, with days as YYYY-MM-DD.
 LANDING_PREFIX = "movies_"
@@ -16,6 +16,11 @@ def month_key(value: date | str) -> date:
     return month
 
 
+def month_before(day: date) -> date:
+    """The last month that had ended on ``day``."""
+    return (day.replace(day=1) - timedelta(days=1)).replace(day=1)
+
+
 def month_range(first: date | str, last: date | str) -> list[date]:
     """Every month from ``first`` to ``last``, both included."""
     start, end = (month.year * 12 + month.month - 1 for month in (month_key(first), month_key(last)))

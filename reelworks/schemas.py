@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 Schema = Mapping[str, str]
 
+# The fields of a film record as the service sends them, with the types of their columns.
 RECORD: Schema = {
     "id": "bigint",
     "title": "string",
@@ -23,6 +24,7 @@ RECORD: Schema = {
 MOVIE: Schema = {**RECORD, "partition_month": "date", "revenue": "bigint"}
 MEASURES = ("popularity", "revenue", "vote_average", "vote_count")
 
+# The tables of a snapshot: the two stored ones, then recorded answers, landed files and saved views.
 TABLES: Mapping[str, Schema] = {
     "movie": MOVIE,
     "genres": {"genre_id": "int", "genre_name": "string"},

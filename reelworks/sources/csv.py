@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelworks.sources import files
+
 DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -18,8 +20,11 @@ DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the export at ``path``, a folder of parts whose names follow the order of ``rows``.
 
-    Null and '' are both written as an empty field.
+    Null and '' are both written as an empty field. A folder that holds anything else is refused.
     """
+    present = (entry.rpartition("/")[2] for entry in files.matching(rows.sparkSession, f"{path}/*"))
+    if foreign := [name for name in present if not name.startswith(("part-", "_"))]:
+        raise FileExistsError(f"{path} is no earlier export: it holds {foreign[0]}")
     rows.write.mode("overwrite").options(**DIALECT, emptyValue="").csv(path)
 
 

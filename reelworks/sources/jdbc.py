@@ -46,17 +46,27 @@ class Database:
 
     def count(self, table: str) -> int:
         """The table's number of rows, counted by the database."""
-        counted = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
-        return int(self.spark.read.jdbc(self.url, counted, properties=dict(self.properties)).collect()[0][0])
+        return int(self.query(f"SELECT COUNT(*) AS row_count FROM {table}").collect()[0][0])
+
+    def query(self, statement: str) -> DataFrame:
+        """The small result of a statement that the database runs, read over one connection."""
+        return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=self._reading)
 
     def read(self, table: str, columns: Sequence[str], condition: Column) -> DataFrame:
         """Read a published table in parallel; the database applies ``columns`` and ``condition``."""
-        properties = {"fetchsize": BATCH_ROWS, **self.properties}
-        rows = self.spark.read.jdbc(
-            self.url, table, SLICE, 0, self.connections, self.connections, properties=properties
-        )
+        slices = self.connections
+        rows = self.spark.read.jdbc(self.url, table, SLICE, 0, slices, slices, properties=self._reading)
         return rows.where(condition).select(*columns)
 
+    def read_in_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
+        """Read any table in parallel, by SQL conditions of which each row meets exactly one."""
+        rows = self.spark.read.jdbc(self.url, table, predicates=list(parts), properties=self._reading)
+        return rows.coalesce(self.connections)
+
+    @property
+    def _reading(self) -> dict[str, str]:
+        return {"fetchsize": BATCH_ROWS, **self.properties}
+
 
 def embedded_database_url(spark: SparkSession) -> str:
     """A new Derby database inside this process, for trying the connector without a server."""

@@ -11,7 +11,7 @@ from reelworks.dashboard.selection import Dashboard, Selection
 from reelworks.months import file_name
 from reelworks.sources.jdbc import Database, embedded_database_url
 from tests.compare import assert_rows
-from tests.rows import DECEMBER, GENRES, NOVEMBER, OCTOBER, answer, correction, film, page, record
+from tests.rows import DECEMBER, GENRES, NOVEMBER, OCTOBER, answer, correction, film, page, record, table_of
 
 REPOSITORY = Path(__file__).parents[1]
 
@@ -40,7 +40,7 @@ def run(warehouse, capsys):
 
 def test_from_a_snapshot_to_panels_queries_and_a_database(spark, warehouse, recorded, run, monkeypatch):
     run(f"restore {recorded}")
-    run(f"run-month 2025-12-01 --as-of 2026-01-01 --recorded {recorded}")
+    run(f"run-month --as-of 2026-01-01 --recorded {recorded}")
     assert all(run(f"show {panel}").startswith("+-") for panel in cli.PANELS)
     assert "4000.0" in run("show headline --year-from 2020")
     listing = run("show listing --genre Drama")
@@ -57,11 +57,21 @@ def test_from_a_snapshot_to_panels_queries_and_a_database(spark, warehouse, reco
     assert_rows(shown.genre_rows.select("id", "genre_name"), [(2, "Drama")])
 
 
+def test_a_database_with_narrow_ids_and_no_revenue_yet_is_imported(spark, warehouse, run, monkeypatch):
+    url, films = embedded_database_url(spark), [(1, "Véla", OCTOBER), (1, "Véla", OCTOBER), (None, None, DECEMBER)]
+    table_of(spark, films, ID="int", TITLE="string", PARTITION_MONTH="date").write.jdbc(url, "movie")
+    table_of(spark, [(28, "Action")], GENRE_ID="int", GENRE_NAME="string").write.jdbc(url, "genres")
+    monkeypatch.setenv(cli.DATABASE_VARIABLE, url)
+    run("import")
+    assert_rows(warehouse.films.read().where("revenue IS NULL").select("id", "title", "partition_month"), films)
+    assert [row.asDict() for row in warehouse.read("genres").collect()] == GENRES[:1]
+
+
 def test_the_steps_one_by_one(warehouse, recorded, run):
     run(f"restore {recorded}")
     run(f"extract 2025-12-01 --recorded {recorded}")
     run("load")
-    run(f"enrich 2025-12-01 --recorded {recorded}")
+    run(f"enrich --recorded {recorded}")
     run("rebuild --as-of 2026-01-01")
     run(f"correct {recorded}/revenue_batches.parquet --as-of 2026-01-01")
     assert_rows(warehouse.read("genre_year_statistics").select("avg_revenue"), [(55.0,), (7000.0,)])

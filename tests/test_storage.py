@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelworks import scratch
 from reelworks.schemas import MOVIE
-from reelworks.sources.csv import read_csv
+from reelworks.sources.csv import read_csv, write_csv
 from reelworks.sources.jdbc import Database, embedded_database_url
 from reelworks.sources.snapshot import Snapshot
 from reelworks.sources.tables import arranged_by_month, lies_by_month
@@ -118,6 +118,13 @@ def test_an_export_is_standard_csv_and_replaces_the_earlier_one(spark, warehouse
     assert read_by_others == [title or "" for title in titles]
 
 
+def test_an_export_never_replaces_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_every_short_text_of_troublesome_characters_survives_an_export(spark, warehouse):
     texts = ["".join(letters) for length in (1, 2, 3, 4) for letters in product('",\\\r\n \0#a', repeat=length)]
     rows = table_of(spark, [(1, text, text) for text in texts], id="int", title="string", last="string")
