@@ -92,8 +92,7 @@ def faults(chunks: DataFrame) -> DataFrame:
         F.transform(json.array_elements(content), examine), F.array(fault(F.lit(0), content, F.lit("bad_json")))
     )
     return (
-        chunks.where(records.sound_records(content).isNull())
-        .select("chunk_id", "file_name", F.inline(findings))
+        chunks.select("chunk_id", "file_name", F.inline(F.when(records.sound_records(content).isNull(), findings)))
         .where(F.col("reason").isNotNull())
         .select("chunk_id", "position", "file_name", "reason", "content")
     )

@@ -8,6 +8,7 @@ from reelworks.catalogue import details, reports
 from reelworks.catalogue.grains import Catalogue
 from reelworks.dashboard import panels
 from reelworks.operators.ordering import first_per_group
+from reelworks.sources import snapshot
 from reelworks.sources.snapshot import Snapshot
 from reelworks.sources.tables import in_months
 from tests.compare import plan_of
@@ -56,3 +57,9 @@ def test_enrichment_lists_only_its_month(spark, warehouse, awkward):
     plan = plan_of(details.pending_ids(in_months(warehouse.films.read(), [DECEMBER])))
     assert re.search(r"PartitionFilters: \[.*partition_month#\d+ = 2025-12-01", plan)
     assert "struct<id:bigint,revenue:bigint>" in plan
+
+
+def test_json_is_dealt_out_only_if_its_file_is_too_small_to_occupy_the_cores(spark, sample, monkeypatch):
+    assert "Exchange" in operators(plan_of(Snapshot(spark, sample).read("landing_chunks")))
+    monkeypatch.setattr(snapshot, "ROW_GROUP_BYTES", 1)
+    assert "Exchange" not in operators(plan_of(Snapshot(spark, sample).read("landing_chunks")))
