@@ -117,7 +117,7 @@ def _enrich(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _poll(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the newest file, once."""
-    log.info("%s", load.poll_latest_file(warehouse, _chunks(warehouse, args)))
+    load.poll_latest_file(warehouse, _chunks(warehouse, args))
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -92,6 +92,12 @@ def poll_latest_file(warehouse: Warehouse, chunks: DataFrame) -> Poll:
     The cursor moves only after a load, so a damaged file is tried again once it has been repaired.
     Older months that land late are never chosen; the streaming ingest picks those up.
     """
+    poll = _poll(warehouse, chunks)
+    log.info("polled %s: %s", poll.file_name, poll.skipped or "loaded")
+    return poll
+
+
+def _poll(warehouse: Warehouse, chunks: DataFrame) -> Poll:
     name = F.col("file_name")
     newest = F.max(name)
     chosen, month = chunks.where(looks_like_landing_name(name)).agg(newest, month_token(newest)).first()

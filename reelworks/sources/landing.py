@@ -39,7 +39,7 @@ class LandingFolder:
 
     def chunks(self) -> DataFrame:
         """The lines of the files that lie there now."""
-        if not files.exists(self.spark, self.path):
+        if not files.matching(self.spark, f"{self.path}/file_name=*"):
             return no_rows(self.spark, CHUNK)
         return self.spark.read.schema(ddl(CHUNK)).text(self.path)
 

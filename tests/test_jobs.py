@@ -30,6 +30,7 @@ from tests.rows import (
     data_files,
     film,
     frame,
+    local_path,
     page,
     record,
     response,
@@ -130,6 +131,12 @@ def test_a_missing_or_unsound_file_is_refused_before_anything_is_written(stocked
     assert data_files(stocked.root) == before
 
 
+def test_a_landing_folder_that_a_failed_extraction_left_empty_holds_no_file(warehouse):
+    local_path(warehouse.landing.path).mkdir(parents=True)
+    with pytest.raises(Refused, match="missing"):
+        load.load_month(warehouse, warehouse.landing.chunks(), DECEMBER)
+
+
 def test_a_reload_clears_empty_months_and_goes_on_past_refused_ones(stocked, chunks_of):
     outcome = load.load_months(stocked, chunks_of(chunk("[", OCTOBER), chunk([], NOVEMBER), chunk([record(1)])))
     assert (outcome.done, list(outcome.refused)) == ([NOVEMBER, DECEMBER], [OCTOBER])
