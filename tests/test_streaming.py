@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelworks.catalogue import sql as catalogue_sql
 from reelworks.months import file_name
+from reelworks.sources import snapshot
 from reelworks.sources.landing import Inbox
 from reelworks.sources.snapshot import AS_OF, Snapshot
 from reelworks.streaming import sql, state, tables
@@ -93,6 +94,20 @@ def test_shuffled_batches_with_restarts_and_a_crash(spark, awkward, warehouse, d
     assert_rows(result.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("every", [None, "0 seconds"])
+def test_one_run_counts_a_film_once_over_batches_in_quick_succession(spark, tmp_path, monkeypatch, every):
+    monkeypatch.setattr(snapshot, "BATCH_BYTES_PER_CORE", 1)
+    (source := tmp_path / "detail_responses.parquet").mkdir()
+    for number in range(4):
+        pq.write_table(arrow_table("detail_responses", [answer(0), answer(number)]), source / f"{number}.parquet")
+    job = RequestHealth(spark, str(tmp_path / "job"))
+    query = job.start(Snapshot(spark, str(tmp_path)).stream("detail_responses"), every=every)
+    query.processAllAvailable()
+    query.stop()
+    assert query.lastProgress.batchId >= 3
+    assert_rows(job.result().select("requests", "nb_films"), [(8, 4)])
+
+
 def test_a_late_answer_joins_two_episodes(spark, warehouse, deliver):
     def throttled(*seconds: float) -> list[dict]:
         return [answer(1, status=429, fetched_at=at(seconds=second)) for second in seconds]
