@@ -14,7 +14,7 @@ from reelworks.dashboard import panels
 from reelworks.dashboard.selection import Dashboard, Selection
 from reelworks.insights.association import scatter_cells
 from reelworks.months import month_before, month_key
-from reelworks.plans import enrich, extract, load, migrate, monthly, publish
+from reelworks.plans import enrich, extract, load, migrate, monthly, publish, refresh
 from reelworks.plans.outcome import Refused
 from reelworks.schemas import TABLES, ddl
 from reelworks.scratch import materialize
@@ -139,7 +139,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _correct(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Apply a Parquet table of correction batches to the film table and the genre and year report."""
     batches = warehouse.spark.read.schema(ddl(TABLES["revenue_batches"])).parquet(args.batches)
-    log.info("%d months rewritten", len(publish.apply_corrections(warehouse, batches, args.as_of)))
+    log.info("%d months rewritten", len(refresh.apply_corrections(warehouse, batches, args.as_of)))
 
 
 def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -1,17 +1,12 @@
 """The derived tables and the two reports, as tables and as CSV."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelworks.catalogue import cleaning, reports
 from reelworks.catalogue.grains import Catalogue
-from reelworks.operators.joins import Lookup, join_lookup, join_null_safe
-from reelworks.plans.updates import RevenueUpdates
 from reelworks.schemas import TABLES
-from reelworks.scratch import materialize
 from reelworks.sources.warehouse import Warehouse
 
 CLEANED_TABLE = "movies_cleaned"
@@ -45,40 +40,3 @@ def publish_genre_year_report(warehouse: Warehouse, report: DataFrame) -> DataFr
     stored = warehouse.replace(GENRE_YEAR_TABLE, report)
     warehouse.export(GENRE_YEAR_TABLE, reports.in_year_order(stored))
     return stored
-
-
-def apply_corrections(warehouse: Warehouse, batches: DataFrame, as_of: date) -> list[date]:
-    """Correct the genre and year report, if there is one, and the film table; give the rewritten months.
-
-    The report goes first: until the film table has changed, a second run finds the same groups to redo.
-    The other derived tables follow at the next rebuild.
-    """
-    updates = RevenueUpdates.of_batches(batches)
-    if warehouse.table(GENRE_YEAR_TABLE).exists():
-        refresh_genre_year_report(warehouse, stored_catalogue(warehouse, as_of), updates)
-    return updates.write_to(warehouse.films)
-
-
-def refresh_genre_year_report(warehouse: Warehouse, before: Catalogue, updates: RevenueUpdates) -> DataFrame:
-    """Bring the report that was built from ``before`` up to date with revenue updates.
-
-    Only groups in which a row enters, leaves or changes are recomputed, from the years they lie in.
-    The others are carried over, and a group that has lost all its rows vanishes.
-    """
-    stored = warehouse.read(GENRE_YEAR_TABLE, reports.GENRE_YEAR_REPORT)
-    affected = materialize(affected_groups(before, updates))
-    groups, first, last = affected.agg(F.count("*"), F.min("release_year"), F.max("release_year")).first()
-    if not groups:
-        return stored
-    films = before.films.where(F.col("release_date").between(date(first, 1, 1), date(last, 12, 31)))
-    rows = replace(before, films=updates.applied_to(films)).genre_rows()
-    touched = join_lookup(rows, Lookup.counted(affected, groups), reports.GENRE_YEAR, "semi", null_safe=True)
-    redone = reports.genre_year_report(touched)
-    carried = join_null_safe(stored, affected, reports.GENRE_YEAR, "anti")
-    return publish_genre_year_report(warehouse, carried.unionByName(redone))
-
-
-def affected_groups(before: Catalogue, updates: RevenueUpdates) -> DataFrame:
-    """The genres and years with a row that changes and counts before or after the change."""
-    changed = updates.changed_rows(before.films).withColumn("revenue", F.greatest("revenue", "new_revenue"))
-    return replace(before, films=changed).genre_rows().select(*reports.GENRE_YEAR).distinct()

@@ -9,7 +9,7 @@ from reelworks.catalogue import cleaning, corrections, details, history, records
 from reelworks.catalogue.grains import Catalogue
 from reelworks.dashboard.selection import read_published
 from reelworks.months import month_key
-from reelworks.plans import enrich, extract, load, monthly, publish, upsert
+from reelworks.plans import enrich, extract, load, monthly, publish, refresh, upsert
 from reelworks.plans.outcome import Refused
 from reelworks.plans.updates import RevenueUpdates
 from reelworks.schemas import MOVIE, TABLES, Schema, ddl
@@ -61,7 +61,8 @@ def _report_after(
     warehouse = _working_copy(snapshot, "movie", "genres")
     try:
         for stop in stops:
-            monthly.run_month(warehouse, RecordedService(snapshot), month, as_of, "rehearsal", stop)
+            reopened = Warehouse(snapshot.spark, warehouse.root)
+            monthly.run_month(reopened, RecordedService(snapshot), month, as_of, "rehearsal", stop)
     except Refused:
         return no_rows(snapshot.spark, schema)
     return warehouse.read(table, schema)
@@ -209,14 +210,14 @@ def genre_year_statistics(spark: SparkSession, folder: str, as_of: date = AS_OF)
 
 
 def incremental_report_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Store the genre and year report, then redo just the groups that the corrections change.
+    """Store the genre and year report, then adjust it by the corrected films alone.
 
     The result is that of a rebuild from the corrected film table.
     """
     catalogue, warehouse = Catalogue.of_snapshot(spark, folder, as_of), Warehouse.scratch(spark)
-    warehouse.replace(publish.GENRE_YEAR_TABLE, reports.genre_year_report(catalogue.genre_rows()))
+    refresh.store_refreshable_report(warehouse, catalogue)
     updates = RevenueUpdates.of_batches(Snapshot(spark, folder).read("revenue_batches"))
-    return publish.refresh_genre_year_report(warehouse, catalogue, updates)
+    return refresh.refresh_genre_year_report(warehouse, catalogue, updates)
 
 
 def title_report_csv_roundtrip(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

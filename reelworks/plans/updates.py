@@ -30,27 +30,32 @@ class RevenueUpdates:
 
     def applied_to(self, films: DataFrame) -> DataFrame:
         """The film rows after the updates; none is added or removed."""
-        return update_from(films, self._lookup("revenue"), KEY, "revenue")
+        return update_from(films, self._lookup(*KEY, "revenue"), KEY, "revenue")
 
     def applied_for_writing(self, films: DataFrame) -> DataFrame:
         """The same, for rows that were read month by month, gathered again if the join mixed them."""
         updated = self.applied_to(films)
-        if self._lookup("revenue").is_small:
+        if self._lookup(*KEY).is_small:
             return updated
         return gathered_by_month(updated, self.counts, spread=F.hash("id", F.spark_partition_id()))
 
-    def changed_rows(self, films: DataFrame) -> DataFrame:
-        """The film rows whose revenue would change, each with its ``new_revenue``."""
-        matched = join_lookup(in_months(films, self.counts), self._lookup("new_revenue"), KEY)
-        return matched.where(~F.col("revenue").eqNullSafe(F.col("new_revenue")))
+    def compared(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``old_revenue`` and ``new_revenue``, and whether it ``is_changed``."""
+        updated = self.applied_to(rows.withColumn("old_revenue", F.col("revenue")))
+        is_changed = ~F.col("old_revenue").eqNullSafe(F.col("new_revenue"))
+        return updated.withColumnRenamed("revenue", "new_revenue").withColumn("is_changed", is_changed)
+
+    def rows_of_named_films(self, films: DataFrame) -> DataFrame:
+        """The rows, in any month, of the films that have an update in some month."""
+        return join_lookup(films, self._lookup("id"), ["id"], "semi")
 
     def write_to(self, table: MonthlyTable) -> list[date]:
         """Rewrite, and give, those months of a film table in which some row changes."""
         films = table.read()
-        months = sorted(month_counts(self.changed_rows(films)))
+        months = sorted(month_counts(self.compared(in_months(films, self.counts)).where("is_changed")))
         if months:
             table.replace_months(self.applied_for_writing(in_months(films, months)))
         return months
 
-    def _lookup(self, name: str) -> Lookup:
-        return Lookup.counted(self.figures.select(*KEY, F.col("revenue").alias(name)), sum(self.counts.values()))
+    def _lookup(self, *columns: str) -> Lookup:
+        return Lookup.counted(self.figures.select(*columns), sum(self.counts.values()))

@@ -5,16 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.catalogue import cleaning, details, reports
+from reelworks.catalogue import cleaning, details, reports, summaries
 from reelworks.catalogue.reports import GENRE_YEAR, GENRE_YEAR_REPORT
-from reelworks.operators.moments import MOMENTS, merge_moments, moment_correlation, moments
+from reelworks.operators.moments import moments
 from reelworks.schemas import Schema
 from reelworks.sources.tables import WholeTable, no_rows
 from reelworks.streaming.job import StreamJob
 from reelworks.streaming.state import first_sightings, with_first_sightings
 from reelworks.streaming.tables import latest_wins
 
-SUMMARY: Schema = {"genre_name": "string", "release_year": "int", **MOMENTS, "nb_films": "bigint"}
 REQUEST: Schema = {"partition_month": "date", "id": "bigint"}
 
 
@@ -46,8 +45,7 @@ class GenreYearReport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, genres: DataFrame, as_of: date) -> None:
         super().__init__(spark, folder)
         self.genres, self.since = genres, cleaning.first_year(as_of)
-        films = F.sum("nb_films").alias("nb_films")
-        self.summaries = self._table("summaries", SUMMARY, lambda rows: merge_moments(rows, GENRE_YEAR, films))
+        self.summaries = self._table("summaries", summaries.SUMMARY, summaries.merge)
         self.report = WholeTable(spark, f"{folder}/report")
 
     def prepare(self, films: DataFrame) -> DataFrame:
@@ -57,8 +55,7 @@ class GenreYearReport(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         newcomers = F.count_if(F.col("is_sighting") & F.col("id").isNotNull()).alias("nb_films")
         self.summaries.write(batch.groupBy(*GENRE_YEAR).agg(*moments("popularity", "revenue"), newcomers), batch_id)
-        figures = [*GENRE_YEAR, "mean_x", "mean_y", "nb_films", moment_correlation()]
-        self.report.replace(self.summaries.read(batch_id + 1).select(*figures).toDF(*GENRE_YEAR_REPORT))
+        self.report.replace(summaries.as_report(self.summaries.read(batch_id + 1)))
 
     def result(self) -> DataFrame:
         return self.report.read(GENRE_YEAR_REPORT) if self.report.exists() else no_rows(self.spark, GENRE_YEAR_REPORT)

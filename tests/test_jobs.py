@@ -1,16 +1,17 @@
 """What the jobs write, refuse and leave alone. The damaged JSON is made up for the tests."""
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelworks.catalogue import reports
+from reelworks.catalogue import reports, summaries
 from reelworks.catalogue.grains import Catalogue
 from reelworks.months import file_name
-from reelworks.plans import enrich, extract, load, monthly, publish, upsert
+from reelworks.plans import enrich, extract, load, monthly, publish, refresh, upsert
 from reelworks.plans.outcome import Refused
 from reelworks.plans.updates import RevenueUpdates
 from reelworks.schemas import MOVIE
@@ -212,13 +213,54 @@ def test_corrections_rewrite_only_months_in_which_a_row_changes(spark, stocked,
 def test_a_refresh_recomputes_only_the_groups_that_corrections_touch(spark, warehouse):
     films = [film(1), film(2, genre_ids=[12]), film(3, genre_ids=[18], revenue=None), film(4, genre_ids=[53])]
     catalogue = Catalogue(frame(spark, "movie", films), frame(spark, "genres", GENRES), AS_OF)
-    marked = reports.genre_year_report(catalogue.genre_rows()).withColumn("avg_revenue", F.lit(-1.0))
-    warehouse.replace(publish.GENRE_YEAR_TABLE, marked)
+    marked = summaries.summarise(catalogue.genre_rows()).withColumn("mean_y", F.lit(-1.0))
+    warehouse.replace(refresh.SUMMARY_TABLE, marked)
     updates = RevenueUpdates.of_batches(frame(spark, "revenue_batches", [correction([1, 2, 3, 4], [7, 0, 9, 1000])]))
-    refreshed = publish.refresh_genre_year_report(warehouse, catalogue, updates)
+    refreshed = refresh.refresh_genre_year_report(warehouse, catalogue, updates)
     assert_rows(refreshed.select("genre_name", "avg_revenue"), [("Action", 7.0), ("Drama", 9.0), ("Thriller", -1.0)])
 
 
+def varied_films(count: int) -> list[dict]:
+    return [film(number, popularity=1.0 + number % 7, revenue=1000 + number**3) for number in range(count)]
+
+
+def test_a_refresh_needs_no_rows_of_other_films_even_in_the_same_group(spark, warehouse, any_size):
+    films = frame(spark, "movie", [*varied_films(30), film(1, partition_month=OCTOBER), film(None)])
+    catalogue = Catalogue(films, frame(spark, "genres", GENRES), AS_OF)
+    refresh.store_refreshable_report(warehouse, catalogue)
+    updates = RevenueUpdates.of_batches(frame(spark, "revenue_batches", [correction([1, 2, 3], [None, 0, 90_000])]))
+    refreshed = refresh.refresh_genre_year_report(warehouse, replace(catalogue, films=films.where("id < 4")), updates)
+    assert_rows(refreshed, reports.genre_year_report(replace(catalogue, films=updates.applied_to(films)).genre_rows()))
+
+
+def test_correcting_an_absurd_figure_leaves_no_trace_of_it(spark, warehouse):
+    genres, right = frame(spark, "genres", GENRES), varied_films(30)
+    wrong = Catalogue(frame(spark, "movie", [right[0] | {"revenue": 10**18}, *right[1:]]), genres, AS_OF)
+    refresh.store_refreshable_report(warehouse, wrong)
+    updates = RevenueUpdates.of_batches(frame(spark, "revenue_batches", [correction([0], [1000])]))
+    rebuilt = reports.genre_year_report(replace(wrong, films=frame(spark, "movie", right)).genre_rows())
+    assert_rows(refresh.refresh_genre_year_report(warehouse, wrong, updates), rebuilt)
+
+
+def test_summaries_are_reused_until_a_load_or_a_crash_outdates_them(spark, stocked, monkeypatch):
+    def correct(film_id: int) -> None:
+        refresh.apply_corrections(stocked, frame(spark, "revenue_batches", [correction([film_id], [7777])]), AS_OF)
+        rebuilt = reports.genre_year_report(publish.stored_catalogue(stocked, AS_OF).genre_rows())
+        assert_rows(stocked.read(publish.GENRE_YEAR_TABLE), rebuilt)
+
+    builds = Mock(wraps=refresh.store_refreshable_report)
+    monkeypatch.setattr(refresh, "store_refreshable_report", builds)
+    correct(12)
+    stocked.films.replace_months(frame(spark, "movie", varied_films(30)))
+    correct(1)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up crash"):
+        patched.setattr(RevenueUpdates, "write_to", Mock(side_effect=OSError("made-up crash")))
+        correct(2)
+    assert builds.call_count == 2
+    correct(2)
+    assert builds.call_count == 3
+
+
 def test_merging_again_changes_no_film_and_no_month_without_records(stocked, chunks_of):
     upsert.store_keyed(stocked, stocked.films.read())
     table = upsert.keyed_table(stocked)
