@@ -50,6 +50,7 @@ def refresh_genre_year_report(warehouse: Warehouse, before: Catalogue, updates:
     the updated films are aggregated. A group that has lost all its rows vanishes.
     """
     named = updates.compared(updates.rows_of_named_films(before.films))
+    # A row matters if it has a revenue before the change or after it.
     ever_valid = named.withColumn("revenue", F.greatest(*REVENUES))
     rows = cleaning.genre_rows(ever_valid, before.genres, before.first_year, *REVENUES, "is_changed")
     rows = materialize(rows.select(*GENRE_YEAR, "id", "popularity", *REVENUES, "is_changed"))
