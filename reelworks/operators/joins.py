@@ -1,15 +1,17 @@
-"""Joins that broadcast only what has been counted, and spread hot keys when they must shuffle."""
+"""Joins that broadcast only what has been measured, and spread hot keys when they must shuffle."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from reelworks.scratch import materialize
 
-# About 100 MB as a hash table, for rows of a few keys and numbers.
+# Together these keep a broadcast hash table near 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_DIMENSION_ROWS = 10_000
 # A key is hot if it holds one row in this many of a sample, and is then spread over up to SALTS tasks.
 HOT_ONE_IN = 1000
@@ -26,13 +28,14 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute the rows once and count them."""
+        """Compute the rows once, and count them and their bytes."""
         stored = materialize(rows)
-        return cls.counted(stored, stored.count())
+        count, size = stored.agg(F.count("*"), F.sum(_bytes(F.struct("*"), stored.schema))).first()
+        return cls(stored, count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES)
 
     @classmethod
     def counted(cls, stored: DataFrame, count: int) -> "Lookup":
-        """Stored rows whose number is known."""
+        """Stored rows whose number is known, and which hold no free text or lists."""
         return cls(stored, count <= MAX_BROADCAST_ROWS)
 
 
@@ -47,17 +50,27 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of many ``rows``, of which one key may hold most, to a lookup.
 
-    A small lookup is broadcast, so the rows stay where they are. With a large one, the rows of hot
-    keys are salted and those keys' lookup rows are repeated once per salt.
+    A small lookup is broadcast, so the rows stay where they are. A large one takes a salted join.
     """
-    join = join_null_safe if null_safe else _join
     if lookup.is_small:
-        return join(rows, F.broadcast(lookup.rows), keys, how)
+        return (join_null_safe if null_safe else _join)(rows, F.broadcast(lookup.rows), keys, how)
+    return join_salted(rows, lookup.rows, keys, how, null_safe)
+
+
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """An inner, left, semi or anti join that shuffles, for an ``other`` side with few rows per key.
+
+    The ``rows`` of hot keys are salted, and those keys' other rows are repeated once per salt. Finding
+    the hot keys reads the key columns of ``rows`` once more.
+    """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     salts = F.when(key_hash.isin(_frequent_values(rows, key_hash)), SALTS).otherwise(1)
     # Unlike a random number, the task's number is the same when a lost task is run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    join = join_null_safe if null_safe else _join
     return join(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -80,6 +93,21 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
     return left.join(right, list(keys), how)
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in a row: a slot of eight, and its content if that varies."""
+    content = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda total, element: total + _bytes(element, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        content = _bytes(F.map_keys(value), keys) + _bytes(F.map_values(value), values)
+    return 8 + F.coalesce(content, F.lit(0)).cast("bigint")
+
+
 def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
     """The hot values of a non-null expression; there are ``HOT_ONE_IN`` of them at most."""
     counts = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0).rollup("value").count()

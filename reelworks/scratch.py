@@ -7,7 +7,8 @@ lazily, so the library never empties it: give the folder a retention rule.
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def is_one_process(spark: SparkSession) -> bool:
@@ -35,3 +36,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows``, and count them in the same job."""
+    tally = Observation()
+    stored = materialize(rows.observe(tally, F.count("*").alias("rows")))
+    return stored, tally.get["rows"]
+
+
+def stage(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
+
+    Unlike a materialized result, it is read only in the columns and partitions that a reader needs.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)

@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and its folders. It must not exist yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(content)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
