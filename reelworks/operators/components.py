@@ -1,40 +1,43 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by contraction (after Bögeholz, Brand and Todor, 2020).
 
-In each pass every vertex joins the neighbour with the least hash, and the edges are redrawn between
-the survivors. The graph shrinks by a constant factor per pass, however long its chains are. A hub
+In each pass every vertex joins the neighbour that ranks first, and the edges are redrawn between the
+survivors. A component that has become one vertex has no edges left and takes no further part. A hub
 costs no more than any other vertex, since its choice is a pre-aggregated minimum.
-"""
 
-from collections.abc import Iterator
+Ranking by id finishes stars and dense clusters, the usual shapes of duplicates, in a pass or two. Chains
+that outlast those passes are ranked by hash, which shrinks any graph by a constant factor per pass.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.joins import Lookup, join_lookup
-from reelworks.scratch import materialize
+from reelworks.scratch import materialize_counted
 
-# A graph that has shrunk to this many edges (16 MB) is finished by one task.
-MAX_TASK_EDGES = 1_000_000
+PASSES_BY_ID = 3
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``vertex`` of the undirected edges (``a``, ``b``) with a ``component``.
 
     The label is one of the component's vertices. Vertices are 64-bit integers; loops are ignored.
     """
     contractions = []
-    edges = materialize(_simple(edges))
-    while edges.count() > max_task_edges:
-        survivors = Lookup.of(_choose_survivors(edges, seed=len(contractions)))
+    edges, remaining = materialize_counted(_simple(edges))
+    while remaining:
+        survivors = _stored(_choose_survivors(edges, len(contractions)))
         contractions.append(survivors)
-        half_drawn = materialize(_relabel(edges, "a", survivors))
-        edges = materialize(_simple(_relabel(half_drawn, "b", survivors)))
-    labels = _finish(edges)
+        edges, remaining = materialize_counted(_simple(_relabel(_relabel(edges, "a", survivors), "b", survivors)))
+    if not contractions:
+        return edges.toDF("vertex", "component")
+    labels = contractions.pop()
     for survivors in reversed(contractions):
-        labels = _relabel(survivors.rows, "component", Lookup.of(labels))
-    return materialize(labels)
+        labels = _stored(_relabel(survivors.rows, "component", labels))
+    return labels.rows
+
+
+def _stored(labels: DataFrame) -> Lookup:
+    return Lookup.counted(*materialize_counted(labels))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -42,34 +45,20 @@ def _simple(edges: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_survivors(edges: DataFrame, seed: int) -> DataFrame:
-    draw_a, draw_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+def _choose_survivors(edges: DataFrame, passes_done: int) -> DataFrame:
+    def rank(vertex: str) -> Column:
+        # The stars that a pass by hash leaves behind are finished by the next pass by id.
+        is_by_id = passes_done < PASSES_BY_ID or passes_done % 3 == 2
+        return F.col(vertex) if is_by_id else F.xxhash64(F.lit(passes_done), vertex)
+
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("vertex"),
-        F.when(draw_a < draw_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
-        F.least(draw_a, draw_b).alias("draw"),
+        F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b")).alias("offer"),
+        F.least(rank("a"), rank("b")).alias("rank"),
     )
-    return offers.groupBy("vertex").agg(F.min_by("offer", "draw").alias("component"))
+    return offers.groupBy("vertex").agg(F.min_by("offer", "rank").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     joined = join_lookup(rows, Lookup(labels.rows.toDF(column, "_label"), labels.is_small), [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not parts:
-            return
-        vertices, ends = np.unique(np.hstack(parts).ravel(), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(vertices))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"vertex": vertices, "component": vertices[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "vertex bigint, component bigint")

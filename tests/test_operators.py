@@ -94,6 +94,13 @@ def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_too_large_to_broadcas
     assert max(shares) < 4000
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 500)", "array(repeat('x', 500))", "map(1, struct(sequence(1, 70)))"])
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    assert Lookup.of(spark.range(1).selectExpr("id", f"{value} AS value")).is_small
+    assert not Lookup.of(spark.range(2).selectExpr("id", f"{value} AS value")).is_small
+
+
 def test_only_a_small_dimension_is_marked_for_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_DIMENSION_ROWS", 5)
     small, large = spark.range(5), spark.range(6)
@@ -130,10 +137,10 @@ def test_the_next_event_is_the_earliest_at_or_after_the_row(spark, skewed, rando
     assert_rows(found, [(*row, next_event(*row[:2])) for row in skewed])
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 40, 1000])
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, random, max_task_edges):
+def test_components_of_long_chains_a_hub_and_a_random_graph(spark, random, any_size):
     chain = random.sample(range(-60, 60), 120)
     edges = [*zip(chain, chain[1:]), *((2**40, spoke) for spoke in range(100, 160)), (7000, 7000)]
+    edges += [(vertex, vertex + 1) for vertex in range(1000, 1040)]
     edges += [tuple(random.sample(range(200, 300), 2)) for _ in range(60)] * 2
     expected: list[set] = []
     for edge in (set(edge) for edge in edges if edge[0] != edge[1]):
@@ -141,12 +148,17 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, random, max_
         expected = [group for group in expected if not group & edge] + [edge.union(*touching)]
 
     found = defaultdict(list)
-    for row in connected_components(table_of(spark, edges, a="bigint", b="bigint"), max_task_edges).collect():
+    for row in connected_components(table_of(spark, edges, a="bigint", b="bigint")).collect():
         found[row.component].append(row.vertex)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
     assert all(label in members for label, members in found.items())
 
 
+def test_a_graph_without_edges_has_no_components(spark):
+    assert connected_components(table_of(spark, [], a="bigint", b="bigint")).collect() == []
+    assert connected_components(table_of(spark, [(1, 1)], a="bigint", b="bigint")).collect() == []
+
+
 def test_frequent_subsets_are_all_those_that_reach_the_weight(spark, random):
     sets = [(sorted(random.sample("abcdefg", random.randrange(7))), random.randrange(1, 4)) for _ in range(40)]
     weights = Counter()
