@@ -8,17 +8,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelworks.llm.decontamination import find_leaks
 from reelworks.llm.host_quality import judge_documents
+from reelworks.llm.language_model import LanguageModel
 from reelworks.llm.line_dedup import drop_repeated_lines
 from reelworks.llm.packing import pack_related
 from reelworks.llm.simhash import near_duplicate_groups
+from reelworks.llm.style_tree import extract_main_text
 from reelworks.llm.tasks import whole_text
 from reelworks.llm.token_records import TokenRecords
 from reelworks.llm.tokens import Vocabulary
+from reelworks.llm.toxicity import THRESHOLD, ToxicityModel, learn_toxicity, score_documents
 from reelworks.scratch import new_folder
 
 RECORD_TOKENIZER, RECORD_END_ID = "byte_bpe_50k.json", 0
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 2
+# The fold that each model does not learn from, and the number of folds.
+TOXICITY_HELD_OUT, LANGUAGE_HELD_OUT = (1, 3), (0, 10)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -31,9 +37,15 @@ def load_vocabulary(spark: SparkSession, name: str, tokenizer_dir: str | None =
     return Vocabulary.load(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
 
 
-def fold_of(folds: int) -> Column:
-    """The fold of a row: the CRC-32 of its ``doc_id`` as text, modulo ``folds``. Null without an id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's ``doc_id`` as text leaves that remainder. False without an id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model learnt from the labelled documents outside the held-out third."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(*TOXICITY_HELD_OUT))
+    return learn_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +74,37 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_documents(read_table(spark, folder, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity by a learnt lexicon, and whether its label was held out from learning."""
+    scores = score_documents(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(*TOXICITY_HELD_OUT).alias("held_out"), "score", predicted)
+
+
 def retrieval_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens that hold related documents."""
     vocabulary = load_vocabulary(spark, PACKING_TOKENIZER, tokenizer_dir)
     pieces = pack_related(read_table(spark, folder, "documents"), vocabulary, PACKING_END_ID)
     digest = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a maximum-entropy model of nine tenths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(*LANGUAGE_HELD_OUT)
+    model = LanguageModel.train(docs.where(~held_out))
+    train_tokens = F.lit(model.total).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article, without what its site's template puts around it."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document and benchmark item of which it holds a copy with at most 15% of the words edited."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

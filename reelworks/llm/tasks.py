@@ -4,10 +4,12 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +79,11 @@ def of_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind:
 
     prepare(spark)
     return F.arrow_udf(run, kind)(texts)
+
+
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """Inside a task: PyArrow's file system and path for a URI as Hadoop spells it, which is unescaped."""
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")

@@ -25,12 +25,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.llm.tasks import BATCH_BYTES, Batches, map_slices, prepare, texts_of
+from reelworks.llm.tasks import BATCH_BYTES, Batches, file_system, map_slices, prepare, texts_of
 from reelworks.llm.tokens import Vocabulary
 from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.operators.ordering import running_sums
@@ -167,7 +166,7 @@ def _in_shards(records: Iterator[_Record], shard_bytes: int) -> Iterator[tuple[i
 
 
 def _write_shard(records: str, shard: int, members: Iterator[_Record]) -> Batches:
-    system, folder = _file_system(records)
+    system, folder = file_system(records)
     unfinished, offset, tokens = f"{folder}/.{uuid.uuid4().hex}.tmp", 0, 0
     with system.open_output_stream(unfinished, buffer_size=2**20) as file:
         for some in batched(members, 2**14):
@@ -182,7 +181,7 @@ def _write_shard(records: str, shard: int, members: Iterator[_Record]) -> Batche
 
 def _fetch(records: str, batches: Batches) -> Batches:
     """Read records in the given order, with one request for each run that lies end to end in a shard."""
-    system, folder = _file_system(records)
+    system, folder = file_system(records)
     for batch in batches:
         portion = np.cumsum(batch["n_bytes"].to_numpy()) // (BATCH_BYTES // 2)
         for first, end in _runs(portion[1:] != portion[:-1]):
@@ -205,9 +204,3 @@ def _runs(is_break: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/{shard:015d}.bin"
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    # Hadoop does not escape the paths in its URIs.
-    scheme, _, path = uri.partition(":")
-    return (LocalFileSystem(), path) if scheme == "file" else FileSystem.from_uri(uri.replace("s3a:", "s3:", 1))
