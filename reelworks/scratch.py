@@ -49,8 +49,9 @@ def stage(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
 
     Unlike a materialized result, it is read only in the columns and partitions that a reader needs.
+    The columns that it is partitioned by come last.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(folder)
