@@ -33,7 +33,7 @@ LOOKALIKES = {
     "z": "Ζ",
 }
 LETTER_OF = {lookalike: letter for letter, lookalikes in LOOKALIKES.items() for lookalike in lookalikes}
-# Accents, and invisible characters such as the zero-width space.
+# Marks that combine with no letter, and invisible characters such as the zero-width space.
 SILENT_CATEGORIES = ("Mn", "Me", "Cf")
 SEPARATOR, SILENT, UNSEEN = 0, 1, 2
 STEM = "*"
@@ -42,10 +42,11 @@ STEM = "*"
 def fold(texts: Sequence[str]) -> list[str]:
     """Each text in plain lower-case letters, with one space before, between and after its words.
 
-    Accents and invisible characters go, lookalikes become the letters they imitate, and whatever else is
-    no letter or digit parts words. Since "1" imitates both "i" and "l", those two fold together.
+    Stray marks and invisible characters go, lookalikes become the letters they imitate, and whatever else
+    is no letter or digit parts words. Since "1" imitates both "i" and "l", those two fold together.
+    Accents stay: in most languages they tell words apart.
     """
-    joined = "\0".join(f" {text} ".replace("\0", " ") for text in texts)
+    joined = unicodedata.normalize("NFC", "\0".join(f" {text} ".replace("\0", " ") for text in texts))
     points, table = np.frombuffer(joined.encode("utf-32-le"), "<u4"), _folding_table()
     folded = table.take(points)
     if len(unseen := np.unique(points[folded == UNSEEN])):
@@ -112,8 +113,6 @@ def _fold_character(character: str) -> int:
     category = unicodedata.category(character)
     if category in SILENT_CATEGORIES:
         return SILENT
-    plain = unicodedata.normalize("NFKD", character)[0]
-    if not (plain.isascii() or plain in LETTER_OF):
-        plain = character
+    plain = unicodedata.normalize("NFKC", character)[0]
     letter = LETTER_OF.get(plain, plain.lower()[0]).replace("l", "i")
     return ord(letter if letter.isalnum() or category == "Mc" else " ")

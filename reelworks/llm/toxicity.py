@@ -6,6 +6,7 @@ clean ones each word and word stem stands, and those that point to toxic ones be
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,12 @@ from reelworks.scratch import stage
 THRESHOLD = 0.7
 MAX_EXAMPLES = 50_000
 MAX_ENTRIES = 20_000
-STEM_LENGTHS = (4, 5, 6)
-# An entry stands in at least this many toxic documents for each clean one.
+STEM_LENGTHS = (4, 5, 7)
+# About one term in a thousand is taken to be an insult, and nine in ten of an insult's texts to be toxic.
+INSULT_ODDS = 0.001
+INSULT_PRECISION = 0.9
+LEAST_LOG_ODDS = -2
+# How many toxic texts a clean one outweighs in an entry's weight.
 TOXIC_PER_CLEAN = 4
 # Added to every text's length, so that one stray match does not condemn a short one.
 PADDING_WORDS = 100
@@ -76,18 +81,21 @@ def learn_toxicity(
     drawn = Lookup.of(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     labelled = join_lookup(texts_of(docs), drawn, ["doc_id"])
     examples = stage(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity-examples")
+    base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    if base_rate in (None, 0, 1):
+        return ToxicityModel(Lexicon({}))
 
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     counts = map_slices(examples, _count_terms, "term string, toxic bigint, clean bigint").groupBy("term").agg(*sums)
     counts = stage(counts, "toxicity-terms")
-    weights = _weights(counts, examples.where("toxic"), max_entries)
+    weights = _weights(counts, examples.where("toxic"), base_rate, max_entries)
+    if not weights:
+        return ToxicityModel(Lexicon({}))
     lexicon = Lexicon(weights, [*exceptions, *_clean_words_with_stems(counts, weights, max_entries)])
 
     # Rounding makes this a histogram of at most a thousand cells for each label.
     strength = F.round(_strength(spark, lexicon, F.col("text")), 3).alias("strength")
     cells = examples.select(strength, "toxic").groupBy("strength", "toxic").count().collect()
-    if not weights or len({cell.toxic for cell in cells}) < 2:
-        return ToxicityModel(Lexicon({}))
     return ToxicityModel(lexicon, *_fit_curve(*np.array(sorted(cells), float).T))
 
 
@@ -116,14 +124,25 @@ def _count_terms(slices: Batches) -> Batches:
             yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0)
 
 
-def _weights(counts: DataFrame, toxic_texts: DataFrame, max_entries: int) -> dict[str, float]:
-    """A term's weight is a cautious estimate of the share of toxic texts among those that hold it.
+def _weights(counts: DataFrame, toxic_texts: DataFrame, base_rate: float, max_entries: int) -> dict[str, float]:
+    """A term's weight is the probability that it is an insult and not in toxic texts by chance, times a
+    cautious estimate of the share of its texts that are toxic.
 
-    Near copies of one toxic text would make all its rare words look toxic. They always have the same
+    Near copies of one toxic text would make all its rare words look like insults. They always have the same
     neighbours, though, so a term is credited only with as many texts as it has different surroundings.
     """
-    margin = F.col("toxic") - TOXIC_PER_CLEAN * F.col("clean")
-    candidates = counts.where(margin >= 2).orderBy(margin.desc(), "term").take(max_entries)
+    per_toxic, per_clean = log(INSULT_PRECISION / base_rate), log((1 - INSULT_PRECISION) / (1 - base_rate))
+
+    def log_odds(toxic: Column | int, clean: Column | int) -> Column | float:
+        return log(INSULT_ODDS) + per_toxic * toxic + per_clean * clean
+
+    at_best = log_odds(F.col("toxic"), F.col("clean"))
+    candidates, outdone = [], set()
+    for row in counts.where(at_best > LEAST_LOG_ODDS).orderBy(at_best.desc(), "term").take(max_entries):
+        # A stem that does worse than a single term that begins with it only adds harmless words.
+        if row.term not in outdone:
+            candidates.append(row)
+        outdone.update(row.term[:length] + STEM for length in STEM_LENGTHS)
     unweighted = Lexicon({row.term: 1.0 for row in candidates})
 
     def surroundings(slices: Batches) -> Batches:
@@ -135,10 +154,11 @@ def _weights(counts: DataFrame, toxic_texts: DataFrame, max_entries: int) -> dic
 
     found = map_slices(toxic_texts, surroundings, "term string, neighbours string")
     variety = dict(found.distinct().groupBy("term").count().collect())
+    credits = [(term, min(toxic, variety.get(term, 0)), toxic, clean) for term, toxic, clean in candidates]
     return {
-        term: (min(toxic, variety[term]) - 1) / (toxic + TOXIC_PER_CLEAN * clean + 1)
-        for term, toxic, clean in candidates
-        if variety.get(term, 0) > 1
+        term: credit / (toxic + TOXIC_PER_CLEAN * clean) / (1 + exp(-log_odds(credit, clean)))
+        for term, credit, toxic, clean in credits
+        if log_odds(credit, clean) > LEAST_LOG_ODDS
     }
 
 
