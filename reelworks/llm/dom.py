@@ -132,9 +132,10 @@ class Page:
         label, role = _describe(tag, attributes, parent.in_article)
         parent.children.append(label)
         if tag in CONTAINERS or label != tag:
-            # Furniture holds only furniture, but some pages wrap all their content in a form or a "header".
+            # Roles pass down, but some pages wrap all their content in a form or a "header".
             stands_out = role == Role.ARTICLE and (parent.role == Role.FORM or tag == "main")
-            role = max(role, parent.role) if parent.role >= Role.FORM and not stands_out else role
+            if (parent.in_article or parent.role >= Role.FORM) and not stands_out:
+                role = max(role, parent.role)
             nth = parent.namesakes[label] = parent.namesakes.get(label, 0) + 1
             in_article = parent.in_article or role == Role.ARTICLE and tag != "main"
             self.nodes.append(Node(signed_hash(f"{label} {nth}", parent.key), number, role, in_article))

@@ -29,7 +29,7 @@ def canonical_url(url: Column) -> Column:
     parameters = F.split(_same_escapes(F.regexp_extract(url, URL, 5)), "&")
     query = F.array_join(F.sort_array(F.filter(parameters, lambda one: (one != "") & ~one.rlike(TRACKING))), "&")
     return F.concat(
-        scheme,
+        F.nullif(scheme, F.lit("")),
         F.lit("://"),
         F.nullif(_host(url), F.lit("")),
         F.when(has_port, F.concat(F.lit(":"), port)).otherwise(""),
