@@ -9,15 +9,18 @@ from reelworks.functions import json
 
 
 def latest_genre_list(responses: DataFrame) -> DataFrame | None:
-    """The dimension that the last usable answer lists, repeats included; None if no answer is usable."""
+    """The dimension that the last usable answer lists, repeats included; None if no answer is usable.
+
+    An id that is no 32-bit integer, and a name that is no text, become null.
+    """
     usable = _usable_lists(responses)
     latest = usable.orderBy(F.desc("fetched_at"), F.desc("response_id")).select("response_id").first()
     if latest is None:
         return None
     entries = usable.where(F.col("response_id") == latest.response_id).select(F.explode("entries").alias("entry"))
     return entries.select(
-        F.try_variant_get("entry", "$.id", "int").alias("genre_id"),
-        F.try_variant_get("entry", "$.name", "string").alias("genre_name"),
+        json.as_integer(F.try_variant_get("entry", "$.id", "variant")).try_cast("int").alias("genre_id"),
+        json.as_text(F.try_variant_get("entry", "$.name", "variant")).alias("genre_name"),
     )
 
 

@@ -5,6 +5,7 @@ declared. Here damage has to be noticed, so these helpers give null instead of a
 """
 
 from collections.abc import Callable, Iterable
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+SEALS = [token_hex(8), token_hex(8)]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,13 +30,16 @@ def parse_strictly(text: Column, kind: str) -> Column:
 
     Declare a field as ``variant`` to accept any value there.
     """
-    # Inside an envelope, trailing text becomes a syntax error or a second value, and errors are flagged.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{kind}>, closed boolean, rejected string", STANDARD_JSON)
+    # Inside an envelope, trailing text becomes a syntax error, a second value or a further key, and errors
+    # are flagged. A text that closes the envelope cannot open its like again, since it does not know the keys.
+    before, after = SEALS
+    envelope = F.concat(F.lit(f'{{"sealed":{{"{before}":['), text, F.lit(f'],"{after}":[]}}}}'))
+    parsed = F.from_json(envelope, f"sealed map<string, array<{kind}>>, rejected string", STANDARD_JSON)
 
     def only_value(row: Column) -> Column:
-        intact = row["closed"] & row["rejected"].isNull() & (F.array_size(row["values"]) == 1)
-        return F.when(intact, F.get(row["values"], 0))
+        values = row["sealed"][before]
+        intact = row["rejected"].isNull() & (F.map_keys(row["sealed"]) == F.lit(SEALS)) & (F.array_size(values) == 1)
+        return F.when(intact, F.get(values, 0))
 
     return let(parsed, only_value)
 
