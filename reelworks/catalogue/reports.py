@@ -83,14 +83,26 @@ def with_logarithms(titles: DataFrame) -> DataFrame:
     return titles.where(F.col("popularity") > 0).withColumns({"x": F.ln("popularity"), "y": F.ln("revenue")})
 
 
-def genre_year_report(rows: DataFrame) -> DataFrame:
-    """Means, distinct films and the correlation of popularity and revenue per genre and year."""
-    return rows.groupBy(*GENRE_YEAR).agg(
+def with_film_counts(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Each group's numeric ``figures``, and then ``nb_films``, its number of distinct ids.
+
+    In one aggregation, every distinct id would drag all the figures' partial sums through the shuffle.
+    Apart, the figures shrink to a row per group and task, and only keys and ids are shuffled.
+    """
+    groups = rows.groupBy(*keys)
+    parts = groups.agg(*figures).unionByName(groups.agg(F.count_distinct("id").alias("nb_films")), True)
+    return parts.groupBy(*keys).agg(*(F.max(name).alias(name) for name in parts.columns[len(keys) :]))
+
+
+def genre_year_report(rows: DataFrame, *by: str) -> DataFrame:
+    """Means, distinct films and the correlation of popularity and revenue per genre and year, and per ``by``."""
+    return with_film_counts(
+        rows,
+        [*by, *GENRE_YEAR],
         F.avg("popularity").alias("avg_popularity"),
         F.avg("revenue").alias("avg_revenue"),
-        F.count_distinct("id").alias("nb_films"),
         pearson("popularity", "revenue").alias("popularity_revenue_correlation"),
-    )
+    ).select(*by, *GENRE_YEAR_REPORT)
 
 
 def in_title_order(report: DataFrame) -> DataFrame:

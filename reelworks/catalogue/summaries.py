@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.catalogue.reports import GENRE_YEAR, GENRE_YEAR_REPORT
+from reelworks.catalogue.reports import GENRE_YEAR, GENRE_YEAR_REPORT, with_film_counts
 from reelworks.operators.moments import MOMENTS, merge_moments, moment_correlation, moments
 from reelworks.schemas import Schema
 
@@ -12,8 +12,7 @@ SUMMARY: Schema = {"genre_name": "string", "release_year": "int", **MOMENTS, "nb
 
 def summarise(genre_rows: DataFrame) -> DataFrame:
     """One summary per genre and year."""
-    films = F.count_distinct("id").alias("nb_films")
-    return genre_rows.groupBy(*GENRE_YEAR).agg(*moments("popularity", "revenue"), films)
+    return with_film_counts(genre_rows, GENRE_YEAR, *moments("popularity", "revenue"))
 
 
 def merge(summaries: DataFrame) -> DataFrame:

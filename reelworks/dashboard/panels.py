@@ -1,27 +1,24 @@
 """The dashboard's panels. Those that take ``by`` give their figures once per value of it."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.catalogue.reports import by_title_key
-from reelworks.functions.stats import correlation_band, pearson
+from reelworks.catalogue.reports import by_title_key, with_film_counts
+from reelworks.functions.stats import correlation_band, exact_mean, pearson
 from reelworks.operators.ordering import numbered
 
 TOP_TITLES = 10
+RANKED = ("revenue", "popularity")
 
 
 def key_figures(titles: DataFrame, *by: str) -> DataFrame:
     """Films, means and the correlation over the titles; no row without titles."""
-    figures = titles.groupBy(*by).agg(
-        F.count_distinct("id").alias("nb_films"),
-        F.avg("revenue").alias("avg_revenue"),
-        F.avg("popularity").alias("avg_popularity"),
-        F.avg("vote_average").alias("avg_vote"),
-        pearson("popularity", "revenue").alias("correlation"),
-    )
-    return figures.where(F.col("avg_revenue").isNotNull())
+    means = {"avg_revenue": "revenue", "avg_popularity": "popularity", "avg_vote": "vote_average"}
+    figures = with_film_counts(titles, by, *(F.avg(measure).alias(name) for name, measure in means.items()), _correlation())
+    return figures.where(F.col("avg_revenue").isNotNull()).select(*by, "nb_films", *means, "correlation")
 
 
 def headline(titles: DataFrame) -> DataFrame:
@@ -29,24 +26,17 @@ def headline(titles: DataFrame) -> DataFrame:
     return key_figures(titles).withColumn("band", correlation_band(F.col("correlation")))
 
 
-def genre_figures(genre_rows: DataFrame, *by: str) -> DataFrame:
+def genre_figures(genre_rows: DataFrame, *by: str, mean: Callable[[str], Column] = F.avg) -> DataFrame:
     """Means, films and the correlation per named genre; repeated rows weigh more."""
-    return (
-        genre_rows.where(F.col("genre_name").isNotNull())
-        .groupBy(*by, "genre_name")
-        .agg(
-            F.avg("revenue").alias("avg_revenue"),
-            F.avg("popularity").alias("avg_popularity"),
-            F.count_distinct("id").alias("nb_films"),
-            pearson("popularity", "revenue").alias("correlation"),
-        )
-    )
+    keys, means = [*by, "genre_name"], [mean(measure).alias(f"avg_{measure}") for measure in RANKED]
+    figures = with_film_counts(genre_rows.dropna(subset="genre_name"), keys, *means, _correlation())
+    return figures.select(*keys, "avg_revenue", "avg_popularity", "nb_films", "correlation")
 
 
 def genre_summary(genre_rows: DataFrame) -> DataFrame:
     """The genres ranked by mean revenue and by mean popularity."""
-    ranks = {f"{measure}_rank": _genre_rank(F.col(f"avg_{measure}")) for measure in ("revenue", "popularity")}
-    return genre_figures(genre_rows).drop("correlation").withColumns(ranks)
+    ranks = {f"{measure}_rank": _genre_rank(F.col(f"avg_{measure}")) for measure in RANKED}
+    return genre_figures(genre_rows, mean=exact_mean).drop("correlation").withColumns(ranks)
 
 
 def yearly_trend(genre_rows: DataFrame) -> DataFrame:
@@ -56,15 +46,17 @@ def yearly_trend(genre_rows: DataFrame) -> DataFrame:
 
 def genre_correlations(genre_rows: DataFrame) -> DataFrame:
     """The genres that have a correlation, ranked by its first six decimals."""
-    defined = genre_figures(genre_rows).select("genre_name", "correlation").dropna()
+    defined = genre_rows.groupBy("genre_name").agg(_correlation()).dropna()
     return defined.withColumn("position", _genre_rank(F.round("correlation", 6)))
 
 
+def _correlation() -> Column:
+    return pearson("popularity", "revenue").alias("correlation")
+
+
 def _genre_rank(figure: Column) -> Column:
     """The place among genres, highest first. The window spans one row per genre."""
-    # Twelve digits, so that equal means tie in whatever order Spark added them up.
-    leading_digits = F.format_string("%.11e", figure).cast("double") + 0.0
-    return F.row_number().over(Window.orderBy(leading_digits.desc(), "genre_name"))
+    return F.row_number().over(Window.orderBy(figure.desc(), "genre_name"))
 
 
 def top_titles(titles: DataFrame, measure: str, count: int = TOP_TITLES) -> DataFrame:
@@ -79,7 +71,7 @@ def top_rankings(titles: DataFrame, count: int = TOP_TITLES) -> DataFrame:
     """The top titles by revenue and by popularity, told apart by ``ranking``."""
     rankings = (
         top_titles(titles, measure, count).select(F.lit(measure).alias("ranking"), "*")
-        for measure in ("revenue", "popularity")
+        for measure in RANKED
     )
     return reduce(DataFrame.unionByName, rankings)
 

@@ -12,9 +12,21 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
+def exact_mean(measure: str) -> Column:
+    """Aggregate: the mean from a decimal sum, so that equal means are equal in whatever order rows are added.
+
+    A group with a value that eighteen decimals cannot hold, or a sum of over twenty digits, gets the plain mean.
+    """
+    value = F.col(measure)
+    decimal = value.try_cast("decimal(38, 18)")
+    exact = F.try_divide(F.try_sum(decimal), F.count(value)).cast("double")
+    return F.coalesce(F.when(F.bool_and(decimal.cast("double").eqNullSafe(value)), exact), F.avg(value))
+
+
 def correlation_from_sums(sxy: Column, sxx: Column, syy: Column) -> Column:
-    """Pearson's coefficient from the centred sums of products and squares."""
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+    """Pearson's coefficient from the centred sums of products and squares; rounding cannot take it beyond 1."""
+    quotient = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
+    return F.when(F.abs(quotient) > 1, F.signum(quotient)).otherwise(quotient)
 
 
 def pearson(left: str, right: str) -> Column:
@@ -24,7 +36,8 @@ def pearson(left: str, right: str) -> Column:
     """
     x, y = F.col(left), F.col(right)
     defined = varies(F.when(y.isNotNull(), x)) & varies(F.when(x.isNotNull(), y))
-    return F.when(defined, correlation_from_sums(F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)))
+    # The products are as exact as the running mean of the second argument, so that is the whole-numbered one.
+    return F.when(defined, correlation_from_sums(F.regr_sxy(x, y), F.regr_sxx(y, x), F.regr_syy(y, x)))
 
 
 def correlation_band(correlation: Column) -> Column:

@@ -62,6 +62,7 @@ def test_only_real_dates_in_one_spelling_are_dates(spark):
 
 def test_strict_parsing_refuses_what_spark_would_forgive(spark):
     forgiven = ["[1] [2]", "[1], [2]", '[1], "more": 2', "[1]]", "[1,", "[1,]", "['1']", "[NaN]", "[01]", "1", "", " "]
+    forgiven += ['[1]],"x":[1', '[1]]},"x":{"y":[1', '[1]]},"sealed":{"y":[[2]', "[1]]}} more"]
     expected = {" [1,\n 2] ": [1, 2], "[]": [], "null": None, None: None, **dict.fromkeys(forgiven)}
     check(spark, lambda text: strict.parse_strictly(text, "array<int>"), "string", expected)
 
@@ -141,3 +142,8 @@ def test_binary_magnitudes_are_exact_beside_every_power_of_two(spark):
 def test_whole_quotients_are_exact_beyond_the_precision_of_doubles(spark):
     check(spark, lambda value: stats.floor_div(value, 2), "bigint", {2**60 + 3: 2**59 + 1, 0: 0})
     check(spark, lambda value: stats.ceil_div(value, 2), "bigint", {2**60 + 3: 2**59 + 2, 0: 0})
+
+
+def test_a_correlation_of_huge_values_does_not_overflow(spark):
+    rows = table_of(spark, [(n * 1e150, n * 1e12) for n in (1, 2, 4)], x="double", y="double")
+    assert rows.agg(stats.pearson("x", "y")).first()[0] == pytest.approx(1)
