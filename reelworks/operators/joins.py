@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from reelworks.scratch import materialize
+from reelworks.scratch import materialize_counted
 
 # Together these keep a broadcast hash table near 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -29,9 +29,8 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         """Compute the rows once, and count them and their bytes."""
-        stored = materialize(rows)
-        count, size = stored.agg(F.count("*"), F.sum(_bytes(F.struct("*"), stored.schema))).first()
-        return cls(stored, count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES)
+        stored, count, size = materialize_counted(rows, _bytes(F.struct(*rows.columns), rows.schema))
+        return cls(stored, count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES)
 
     @classmethod
     def counted(cls, stored: DataFrame, count: int) -> "Lookup":

@@ -7,7 +7,7 @@ lazily, so the library never empties it: give the folder a retention rule.
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,11 +38,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows``, and count them in the same job."""
+def materialize_counted(rows: DataFrame, *sizes: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Materialize ``rows``, and in the same job count them and add up any ``sizes``."""
     tally = Observation()
-    stored = materialize(rows.observe(tally, F.count("*").alias("rows")))
-    return stored, tally.get["rows"]
+    sums = (F.sum(size).alias(f"size_{at}") for at, size in enumerate(sizes))
+    stored = materialize(rows.observe(tally, F.count("*").alias("rows"), *sums))
+    return stored, *(total or 0 for total in tally.get.values())
 
 
 def stage(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
