@@ -1,13 +1,12 @@
 """The dashboard of a snapshot: its opening view, and every saved view."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelworks.catalogue.grains import Catalogue
 from reelworks.catalogue.reports import TITLE_KEY, merge_titles
 from reelworks.dashboard import panels
 from reelworks.dashboard.selection import Dashboard, Selection
-from reelworks.dashboard.views import apply_views
+from reelworks.dashboard.views import apply_views, in_selected_genres, of_selected_titles
 from reelworks.plans.publish import ANALYSIS_TABLE, TITLE_TABLE
 from reelworks.sources.snapshot import Snapshot
 from reelworks.sources.warehouse import Warehouse
@@ -94,21 +93,14 @@ def titles_of_years(spark: SparkSession, folder: str, year_from: int = 2020, yea
 
 
 def titles_of_saved_genres(spark: SparkSession, folder: str) -> DataFrame:
-    """From the stored title report, the titles in any genre that some saved view selects alone."""
+    """From the stored title report, the titles in any genre that some saved view selects."""
     catalogue, warehouse = Catalogue.of_snapshot(spark, folder), Warehouse.scratch(spark)
     rows = warehouse.replace(ANALYSIS_TABLE, catalogue.genre_rows())
     warehouse.replace(TITLE_TABLE, merge_titles(rows, catalogue.genres).drop("genre_names"))
-    views = Snapshot(spark, folder).read("dashboard_views").where(F.size("genre_names") == 1)
-    selection = Selection(genre_names=_selected(views, "genre_names"))
-    return Dashboard.of_warehouse(warehouse).select(selection).titles.drop("genre_names")
+    titles = Dashboard.of_warehouse(warehouse).titles
+    return in_selected_genres(titles, Snapshot(spark, folder).read("dashboard_views")).drop("genre_names")
 
 
 def rows_of_saved_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The genre rows of every title that some saved view selects, namesakes included."""
-    titles = _selected(Snapshot(spark, folder).read("dashboard_views"), "titles")
-    return _everything(spark, folder).select(Selection(titles=titles)).genre_rows
-
-
-def _selected(views: DataFrame, column: str) -> list[str]:
-    """The values that people picked by hand in any of the views."""
-    return [row[0] for row in views.select(F.explode(column)).dropna().distinct().collect()]
+    return of_selected_titles(_everything(spark, folder).genre_rows, Snapshot(spark, folder).read("dashboard_views"))

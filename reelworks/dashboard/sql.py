@@ -101,13 +101,11 @@ WITH {STORED_GRAINS_PART} SELECT * EXCLUDE (names) FROM titles WHERE release_yea
 
 TITLES_OF_SAVED_GENRES = f"""
 WITH {STORED_GRAINS_PART},
-picked AS (SELECT genre_names[1] AS name FROM dashboard_views WHERE len(genre_names) = 1 AND name IS NOT NULL)
-SELECT * EXCLUDE (names) FROM titles
-WHERE NOT EXISTS (FROM picked) OR list_has_any(names, (SELECT list(name) FROM picked))
+picked AS (SELECT unnest(genre_names) AS name FROM dashboard_views)
+SELECT * EXCLUDE (names) FROM titles WHERE list_has_any(names, (SELECT list(name) FROM picked))
 """
 
 ROWS_OF_SAVED_TITLES = f"""
-WITH {STORED_GRAINS_PART},
-picked AS (FROM (SELECT unnest(v.titles) AS name FROM dashboard_views v) WHERE name IS NOT NULL)
-SELECT * EXCLUDE (release_date) FROM genre_rows WHERE NOT EXISTS (FROM picked) OR title IN (FROM picked)
+WITH {STORED_GRAINS_PART}
+SELECT * EXCLUDE (release_date) FROM genre_rows WHERE title IN (SELECT unnest(v.titles) FROM dashboard_views v)
 """

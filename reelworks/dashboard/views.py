@@ -32,5 +32,22 @@ def apply_views(dashboard: Dashboard, views: DataFrame) -> Dashboard:
     )
 
 
+def in_selected_genres(titles: DataFrame, views: DataFrame) -> DataFrame:
+    """The titles that have a genre that any view names. A view that names none adds none."""
+    lists = titles.select("genre_names").distinct().withColumn("genre_name", F.explode("genre_names"))
+    matching = join_lookup(lists, _named(views, "genre_names", "genre_name"), ["genre_name"], "semi")
+    wanted = Lookup.of(matching.select("genre_names").distinct())
+    return join_lookup(titles, wanted, ["genre_names"], "semi").select(*titles.columns)
+
+
+def of_selected_titles(rows: DataFrame, views: DataFrame) -> DataFrame:
+    """The rows whose title any view names. A view that names none adds none."""
+    return join_lookup(rows, _named(views, "titles", "title"), ["title"], "semi").select(*rows.columns)
+
+
+def _named(views: DataFrame, selected: str, value: str) -> Lookup:
+    return Lookup.of(views.select(F.explode(selected).alias(value)).distinct())
+
+
 def _is_open(selected: str) -> Column:
     return F.col(selected).isNull() | (F.size(selected) == 0)
