@@ -16,8 +16,8 @@ from reelworks.scratch import materialize
 PAIR = ["popularity", "revenue"]
 WINDOW_MONTHS = 12
 INFLUENTIAL_TITLES = 5
-# A smaller part of a sum of squares cannot be told from the error of subtracting the rest.
-NEGLIGIBLE = 1e-9
+# What is left of a sum of squares has lost four of its sixteen digits if it is only this share of it.
+LEAST_PRECISE_SHARE = 1e-4
 
 
 def rank_correlations(genre_titles: DataFrame) -> DataFrame:
@@ -41,19 +41,28 @@ def rank_correlations(genre_titles: DataFrame) -> DataFrame:
 def influential_titles(genre_titles: DataFrame, count: int = INFLUENTIAL_TITLES) -> DataFrame:
     """Each genre's ``count`` titles without which its correlation would differ most, by ``position``.
 
-    A title's share is taken out of the genre's sums, so leaving out each in turn costs one pass. A title
-    that holds all of a measure's variation leaves no correlation behind, and is not listed.
+    A title's share is taken out of the genre's sums, so leaving out each in turn costs one pass. That is
+    imprecise for a title that holds nearly all of a measure's variation, such as a mistyped figure. A genre
+    has four of those at most, and is aggregated again without each. A title without which a measure is
+    constant leaves no correlation behind, and is not listed.
     """
     rows = materialize(genre_titles.select("genre_name", *TITLE_KEY, *PAIR))
     genres = rows.groupBy("genre_name").agg(*moments(*PAIR)).withColumn("correlation", moment_correlation())
+    titles = join_lookup(rows, Lookup.of(genres.dropna(subset="correlation")), ["genre_name"])
     dx, dy = F.col("popularity") - F.col("mean_x"), F.col("revenue") - F.col("mean_y")
     sxx, syy, sxy = (
         F.col(name) - share * F.try_divide("n", F.col("n") - 1)
         for name, share in {"sxx": dx * dx, "syy": dy * dy, "sxy": dx * dy}.items()
     )
-    still_varies = (sxx > NEGLIGIBLE * F.col("sxx")) & (syy > NEGLIGIBLE * F.col("syy"))
-    without = F.when(still_varies, correlation_from_sums(sxy, sxx, syy)).alias("correlation_without")
-    compared = join_lookup(rows, Lookup.of(genres), ["genre_name"]).select(*rows.columns, "correlation", without)
+    dominates = (sxx < LEAST_PRECISE_SHARE * F.col("sxx")) | (syy < LEAST_PRECISE_SHARE * F.col("syy"))
+    shown = [*rows.columns, "correlation"]
+    subtracted = titles.where(~dominates).select(*shown, correlation_from_sums(sxy, sxx, syy).alias("correlation_without"))
+
+    dominant = Lookup.of(titles.where(dominates).select("genre_name", F.struct(*shown).alias("left_out")))
+    is_other = F.struct(*TITLE_KEY) != F.struct(*(f"left_out.{name}" for name in TITLE_KEY))
+    others = join_lookup(rows, dominant, ["genre_name"]).where(is_other)
+    redone = others.groupBy("left_out").agg(pearson(*PAIR).alias("correlation_without"))
+    compared = subtracted.unionByName(redone.select("left_out.*", "correlation_without"))
     shift = F.abs(F.col("correlation") - F.col("correlation_without"))
     return first_per_group(compared.where(shift.isNotNull()), ["genre_name"], [shift.desc(), *by_title_key()], count)
 

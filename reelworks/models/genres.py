@@ -2,20 +2,20 @@
 
 One genre holds a third of the films, and plain naive Bayes would nearly always name that one. The
 complement form learns each genre from the films of all the others instead (Rennie et al., 2003).
+The model is a table with a row per word, and films are scored by a join, so the vocabulary has no bound.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from math import log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.cleaning import by_genre_id, with_genre_names
 from reelworks.models.holdout import is_training, role
-from reelworks.scratch import materialize
+from reelworks.operators.joins import Lookup, join_lookup
+from reelworks.scratch import stage
 
-# Words are hashed into this many inputs, so the model does not grow with the vocabulary.
-WORD_SLOTS = 2**15
-# Added to every slot's count. Most slots are empty, so a whole 1 would drown the words that occur.
+# Added to every count. Most words are rare, so a whole 1 would drown what they tell.
 SMOOTHING = 0.1
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -24,30 +24,42 @@ def suggest_genres(films: DataFrame, genres: DataFrame) -> DataFrame:
     """For each film with a synopsis: its ``role`` and the ``predicted_genre_id``.
 
     The prediction depends on the text alone and is a genre of some training film; without any it is
-    null. A training film teaches each of its genres.
+    null. A training film teaches each of its genres. A text without a known word gets the commonest.
     """
-    examples = materialize(_examples(films, genres))
-    lessons = examples.where(is_training()).withColumn("genre_id", F.explode("labels"))
-    classes = sorted(row.genre_id for row in lessons.select("genre_id").distinct().collect())
+    examples = stage(_examples(films, genres), "synopses")
+    lessons = examples.where(is_training())
+    taught = lessons.select(F.explode("labels").alias("genre_id")).groupBy("genre_id").count()
+    classes = [genre_id for genre_id, _ in taught.orderBy(F.desc("count"), "genre_id").collect()]
     if not classes:
         return examples.select("id", "role", F.lit(None).cast("int").alias("predicted_genre_id"))
-    known = F.lit(classes)
-    learner = NaiveBayes(modelType="complement", smoothing=SMOOTHING)
-    model = learner.fit(lessons.withColumn("label", F.array_position(known, F.col("genre_id")) - 1))
-    predicted = known[F.col("prediction").cast("int")]
-    return model.transform(examples).select("id", "role", predicted.alias("predicted_genre_id"))
+
+    uses = examples.select("id", F.explode("words").alias("word"))
+    scores = F.array(*(F.sum(F.col("weights")[at]) for at in range(len(classes))))
+    scored = join_lookup(uses, _word_weights(lessons, classes), ["word"]).groupBy("id").agg(scores.alias("scores"))
+    best = F.coalesce(F.array_position("scores", F.array_max("scores")).cast("int"), F.lit(1))
+    predicted = F.element_at(F.lit(classes), best).alias("predicted_genre_id")
+    return examples.join(scored, "id", "left").select("id", "role", predicted)
+
+
+def _word_weights(lessons: DataFrame, classes: list[int]) -> Lookup:
+    """Each ``word`` with its ``weights``: for each class, how surprising it is in the other classes' lessons."""
+    others = [F.size("labels") - F.array_contains("labels", genre_id).cast("int") for genre_id in classes]
+    uses = lessons.select("labels", F.explode("words").alias("word"))
+    counts = Lookup.of(uses.groupBy("word").agg(F.array(*map(F.sum, others)).alias("counts")))
+    by_class = [F.col("counts")[at] + SMOOTHING for at in range(len(classes))]
+    totals = counts.rows.agg(*map(F.sum, by_class)).first()
+    weights = F.array(*(log(total or 1) - F.ln(count) for count, total in zip(by_class, totals)))
+    return Lookup(counts.rows.select("word", weights.alias("weights")), counts.is_small)
 
 
 def _examples(films: DataFrame, genres: DataFrame) -> DataFrame:
-    """Per film: its known genres as ``labels``, and the words of its greatest synopsis."""
+    """Per film: its known genres as ``labels``, and the distinct words of its greatest synopsis."""
     identified = films.where(F.col("id").isNotNull())
     texts = identified.where(F.col("overview") != "").groupBy("id").agg(F.max("overview").alias("text"))
     known = with_genre_names(by_genre_id(identified), genres)
     labels = known.groupBy("id").agg(F.collect_set("genre_id").alias("labels"))
     # Through upper case first, so that letters with several lower-case forms agree.
-    words = F.regexp_extract_all(F.lower(F.upper("text")), F.lit(WORD), 0)
-    labelled = texts.join(labels, "id", "left").select(
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.upper("text")), F.lit(WORD), 0))
+    return texts.join(labels, "id", "left").select(
         "id", "labels", role(F.col("labels").isNotNull(), "unlabelled").alias("role"), words.alias("words")
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
-    return hashing.transform(labelled).drop("words")

@@ -1,57 +1,73 @@
-"""Bootstrap intervals for each genre's correlation, from one pass over the titles.
+"""Bootstrap intervals for each genre's correlation, with all resamples made in one pass over the titles.
 
-Redrawing every title a thousand times would cost a thousand passes. Instead titles are dealt at
-random into a fixed number of buckets, Spark summarises each bucket, and the buckets are redrawn
-(Chamandy et al., 2012). In a small genre nearly every title has a bucket to itself, and this is the
-plain bootstrap; in a large one both have the same distribution in the limit.
+When n titles are redrawn with replacement, each one turns up about a Poisson(1) number of times. So every
+title draws such a weight for every resample, from its own hash (Chamandy et al., 2012). Tasks add up their
+titles' weighted sums, and Spark merges those, so no task holds a genre.
 """
 
+from collections.abc import Iterator
+from itertools import accumulate
+from math import exp, factorial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.reports import title_hash
-from reelworks.functions.stats import pearson
-from reelworks.operators.moments import moments
+from reelworks.functions.stats import correlation_from_sums
+from reelworks.operators.joins import Lookup, join_lookup
+from reelworks.operators.moments import moment_correlation, moments
 from reelworks.scratch import materialize
 
-BUCKETS = 16_384
 RESAMPLES = 1000
 MIN_DISTINCT_VALUES = 30
+TITLES_PER_BLOCK = 128
+# The weight for each value of 16 random bits.
+POISSON = np.searchsorted([*accumulate(exp(-1) / factorial(k) for k in range(12))], np.arange(0.5, 2**16) / 2**16)
+SUMS = ["n", "x", "y", "xx", "yy", "xy"]
 
 
 def correlation_intervals(genre_titles: DataFrame, confidence: float = 0.95, seed: int = 0) -> DataFrame:
     """The exact correlation, with ``low`` and ``high``, of each genre with enough distinct values."""
-    bucket = F.pmod(title_hash(seed), BUCKETS).alias("bucket")
-    points = materialize(genre_titles.select("genre_name", "popularity", "revenue", bucket))
-    exact = points.groupBy("genre_name").agg(
-        F.count("*").alias("nb_titles"), pearson("popularity", "revenue").alias("correlation")
-    )
+    points = materialize(genre_titles.select("genre_name", "popularity", "revenue", title_hash(seed).alias("draw")))
     variety = F.least(F.count_distinct("popularity"), F.count_distinct("revenue"))
-    varied = points.groupBy("genre_name").agg(variety.alias("variety"))
-    buckets = points.groupBy("genre_name", "bucket").agg(*moments("popularity", "revenue"))
-    return exact.join(varied.where(F.col("variety") >= MIN_DISTINCT_VALUES), "genre_name", "semi").join(
-        _resample(buckets, confidence, seed), "genre_name"
+    varied = points.groupBy("genre_name").agg(variety.alias("variety")).where(F.col("variety") >= MIN_DISTINCT_VALUES)
+    genres = Lookup.of(points.groupBy("genre_name").agg(*moments("popularity", "revenue")).join(varied, "genre_name"))
+    centred = join_lookup(points, genres, ["genre_name"]).selectExpr(
+        "genre_name", "draw", "popularity - mean_x AS x", "revenue - mean_y AS y"
     )
 
+    n, x, y, xx, yy, xy = map(F.sum, SUMS)
+    redrawn = correlation_from_sums(n * xy - x * y, n * xx - x * x, n * yy - y * y).alias("redrawn")
+    resamples = _weighted_sums(centred).groupBy("genre_name", "resample").agg(redrawn).where(~F.isnan("redrawn"))
+    # Ten decimals hide the order in which Spark happened to add up the titles.
+    tails = {"low": (1 - confidence) / 2, "high": (1 + confidence) / 2}
+    bounds = [F.round(F.percentile("redrawn", share), 10).alias(name) for name, share in tails.items()]
+    exact = genres.rows.select("genre_name", F.col("n").alias("nb_titles"), moment_correlation().alias("correlation"))
+    return exact.join(resamples.groupBy("genre_name").agg(*bounds), "genre_name", "left")
+
+
+def _weighted_sums(centred: DataFrame) -> DataFrame:
+    """For each task, genre and ``resample``, the ``SUMS`` over the task's titles."""
+    multipliers = np.random.default_rng(0).integers(2**64, size=(2, RESAMPLES), dtype=np.uint64) | 1
+    poisson = POISSON.astype(np.uint8)
+
+    def weights(draws: np.ndarray) -> np.ndarray:
+        mixed = draws[:, None] * multipliers[0]
+        return poisson[(mixed ^ mixed >> 32) * multipliers[1] >> 48].astype(np.float64)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            names, (draws, x, y) = batch["genre_name"].dictionary_encode(), (part.to_numpy() for part in batch.columns[1:])
+            terms = np.array([np.ones_like(x), x, y, x * x, y * y, x * y])
+            for number, name in enumerate(names.dictionary.to_pylist()):
+                own = np.flatnonzero(names.indices.to_numpy() == number)
+                for block in np.split(own, range(TITLES_PER_BLOCK, len(own), TITLES_PER_BLOCK)):
+                    sums = np.einsum("st,tr", terms[:, block], weights(draws[block].view(np.uint64)))
+                    totals[name] = totals.get(name, 0) + sums
+        for name, sums in totals.items():
+            yield pa.record_batch([[name] * RESAMPLES, np.arange(RESAMPLES), *sums.T], ["genre_name", "resample", *SUMS])
 
-def _resample(buckets: DataFrame, confidence: float, seed: int) -> DataFrame:
-    def interval(genre: pa.Table) -> pa.Table:
-        genre = genre.sort_by("bucket")
-        n, x, y, sxx, syy, sxy = (genre[name].to_numpy() for name in ("n", "mean_x", "mean_y", "sxx", "syy", "sxy"))
-        x, y = x - np.average(x, weights=n), y - np.average(y, weights=n)
-        sums = np.array([n, n * x, n * y, sxx + n * x * x, syy + n * y * y, sxy + n * x * y])
-        random, size = np.random.default_rng(seed), len(n)
-        draws = (np.bincount(random.integers(size, size=size), minlength=size) for _ in range(RESAMPLES))
-        n, x, y, xx, yy, xy = np.array([np.einsum("ij,j", sums, draw) for draw in draws]).T
-        with np.errstate(all="ignore"):
-            correlations = (xy - x * y / n) / np.sqrt((xx - x * x / n) * (yy - y * y / n))
-        defined = correlations[np.isfinite(correlations)]
-        tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-        # Ten decimals hide the order in which Spark happened to add up the buckets.
-        low, high = np.quantile(defined, tails).round(10) if defined.size else (None, None)
-        bounds = {"low": pa.array([low], pa.float64()), "high": pa.array([high], pa.float64())}
-        return pa.table({"genre_name": genre["genre_name"][:1], **bounds})
-
-    return buckets.groupBy("genre_name").applyInArrow(interval, "genre_name string, low double, high double")
+    return centred.mapInArrow(add_up, f"genre_name string, resample bigint, {' double, '.join(SUMS)} double")

@@ -1,22 +1,18 @@
 """Segments of titles by popularity and revenue: hits, sleepers, popular flops and those between.
 
-Titles are first gathered into the cells of a fine grid. k-means then runs on the cells' weighted
-mean points, so its passes do not grow with the number of titles.
+k-means runs in Spark ML on all distinct points, each weighing as much as the titles that lie on it.
 """
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.reports import TITLE_KEY, with_logarithms
 from reelworks.functions.stats import varies
-from reelworks.scratch import materialize
+from reelworks.scratch import materialize, materialize_counted
 
 SEGMENTS = 6
-CELLS_PER_DEVIATION = 32
-# With fewer cells than this the grid is too coarse, and the distinct points are clustered instead.
-MIN_CELLS = 200
 
 
 def segment_titles(titles: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
@@ -24,12 +20,11 @@ def segment_titles(titles: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
     shown = [*TITLE_KEY, "popularity", "revenue"]
     points = _standardised(with_logarithms(materialize(titles.select(*shown))))
     x, y = F.col("x"), F.col("y")
-    cells = _gathered(points, F.floor(x * CELLS_PER_DEVIATION), F.floor(y * CELLS_PER_DEVIATION))
-    if cells.count() < MIN_CELLS:
-        cells = _gathered(points, x, y)
-        if cells.count() < 2:
-            return points.select(*shown, F.lit(1).alias("segment"))
-    model = KMeans(k=segments, weightCol="titles", maxIter=100, tol=0.005, seed=seed).fit(cells)
+    weighted = points.groupBy(x, y).count().withColumn("features", array_to_vector(F.array(x, y)))
+    distinct, count = materialize_counted(weighted)
+    if count < 2:
+        return points.select(*shown, F.lit(1).alias("segment"))
+    model = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=seed).fit(distinct)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
     distances = F.array(*((x - cx) * (x - cx) + (y - cy) * (y - cy) for cx, cy in centres))
     nearest = F.array_position(distances, F.array_min(distances))
@@ -47,9 +42,3 @@ def _standardised(points: DataFrame) -> DataFrame:
             for axis, (mean, deviation) in scales.asDict().items()
         }
     )
-
-
-def _gathered(points: DataFrame, column: Column, row: Column) -> DataFrame:
-    cells = points.groupBy(column.alias("column"), row.alias("row"))
-    centre = array_to_vector(F.array(F.avg("x"), F.avg("y")))
-    return materialize(cells.agg(F.count("*").alias("titles"), centre.alias("features")))

@@ -73,6 +73,31 @@ def test_a_title_that_holds_all_the_variation_leaves_no_correlation(spark, snaps
     assert_rows(found.select("id", "correlation_without"), [(1, 1.0), (2, 1.0)])
 
 
+def test_a_mistyped_figure_is_the_most_influential_title(spark, snapshot_of):
+    films = [film(n, popularity=float(n), revenue=1000 * n + n % 3) for n in range(1, 51)]
+    folder = snapshot_of(movie=[*films, film(None, popularity=2.0, revenue=10**13)], genres=GENRES).folder
+    without = np.corrcoef([(one["popularity"], one["revenue"]) for one in films], rowvar=False)[0, 1]
+    leader = correlation_influence(spark, folder).where("position = 1")
+    assert_rows(leader.select("revenue", "correlation_without"), [(10**13, float(without))])
+
+
+def test_every_genre_of_any_of_a_film_s_rows_has_an_effect_of_its_own(spark):
+    films = [film(5 * n + 1, genre_ids=[n // 2], revenue=10 ** (3 + 6 * (n // 2 % 2))) for n in range(3000)]
+    films += [film(5 * n, genre_ids=genres, revenue=None) for n in range(1500) for genres in ([n], [9999])]
+    estimates = estimate_revenues(frame(spark, "movie", films)).where("role = 'unknown'").collect()
+    assert {row.id // 5 for row in estimates if row.predicted_log_revenue > math.log(10**6)} == set(range(1, 1500, 2))
+
+
+def test_words_stay_apart_however_many_there_are(spark):
+    def synopsis(numbers) -> str:
+        return " ".join(f"w{number}" for number in numbers)
+
+    films = [film(1 + n, overview=synopsis(range(n, 100_000, 2)), genre_ids=[genre]) for n, genre in enumerate((28, 18))]
+    films += [film(10 + n, overview=synopsis([n]), genre_ids=[]) for n in range(200)]
+    suggestions = suggest_genres(frame(spark, "movie", films), frame(spark, "genres", GENRES))
+    assert_rows(suggestions.where("id >= 10"), [(10 + n, "unlabelled", (28, 18)[n % 2]) for n in range(200)])
+
+
 def test_robust_lines_reach_the_least_loss(spark):
     random = Random(5)
     shapes = {
