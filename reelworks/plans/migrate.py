@@ -19,7 +19,6 @@ def import_database(warehouse: Warehouse, database: Database) -> list[date]:
     if None in months:
         raise ValueError("some rows of movie have no partition_month")
     if months:
-        films = database.read_in_parts("movie", [f"partition_month = '{month}'" for month in months])
-        warehouse.films.replace_months(films.to(movie))
+        warehouse.films.replace_months(database.read_in_parts("movie", database.even_parts("movie")).to(movie))
     warehouse.replace("genres", database.query("SELECT * FROM genres").to(genres))
     return sorted(months)

@@ -5,24 +5,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from reelworks.scratch import is_one_process, materialize, new_folder
+from reelworks.scratch import is_one_process, materialize_counted, new_folder
 
 log = logging.getLogger(__name__)
 
-SLICE = "read_slice"
 PUBLISH_ATTEMPTS = 3
 BATCH_ROWS = "10000"
+# Remainders of a prime differ even among round figures.
+SPREADING_PRIME = 1009
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database that takes up to ``connections`` writers or readers at a time.
-
-    Published tables get one more column, ``read_slice``, which divides their rows evenly among
-    readers. Ranges of film ids would not: one film may hold a third of the rows.
-    """
+    """A database that takes up to ``connections`` writers or readers at a time."""
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -35,10 +32,9 @@ class Database:
         Each task commits on its own, so one that is lost after its commit and run again doubles its
         rows. The table is therefore counted, and written again if the count is off.
         """
-        sliced = materialize(rows.repartition(self.connections).withColumn(SLICE, F.spark_partition_id()))
-        expected = sliced.count()
+        shares, expected = materialize_counted(rows.repartition(self.connections))
         for _ in range(PUBLISH_ATTEMPTS):
-            sliced.write.jdbc(self.url, table, "overwrite", {"batchsize": BATCH_ROWS, **self.properties})
+            shares.write.jdbc(self.url, table, "overwrite", {"batchsize": BATCH_ROWS, **self.properties})
             if (stored := self.count(table)) == expected:
                 return
             log.warning("table %s holds %d rows instead of %d", table, stored, expected)
@@ -53,15 +49,23 @@ class Database:
         return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=self._reading)
 
     def read(self, table: str, columns: Sequence[str], condition: Column) -> DataFrame:
-        """Read a published table in parallel; the database applies ``columns`` and ``condition``."""
-        slices = self.connections
-        rows = self.spark.read.jdbc(self.url, table, SLICE, 0, slices, slices, properties=self._reading)
-        return rows.where(condition).select(*columns)
+        """Read any table in parallel; the database applies ``columns`` and ``condition``."""
+        return self.read_in_parts(table, self.even_parts(table)).where(condition).select(*columns)
+
+    def even_parts(self, table: str) -> list[str]:
+        """One SQL condition per connection, on the sum of the remainders of all the table's integer columns.
+
+        Ranges of film ids would not divide the rows evenly: one film may hold a third of them.
+        """
+        quote = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        fields = self.spark.read.jdbc(self.url, table, properties=self._reading).schema
+        integers = [quote(field.name) for field in fields if isinstance(field.dataType, IntegralType)]
+        total = " + ".join(f"COALESCE(ABS(MOD({name}, {SPREADING_PRIME})), 0)" for name in integers)
+        return [f"MOD({total}, {self.connections}) = {part}" for part in range(self.connections)] if total else ["1 = 1"]
 
     def read_in_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
-        """Read any table in parallel, by SQL conditions of which each row meets exactly one."""
-        rows = self.spark.read.jdbc(self.url, table, predicates=list(parts), properties=self._reading)
-        return rows.coalesce(self.connections)
+        """Read a table with one task for each of the SQL conditions, of which each row meets exactly one."""
+        return self.spark.read.jdbc(self.url, table, predicates=list(parts), properties=self._reading)
 
     @property
     def _reading(self) -> dict[str, str]:
