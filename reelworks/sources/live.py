@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from reelworks.catalogue.paging import LISTING, page_headers, walk_listings
 from reelworks.operators.ordering import SLICE, sliced
 from reelworks.schemas import TABLES
-from reelworks.scratch import materialize, new_folder
+from reelworks.scratch import materialize, new_folder, stage
 from reelworks.sources import http
 from reelworks.sources.service import MAX_ATTEMPTS
 
@@ -74,7 +74,9 @@ class LiveService:
 
     def _ask(self, subjects: DataFrame, target: Column) -> DataFrame:
         """The stored answers: one row per subject and attempt at its ``target``."""
-        requests, folder = sliced(subjects.withColumn("target", target), ["target"]), new_folder(self.spark, "answers")
+        # Each wave is a partition of its own, so that it reads only its own requests.
+        requests = stage(sliced(subjects.withColumn("target", target), ["target"]), "requests", SLICE)
+        folder = new_folder(self.spark, "answers")
         # Without requests, one empty wave leaves a table to read.
         waves = sorted(row[SLICE] for row in requests.select(SLICE).distinct().collect()) or [0]
         for wave in waves:

@@ -11,6 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.sources.snapshot import Snapshot
 from reelworks.sources.tables import in_months, month_counts
 
@@ -31,7 +32,7 @@ class FilmService(Protocol):
         """Answers to the request for the genre list."""
 
     def detail_responses(self, ids: DataFrame) -> DataFrame:
-        """Answers for the details of each distinct ``movie_id``, and maybe of other films."""
+        """Answers for the details of each distinct ``movie_id``."""
 
 
 @dataclass(frozen=True)
@@ -52,4 +53,4 @@ class RecordedService:
         return self.snapshot.read("genre_responses")
 
     def detail_responses(self, ids: DataFrame) -> DataFrame:
-        return self.snapshot.read("detail_responses")
+        return join_lookup(self.snapshot.read("detail_responses"), Lookup.of(ids), ["movie_id"], "semi")

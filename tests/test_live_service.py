@@ -2,6 +2,7 @@
 
 import json
 import sys
+import re
 import time
 from datetime import date
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark import TaskContext, cloudpickle
 
 from reelworks.operators import ordering
 from reelworks.plans import extract, monthly, publish
-from reelworks.sources import http
+from reelworks.sources import http, live
 from reelworks.sources.http import Client, KeepAliveTransport, Reply
 from reelworks.sources.live import LiveService
 from tests.compare import assert_rows, plan_of
@@ -89,6 +90,14 @@ def test_no_more_requests_than_workers_are_under_way_and_the_token_stays_hidden(
     assert len(answers.inputFiles()) == 4 * 2
 
 
+def test_each_wave_reads_only_its_own_requests(spark, stub, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_BITS", 2)
+    monkeypatch.setattr(live, "_answered", waves := Mock(wraps=live._answered))
+    LiveService(spark, Client(BASE_URL, TOKEN, transport=stub)).detail_responses(spark.range(8).toDF("movie_id"))
+    plans = [plan_of(wave.args[0]) for wave in waves.call_args_list]
+    assert [re.search(r"PartitionFilters: .*_slice#\d+L = (\d+)", plan)[1] for plan in plans] == ["0", "1"]
+
+
 def test_with_nothing_to_ask_no_request_is_made(spark, stub):
     service = LiveService(spark, Client(BASE_URL, TOKEN, transport=stub))
     assert service.detail_responses(spark.range(0).toDF("movie_id")).isEmpty()
