@@ -28,7 +28,12 @@ def prevailing_pair() -> Column:
 
 def latest_corrections(batches: DataFrame) -> DataFrame:
     """The ``revenue`` that now holds for each corrected ``partition_month`` and ``id``."""
-    latest = correction_pairs(batches).groupBy(*FILM_MONTH).agg(prevailing_pair()["revenue"].alias("revenue"))
+    return prevailing_figures(correction_pairs(batches))
+
+
+def prevailing_figures(pairs: DataFrame, *by: str) -> DataFrame:
+    """The ``revenue`` that holds among the pairs of each ``partition_month`` and ``id``, and of each ``by``."""
+    latest = pairs.groupBy(*by, *FILM_MONTH).agg(prevailing_pair()["revenue"].alias("revenue"))
     return latest.withColumnRenamed("movie_id", "id")
 
 

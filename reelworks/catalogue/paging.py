@@ -14,6 +14,7 @@ from reelworks.functions import json
 from reelworks.operators.joins import Lookup, join_lookup
 
 LISTING = ["partition_month", "listing_id"]
+UP_TO_BRACKET = r'\G(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+[\[\]{}]'
 
 
 def _good_body(kind: str) -> Column:
@@ -54,9 +55,34 @@ def page_contents(pages: DataFrame) -> DataFrame:
 
 
 def page_results() -> Column:
-    """A good page's results as the text of one JSON array, on one line, with every field kept."""
-    results = _good_body("struct<results string>")["results"]
-    return json.let(results, lambda text: F.when(text.startswith("["), text).otherwise("[]"))
+    """A good page's results in the source's own text, on one line; ``[]`` unless they are an array.
+
+    Parsing and writing them again would respell numbers. So the body is cut after each bracket outside
+    strings, and the depth of the brackets tells which stretches make up the array.
+    """
+    key = "".join(rf"(?:{letter}|\\u00(?i:{ord(letter):x}))" for letter in "results")
+
+    def follow(scan: Column, stretch: Column) -> Column:
+        at, depth, opens = scan["at"] + 1, scan["depth"], stretch.endswith("[") | stretch.endswith("{")
+        begins = (depth == 1) & stretch.rlike(rf'(?:\A|,)\s*"{key}"\s*:\s*\[\z')
+        ends = (depth == 2) & ~opens & (scan["last"] < scan["first"])
+        first, last = F.when(begins, at).otherwise(scan["first"]), F.when(ends, at).otherwise(scan["last"])
+        return _scan(at, depth + F.when(opens, 1).otherwise(-1), first, last)
+
+    def results(stretches: Column) -> Column:
+        def cut_out(scan: Column) -> Column:
+            inside = F.array_join(F.slice(stretches, scan["first"] + 1, scan["last"] - scan["first"]), "")
+            return F.when(scan["last"] > scan["first"], F.concat(F.lit("["), inside)).otherwise("[]")
+
+        return F.aggregate(stretches, _scan(*[F.lit(0)] * 4), follow, cut_out)
+
+    text = json.let(F.regexp_extract_all("body", F.lit(UP_TO_BRACKET), 0), results)
+    # In valid JSON, line breaks occur only between tokens.
+    return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+
+
+def _scan(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for value, name in zip(values, ("at", "depth", "first", "last"))))
 
 
 def walk_listings(headers: DataFrame) -> DataFrame:

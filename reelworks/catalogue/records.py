@@ -80,7 +80,12 @@ def film_rows(parsed: DataFrame) -> DataFrame:
 
     A row belongs to the month that was requested, whatever its release date says.
     """
-    return parsed.select(F.inline("records"), "partition_month").withColumns(
+    return as_film_rows(parsed.select(F.inline("records"), "partition_month"))
+
+
+def as_film_rows(records: DataFrame) -> DataFrame:
+    """The same, from records that are rows already."""
+    return records.select(*RECORD, "partition_month").withColumns(
         {
             "release_date": F.col("release_date").try_cast("date"),
             "genre_ids": list_or_empty(F.col("genre_ids")),

@@ -21,7 +21,7 @@ from reelworks.scratch import materialize
 from reelworks.session import build_session
 from reelworks.sources.http import TIMEOUT_SECONDS, Client
 from reelworks.sources.jdbc import Database
-from reelworks.sources.landing import Inbox
+from reelworks.sources.landing import LandingFolder
 from reelworks.sources.live import WORKERS, LiveService
 from reelworks.sources.service import MAX_ATTEMPTS, FilmService, RecordedService
 from reelworks.sources.snapshot import Snapshot
@@ -30,6 +30,7 @@ from reelworks.sources.warehouse import Warehouse
 from reelworks.streaming.corrections import CurrentRevenues
 from reelworks.streaming.films import GenreYearReport, RevenueQueue, TitleReport
 from reelworks.streaming.ingest import FileIngest
+from reelworks.streaming.landed import LandedMonths
 from reelworks.streaming.listings import EnrichmentLag, ListingProgress
 from reelworks.streaming.requests import RequestHealth, ThrottleEpisodes
 
@@ -48,6 +49,7 @@ PANELS: dict[str, Callable[[Dashboard], DataFrame]] = {
     "top": lambda shown: panels.top_rankings(shown.titles).orderBy("ranking", "position"),
     "listing": lambda shown: panels.title_listing(shown.titles).orderBy("position"),
 }
+INGEST_STREAM = "file-ingest"
 REPORT_STREAMS = {"title-report": TitleReport, "genre-year-report": GenreYearReport}
 OTHER_STREAMS = {
     "revenue-queue": RevenueQueue,
@@ -106,7 +108,7 @@ def _refresh_genres(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the given months' files, or all that have landed."""
-    load.load_months(warehouse, _chunks(warehouse, args), args.months or None).raise_if_refused()
+    load.load_months(warehouse, _landing(warehouse, args).chunks(), args.months or None).raise_if_refused()
 
 
 def _enrich(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -116,13 +118,20 @@ def _enrich(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _poll(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load the newest file, once."""
-    load.poll_latest_file(warehouse, _chunks(warehouse, args))
+    """Run the monthly job on the newest file, once."""
+    chunks = _landing(warehouse, args).chunks()
+    if args.load_only:
+        load.poll_latest_file(warehouse, chunks)
+    else:
+        monthly.run_for_new_file(warehouse, _service(warehouse, args), chunks, args.as_of)
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load every file that arrives in a folder."""
-    FileIngest(warehouse).start(Inbox(warehouse.spark, args.inbox).arrivals(), every=args.every).awaitTermination()
+    """Load and enrich every month that lands, and rebuild the reports."""
+    landing, service = _landing(warehouse, args), None if args.load_only else _service(warehouse, args)
+    if service is not None:
+        monthly.refresh_or_keep_genres(warehouse, service)
+    LandedMonths(warehouse, landing, service, args.as_of).start(landing.arrivals(), every=args.every).awaitTermination()
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -130,6 +139,8 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     spark, folder = warehouse.spark, warehouse.path(f"streams/{args.name}")
     if args.name in REPORT_STREAMS:
         job = REPORT_STREAMS[args.name](spark, folder, materialize(warehouse.read("genres")), args.as_of)
+    elif args.name == INGEST_STREAM:
+        job = FileIngest(warehouse)
     else:
         job = OTHER_STREAMS[args.name](spark, folder)
     job.start(*map(Snapshot(spark, args.source).stream, job.inputs), every=args.every).awaitTermination()
@@ -178,8 +189,8 @@ def _service(warehouse: Warehouse, args: argparse.Namespace) -> FilmService:
     return LiveService(warehouse.spark, client, args.workers, args.attempts)
 
 
-def _chunks(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    return (Inbox(warehouse.spark, args.inbox) if args.inbox else warehouse.landing).chunks()
+def _landing(warehouse: Warehouse, args: argparse.Namespace) -> LandingFolder:
+    return LandingFolder(warehouse.spark, args.inbox) if args.inbox else warehouse.landing
 
 
 def _secret(variable: str) -> str:
@@ -188,15 +199,23 @@ def _secret(variable: str) -> str:
     return os.environ[variable]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The commands and their options."""
-    service, dated, landed, repeated, printed = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+def _service_options(may_go_without: bool) -> argparse.ArgumentParser:
+    service = argparse.ArgumentParser(add_help=False)
     source = service.add_mutually_exclusive_group(required=True)
     source.add_argument("--service-url", help=f"base URL of the live service; the token is ${TOKEN_VARIABLE}")
     source.add_argument("--recorded", help="snapshot folder whose recorded answers stand in for the service")
+    if may_go_without:
+        source.add_argument("--load-only", action="store_true", help="fetch no revenue and leave the reports")
     service.add_argument("--workers", type=int, default=WORKERS, help="requests at a time")
     service.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="seconds per request")
     service.add_argument("--attempts", type=int, default=MAX_ATTEMPTS, help="tries per request")
+    return service
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
+    service, optional_service = _service_options(may_go_without=False), _service_options(may_go_without=True)
+    dated, landed, repeated, printed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the reports' date")
     landed.add_argument("--inbox", help="folder of dropped JSON files to read instead of the landing folder")
     repeated.add_argument("--every", help="an interval such as '1 minute'; without it, stop when caught up")
@@ -223,10 +242,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh-genres", _refresh_genres, service)
     command("load", _load, landed).add_argument("months", type=month_key, nargs="*")
     command("enrich", _enrich, service).add_argument("months", type=month_key, nargs="*")
-    command("poll", _poll, landed)
-    command("watch", _watch, repeated).add_argument("inbox")
+    command("poll", _poll, optional_service, landed, dated)
+    watch = command("watch", _watch, optional_service, landed, repeated)
+    watch.add_argument("--as-of", type=date.fromisoformat, help="the reports' date; by default that of each arrival")
     stream = command("stream", _stream, repeated, dated, printed)
-    stream.add_argument("name", choices=REPORT_STREAMS | OTHER_STREAMS)
+    stream.add_argument("name", choices=[INGEST_STREAM, *REPORT_STREAMS, *OTHER_STREAMS])
     stream.add_argument("source", help="the folder that holds a <table>.parquet folder for each input")
     command("correct", _correct, dated).add_argument("batches")
     command("rebuild", _rebuild, dated)

@@ -11,15 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelworks.functions.stats import correlation_from_sums
-from reelworks.operators.joins import join_null_safe
 from reelworks.schemas import Schema
 
 MOMENTS: Schema = {
     "n": "bigint",
     **dict.fromkeys(("mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_y", "max_y"), "double"),
 }
-# A difference that is this share of what it was taken from has lost four of its sixteen digits.
-LEAST_PRECISE_SHARE = 1e-4
 
 
 def moments(left: str, right: str) -> list[Column]:
@@ -66,33 +63,6 @@ def merge_moments(summaries: DataFrame, keys: Sequence[str], *extra: Column) ->
     )
 
 
-def subtract_moments(wholes: DataFrame, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What is left, if anything, of each key's summary without a part of its rows.
-
-    A result ``is_precise`` if enough is left of both measures' variation for it to stand out from the
-    error of subtracting. Both measures then still vary, and the whole's extremes are kept as bounds.
-    """
-    part = F.col("_part")
-    n, weight = F.col("n") - part["n"], F.try_divide(part["n"], F.col("n") - part["n"])
-    dx, dy = (F.col(mean) - part[mean] for mean in ("mean_x", "mean_y"))
-    left = {name: F.col(name) - part[name] for name in ("n", "sxx", "syy", "sxy")}
-    for name, product in {"sxx": dx * dx, "syy": dy * dy, "sxy": dx * dy}.items():
-        left[name] -= F.col("n") * weight * product
-    left |= {"mean_x": F.col("mean_x") + weight * dx, "mean_y": F.col("mean_y") + weight * dy}
-
-    def stands_out(squares: str, mean: str) -> Column:
-        return left[squares] > LEAST_PRECISE_SHARE * (F.col(squares) + F.col("n") * F.pow(mean, 2))
-
-    is_precise = part.isNull() | (stands_out("sxx", "mean_x") & stands_out("syy", "mean_y"))
-    return (
-        join_null_safe(wholes, parts.select(*keys, F.struct("*").alias("_part")), keys, "left")
-        .where(part.isNull() | (n > 0))
-        .withColumn("is_precise", is_precise)
-        .withColumns({name: F.coalesce(value, name) for name, value in left.items()})
-        .drop("_part")
-    )
-
-
 def moment_correlation() -> Column:
     """The correlation of a summary row, null unless both measures vary."""
     defined = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))

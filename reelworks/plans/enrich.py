@@ -48,9 +48,8 @@ def fetch_revenue(
     )
     log.info("revenue fetched for %d films, failed for %d", sum(fetched.values()), sum(failed.values()))
     failures = warehouse.monthly_table(FAILURES_TABLE, FAILURE)
-    if failed:
-        failures.replace_months(gathered_by_month(outcomes.where(F.col("outcome") == "failed"), failed, F.col("id")))
-    failures.clear_months(set(months) - set(failed))
+    failed_films = gathered_by_month(outcomes.where(F.col("outcome") == "failed"), failed, F.col("id"))
+    failures.replace_months(failed_films if failed else None, clearing=months)
     return RevenueUpdates(outcomes.where(F.col("outcome") == "fetched"), fetched)
 
 

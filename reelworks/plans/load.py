@@ -1,7 +1,7 @@
 """From landed files to the film table. A month is replaced as a whole or not at all."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +12,7 @@ from reelworks.catalogue import records
 from reelworks.functions.dates import looks_like_landing_name, month_token
 from reelworks.months import file_name, month_key
 from reelworks.plans.outcome import Outcome
-from reelworks.scratch import materialize
+from reelworks.scratch import stage
 from reelworks.sources.tables import in_months
 from reelworks.sources.warehouse import Warehouse
 
@@ -54,8 +54,12 @@ def stage_files(chunks: DataFrame, months: Sequence[date] | None = None) -> Stag
 def _stage(chunks: DataFrame, expected: Sequence[date]) -> Staged:
     # Parsed once and stored: what is loaded is what was checked, even if the file lands again.
     deliveries = records.latest_deliveries(chunks).select("partition_month", "content")
-    parsed = materialize(records.parse_chunks(deliveries))
-    totals = parsed.groupBy("partition_month").agg(*records.delivery_totals()).collect()
+    # An unsound or empty chunk leaves one row without a position.
+    unpacked = records.parse_chunks(deliveries).select("*", F.posexplode_outer("records").alias("position", "record"))
+    is_unsound = F.col("record_count").isNull().alias("is_unsound")
+    parsed = stage(unpacked.select("record.*", "position", is_unsound, "partition_month"), "records", "partition_month")
+    counts = F.count_if("is_unsound").alias("unsound_chunks"), F.count("position").alias("record_count")
+    totals = parsed.groupBy("partition_month").agg(*counts).collect()
     sound = {row.partition_month: row.record_count for row in totals if not row.unsound_chunks}
     refused = {
         **dict.fromkeys(set(expected) - set(sound), "its file is missing"),
@@ -63,16 +67,15 @@ def _stage(chunks: DataFrame, expected: Sequence[date]) -> Staged:
     }
     log.info("%d records in %d sound files", sum(sound.values()), len(sound))
     empty = [month for month, record_count in sound.items() if not record_count]
-    return Staged(records.film_rows(in_months(parsed, sound)), empty, Outcome(sorted(sound), refused))
+    rows = records.as_film_rows(in_months(parsed, sound).where(F.col("position").isNotNull()))
+    return Staged(rows, empty, Outcome(sorted(sound), refused))
 
 
 def store(warehouse: Warehouse, staged: Staged) -> Outcome:
     """Report the refused months, then replace the sound ones; an empty file clears its month."""
     outcome = staged.outcome.logged("load")
-    if staged.filled:
-        warehouse.films.replace_months(staged.rows)
-    if staged.empty:
-        warehouse.films.clear_months(staged.empty)
+    if outcome.done:
+        warehouse.films.replace_months(staged.rows, clearing=staged.empty)
     return outcome
 
 
@@ -86,18 +89,18 @@ def load_month(warehouse: Warehouse, chunks: DataFrame, month: date | str) -> No
     load_months(warehouse, chunks, [month_key(month)]).raise_if_refused()
 
 
-def poll_latest_file(warehouse: Warehouse, chunks: DataFrame) -> Poll:
-    """Load the month of the greatest file name, unless that name was the last one loaded.
+def poll_latest_file(warehouse: Warehouse, chunks: DataFrame, run: Callable[[Poll, Staged], None] | None = None) -> Poll:
+    """Load the month of the greatest file name, or hand it to ``run``, unless that name was the last one taken.
 
-    The cursor moves only after a load, so a damaged file is tried again once it has been repaired.
-    Older months that land late are never chosen; the streaming ingest picks those up.
+    The cursor moves only afterwards, so a damaged file or a failed run is tried again at the next poll.
+    Older months that land late are never chosen; watching the folder picks those up.
     """
-    poll = _poll(warehouse, chunks)
+    poll = _poll(warehouse, chunks, run or (lambda _, staged: store(warehouse, staged)))
     log.info("polled %s: %s", poll.file_name, poll.skipped or "loaded")
     return poll
 
 
-def _poll(warehouse: Warehouse, chunks: DataFrame) -> Poll:
+def _poll(warehouse: Warehouse, chunks: DataFrame, run: Callable[[Poll, Staged], object]) -> Poll:
     name = F.col("file_name")
     newest = F.max(name)
     chosen, month = chunks.where(looks_like_landing_name(name)).agg(newest, month_token(newest)).first()
@@ -108,8 +111,9 @@ def _poll(warehouse: Warehouse, chunks: DataFrame) -> Poll:
     if month is None:
         return Poll(chosen, skipped="its name holds no month")
     staged = _stage(chunks.where(name == chosen).withColumn("partition_month", F.lit(month)), [month])
-    if refused := store(warehouse, staged).refused:
-        return Poll(chosen, skipped=refused[month])
+    if staged.outcome.refused:
+        return Poll(chosen, skipped=staged.outcome.logged("load").refused[month])
+    run(Poll(chosen, month), staged)
     write_cursor(warehouse, chosen)
     return Poll(chosen, month)
 

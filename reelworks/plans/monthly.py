@@ -1,20 +1,26 @@
-"""The monthly job, and the backfill of a range of months."""
+"""The monthly job, started by hand or by a new file, and the backfill of a range of months."""
 
 import logging
 import uuid
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from reelworks.months import month_key, month_range
 from reelworks.plans import enrich, extract, load, publish
 from reelworks.plans.outcome import Outcome, Refused
-from reelworks.schemas import MOVIE
+from reelworks.schemas import MOVIE, Schema
 from reelworks.sources import files
 from reelworks.sources.service import FilmService
+from reelworks.sources.tables import from_rows
 from reelworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+TRIGGERED_RUNS_TABLE = "triggered_runs"
+TRIGGERED_RUN: Schema = {"file_name": "string", "as_of": "date", "partition_month": "date"}
+
 
 def run_month(
     warehouse: Warehouse,
@@ -32,7 +38,7 @@ def run_month(
     """
     month = month_key(month)
     steps = {
-        "genres": lambda: _refresh_or_keep_genres(warehouse, service),
+        "genres": lambda: refresh_or_keep_genres(warehouse, service),
         "extract": lambda: extract.extract_months(warehouse, service, [month]).raise_if_refused(),
         "load": lambda: load.load_month(warehouse, warehouse.landing.chunks(), month),
         "enrich": lambda: enrich.enrich_months(warehouse, service, [month]),
@@ -43,15 +49,11 @@ def run_month(
     run_id = run_id or uuid.uuid4().hex
     spark, notes = warehouse.spark, warehouse.path(f"runs/{month}_{as_of}_{run_id}")
     finished = {step for step in steps if files.exists(spark, f"{notes}/{step}.finished")}
-    if files.exists(spark, f"{notes}/enrich.begun") and "enrich" not in finished:
-        # The stop may have fallen while the month's files were being swapped.
-        finished.discard("load")
 
     ran = []
     for step, run in steps.items():
         if step not in finished:
             log.info("month %s, run %s: %s", month, run_id, step)
-            files.touch(spark, f"{notes}/{step}.begun")
             run()
             files.touch(spark, f"{notes}/{step}.finished")
             ran.append(step)
@@ -60,20 +62,41 @@ def run_month(
     return ran
 
 
-def _refresh_or_keep_genres(warehouse: Warehouse, service: FilmService) -> None:
+def run_for_new_file(warehouse: Warehouse, service: FilmService, chunks: DataFrame, as_of: date) -> load.Poll:
+    """Poll once, and carry a new, sound file through load, genre refresh and enrichment to the reports.
+
+    The file's own records are loaded; the service is asked only for genres and revenue. The run is noted
+    in the table ``triggered_runs`` with the file that caused it.
+    """
+
+    def run(poll: load.Poll, staged: load.Staged) -> None:
+        refresh_or_keep_genres(warehouse, service)
+        store_enriched(warehouse, service, staged)
+        publish.rebuild_reports(warehouse, publish.stored_catalogue(warehouse, as_of))
+        note = from_rows(warehouse.spark, [(poll.file_name, as_of, poll.month)], TRIGGERED_RUN)
+        warehouse.monthly_table(TRIGGERED_RUNS_TABLE, TRIGGERED_RUN).replace_months(note)
+
+    return load.poll_latest_file(warehouse, chunks, run)
+
+
+def refresh_or_keep_genres(warehouse: Warehouse, service: FilmService) -> None:
+    """Refresh the dimension if the service gives a usable list; raise ``Refused`` if there is then none at all."""
     if not extract.refresh_genres(warehouse, service) and not warehouse.table("genres").exists():
         raise Refused("no usable genre list, and none is stored")
 
 
+def store_enriched(warehouse: Warehouse, service: FilmService, staged: load.Staged) -> Outcome:
+    """Fetch the staged months' revenue and then store them, so each is written once and never stands without."""
+    updates = enrich.fetch_revenue(warehouse, service, staged.rows, staged.outcome.done)
+    warehouse.films.add_column("revenue", MOVIE["revenue"])
+    return load.store(warehouse, replace(staged, rows=updates.applied_for_writing(staged.rows)))
+
+
 def backfill(warehouse: Warehouse, service: FilmService, first: date | str, last: date | str) -> Outcome:
     """Extract, load and enrich every month from ``first`` to ``last``, all months side by side.
 
-    Revenue is fetched before the rows are stored, so each month is written once and never stands
-    without it. A month that fails keeps its stored rows.
+    A month that fails keeps its stored rows.
     """
     extracted = extract.extract_months(warehouse, service, month_range(first, last))
-    staged = load.stage_files(warehouse.landing.chunks(), extracted.done)
-    updates = enrich.fetch_revenue(warehouse, service, staged.rows, staged.outcome.done)
-    warehouse.films.add_column("revenue", MOVIE["revenue"])
-    loaded = load.store(warehouse, replace(staged, rows=updates.applied_for_writing(staged.rows)))
+    loaded = store_enriched(warehouse, service, load.stage_files(warehouse.landing.chunks(), extracted.done))
     return Outcome(loaded.done, {**extracted.refused, **loaded.refused})

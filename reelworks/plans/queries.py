@@ -1,15 +1,16 @@
 """Each job rehearsed on a snapshot: it runs in a scratch warehouse and returns what it stored."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.catalogue import cleaning, corrections, details, history, records, reports
+from reelworks.catalogue import cleaning, corrections, details, hindsight, history, records, reports
 from reelworks.catalogue.grains import Catalogue
 from reelworks.dashboard.selection import read_published
 from reelworks.months import month_key
-from reelworks.plans import enrich, extract, load, monthly, publish, refresh, upsert
+from reelworks.plans import drill, enrich, extract, load, monthly, publish, refresh, upsert
 from reelworks.plans.outcome import Refused
 from reelworks.plans.updates import RevenueUpdates
 from reelworks.schemas import MOVIE, TABLES, Schema, ddl
@@ -22,6 +23,7 @@ from reelworks.sources.warehouse import Warehouse
 
 BACKFILL_FROM = date(2017, 1, 1)
 LAST_POLLED_FILE = "movies_2025-11-01_2025-11-30.json"
+LOOKED_BACK_TO = (datetime(2022, 7, 1), datetime(2025, 12, 10, 12), datetime(2026, 1, 15, 1))
 REVENUE_COLUMNS = ["id", "title", "partition_month", "popularity", "revenue"]
 RELOAD_COLUMNS = ["id", "title", "release_date", "genre_ids", "popularity", "partition_month", "revenue"]
 
@@ -68,6 +70,37 @@ def _report_after(
     return warehouse.read(table, schema)
 
 
+def file_triggered_run(
+    spark: SparkSession, folder: str, cursor: str = LAST_POLLED_FILE, as_of: date = AS_OF
+) -> DataFrame:
+    """Let the newest landed file set off the monthly job, and give the title report that it leaves.
+
+    There are no rows if the file is not sound, or is ``cursor``, the one that was taken last.
+    """
+    snapshot = Snapshot(spark, folder)
+    warehouse = _working_copy(snapshot, "movie", "genres")
+    load.write_cursor(warehouse, cursor)
+    if monthly.run_for_new_file(warehouse, RecordedService(snapshot), snapshot.read("landing_chunks"), as_of).skipped:
+        return no_rows(spark, reports.TITLE_REPORT)
+    return warehouse.read(publish.TITLE_TABLE, reports.TITLE_REPORT)
+
+
+def month_swap_recovery(spark: SparkSession, folder: str, month: date | str = LAST_MONTH) -> DataFrame:
+    """Load and enrich a month and apply all corrections, crashing in each, and give the film table afterwards.
+
+    Each write is broken off while a month is absent, and so is its first restart. No row is lost or doubled.
+    """
+    snapshot, months = Snapshot(spark, folder), [month_key(month)]
+    warehouse, updates = _working_copy(snapshot, "movie"), RevenueUpdates.of_batches(snapshot.read("revenue_batches"))
+    for write in (
+        lambda opened: load.load_months(opened, snapshot.read("landing_chunks"), months),
+        lambda opened: enrich.enrich_months(opened, RecordedService(snapshot), months),
+        lambda opened: updates.write_to(opened.films),
+    ):
+        drill.run_through_crashes(warehouse, write)
+    return warehouse.films.read().select(*RELOAD_COLUMNS[:-2], "vote_count", "partition_month", "revenue")
+
+
 def backfill_months(
     spark: SparkSession, folder: str, first: date | str = BACKFILL_FROM, last: date | str = LAST_MONTH
 ) -> DataFrame:
@@ -176,6 +209,11 @@ def revenue_history(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.scratch(spark).replace("revenue_history", periods)
 
 
+def report_as_known_at(spark: SparkSession, folder: str, times: Sequence[datetime] = LOOKED_BACK_TO) -> DataFrame:
+    """The genre and year report as it stood at each of the ``times``, before later months and corrections."""
+    return hindsight.reports_known_at(*map(Snapshot(spark, folder).read, ("movie", "genres", "revenue_batches")), times)
+
+
 def latest_film_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Store one row per film, for readers who want its present state rather than its monthly listings.
 
@@ -210,7 +248,7 @@ def genre_year_statistics(spark: SparkSession, folder: str, as_of: date = AS_OF)
 
 
 def incremental_report_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Store the genre and year report, then adjust it by the corrected films alone.
+    """Store the genre and year report, then adjust it from the corrected months alone.
 
     The result is that of a rebuild from the corrected film table.
     """

@@ -1,4 +1,8 @@
-"""Apply revenue corrections between two rebuilds, and keep the genre and year report in step."""
+"""Apply revenue corrections between two rebuilds, and keep the genre and year report in step.
+
+Beside the report lie the moments of each *cell* (month, genre and year) and the films that each cell holds.
+With those, a refresh reads only the corrected months of the film table.
+"""
 
 import hashlib
 from datetime import date
@@ -10,15 +14,20 @@ from pyspark.sql import functions as F
 from reelworks.catalogue import cleaning, summaries
 from reelworks.catalogue.grains import Catalogue
 from reelworks.catalogue.reports import GENRE_YEAR
-from reelworks.operators.joins import Lookup, join_lookup
-from reelworks.operators.moments import moments, subtract_moments
+from reelworks.operators.joins import Lookup, join_lookup, join_null_safe
+from reelworks.operators.moments import MOMENTS, moments
 from reelworks.plans.publish import GENRE_YEAR_TABLE, publish_genre_year_report, stored_catalogue
 from reelworks.plans.updates import RevenueUpdates
-from reelworks.scratch import materialize
+from reelworks.schemas import Schema
+from reelworks.scratch import stage
 from reelworks.sources import files
+from reelworks.sources.tables import MonthlyTable, in_months, month_counts
 from reelworks.sources.warehouse import Warehouse
 
 SUMMARY_TABLE = "genre_year_summaries"
+CELL_TABLE = "genre_year_cells"
+MEMBER_TABLE = "genre_year_members"
+CELL: Schema = {"partition_month": "date", "genre_name": "string", "release_year": "int"}
 REVENUES = ["old_revenue", "new_revenue"]
 
 
@@ -38,55 +47,64 @@ def apply_corrections(warehouse: Warehouse, batches: DataFrame, as_of: date) ->
 
 
 def store_refreshable_report(warehouse: Warehouse, catalogue: Catalogue) -> None:
-    """Store the genre and year report together with the summaries from which it can be refreshed."""
-    stored = warehouse.replace(SUMMARY_TABLE, summaries.summarise(catalogue.genre_rows()))
-    warehouse.replace(GENRE_YEAR_TABLE, summaries.as_report(stored))
+    """Store the genre and year report together with the tables from which it can be refreshed."""
+    rows, members = catalogue.genre_rows("partition_month"), _members(warehouse)
+    warehouse.replace(GENRE_YEAR_TABLE, summaries.as_report(warehouse.replace(SUMMARY_TABLE, summaries.summarise(rows))))
+    warehouse.replace(CELL_TABLE, _cells(rows))
+    members.replace_months(_distinct_members(rows), clearing=members.months())
 
 
 def refresh_genre_year_report(warehouse: Warehouse, before: Catalogue, updates: RevenueUpdates) -> DataFrame:
     """Bring the refreshable report of ``before`` up to date with revenue updates, and publish it.
 
-    Changed rows are taken out of the stored summaries and put back in with their new revenue, so only
-    the updated films are aggregated. A group that has lost all its rows vanishes.
+    Only the cells in which a row changes are aggregated again. A group that has lost all its rows vanishes.
     """
-    named = updates.compared(updates.rows_of_named_films(before.films))
     # A row matters if it has a revenue before the change or after it.
-    ever_valid = named.withColumn("revenue", F.greatest(*REVENUES))
-    rows = cleaning.genre_rows(ever_valid, before.genres, before.first_year, *REVENUES, "is_changed")
-    rows = materialize(rows.select(*GENRE_YEAR, "id", "popularity", *REVENUES, "is_changed"))
-    taken_out, put_in = (_moments(rows.where("is_changed"), revenue) for revenue in REVENUES)
-
-    stored = warehouse.read(SUMMARY_TABLE, summaries.SUMMARY)
-    unchanged = _unchanged(subtract_moments(stored.drop("nb_films"), taken_out, GENRE_YEAR), before, updates)
-    parts = [unchanged, put_in, stored.select(*GENRE_YEAR, "nb_films"), _films_gained(rows)]
-    merged = summaries.merge(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+    ever_valid = updates.compared(in_months(before.films, updates.counts)).withColumn("revenue", F.greatest(*REVENUES))
+    carried = ["partition_month", *REVENUES, "is_changed"]
+    rows = cleaning.genre_rows(ever_valid, before.genres, before.first_year, *carried)
+    rows = stage(rows.select(*GENRE_YEAR, "id", "popularity", *carried), "corrected-rows")
+    touched = Lookup.of(rows.where("is_changed").select(*CELL).distinct())
+    months, members = list(month_counts(touched.rows)), _members(warehouse)
+    rows = in_months(rows, months)
+    valid = rows.where(F.col("new_revenue") > 0).withColumnRenamed("new_revenue", "revenue")
+
+    untouched = join_lookup(warehouse.read(CELL_TABLE, {**CELL, **MOMENTS}), touched, [*CELL], "anti", null_safe=True)
+    redone = _cells(join_lookup(valid, touched, [*CELL], "semi", null_safe=True))
+    cells = stage(untouched.unionByName(redone), "cells")
+    counted = warehouse.read(SUMMARY_TABLE, summaries.SUMMARY).select(*GENRE_YEAR, "nb_films")
+    gained = _films_gained(rows, members.read().where(~F.col("partition_month").isin(months)))
+    merged = summaries.merge(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [cells, counted, gained]))
+
+    # The summaries go first, and their seal with them: a stop after this makes the next call start afresh.
     refreshed = warehouse.replace(SUMMARY_TABLE, merged.where(F.col("n") > 0))
+    warehouse.replace(CELL_TABLE, cells)
+    members.replace_months(_distinct_members(valid), clearing=months)
     return publish_genre_year_report(warehouse, summaries.as_report(refreshed))
 
 
-def _moments(rows: DataFrame, revenue: str) -> DataFrame:
-    return rows.where(F.col(revenue) > 0).groupBy(*GENRE_YEAR).agg(*moments("popularity", revenue))
+def _members(warehouse: Warehouse) -> MonthlyTable:
+    return warehouse.monthly_table(MEMBER_TABLE, {**CELL, "id": "bigint"})
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*CELL).agg(*moments("popularity", "revenue"))
+
 
+def _distinct_members(rows: DataFrame) -> DataFrame:
+    return rows.select(*CELL, "id").dropna(subset="id").distinct().hint("rebalance", "partition_month")
 
-def _films_gained(rows: DataFrame) -> DataFrame:
-    """Per group, the films that count only after the change, less those that counted only before it."""
+
+def _films_gained(rows: DataFrame, other_months: DataFrame) -> DataFrame:
+    """Per group, the films that count only after the change, less those that counted only before it.
+
+    A film that the group also holds in an unchanged month counts either way.
+    """
+    film = [*GENRE_YEAR, "id"]
     counted, counts = ((F.count_if(F.col(revenue) > 0) > 0).cast("int") for revenue in REVENUES)
-    films = rows.groupBy(*GENRE_YEAR, "id").agg((counts - counted).alias("gain"))
-    return films.groupBy(*GENRE_YEAR).agg(F.sum("gain").alias("nb_films"))
-
-
-def _unchanged(differences: DataFrame, before: Catalogue, updates: RevenueUpdates) -> DataFrame:
-    """The moments of the unchanged rows. Those are read only for groups whose difference is imprecise."""
-    differences = materialize(differences)
-    precise = differences.where("is_precise").drop("is_precise")
-    imprecise = differences.where("NOT is_precise").select(*GENRE_YEAR)
-    groups, first, last = imprecise.agg(F.count("*"), F.min("release_year"), F.max("release_year")).first()
-    if not groups:
-        return precise
-    rows = before.genre_rows("partition_month", "release_date")
-    rows = rows.where(F.col("release_date").between(date(first, 1, 1), date(last, 12, 31)))
-    rows = join_lookup(rows, Lookup.counted(imprecise, groups), GENRE_YEAR, "semi", null_safe=True)
-    return precise.unionByName(_moments(updates.compared(rows).where("NOT is_changed"), "old_revenue"))
+    turned = Lookup.of(rows.dropna(subset="id").groupBy(*film).agg((counts - counted).alias("gain")).where("gain != 0"))
+    held_elsewhere = join_lookup(other_months, turned, film, "semi", null_safe=True)
+    return join_null_safe(turned.rows, held_elsewhere, film, "anti").groupBy(*GENRE_YEAR).agg(F.sum("gain").alias("nb_films"))
 
 
 def _seal(warehouse: Warehouse, catalogue: Catalogue) -> str:

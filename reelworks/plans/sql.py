@@ -6,6 +6,7 @@ from reelworks.catalogue.sql import (
     LANDING_PART,
     OUTCOMES_PART,
     PAGES_PART,
+    PEARSON,
     PREVIEW_COLUMNS,
     RECORDED_LANDING_PART,
     STORED_GRAINS_PART,
@@ -13,6 +14,7 @@ from reelworks.catalogue.sql import (
 
 _REVENUE_COLUMNS = "id, title, partition_month, popularity, revenue"
 _RELOAD_COLUMNS = "id, title, release_date, genre_ids, popularity, partition_month, revenue"
+_FILM_COLUMNS = "id, title, release_date, genre_ids, popularity, vote_count, partition_month, revenue"
 _DECEMBER_FILE = "'movies_2025-12-01_2025-12-31.json'"
 
 # Needs ``chunks``; gives ``films``, the table after those are loaded and enriched.
@@ -68,18 +70,63 @@ WITH chunks AS (FROM landing_chunks WHERE file_name = {_DECEMBER_FILE}), {LANDIN
 
 RELOADED_FILMS = f"WITH {RECORDED_LANDING_PART} SELECT {_RELOAD_COLUMNS} FROM reloaded"
 
-POLLED_ROWS = f"""
-WITH chosen AS (
+_POLL_PART = """
+chosen AS (
     SELECT max(file_name) AS name, try_cast(split_part(max(file_name), '_', 2) AS DATE) AS month
     FROM landing_chunks WHERE starts_with(file_name, 'movies_') AND ends_with(file_name, '.json')),
 chunks AS (
     SELECT c.* REPLACE ('movies_' || month || '_' || last_day(month) || '.json' AS file_name)
-    FROM landing_chunks c JOIN chosen ON c.file_name = name WHERE name <> 'movies_2025-11-01_2025-11-30.json'),
-{LANDING_PART}
+    FROM landing_chunks c JOIN chosen ON c.file_name = name WHERE name <> 'movies_2025-11-01_2025-11-30.json')
+"""
+
+POLLED_ROWS = f"""
+WITH {_POLL_PART}, {LANDING_PART}
 SELECT (SELECT name FROM chosen) AS file_name, partition_month, id, title, release_date, popularity
 FROM landed_rows
 """
 
+TITLES_AFTER_POLL = f"""
+WITH {_POLL_PART}, {_REFETCH_PART}, dimension AS ({REFRESHED_GENRES}), {GRAINS_PART}
+SELECT * EXCLUDE (names) FROM titles WHERE EXISTS (FROM loadable)
+"""
+
+EXTRACTED_AND_ENRICHED_FILMS = f"""
+WITH {PAGES_PART}, chunks AS (FROM extracted), {_REFETCH_PART}
+SELECT 'movies_' || partition_month || '_' || last_day(partition_month) || '.json' AS file_name, {_FILM_COLUMNS}
+FROM films SEMI JOIN loadable USING (partition_month)
+"""
+
+LOADED_ENRICHED_AND_CORRECTED_FILMS = f"""
+WITH chunks AS (FROM landing_chunks WHERE file_name = {_DECEMBER_FILE}), {LANDING_PART},
+asked AS (SELECT DISTINCT id AS movie_id FROM reloaded WHERE revenue IS NULL AND partition_month = '2025-12-01'),
+{OUTCOMES_PART}, {CORRECTIONS_PART}
+SELECT {_FILM_COLUMNS} FROM (
+    SELECT r.* REPLACE (
+        CASE WHEN w.movie_id IS NOT NULL THEN w.revenue
+             WHEN outcome = 'fetched' AND r.partition_month = '2025-12-01' THEN o.revenue
+             ELSE r.revenue END AS revenue)
+    FROM reloaded r LEFT JOIN outcomes o ON o.movie_id = r.id
+    LEFT JOIN winners w ON w.movie_id = r.id AND w.partition_month = r.partition_month)
+"""
+
+GENRE_YEARS_AS_KNOWN = f"""
+WITH {CORRECTIONS_PART},
+times AS (SELECT unnest(['2022-07-01', '2025-12-10 12:00:00', '2026-01-15 01:00:00']::TIMESTAMP[]) AS known_at),
+figures AS (
+    FROM pairs JOIN times ON sent_at <= known_at QUALIFY row_number() OVER (
+        PARTITION BY known_at, partition_month, movie_id ORDER BY sent_at DESC, batch_id DESC, position DESC) = 1),
+known AS (
+    SELECT t.known_at, id, year(release_date)::INT AS release_year, popularity, unnest(genre_ids) AS genre_id,
+           if(f.movie_id IS NULL, m.revenue, f.revenue) AS revenue
+    FROM movie m JOIN times t ON m.partition_month < date_trunc('month', t.known_at)
+    LEFT JOIN figures f ON (f.known_at, f.partition_month) = (t.known_at, m.partition_month) AND f.movie_id = m.id)
+SELECT known_at, genre_name, release_year, avg(popularity) AS avg_popularity, avg(revenue) AS avg_revenue,
+       count(DISTINCT id) AS nb_films, {PEARSON} AS popularity_revenue_correlation
+FROM known JOIN genres USING (genre_id)
+WHERE popularity IS NOT NULL AND revenue > 0 AND release_year >= year(known_at) - 8
+GROUP BY known_at, genre_name, release_year
+"""
+
 MERGED_FILMS = f"""
 WITH {RECORDED_LANDING_PART},
 sides AS (

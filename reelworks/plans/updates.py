@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.corrections import latest_corrections
-from reelworks.operators.joins import Lookup, join_lookup, update_from
+from reelworks.operators.joins import Lookup, update_from
 from reelworks.scratch import materialize
 from reelworks.sources.tables import MonthlyTable, gathered_by_month, in_months, month_counts
 
@@ -45,10 +45,6 @@ class RevenueUpdates:
         is_changed = ~F.col("old_revenue").eqNullSafe(F.col("new_revenue"))
         return updated.withColumnRenamed("revenue", "new_revenue").withColumn("is_changed", is_changed)
 
-    def rows_of_named_films(self, films: DataFrame) -> DataFrame:
-        """The rows, in any month, of the films that have an update in some month."""
-        return join_lookup(films, self._lookup("id"), ["id"], "semi")
-
     def write_to(self, table: MonthlyTable) -> list[date]:
         """Rewrite, and give, those months of a film table in which some row changes."""
         films = table.read()

@@ -1,8 +1,9 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 from contextlib import closing
+from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 # Without this option, a file stream passes over files a week older than the newest one it has seen.
@@ -21,17 +22,25 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def size_of_file(spark: SparkSession, path: str) -> int | None:
-    """The number of bytes in the file at ``path``; None for a folder."""
-    system, location = _resolve(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+def matching(spark: SparkSession, pattern: str, are_folders: bool | None = None) -> list[str]:
+    """The paths that match a glob pattern, sorted: all, or only the folders, or only the files."""
+    system, location = _resolve(spark, pattern)
+    found = (status for status in system.globStatus(location) or [] if are_folders in (None, status.isDirectory()))
+    return sorted(status.getPath().toString() for status in found)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, if it exists, but for those that begin with a dot or an underscore."""
+    system, location = _resolve(spark, folder)
+    names = (status.getPath().getName() for status in system.listStatus(location)) if system.exists(location) else ()
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path at which nothing lies yet."""
+    (system, origin), (_, destination) = _resolve(spark, source), _resolve(spark, target)
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -53,6 +62,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         file.write(content)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark._jvm)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    # Each dot is a round trip to the JVM.
+    return jvm.org.apache.hadoop.fs.Path

@@ -1,73 +1,67 @@
 """Raw JSON files of film records.
 
-Every reader here gives *chunks*: rows of ``file_name`` and ``content``, a JSON array of records. Where
-a file's history is known, they also have ``landed_at``. All chunks with one name and time are a
-*delivery*; a later one replaces the file.
+Readers give *chunks*: rows of ``file_name`` and ``content``, a JSON array of records. Where a file's
+history is known, they also have ``landed_at``. All chunks with one name and time are a *delivery*; a
+later one replaces the file.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.functions.dates import landing_name
 from reelworks.months import LANDING_PREFIX, LANDING_SUFFIX
-from reelworks.schemas import Schema, ddl
+from reelworks.schemas import Schema
 from reelworks.sources import files
+from reelworks.sources.exchange import Exchanges
 from reelworks.sources.tables import no_rows
 
 CHUNK: Schema = {"content": "string", "file_name": "string"}
-WHOLE_FILES = {"wholetext": "true", "pathGlobFilter": f"{LANDING_PREFIX}*{LANDING_SUFFIX}"}
+LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Where extraction lands each month, so that it can be reloaded without asking the service.
+    """Where each month lands as ``movies_<first day>_<last day>.json``, to be loaded without asking the service.
 
-    A month's file is a folder ``file_name=movies_<first day>_<last day>.json`` of UTF-8 parts with
-    one JSON array per line. Many tasks write and read it, and ``spark.read.json`` takes it as is.
+    Extraction writes that as a folder of UTF-8 parts with one JSON array per line: many tasks write and read
+    it, and ``spark.read.json`` takes it as is. Other tools may drop a plain file with a single array instead.
+    That cannot be split, so it is one chunk and suits a small month only.
     """
 
     spark: SparkSession
     path: str
 
     def land(self, arrays: DataFrame) -> None:
-        """Replace, as a whole, the file of each ``partition_month`` by that month's ``content``."""
+        """Replace the file of each ``partition_month`` by that month's ``content``. It appears all at once."""
         lines = arrays.select("content", landing_name(F.col("partition_month")).alias("file_name"))
-        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("file_name").text(self.path)
+        with Exchanges(self.spark, self.path).begin() as aside:
+            lines.write.partitionBy("file_name").text(aside)
+            for name in files.names_in(self.spark, aside):
+                files.move(self.spark, f"{aside}/{name}", f"{aside}/{name.removeprefix('file_name=')}")
 
     def chunks(self) -> DataFrame:
-        """The lines of the files that lie there now."""
-        if not files.matching(self.spark, f"{self.path}/file_name=*"):
-            return no_rows(self.spark, CHUNK)
-        return self.spark.read.schema(ddl(CHUNK)).text(self.path)
+        """The chunks of the files that lie there now."""
+        Exchanges(self.spark, self.path).finish()
+        chunks = no_rows(self.spark, CHUNK)
+        for are_folders in (True, False):
+            if paths := files.matching(self.spark, self._pattern, are_folders):
+                texts = self.spark.read.text(paths, wholetext=not are_folders)
+                chunks = chunks.union(texts.select("value", _file_name(F.col("_metadata.file_path"))))
+        return chunks
 
+    def arrivals(self) -> DataFrame:
+        """A stream that gives the ``file_name`` of each new plain file, and of each folder whenever it lands."""
+        reader = self.spark.readStream.options(ignoreMissingFiles="true", **files.FILES_OF_ANY_AGE)
+        return reader.load(self._pattern, "binaryFile", LISTED_FILE).select(_file_name(F.col("path")))
 
-@dataclass(frozen=True)
-class Inbox:
-    """A folder into which other tools drop ``movies_*.json`` files, each a single JSON array.
-
-    Such a file cannot be split, so it is one chunk. A large month belongs in a landing folder.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def chunks(self) -> DataFrame:
-        """The files that lie there now."""
-        return self._as_chunks(self.spark.read.load(self.path, format="text", **WHOLE_FILES)).select(*CHUNK)
+    @property
+    def _pattern(self) -> str:
+        return f"{self.path}/{LANDING_PREFIX}*{LANDING_SUFFIX}"
 
-    def arrivals(self) -> DataFrame:
-        """A stream of the files, each when its name is first seen."""
-        reader = self.spark.readStream.options(**files.FILES_OF_ANY_AGE)
-        return self._as_chunks(reader.load(self.path, format="text", **WHOLE_FILES))
 
-    @staticmethod
-    def _as_chunks(texts: DataFrame) -> DataFrame:
-        since_epoch = F.unix_micros("_metadata.file_modification_time") * F.expr("INTERVAL 1 MICROSECOND")
-        return texts.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("landed_at"),
-            F.col("value").alias("content"),
-        )
+def _file_name(uri: Column) -> Column:
+    """The name of a plain landing file, or of the folder that a part lies in."""
+    escaped = F.regexp_extract(uri, rf".*/(\Q{LANDING_PREFIX}\E[^/]*\Q{LANDING_SUFFIX}\E)(/[^/]*)?$", 1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -7,10 +7,8 @@ names its tables the same way, so whatever needs only films and genres also runs
 
 from dataclasses import dataclass
 from datetime import date
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelworks.schemas import TABLES, ddl
 from reelworks.sources import files
@@ -21,10 +19,6 @@ LAST_MONTH = date(2025, 12, 1)
 AS_OF = date(2026, 1, 1)
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
-ROW_GROUP_BYTES = 16 * 2**20
-LEAST_BYTES_PER_TASK = 256 * 2**10
-# The tables that cost more to parse than to move, each with its key.
-JSON_TABLES = {"discover_pages": "response_id", "landing_chunks": "chunk_id"}
 
 
 @dataclass(frozen=True)
@@ -36,23 +30,14 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         """The whole table."""
-        return self._prepared(table, self.spark.read.schema(ddl(TABLES[table])).parquet(self._path(table)))
+        return self.spark.read.schema(ddl(TABLES[table])).parquet(self._path(table)).selectExpr(*TABLES[table])
 
     def stream(self, table: str) -> DataFrame:
         """The table's files as a stream, in batches of a size that the cluster's cores share out well."""
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, **files.FILES_OF_ANY_AGE)
         # The stream source takes a single file only if the path is a pattern.
-        return self._prepared(table, reader.schema(ddl(TABLES[table])).parquet(self._path(f"{{{table}}}")))
+        return reader.schema(ddl(TABLES[table])).parquet(self._path(f"{{{table}}}")).selectExpr(*TABLES[table])
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
-
-    def _prepared(self, table: str, stored: DataFrame) -> DataFrame:
-        """The declared columns. JSON in one smallish file, which few tasks could parse, is dealt out first."""
-        rows, cores = stored.selectExpr(*TABLES[table]), self.spark.sparkContext.defaultParallelism
-        size = files.size_of_file(self.spark, self._path(table)) if table in JSON_TABLES else None
-        if size is None or not LEAST_BYTES_PER_TASK < size < cores * ROW_GROUP_BYTES:
-            return rows
-        # Neighbouring rows stay together, since they mostly belong to one month.
-        return rows.repartition(min(cores, ceil(size / LEAST_BYTES_PER_TASK)), F.shiftright(JSON_TABLES[table], 5))

@@ -1,7 +1,8 @@
 """Parquet tables that are replaced as a whole or month by month. A write that fails changes nothing."""
 
-import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from math import ceil
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelworks.schemas import Schema, ddl
 from reelworks.sources import files
+from reelworks.sources.exchange import Exchanges
 
 # No piece of a month holds much more than one row in this many of a write.
 PIECES = 32
@@ -30,7 +32,7 @@ def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) ->
 
 
 def in_months(rows: DataFrame, months: Iterable[date]) -> DataFrame:
-    """The rows of the given months. On a monthly table, other months are not even listed."""
+    """The rows of the given months. On a monthly table, the files of other months are not opened."""
     return rows.where(F.col("partition_month").isin(list(months)))
 
 
@@ -107,61 +109,72 @@ class WholeTable:
 
 
 class MonthlyTable:
-    """A table in the session's catalog, with one folder per ``partition_month`` under ``location``.
+    """A table with one folder per ``partition_month`` under ``location``, and its columns noted beside them.
 
-    It is created if it is absent; months that already lie there are picked up. Spark stages new
-    months aside and moves them in when all tasks have succeeded. There must be only one writer at a time.
+    It is created with ``schema`` if it is absent. Months are exchanged whole, and opening the table finishes
+    an exchange that a crash broke off. There must be only one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, schema: Schema, midway: Callable[[str], None] | None = None
+    ) -> None:
         self.spark = spark
         self.location = location
-        self.name = f"reelworks_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
-        if not spark.catalog.tableExists(self.name):
-            self._register(schema)
-
-    def _register(self, schema: Schema) -> None:
-        existed = files.exists(self.spark, self.location)
-        files.make_folder(self.spark, self.location)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(schema)}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (partition_month) LOCATION :location",
-            args={"location": self.location},
-        )
-        if existed:
-            self.spark.catalog.recoverPartitions(self.name)
+        self._exchanges = Exchanges(spark, location, midway)
+        self._exchanges.finish()
+        if not files.names_in(spark, f"{location}/_schema"):
+            self._declare(schema)
 
     @property
-    def columns(self) -> list[str]:
-        """The column names in stored order."""
-        return self.spark.table(self.name).columns
+    def schema(self) -> Schema:
+        """The columns in stored order, which ends with the month."""
+        latest = files.names_in(self.spark, f"{self.location}/_schema")[-1]
+        return json.loads(files.read_text(self.spark, f"{self.location}/_schema/{latest}"))
+
+    def months(self) -> list[date]:
+        """The months that have a folder, be it empty."""
+        return [date.fromisoformat(name.partition("=")[2]) for name in files.names_in(self.spark, self.location)]
 
     def read(self) -> DataFrame:
         """The rows stored now."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        self._exchanges.finish()
+        return self.spark.read.schema(ddl(self.schema)).parquet(self.location)
 
     def add_column(self, name: str, kind: str) -> bool:
         """Add a nullable column unless it exists, rewriting no file; tell whether it was added."""
-        if name in self.columns:
+        if name in (schema := self.schema):
             return False
-        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl({name: kind})})")
+        self._declare({**schema, name: kind})
         return True
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their months."""
-        rows.select(*self.columns).write.insertInto(self.name)
-
-    def replace_months(self, rows: DataFrame) -> None:
-        """Replace each month that occurs in ``rows``, which may be read from this very table."""
-        rows.select(*self.columns).write.insertInto(self.name, overwrite=True)
+        self._exchanges.finish()
+        self._write(rows, self.location)
+
+    def replace_months(self, rows: DataFrame | None, clearing: Iterable[date] = ()) -> None:
+        """Replace each month that occurs in ``rows``, which may be read from this very table, and leave the
+        other months of ``clearing`` without rows. After a crash, either all of that happens or none.
+        """
+        with self._exchanges.begin() as aside:
+            if rows is not None:
+                self._write(rows, aside)
+            for month in clearing:
+                if files.exists(self.spark, f"{self.location}/partition_month={month}"):
+                    files.make_folder(self.spark, f"{aside}/partition_month={month}")
 
     def clear_months(self, months: Iterable[date]) -> None:
         """Leave the given months without rows."""
-        for month in months:
-            if files.exists(self.spark, f"{self.location}/partition_month={month}"):
-                blanks = ", ".join(["NULL"] * (len(self.columns) - 1))
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name} PARTITION (partition_month = DATE '{month}') "
-                    f"SELECT {blanks} WHERE false"
-                )
+        if months := list(months):
+            self.replace_months(None, months)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()))
+        typed.write.parquet(folder, mode="append", partitionBy="partition_month")
+
+    def _declare(self, schema: Schema) -> None:
+        """Each version is a file named after its number of columns, and gets that name only when it is whole."""
+        ordered = dict(sorted(schema.items(), key=lambda column: column[0] == "partition_month"))
+        draft = f"{self.location}/_schema/_{uuid.uuid4().hex}"
+        files.write_bytes(self.spark, draft, json.dumps(ordered).encode())
+        files.move(self.spark, draft, f"{self.location}/_schema/{len(ordered):05}.json")

@@ -1,6 +1,6 @@
 """The folder in which the jobs keep their tables, landed files and exports."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,14 @@ from reelworks.sources.tables import MonthlyTable, WholeTable, arranged_by_month
 
 
 class Warehouse:
-    """``<table>.parquet`` folders under ``root``, beside ``landing/`` for raw JSON and ``exports/`` for CSV."""
+    """``<table>.parquet`` folders under ``root``, beside ``landing/`` for raw JSON and ``exports/`` for CSV.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    ``midway`` is called in the middle of each exchange of a month of the film table, which is where drills crash.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, midway: Callable[[str], None] | None = None) -> None:
         self.spark = spark
+        self.midway = midway
         self.root = files.absolute(spark, root)
         self.landing = LandingFolder(spark, self.path("landing"))
 
@@ -30,7 +34,7 @@ class Warehouse:
     @cached_property
     def films(self) -> MonthlyTable:
         """The film table, ``movie``: one row per fetched record and month."""
-        return self.monthly_table("movie", MOVIE)
+        return MonthlyTable(self.spark, self.path("movie.parquet"), MOVIE, self.midway)
 
     def path(self, name: str) -> str:
         """Where the file or folder ``name`` lies."""

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.functions.dates import landing_name
+from reelworks.plans.extract import extract_months
 from reelworks.scratch import new_folder
+from reelworks.sources.service import RecordedService
 from reelworks.sources.snapshot import AS_OF, Snapshot
 from reelworks.sources.warehouse import Warehouse
 from reelworks.streaming.corrections import CurrentRevenues
 from reelworks.streaming.films import GenreYearReport, RevenueQueue, TitleReport
 from reelworks.streaming.ingest import FileIngest
 from reelworks.streaming.job import StreamJob
+from reelworks.streaming.landed import LandedMonths
 from reelworks.streaming.listings import EnrichmentLag, ListingProgress
 from reelworks.streaming.requests import RequestHealth, ThrottleEpisodes
 
+FIELDS = ["id", "title", "release_date", "genre_ids", "popularity", "vote_count"]
+FIRST_WAVE = date(2025, 1, 1)
+
 
 def _caught_up(job: type[StreamJob], snapshot: Snapshot, *settings: object) -> DataFrame:
     started = job(snapshot.spark, new_folder(snapshot.spark, "stream"), *settings)
@@ -26,8 +32,24 @@ def file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landing folder's history into an empty film table, and give that table."""
     films = FileIngest(Warehouse.scratch(spark)).catch_up(Snapshot(spark, folder).stream("landing_chunks"))
     month = F.col("partition_month")
-    fields = ["id", "title", "release_date", "genre_ids", "popularity", "vote_count"]
-    return films.select(landing_name(month).alias("file_name"), month, *fields)
+    return films.select(landing_name(month).alias("file_name"), month, *FIELDS)
+
+
+def extracted_months(
+    spark: SparkSession, folder: str, first_wave: date = FIRST_WAVE, as_of: date = AS_OF
+) -> DataFrame:
+    """Watch the folder that extraction writes, carry each month to the reports, and give the film table.
+
+    The months from ``first_wave`` on land first. The earlier ones land while the watcher is stopped.
+    """
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
+    warehouse.restore(snapshot, ["genres"])
+    service = RecordedService(snapshot)
+    months = service.months()
+    for is_recent in (True, False):
+        extract_months(warehouse, service, [month for month in months if (month >= first_wave) == is_recent])
+        films = LandedMonths(warehouse, warehouse.landing, service, as_of).catch_up(warehouse.landing.arrivals())
+    return films.select(landing_name(F.col("partition_month")).alias("file_name"), *FIELDS, "partition_month", "revenue")
 
 
 def genre_year_statistics(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -100,5 +100,5 @@ def local_path(location: str) -> Path:
 
 
 def data_files(location: str) -> set[Path]:
-    """The data files under a local URI. Every write gives its files new names."""
-    return set(local_path(location).rglob("part-*"))
+    """The current data files under a local URI. Every write gives its files new names."""
+    return {part for part in local_path(location).rglob("part-*") if "_exchanges" not in part.parts}

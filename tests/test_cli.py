@@ -84,12 +84,20 @@ def test_polling_takes_the_newest_file_and_watching_takes_all(warehouse, run, tm
     inbox.mkdir()
     for month in (NOVEMBER, DECEMBER):
         (inbox / file_name(month)).write_text(json.dumps([record(month.month)]))
-    run(f"poll --inbox {inbox}")
+    run(f"poll --inbox {inbox} --load-only")
     assert_rows(warehouse.films.read().select("id"), [(12,)])
-    run(f"watch {inbox}")
+    run(f"watch --inbox {inbox} --load-only")
     assert_rows(warehouse.films.read().select("id"), [(11,), (12,)])
 
 
+@pytest.mark.parametrize("command", ["poll", "watch"])
+def test_an_extracted_month_is_carried_through_to_the_reports(warehouse, recorded, run, command):
+    run(f"restore {recorded}")
+    run(f"extract 2025-12-01 --recorded {recorded}")
+    run(f"{command} --recorded {recorded} --as-of 2026-01-01")
+    assert_rows(warehouse.read("movie_title_analysis").select("id", "revenue"), [(1, 1000), (2, 7000)])
+
+
 def test_a_stream_that_is_started_again_counts_nothing_twice(recorded, run):
     run(f"restore {recorded}")
     for name, shown in {"request-health": "2026-01-01 12:00:00|1 ", "genre-year-report": "Action"}.items():

@@ -2,20 +2,20 @@
 
 import json
 from dataclasses import dataclass, field, replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelworks.catalogue import reports, summaries
+from reelworks.catalogue import hindsight, reports
 from reelworks.catalogue.grains import Catalogue
 from reelworks.months import file_name
-from reelworks.plans import enrich, extract, load, monthly, publish, refresh, upsert
+from reelworks.plans import drill, enrich, extract, load, monthly, publish, refresh, upsert
 from reelworks.plans.outcome import Refused
 from reelworks.plans.updates import RevenueUpdates
 from reelworks.schemas import MOVIE
-from reelworks.sources.landing import Inbox
+from reelworks.sources.landing import LandingFolder
 from reelworks.sources.service import RecordedService
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_rows, bag
@@ -66,7 +66,7 @@ def stored(warehouse: Warehouse, *columns: str):
 
 
 def landed(warehouse: Warehouse, month: date) -> list[list]:
-    parts = data_files(f"{warehouse.landing.path}/file_name={file_name(month)}")
+    parts = data_files(f"{warehouse.landing.path}/{file_name(month)}")
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
@@ -80,6 +80,24 @@ def test_extraction_lands_every_field_and_every_repeat(warehouse, service_of):
     assert landed(warehouse, OCTOBER) == [[]]
 
 
+def test_records_land_in_the_source_s_own_spelling_and_only_from_an_array(warehouse, service_of):
+    own = r'[{"id":1, "popularity": 0.12345678901234567890123,"x":1e999,"title":"\u00e9 \"]}\\"} , [2]]'
+    bodies = [
+        f'{{"meta": {{"results": [0]}}, "note": "\\"results\\":[", "results" : {own}, "more": [3]}}',
+        f'{{"results": [0], "\\u0072esults":{own}}}',
+        *(f'{{"results": {other}}}' for other in ('"[oops"', '{"results": [1]}', "null")),
+    ]
+    pages = [page(1, 1, listing=number, body=body) for number, body in enumerate(bodies)]
+    extract.extract_months(warehouse, service_of(discover_pages=pages), [DECEMBER])
+    assert_rows(warehouse.landing.chunks(), [(text, file_name(DECEMBER)) for text in (own, own, "[]", "[]", "[]")])
+
+
+def test_a_genre_id_or_name_of_another_type_is_not_coerced(warehouse, service_of):
+    entries = [{"id": 28.7, "name": "a"}, {"id": True, "name": 5}, {"id": "12", "name": "c"}, {"id": 2**31, "name": "d"}]
+    assert extract.refresh_genres(warehouse, service_of(genre_responses=[response({"genres": entries})]))
+    assert_rows(warehouse.read("genres"), [(None, "a"), (None, None), (None, "c"), (None, "d")])
+
+
 def test_a_month_that_fails_is_reported_and_keeps_its_earlier_file(warehouse, service_of):
     extract.extract_months(warehouse, service_of(discover_pages=[page(1, 1, [record(1)])]), [DECEMBER])
     pages = [page(1, 1, [record(2)]), page(1, 1, listing=2, status=500), page(1, 2, month=NOVEMBER)]
@@ -122,6 +140,7 @@ def test_a_load_replaces_its_month_by_the_latest_delivery_and_forgets_revenue(st
     [
         ([chunk([record(1)], NOVEMBER)], "missing"),
         ([chunk([record(1)]), chunk('[{"id": 2')], "not sound"),
+        ([chunk('[{"id":1}]],"x":[1')], "not sound"),
         ([chunk([record(1)]), chunk([record(2, release_date="2025-02-30")], landed_at=LATER)], "not sound"),
     ],
 )
@@ -155,7 +174,7 @@ def test_polling_loads_the_greatest_name_once(warehouse, tmp_path):
 
     def poll(name: str, text: str) -> load.Poll:
         (inbox / name).write_text(text)
-        return load.poll_latest_file(warehouse, Inbox(warehouse.spark, str(inbox)).chunks())
+        return load.poll_latest_file(warehouse, LandingFolder(warehouse.spark, str(inbox)).chunks())
 
     november, december = file_name(NOVEMBER), file_name(DECEMBER)
     assert poll("notes.txt", "[]").skipped == "no file has landed"
@@ -213,8 +232,8 @@ def test_corrections_rewrite_only_months_in_which_a_row_changes(spark, stocked,
 def test_a_refresh_recomputes_only_the_groups_that_corrections_touch(spark, warehouse):
     films = [film(1), film(2, genre_ids=[12]), film(3, genre_ids=[18], revenue=None), film(4, genre_ids=[53])]
     catalogue = Catalogue(frame(spark, "movie", films), frame(spark, "genres", GENRES), AS_OF)
-    marked = summaries.summarise(catalogue.genre_rows()).withColumn("mean_y", F.lit(-1.0))
-    warehouse.replace(refresh.SUMMARY_TABLE, marked)
+    refresh.store_refreshable_report(warehouse, catalogue)
+    warehouse.replace(refresh.CELL_TABLE, warehouse.read(refresh.CELL_TABLE).withColumn("mean_y", F.lit(-1.0)))
     updates = RevenueUpdates.of_batches(frame(spark, "revenue_batches", [correction([1, 2, 3, 4], [7, 0, 9, 1000])]))
     refreshed = refresh.refresh_genre_year_report(warehouse, catalogue, updates)
     assert_rows(refreshed.select("genre_name", "avg_revenue"), [("Action", 7.0), ("Drama", 9.0), ("Thriller", -1.0)])
@@ -224,15 +243,29 @@ def varied_films(count: int) -> list[dict]:
     return [film(number, popularity=1.0 + number % 7, revenue=1000 + number**3) for number in range(count)]
 
 
-def test_a_refresh_needs_no_rows_of_other_films_even_in_the_same_group(spark, warehouse, any_size):
+def test_a_correction_reads_only_its_own_month_of_the_film_table(spark, stocked, any_size):
     films = frame(spark, "movie", [*varied_films(30), film(1, partition_month=OCTOBER), film(None)])
-    catalogue = Catalogue(films, frame(spark, "genres", GENRES), AS_OF)
-    refresh.store_refreshable_report(warehouse, catalogue)
+    stocked.films.replace_months(films, clearing=[NOVEMBER])
+    catalogue = publish.stored_catalogue(stocked, AS_OF)
+    refresh.store_refreshable_report(stocked, catalogue)
+    for part in data_files(f"{stocked.films.location}/partition_month={OCTOBER}"):
+        part.write_text("made-up damage, which fails any read")
     updates = RevenueUpdates.of_batches(frame(spark, "revenue_batches", [correction([1, 2, 3], [None, 0, 90_000])]))
-    refreshed = refresh.refresh_genre_year_report(warehouse, replace(catalogue, films=films.where("id < 4")), updates)
+    refreshed = refresh.refresh_genre_year_report(stocked, catalogue, updates)
+    assert updates.write_to(stocked.films) == [DECEMBER]
     assert_rows(refreshed, reports.genre_year_report(replace(catalogue, films=updates.applied_to(films)).genre_rows()))
 
 
+def test_an_earlier_report_knows_only_ended_months_and_corrections_sent_by_then(spark):
+    sent, instant = datetime(2025, 12, 1), timedelta(microseconds=1)
+    films = [film(month.month, partition_month=month, release_date=date(2017, 1, 1)) for month in (OCTOBER, NOVEMBER)]
+    batches = [correction([10], [3000], OCTOBER, sent), correction([10], [None], OCTOBER, sent + instant)]
+    tables = frame(spark, "movie", films), frame(spark, "genres", GENRES), frame(spark, "revenue_batches", batches)
+    found = hindsight.reports_known_at(*tables, [sent - instant, sent, sent, sent + instant, NOON])
+    expected = [(sent - instant, 1000.0, 1), (sent, 2000.0, 2), (sent + instant, 1000.0, 1)]
+    assert_rows(found.select("known_at", "avg_revenue", "nb_films"), expected)
+
+
 def test_correcting_an_absurd_figure_leaves_no_trace_of_it(spark, warehouse):
     genres, right = frame(spark, "genres", GENRES), varied_films(30)
     wrong = Catalogue(frame(spark, "movie", [right[0] | {"revenue": 10**18}, *right[1:]]), genres, AS_OF)
@@ -318,16 +351,33 @@ def test_a_run_that_stops_after_every_step_repeats_none(stocked, december):
     assert_december_is_done(stocked)
 
 
-def test_a_run_that_dies_while_the_month_is_swapped_loads_it_again(stocked, december, monkeypatch):
-    def die_midway(self, table):
-        table.clear_months([DECEMBER])
-        raise OSError("made-up crash")
+def test_a_run_that_dies_while_the_month_is_swapped_goes_on_from_there(spark, stocked, december):
+    monthly.run_month(stocked, december, DECEMBER, AS_OF, "run", stop_after="load")
+    with pytest.raises(drill.Crash):
+        monthly.run_month(Warehouse(spark, stocked.root, Mock(side_effect=drill.Crash)), december, DECEMBER, AS_OF, "run")
+    assert monthly.run_month(Warehouse(spark, stocked.root), december, DECEMBER, AS_OF, "run") == ["enrich", "reports"]
+    assert_december_is_done(stocked)
 
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up crash"):
-        patched.setattr(RevenueUpdates, "write_to", die_midway)
-        monthly.run_month(stocked, december, DECEMBER, AS_OF, "run")
-    assert monthly.run_month(stocked, december, DECEMBER, AS_OF, "run") == ["load", "enrich", "reports"]
+
+def test_a_correction_that_crashes_again_and_again_loses_no_row(spark, stocked):
+    updates = RevenueUpdates.of_batches(frame(spark, "revenue_batches", [correction([12], [5])]))
+    assert drill.run_through_crashes(stocked, lambda opened: updates.write_to(opened.films), crashes=3) == 3
+    assert_rows(stored(stocked, "revenue"), [(10, 10, 1000), (11, 11, 1000), (12, 12, 5)])
+    assert drill.run_through_crashes(stocked, lambda opened: updates.write_to(opened.films)) == 0
+
+
+def test_a_new_file_runs_the_whole_job_once_and_an_unsound_one_writes_nothing(stocked, december, chunks_of):
+    def poll(content) -> str | None:
+        return monthly.run_for_new_file(stocked, december, chunks_of(chunk(content)), AS_OF).skipped
+
+    before = data_files(stocked.root)
+    assert (poll("[{"), data_files(stocked.root)) == ("its file is not sound", before)
+    assert poll([record(1, genre_ids=[5, 28]), record(2, title=None), record(3)]) is None
     assert_december_is_done(stocked)
+    runs = stocked.monthly_table(monthly.TRIGGERED_RUNS_TABLE, monthly.TRIGGERED_RUN)
+    assert_rows(runs.read(), [(file_name(DECEMBER), AS_OF, DECEMBER)])
+    after = data_files(stocked.root)
+    assert (poll([]), data_files(stocked.root)) == ("it is already loaded", after)
 
 
 def test_a_failed_step_stops_those_that_depend_on_it(stocked, service_of):

@@ -8,11 +8,13 @@ from reelworks.catalogue import details, reports
 from reelworks.catalogue.grains import Catalogue
 from reelworks.dashboard import panels
 from reelworks.operators.ordering import first_per_group
-from reelworks.sources import snapshot
+from reelworks.plans.enrich import pending_outcomes
+from reelworks.plans.load import stage_files
+from reelworks.sources.service import RecordedService
 from reelworks.sources.snapshot import Snapshot
 from reelworks.sources.tables import in_months
 from tests.compare import plan_of
-from tests.rows import DECEMBER
+from tests.rows import DECEMBER, chunk, record
 
 
 @pytest.fixture
@@ -52,14 +54,27 @@ def test_leaders_per_group_are_picked_before_the_shuffle(catalogue):
     assert found.index("WindowGroupLimit") < found.index("Exchange")
 
 
-def test_enrichment_lists_only_its_month(spark, warehouse, awkward):
+def test_enrichment_reads_only_its_month(spark, warehouse, awkward):
     warehouse.restore(Snapshot(spark, awkward))
     plan = plan_of(details.pending_ids(in_months(warehouse.films.read(), [DECEMBER])))
     assert re.search(r"PartitionFilters: \[.*partition_month#\d+ = 2025-12-01", plan)
     assert "struct<id:bigint,revenue:bigint>" in plan
 
 
-def test_json_is_dealt_out_only_if_its_file_is_too_small_to_occupy_the_cores(spark, sample, monkeypatch):
-    assert "Exchange" in operators(plan_of(Snapshot(spark, sample).read("landing_chunks")))
-    monkeypatch.setattr(snapshot, "ROW_GROUP_BYTES", 1)
-    assert "Exchange" not in operators(plan_of(Snapshot(spark, sample).read("landing_chunks")))
+def test_the_main_report_shuffles_only_keys_and_ids_per_film(catalogue):
+    plan = plan_of(reports.genre_year_report(catalogue.genre_rows()))
+    shuffles = re.findall(r"\) Exchange\nInput \[(\d+)\]: (.*)", plan)
+    assert [width for width, columns in shuffles if re.search(r"\bid#", columns)] == ["3"]
+
+
+def test_only_the_answers_for_pending_films_are_parsed(spark, awkward):
+    snapshot = Snapshot(spark, awkward)
+    plan = plan_of(pending_outcomes(RecordedService(snapshot), in_months(snapshot.read("movie"), [DECEMBER])))
+    assert plan.index("Join type: LeftSemi") < plan.index("from_json")
+
+
+def test_staged_records_are_read_by_month_and_in_the_fields_that_are_needed(spark, snapshot_of):
+    staged = stage_files(snapshot_of(landing_chunks=[chunk([record(1)])]).read("landing_chunks"))
+    plan = plan_of(details.pending_ids(staged.rows))
+    assert re.search(r"PartitionFilters: \[.*partition_month#\d+ = 2025-12-01", plan)
+    assert "overview" not in re.search("ReadSchema: .*", plan)[0]

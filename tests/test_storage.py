@@ -4,13 +4,16 @@ import csv
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelworks import scratch
+from reelworks.plans.drill import Crash
 from reelworks.schemas import MOVIE
+from reelworks.sources import files
 from reelworks.sources.csv import read_csv, write_csv
 from reelworks.sources.jdbc import Database, embedded_database_url
 from reelworks.sources.snapshot import Snapshot
@@ -61,6 +64,16 @@ def test_a_failed_write_leaves_the_month(spark, warehouse):
     assert_rows(stored_ids(table), [(DECEMBER, 1)])
 
 
+@pytest.mark.parametrize("moves_before_the_crash", range(6))
+def test_an_exchange_is_finished_from_wherever_it_stops(spark, warehouse, monkeypatch, moves_before_the_crash):
+    warehouse.films.append(frame(spark, "movie", [film(1, partition_month=month) for month in (OCTOBER, NOVEMBER)]))
+    new = frame(spark, "movie", [film(2, partition_month=month) for month in (NOVEMBER, DECEMBER)])
+    with monkeypatch.context() as patched, pytest.raises(Crash):
+        patched.setattr(files, "move", Mock(wraps=files.move, side_effect=[*[DEFAULT] * moves_before_the_crash, Crash]))
+        warehouse.films.replace_months(new, clearing=[OCTOBER])
+    assert_rows(stored_ids(Warehouse(spark, warehouse.root).films), [(NOVEMBER, 2), (DECEMBER, 2)])
+
+
 def test_a_column_is_added_once_and_rewrites_no_file(spark, warehouse):
     table = warehouse.monthly_table("movie", {name: kind for name, kind in MOVIE.items() if name != "revenue"})
     table.append(frame(spark, "movie", [film(1)]))
@@ -75,7 +88,7 @@ def test_a_column_is_added_once_and_rewrites_no_file(spark, warehouse):
 def test_a_later_application_finds_the_stored_months(spark, tmp_path, name):
     earlier = Warehouse(spark, str(tmp_path / name)).films
     earlier.append(frame(spark, "movie", [film(1), film(2, partition_month=OCTOBER)]))
-    spark.sql(f"DROP TABLE {earlier.name}")
+    assert spark.catalog.listTables() == []
     later = Warehouse(spark, str(tmp_path / name)).films
     later.clear_months([OCTOBER])
     assert_rows(stored_ids(later), [(DECEMBER, 1)])
@@ -142,6 +155,15 @@ def test_publishing_twice_equals_publishing_once(spark, database):
     database.publish("titles", rows)
     database.publish("titles", rows)
     assert_rows(database.read("titles", rows.columns, F.col("n") > 0), rows)
+    assert database.query("SELECT * FROM titles").columns == rows.columns
+
+
+def test_another_tool_s_table_is_read_in_even_parts_though_one_id_fills_it(spark, database):
+    rows = table_of(spark, [(None, None), *((-7, 3000 * n) for n in range(300))], ID="bigint", REVENUE="int")
+    rows.write.jdbc(database.url, "foreign_films")
+    read = database.read("foreign_films", ["id", "revenue"], F.lit(True))
+    assert_rows(read, rows)
+    assert max(count for _, count in read.groupBy(F.spark_partition_id()).count().collect()) < 150
 
 
 def test_the_database_applies_the_condition_for_several_readers(spark, database):
