@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from reelworks.scratch import is_one_process
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,5 +24,11 @@ DEFAULTS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session as it is, or a new one. Without ``master``, ``spark-submit`` says where."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("reelworks").config(map={**DEFAULTS, **(settings or {})})
-    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_one_process(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # Spark never merges the partitions of a stream's state, and would open 200 stores on one machine.
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -33,7 +33,7 @@ class FileIngest(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse.spark, warehouse.path("streams/file_ingest"))
         self.films = warehouse.films
-        self.chunks = self._table("chunks", {**DELIVERY, **PARSED})
+        self.chunks = self._table("chunks", {**DELIVERY, **PARSED}, timeline="partition_month")
         self.deliveries = self._table("deliveries", {**DELIVERY, **TOTALS}, adding_up(*DELIVERY))
 
     def prepare(self, chunks: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ class FileIngest(StreamJob):
             files.touch(self.spark, appended)
             self.films.append(_current_rows(in_months(arrived, months["grown"]), changes))
         if months["replaced"]:
-            chunks = in_months(self.chunks.read(batch_id + 1), months["replaced"])
+            chunks = self.chunks.on_dates(months["replaced"], batch_id + 1)
             self.films.replace_months(_current_rows(chunks, changes))
         self.films.clear_months(months["cleared"])
 

@@ -24,7 +24,7 @@ SPELL: Schema = {
     "responses": "bigint",
     "wait_seconds": "bigint",
 }
-FILM_MINUTE: Schema = {"minute": "bigint", "movie_id": "bigint", **SPELL}
+FILM_MINUTE: Schema = {"day": "date", "minute": "bigint", "movie_id": "bigint", **SPELL}
 EPISODE: Schema = {"minute": "bigint", **SPELL, "nb_films": "bigint", "absorbed": "boolean"}
 
 
@@ -61,16 +61,16 @@ class RequestHealth(StreamJob):
 class ThrottleEpisodes(StreamJob):
     """Spells of rate limiting: answers with status 429, each within a minute of the one before.
 
-    Answers are summarised per clock minute and film. A batch redoes only the stretch of time that it
-    touches; an episode that a late answer has joined to an earlier one is marked as absorbed.
+    Answers are summarised per clock minute and film. A batch redoes only the episodes next to the minutes
+    that it brings; one that a late answer has joined to an earlier one is marked as absorbed.
     """
 
     inputs = ("detail_responses",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.film_minutes = self._table("film_minutes", FILM_MINUTE, timeline="minute")
-        self.episodes = self._table("episodes", EPISODE, latest_wins("started_at"), timeline="minute")
+        self.film_minutes = self._table("film_minutes", FILM_MINUTE, timeline="day")
+        self.episodes = self._table("episodes", EPISODE, latest_wins("started_at"))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         throttled = responses.where(is_throttled(F.col("status")))
@@ -83,7 +83,7 @@ class ThrottleEpisodes(StreamJob):
             F.count("*").alias("responses"),
             F.sum("wait").alias("wait_seconds"),
         )
-        arrived = self.film_minutes.write(summaries, batch_id)
+        arrived = self.film_minutes.write(_with_day(summaries), batch_id)
         self.episodes.write(self._revised(arrived, batch_id) if batch_id > 0 else _episodes(arrived), batch_id)
 
     def result(self) -> DataFrame:
@@ -91,13 +91,15 @@ class ThrottleEpisodes(StreamJob):
         return episodes.select("started_at", "ended_at", "responses", "nb_films", "wait_seconds")
 
     def _revised(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """What changes in the stretch that spans the arrivals and the stored episodes they may touch."""
-        minute, last_minute = F.col("minute"), _minute("ended_at")
-        first, last = map(F.lit, arrived.agg(F.min(minute), F.max(minute)).first())
-        near = ~F.col("absorbed") & (last_minute + 1 >= first) & (minute - 1 <= last)
-        stored = materialize(self.episodes.read(batch_id).where(near))
-        stretch = stored.agg(F.least(F.min(minute), first), F.greatest(F.max(last_minute), last)).first()
-        redone = materialize(_episodes(self.film_minutes.read(batch_id + 1).where(minute.between(*stretch))))
+        """What changes among the arrivals and the stored episodes that they may touch."""
+        minute, last_minute, minutes = F.col("minute"), _minute("ended_at"), arrived.select("minute").distinct()
+        # An episode only ever grows, so none of its later versions can end earlier.
+        reaches = last_minute + 1 >= F.lit(minutes.agg(F.min(minute)).first()[0])
+        recent = self.episodes.read(batch_id, lambda rows: rows.where(reaches)).where(~F.col("absorbed"))
+        near = recent.withColumn("near", F.explode(F.sequence(minute - 1, last_minute + 1)))
+        stored = materialize(near.join(minutes.toDF("near"), "near", "semi").drop("near").distinct())
+        wanted = stored.select(F.explode(F.sequence(minute, last_minute)).alias("minute")).union(minutes)
+        redone = materialize(_episodes(self.film_minutes.lookup(_with_day(wanted), batch_id + 1)))
         absorbed = stored.join(redone, "started_at", "anti").withColumn("absorbed", F.lit(True))
         return redone.join(stored, ["started_at", "responses"], "anti").unionByName(absorbed)
 
@@ -108,6 +110,10 @@ def _minute(time: str) -> Column:
     return (days * 24 + F.hour(time)) * 60 + F.minute(time)
 
 
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.date_from_unix_date(F.floor(F.col("minute") / (24 * 60)).cast("int")))
+
+
 def _episodes(film_minutes: DataFrame) -> DataFrame:
     """A clock minute lies within one episode, and only the minute before it can lead into it."""
     spans = film_minutes.groupBy("minute").agg(

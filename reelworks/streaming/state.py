@@ -6,9 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.functions.stats import varies
-from reelworks.scratch import is_one_process
-
+SALTS = 64
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,13 +22,9 @@ def state_defaults(spark: SparkSession) -> Iterator[None]:
 
     What the session sets itself is respected, and the session is left as it was.
     """
-    defaults = dict(STATE_ON_DISK)
-    if is_one_process(spark):
-        # Spark never merges the partitions of a state, and would open 200 stores on one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    added = [key for key in defaults if spark.conf.get(key, None) is None]
+    added = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, defaults[key])
+        spark.conf.set(key, STATE_ON_DISK[key])
     try:
         yield
     finally:
@@ -41,11 +35,11 @@ def state_defaults(spark: SparkSession) -> Iterator[None]:
 def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct key of a stream in update mode, once: in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a key to one task, whereas an aggregation merges the
-    copies before it shuffles. A key is new if it has been seen at only one batch's time.
+    Dropping duplicates at once would send every copy of a key to one task. So a key's copies are first
+    spread over up to ``SALTS`` tasks, and only the first that each of those sees goes on.
     """
-    seen = rows.select(*keys, F.current_timestamp().alias("batch_time"))
-    return seen.groupBy(*keys).agg(varies("batch_time").alias("known")).where(~F.col("known")).select(*keys)
+    salted = rows.select(*keys, (F.spark_partition_id() % SALTS).alias("_salt"))
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()
 
 
 def with_first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,20 +5,23 @@ after a stop, it therefore writes the same rows again: nothing is lost or double
 writes no more than it changes, where rewriting partitions would cost the whole table each time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
+from math import ceil, log
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.joins import Lookup, join_lookup
 from reelworks.schemas import Schema, ddl
-from reelworks.scratch import materialize
 from reelworks.sources import files
 from reelworks.sources.tables import no_rows
 
 # Whenever this many folders span equally many batches, they are compacted into one.
 FAN_IN = 16
+MAX_BATCHES = 10**9
+PERIOD = "calendar_month"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -47,7 +50,8 @@ class StreamTable:
 
     The merge makes one row per key of several batches' rows, when they are read or compacted. Folders
     are named after the batches they span; those inside an earlier batch's longer span may be expired.
-    Rows lie in the order of the ``timeline`` column, if any, so that Parquet can skip most of the history.
+    A table with a ``timeline``, a date column, has a subfolder per calendar month with its rows in order of
+    date. A batch then opens only the months that it touches, however far they lie apart.
     """
 
     spark: SparkSession
@@ -65,41 +69,53 @@ class StreamTable:
             self._store(self._read(parts), newest)
         return self._read([own])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a batch."""
-        return self._read(_spans(self._finished_batches() if before is None else before))
+    def read(self, before: int | None = None, narrow: Step = lambda rows: rows) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` a batch. ``narrow`` picks rows ahead of the merge."""
+        return self._read(_spans(self._finished_batches() if before is None else before), narrow)
+
+    def on_dates(self, dates: Collection[date], before: int) -> DataFrame:
+        """The rows with those values of the timeline."""
+        return self.read(before, lambda rows: rows.where(self._is_on(dates)))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in the timeline and other columns that never change."""
-        keys = materialize(wanted.distinct())
-        count, first, last = keys.agg(F.count("*"), F.min(self.timeline), F.max(self.timeline)).first()
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            near = rows.where(F.col(self.timeline).between(F.lit(first), F.lit(last)))
-            return join_lookup(near, Lookup.counted(keys, count), keys.columns, "semi")
+        keys = Lookup.of(wanted.distinct())
+        is_near = self._is_on([day for (day,) in keys.rows.select(self.timeline).distinct().collect()])
+        return self.read(before, lambda rows: join_lookup(rows.where(is_near), keys, wanted.columns, "semi"))
 
-        return self._read(_spans(before), narrow)
+    def _is_on(self, dates: Collection[date]) -> Column:
+        return F.col(PERIOD).isin({day.replace(day=1) for day in dates}) & F.col(self.timeline).isin(set(dates))
 
     def _read(self, spans: Sequence[range], narrow: Step = lambda rows: rows) -> DataFrame:
         if not spans:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl({**self.schema, "_batch": "bigint"}))
-        rows = narrow(reader.parquet(*map(self._folder, spans)))
+        reader = self.spark.read.schema(ddl({**self.schema, "_batch": "bigint", PERIOD: "date"}))
+        stored = reader.option("basePath", self.path).parquet(*map(self._folder, spans))
+        rows = narrow(stored).select(*self.schema, "_batch")
         return (self.merge(rows) if self.merge and len(spans) > 1 else rows).select(*self.schema)
 
     def _store(self, rows: DataFrame, span: range) -> None:
-        ordered = rows.sortWithinPartitions(self.timeline) if self.timeline else rows
-        stamped = ordered.select(*self.schema, F.lit(span[-1]).cast("bigint").alias("_batch"))
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        stamped = rows.select(*self.schema, F.lit(span[-1]).cast("bigint").alias("_batch"))
+        if self.timeline:
+            dated = stamped.withColumn(PERIOD, F.trunc(self.timeline, "month"))
+            writer = dated.sortWithinPartitions(PERIOD, self.timeline).write.partitionBy(PERIOD)
+        else:
+            writer = stamped.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(span), mode="overwrite")
 
     def _finished_batches(self) -> int:
-        names = (marker.split("/")[-2] for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"))
-        spans = (range(int(first), int(last) + 1) for first, last in (name.split("-") for name in names))
-        return max((span.stop for span in spans if span == _spans(span.stop)[0]), default=0)
+        """Found by probing for the longest spans first, so that the history is never listed."""
+        batches, length = 0, FAN_IN ** ceil(log(MAX_BATCHES, FAN_IN))
+        while length := length // FAN_IN:
+            for _ in range(FAN_IN - 1):
+                if not files.exists(self.spark, f"{self._folder(range(batches, batches + length))}/_SUCCESS"):
+                    break
+                batches += length
+        return batches
 
     def _folder(self, span: range) -> str:
-        return f"{self.path}/{span[0]:09}-{span[-1]:09}"
+        return f"{self.path}/span={span[0]:09}-{span[-1]:09}"
 
 
 def _spans(batches: int) -> list[range]:

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from reelworks.catalogue import sql as catalogue_sql
 from reelworks.months import file_name
+from reelworks.plans.extract import extract_months
 from reelworks.sources import snapshot
-from reelworks.sources.landing import Inbox
+from reelworks.sources.landing import LandingFolder
+from reelworks.sources.service import RecordedService
 from reelworks.sources.snapshot import AS_OF, Snapshot
 from reelworks.streaming import sql, state, tables
 from reelworks.streaming.corrections import CurrentRevenues
 from reelworks.streaming.films import GenreYearReport, RevenueQueue, TitleReport
 from reelworks.streaming.ingest import FileIngest
 from reelworks.streaming.job import StreamJob
+from reelworks.streaming.landed import LandedMonths
 from reelworks.streaming.listings import EnrichmentLag, ListingProgress
 from reelworks.streaming.requests import RequestHealth, ThrottleEpisodes
 from reelworks.streaming.tables import StreamTable, adding_up, latest_wins
@@ -158,10 +161,45 @@ def test_files_dropped_into_a_folder_are_loaded_however_old_they_are(spark, ware
         dropped = inbox / file_name(month)
         dropped.write_text(json.dumps([record(month.month)], indent=2))
         os.utime(dropped, (modified, modified))
-        films = FileIngest(warehouse).catch_up(Inbox(spark, str(inbox)).arrivals())
+        landing = LandingFolder(spark, str(inbox))
+        films = LandedMonths(warehouse, landing, service=None).catch_up(landing.arrivals())
     assert_rows(films.select("partition_month", "id"), [(NOVEMBER, 11), (DECEMBER, 12)])
 
 
+def test_a_month_that_lands_again_while_the_watcher_is_down_is_loaded_as_it_now_stands(warehouse, snapshot_of):
+    def landed(*film_ids: int) -> LandedMonths:
+        pages = [page(1, 1, [record(film_id)], listing=film_id) for film_id in film_ids]
+        extract_months(warehouse, RecordedService(snapshot_of(discover_pages=pages)), [DECEMBER])
+        return LandedMonths(warehouse, warehouse.landing, service=None)
+
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        crashing(landed(1, 2)).catch_up(warehouse.landing.arrivals())
+    assert_rows(landed(2, 3).catch_up(warehouse.landing.arrivals()).select("id"), [(2,), (3,)])
+
+
+@pytest.mark.parametrize("kind", [FileIngest, ListingProgress, ThrottleEpisodes, EnrichmentLag])
+def test_a_row_that_is_seventy_days_late_opens_no_month_in_between(spark, warehouse, deliver, kind):
+    def arrivals(*days: int) -> list[list[dict]]:
+        times = [(day, time, time.date().replace(day=1)) for day in days for time in [at(days=day)]]
+        rows = {
+            "landing_chunks": [chunk([record(day)], month, time) for day, time, month in times],
+            "discover_pages": [page(1, 1, [record(day)], month, day, fetched_at=time) for day, time, month in times],
+            "detail_responses": [answer(day, 1, status, fetched_at=time) for day, time, _ in times for status in (200, 429)],
+        }
+        return [rows[table] for table in kind.inputs]
+
+    job = kind(warehouse) if kind is FileIngest else kind(spark, warehouse.path("job"))
+    deliver(job, *arrivals(5, 40, 70))
+    february = {part: part.read_bytes() for part in data_files(job.folder) if f"{tables.PERIOD}=2026-02-01" in part.parts}
+    assert february
+    for part in february:
+        part.write_text("made-up damage, which fails any read")
+    deliver(job, *arrivals(6, 76))
+    for part, content in february.items():
+        part.write_bytes(content)
+    assert job.result().count() == (3 if kind is FileIngest else 5)
+
+
 @pytest.mark.parametrize(
     ("merge", "before_four", "in_the_end"),
     [
@@ -185,7 +223,7 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = StreamTable(spark, str(tmp_path), {"id": "bigint"})
     table.write(spark.range(1), 0)
     unfinished = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(str(tmp_path / "000000001-000000001"))
+    unfinished.parquet(str(tmp_path / "span=000000001-000000001"))
     assert_rows(table.read(), [(0,)])
 
 
