@@ -9,7 +9,7 @@ from reelworks.catalogue.genres import latest_genre_list
 from reelworks.catalogue.grains import Catalogue
 from reelworks.plans.enrich import pending_outcomes
 from reelworks.plans.load import stage_files
-from reelworks.quality import deliveries, films, genres, identity, revenue
+from reelworks.quality import deliveries, drift, films, genres, identity, revenue
 from reelworks.sources.service import RecordedService
 from reelworks.sources.snapshot import FIRST_MONTH, LAST_MONTH, Snapshot
 from reelworks.sources.tables import in_months
@@ -42,6 +42,11 @@ def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.scratch(spark).replace("quarantine", found).drop("content")
 
 
+def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields and JSON types each delivery holds, since when, and which of them a load silently drops."""
+    return drift.schema_drift(Snapshot(spark, folder).read("landing_chunks"))
+
+
 def month_calendar(
     spark: SparkSession, folder: str, first: date = FIRST_MONTH, last: date = LAST_MONTH
 ) -> DataFrame:
