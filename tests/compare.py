@@ -44,10 +44,10 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> None:
     """The same columns, in the same order, and the same rows as the statement gives."""
     expected = run_sql(folder, statement)
-    assert result.columns == expected.column_names, f"{result.columns} != {expected.column_names}"
+    assert result.schema.names == expected.column_names, f"{result.schema.names} != {expected.column_names}"
     assert_rows(result, expected)
 
 

@@ -1,7 +1,9 @@
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import count
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,7 @@ from reelworks.sources.snapshot import Snapshot
 from reelworks.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.lifelike import lifelike_films
+from tests.plain import Tables
 from tests.rows import GENRES, write_snapshot
 
 
@@ -33,7 +36,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder of sample snapshots", False)
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +45,18 @@ def awkward(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def awkward_result(spark, awkward) -> Callable[[Callable], pa.Table]:
+    """A query's rows on the awkward snapshot. It runs once, however many tests look at them."""
+    return cache(lambda query: query(spark, awkward).toArrow())
+
+
+@pytest.fixture(scope="session")
+def plain_tables(awkward) -> Tables:
+    """The awkward snapshot as lists of rows."""
+    return Tables(awkward)
+
+
 @pytest.fixture(scope="session")
 def sample(data_dir) -> str:
     """The largest sample snapshot."""

@@ -19,6 +19,9 @@ from tests.compare import assert_matches_sql
 STATEMENTS = {
     plans.monthly_run: plans_sql.GENRE_YEARS_AFTER_RUN,
     plans.monthly_run_resumed: plans_sql.TITLES_AFTER_RUN,
+    plans.file_triggered_run: plans_sql.TITLES_AFTER_POLL,
+    plans.month_swap_recovery: plans_sql.LOADED_ENRICHED_AND_CORRECTED_FILMS,
+    plans.report_as_known_at: plans_sql.GENRE_YEARS_AS_KNOWN,
     plans.backfill_months: plans_sql.BACKFILLED_FILMS,
     plans.extract_months: plans_sql.EXTRACTED_RECORDS,
     plans.refresh_genres: plans_sql.REFRESHED_GENRES,
@@ -80,6 +83,7 @@ STATEMENTS = {
     insights.revenue_concentration: insights_sql.REVENUE_CONCENTRATION,
     insights.revenue_outliers: insights_sql.REVENUE_OUTLIERS,
     streaming.file_ingest: streaming_sql.INGESTED_FILMS,
+    streaming.extracted_months: plans_sql.EXTRACTED_AND_ENRICHED_FILMS,
     streaming.genre_year_statistics: catalogue_sql.GENRE_YEAR_REPORT,
     streaming.title_report: catalogue_sql.TITLE_REPORT,
     streaming.pending_ids: catalogue_sql.FILMS_TO_FETCH,
@@ -118,6 +122,7 @@ SCALE_DEPENDENT = [
     plans.apply_revenue_batches,
     plans.incremental_report_refresh,
     plans.revenue_history,
+    plans.report_as_known_at,
     dashboard.filter_options,
     dashboard.title_listing,
     dashboard.view_title_slices,
@@ -139,8 +144,8 @@ def name_of(query) -> str:
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_on_awkward_rows(spark, awkward, query):
-    assert_matches_sql(query(spark, awkward), awkward, STATEMENTS[query])
+def test_on_awkward_rows(awkward_result, awkward, query):
+    assert_matches_sql(awkward_result(query), awkward, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", SCALE_DEPENDENT, ids=name_of)
