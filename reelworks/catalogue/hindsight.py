@@ -24,4 +24,5 @@ def reports_known_at(films: DataFrame, genres: DataFrame, batches: DataFrame, ti
     figures = Lookup.of(prevailing_figures(sent, "known_at"))
     corrected = update_from(ended, figures, ["known_at", "partition_month", "id"], "revenue")
     rows = cleaning.genre_rows(corrected, genres, cleaning.first_year(min(times, default=datetime.max)), "known_at")
-    return genre_year_report(rows.where(F.col("release_year") >= F.year(known_at) - cleaning.TRAILING_YEARS), "known_at")
+    is_recent = F.col("release_year") >= F.year(known_at) - cleaning.TRAILING_YEARS
+    return genre_year_report(rows.where(is_recent), "known_at")

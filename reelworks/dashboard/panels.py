@@ -16,9 +16,10 @@ RANKED = ("revenue", "popularity")
 
 def key_figures(titles: DataFrame, *by: str) -> DataFrame:
     """Films, means and the correlation over the titles; no row without titles."""
-    means = {"avg_revenue": "revenue", "avg_popularity": "popularity", "avg_vote": "vote_average"}
-    figures = with_film_counts(titles, by, *(F.avg(measure).alias(name) for name, measure in means.items()), _correlation())
-    return figures.where(F.col("avg_revenue").isNotNull()).select(*by, "nb_films", *means, "correlation")
+    measures = {"avg_revenue": "revenue", "avg_popularity": "popularity", "avg_vote": "vote_average"}
+    means = (F.avg(measure).alias(name) for name, measure in measures.items())
+    figures = with_film_counts(titles, by, *means, _correlation())
+    return figures.where(F.col("avg_revenue").isNotNull()).select(*by, "nb_films", *measures, "correlation")
 
 
 def headline(titles: DataFrame) -> DataFrame:

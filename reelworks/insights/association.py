@@ -55,8 +55,8 @@ def influential_titles(genre_titles: DataFrame, count: int = INFLUENTIAL_TITLES)
         for name, share in {"sxx": dx * dx, "syy": dy * dy, "sxy": dx * dy}.items()
     )
     dominates = (sxx < LEAST_PRECISE_SHARE * F.col("sxx")) | (syy < LEAST_PRECISE_SHARE * F.col("syy"))
-    shown = [*rows.columns, "correlation"]
-    subtracted = titles.where(~dominates).select(*shown, correlation_from_sums(sxy, sxx, syy).alias("correlation_without"))
+    shown, without = [*rows.columns, "correlation"], correlation_from_sums(sxy, sxx, syy)
+    subtracted = titles.where(~dominates).select(*shown, without.alias("correlation_without"))
 
     dominant = Lookup.of(titles.where(dominates).select("genre_name", F.struct(*shown).alias("left_out")))
     is_other = F.struct(*TITLE_KEY) != F.struct(*(f"left_out.{name}" for name in TITLE_KEY))

@@ -60,14 +60,16 @@ def _weighted_sums(centred: DataFrame) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            names, (draws, x, y) = batch["genre_name"].dictionary_encode(), (part.to_numpy() for part in batch.columns[1:])
+            names = batch["genre_name"].dictionary_encode()
+            draws, x, y = (batch[column].to_numpy() for column in ("draw", "x", "y"))
             terms = np.array([np.ones_like(x), x, y, x * x, y * y, x * y])
             for number, name in enumerate(names.dictionary.to_pylist()):
                 own = np.flatnonzero(names.indices.to_numpy() == number)
                 for block in np.split(own, range(TITLES_PER_BLOCK, len(own), TITLES_PER_BLOCK)):
-                    sums = np.einsum("st,tr", terms[:, block], weights(draws[block].view(np.uint64)))
+                    sums = np.einsum("st,tr->sr", terms[:, block], weights(draws[block].view(np.uint64)))
                     totals[name] = totals.get(name, 0) + sums
         for name, sums in totals.items():
-            yield pa.record_batch([[name] * RESAMPLES, np.arange(RESAMPLES), *sums.T], ["genre_name", "resample", *SUMS])
+            keys = {"genre_name": [name] * RESAMPLES, "resample": np.arange(RESAMPLES)}
+            yield pa.record_batch(keys | dict(zip(SUMS, sums)))
 
     return centred.mapInArrow(add_up, f"genre_name string, resample bigint, {' double, '.join(SUMS)} double")

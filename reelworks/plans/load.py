@@ -89,7 +89,9 @@ def load_month(warehouse: Warehouse, chunks: DataFrame, month: date | str) -> No
     load_months(warehouse, chunks, [month_key(month)]).raise_if_refused()
 
 
-def poll_latest_file(warehouse: Warehouse, chunks: DataFrame, run: Callable[[Poll, Staged], None] | None = None) -> Poll:
+def poll_latest_file(
+    warehouse: Warehouse, chunks: DataFrame, run: Callable[[Poll, Staged], None] | None = None
+) -> Poll:
     """Load the month of the greatest file name, or hand it to ``run``, unless that name was the last one taken.
 
     The cursor moves only afterwards, so a damaged file or a failed run is tried again at the next poll.

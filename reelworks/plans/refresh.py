@@ -49,7 +49,8 @@ def apply_corrections(warehouse: Warehouse, batches: DataFrame, as_of: date) ->
 def store_refreshable_report(warehouse: Warehouse, catalogue: Catalogue) -> None:
     """Store the genre and year report together with the tables from which it can be refreshed."""
     rows, members = catalogue.genre_rows("partition_month"), _members(warehouse)
-    warehouse.replace(GENRE_YEAR_TABLE, summaries.as_report(warehouse.replace(SUMMARY_TABLE, summaries.summarise(rows))))
+    stored = warehouse.replace(SUMMARY_TABLE, summaries.summarise(rows))
+    warehouse.replace(GENRE_YEAR_TABLE, summaries.as_report(stored))
     warehouse.replace(CELL_TABLE, _cells(rows))
     members.replace_months(_distinct_members(rows), clearing=members.months())
 
@@ -104,7 +105,8 @@ def _films_gained(rows: DataFrame, other_months: DataFrame) -> DataFrame:
     counted, counts = ((F.count_if(F.col(revenue) > 0) > 0).cast("int") for revenue in REVENUES)
     turned = Lookup.of(rows.dropna(subset="id").groupBy(*film).agg((counts - counted).alias("gain")).where("gain != 0"))
     held_elsewhere = join_lookup(other_months, turned, film, "semi", null_safe=True)
-    return join_null_safe(turned.rows, held_elsewhere, film, "anti").groupBy(*GENRE_YEAR).agg(F.sum("gain").alias("nb_films"))
+    deciding = join_null_safe(turned.rows, held_elsewhere, film, "anti")
+    return deciding.groupBy(*GENRE_YEAR).agg(F.sum("gain").alias("nb_films"))
 
 
 def _seal(warehouse: Warehouse, catalogue: Catalogue) -> str:

@@ -60,8 +60,10 @@ class Database:
         quote = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
         fields = self.spark.read.jdbc(self.url, table, properties=self._reading).schema
         integers = [quote(field.name) for field in fields if isinstance(field.dataType, IntegralType)]
+        if not integers:
+            return ["1 = 1"]
         total = " + ".join(f"COALESCE(ABS(MOD({name}, {SPREADING_PRIME})), 0)" for name in integers)
-        return [f"MOD({total}, {self.connections}) = {part}" for part in range(self.connections)] if total else ["1 = 1"]
+        return [f"MOD({total}, {self.connections}) = {part}" for part in range(self.connections)]
 
     def read_in_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
         """Read a table with one task for each of the SQL conditions, of which each row meets exactly one."""

@@ -43,7 +43,6 @@ class LandingFolder:
 
     def chunks(self) -> DataFrame:
         """The chunks of the files that lie there now."""
-        Exchanges(self.spark, self.path).finish()
         chunks = no_rows(self.spark, CHUNK)
         for are_folders in (True, False):
             if paths := files.matching(self.spark, self._pattern, are_folders):

@@ -49,7 +49,8 @@ def extracted_months(
     for is_recent in (True, False):
         extract_months(warehouse, service, [month for month in months if (month >= first_wave) == is_recent])
         films = LandedMonths(warehouse, warehouse.landing, service, as_of).catch_up(warehouse.landing.arrivals())
-    return films.select(landing_name(F.col("partition_month")).alias("file_name"), *FIELDS, "partition_month", "revenue")
+    month = F.col("partition_month")
+    return films.select(landing_name(month).alias("file_name"), *FIELDS, month, "revenue")
 
 
 def genre_year_statistics(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

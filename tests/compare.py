@@ -9,15 +9,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelworks.schemas import TABLES
-
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a statement over the snapshot in ``folder``."""
     with duckdb.connect() as db:
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
-            db.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            db.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return db.sql(statement).to_arrow_table()
 
 

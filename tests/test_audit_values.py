@@ -90,7 +90,8 @@ def calendar(tables):
 def differences(tables):
     def content(rows: list[dict]) -> set:
         others = ["title", "popularity", "vote_average", "vote_count"]
-        return {(str(row.get("release_date") or ""), *map(row.get, others), *(row.get("genre_ids") or [])) for row in rows}
+        days = [str(row.get("release_date") or "") for row in rows]
+        return {(day, *map(row.get, others), *(row.get("genre_ids") or [])) for day, row in zip(days, rows)}
 
     for month, chunks in tables.latest_deliveries.items():
         if all(one.records is not None and not any(map(fault, one.records)) for one in chunks):
@@ -131,7 +132,8 @@ def profile(tables):
     for month, films in grouped(tables.movie, "partition_month").items():
         for column in vars(films[0]).keys() - {"partition_month"}:
             own = values(films, column)
-            yield month, column, len(films), len(films) - len(own), own.count("") + own.count([]), distinct(films, column)
+            empty = own.count("") + own.count([])
+            yield month, column, len(films), len(films) - len(own), empty, distinct(films, column)
 
 
 @states(queries.repeated_film_conflicts)
@@ -139,7 +141,8 @@ def conflicts(tables):
     for film_id, rows in grouped(tables.movie, "id").items():
         if film_id is not None and len(rows) > 1:
             years = len({day.year for day in values(rows, "release_date")})
-            variety, copies = (distinct(rows, "title"), years, distinct(rows, "revenue")), len(rows) - len({*map(repr, rows)})
+            variety = distinct(rows, "title"), years, distinct(rows, "revenue")
+            copies = len(rows) - len(set(map(repr, rows)))
             yield film_id, len(rows), copies, distinct(rows, "partition_month"), *variety, max(variety) > 1
 
 
@@ -156,7 +159,8 @@ def unknown_ids(tables):
 def popularity_changes(tables):
     for film_id, rows in grouped((film for film in tables.movie if film.id is not None), "id").items():
         for (earlier, old), (month, new) in pairwise(sorted(grouped(rows, "partition_month").items())):
-            (before, now), votes = ([greatest(own, name) for own in (old, new)] for name in ("popularity", "vote_count"))
+            before, now = greatest(old, "popularity"), greatest(new, "popularity")
+            votes = greatest(old, "vote_count"), greatest(new, "vote_count")
             ratio = now / before if now is not None and (before or 0) > 0 else None
             yield film_id, month, earlier, now, before, ratio, None if None in votes else votes[1] - votes[0]
 
@@ -206,7 +210,8 @@ def refresh_impact(tables):
         if old != new:
             change = "added" if not old[0] else "changed" if new[0] else "removed"
             rows = [film for film in tables.movie if genre_id in (film.genre_ids or [])]
-            yield genre_id, *(old if old[0] else (0, None)), *(new if new[0] else (0, None)), change, len(rows), distinct(rows)
+            old, new = (side if side[0] else (0, None) for side in (old, new))
+            yield genre_id, *old, *new, change, len(rows), distinct(rows)
 
 
 @states(queries.retry_policy_sweep)
@@ -228,7 +233,8 @@ def corrections(tables):
         ragged = sum(len(batch.movie_ids or []) != len(batch.revenues or []) for batch in batches)
         matched = [(greatest(rows, "revenue"), new) for one, new in figures.items() if (rows := stored[month, one])]
         moves = [(max(old or 0, 0), max(new or 0, 0)) for old, new in matched]
-        effects = len(figures) - len(moves), sum(old > new == 0 for old, new in moves), sum(new - old for old, new in moves)
+        erased = sum(old > new == 0 for old, new in moves)
+        effects = len(figures) - len(moves), erased, sum(new - old for old, new in moves)
         yield month, len(batches), len(sent) - len(batches), ragged, len(figures), *effects
 
 
@@ -238,7 +244,8 @@ def coverage(tables):
     for key, rows in grouped(identified, "genre_name", "release_year").items():
         groups = grouped(rows, "id").values()
         films = [Row(popularity=greatest(own, "popularity"), revenue=greatest(own, "revenue")) for own in groups]
-        reporting, pending = grouped(films, lambda film: (film.revenue or 0) > 0), len(films) - len(values(films, "revenue"))
+        reporting = grouped(films, lambda film: (film.revenue or 0) > 0)
+        pending = sum(film.revenue is None for film in films)
         yield *key, len(films), len(reporting[True]), pending, *(mean(reporting[does], "popularity") for does in (1, 0))
 
 
@@ -249,8 +256,9 @@ def current_films(tables):
 
     for film_id, rows in grouped((film for film in tables.movie if film.id is not None), "id").items():
         last, months = max(rows, key=recency), values(rows, "partition_month")
-        revenue = max(((row.partition_month, row.revenue) for row in rows if (row.revenue or 0) > 0), default=[None])[-1]
-        yield film_id, last.title, last.release_date, last.popularity, last.vote_count, revenue, min(months), max(months)
+        reported = [(row.partition_month, row.revenue) for row in rows if (row.revenue or 0) > 0]
+        history = max(reported)[1] if reported else None, min(months), max(months)
+        yield film_id, last.title, last.release_date, last.popularity, last.vote_count, *history
 
 
 @pytest.mark.parametrize("query", EXPECTED)

@@ -105,8 +105,8 @@ def leaders(tables):
 
 @states(queries.genre_combinations)
 def genre_sets(tables):
-    sets = {own for one in tables.titles for size in range(2, len(one.names) + 1) for own in combinations(one.names, size)}
-    for names in sets:
+    lists = values(tables.titles, "names")
+    for names in {subset for one in lists for size in range(2, len(one) + 1) for subset in combinations(one, size)}:
         own = [title for title in tables.titles if set(names) <= set(title.names)]
         if len(own) >= max(2, len(tables.titles) / 500):
             yield list(names), len(own), mean(own, "revenue"), mean(own, "popularity"), correlation(own)
@@ -129,7 +129,8 @@ def outliers(tables):
         median = statistics.median_low(ratios)
         for title, ratio in zip(titles, ratios):
             if not 0.05 <= round(ratio / median, 9) <= 20:
-                yield name, title.id, title.title, title.release_year, ratio, median, "high" if ratio > median else "low"
+                direction = "high" if ratio > median else "low"
+                yield name, title.id, title.title, title.release_year, ratio, median, direction
 
 
 @pytest.mark.parametrize("query", EXPECTED)

@@ -93,7 +93,7 @@ def test_records_land_in_the_source_s_own_spelling_and_only_from_an_array(wareho
 
 
 def test_a_genre_id_or_name_of_another_type_is_not_coerced(warehouse, service_of):
-    entries = [{"id": 28.7, "name": "a"}, {"id": True, "name": 5}, {"id": "12", "name": "c"}, {"id": 2**31, "name": "d"}]
+    entries = [{"id": genre_id, "name": name} for genre_id, name in [(28.7, "a"), (True, 5), ("12", "c"), (2**31, "d")]]
     assert extract.refresh_genres(warehouse, service_of(genre_responses=[response({"genres": entries})]))
     assert_rows(warehouse.read("genres"), [(None, "a"), (None, None), (None, "c"), (None, "d")])
 
@@ -353,8 +353,9 @@ def test_a_run_that_stops_after_every_step_repeats_none(stocked, december):
 
 def test_a_run_that_dies_while_the_month_is_swapped_goes_on_from_there(spark, stocked, december):
     monthly.run_month(stocked, december, DECEMBER, AS_OF, "run", stop_after="load")
+    crashing = Warehouse(spark, stocked.root, midway=Mock(side_effect=drill.Crash))
     with pytest.raises(drill.Crash):
-        monthly.run_month(Warehouse(spark, stocked.root, Mock(side_effect=drill.Crash)), december, DECEMBER, AS_OF, "run")
+        monthly.run_month(crashing, december, DECEMBER, AS_OF, "run")
     assert monthly.run_month(Warehouse(spark, stocked.root), december, DECEMBER, AS_OF, "run") == ["enrich", "reports"]
     assert_december_is_done(stocked)
 

@@ -92,7 +92,7 @@ def test_words_stay_apart_however_many_there_are(spark):
     def synopsis(numbers) -> str:
         return " ".join(f"w{number}" for number in numbers)
 
-    films = [film(1 + n, overview=synopsis(range(n, 100_000, 2)), genre_ids=[genre]) for n, genre in enumerate((28, 18))]
+    films = [film(1 + n, overview=synopsis(range(n, 100_000, 2)), genre_ids=[(28, 18)[n]]) for n in (0, 1)]
     films += [film(10 + n, overview=synopsis([n]), genre_ids=[]) for n in range(200)]
     suggestions = suggest_genres(frame(spark, "movie", films), frame(spark, "genres", GENRES))
     assert_rows(suggestions.where("id >= 10"), [(10 + n, "unlabelled", (28, 18)[n % 2]) for n in range(200)])

@@ -184,13 +184,13 @@ def test_a_row_that_is_seventy_days_late_opens_no_month_in_between(spark, wareho
         rows = {
             "landing_chunks": [chunk([record(day)], month, time) for day, time, month in times],
             "discover_pages": [page(1, 1, [record(day)], month, day, fetched_at=time) for day, time, month in times],
-            "detail_responses": [answer(day, 1, status, fetched_at=time) for day, time, _ in times for status in (200, 429)],
+            "detail_responses": [answer(day, 1, code, fetched_at=at(days=day)) for day in days for code in (200, 429)],
         }
         return [rows[table] for table in kind.inputs]
 
     job = kind(warehouse) if kind is FileIngest else kind(spark, warehouse.path("job"))
     deliver(job, *arrivals(5, 40, 70))
-    february = {part: part.read_bytes() for part in data_files(job.folder) if f"{tables.PERIOD}=2026-02-01" in part.parts}
+    february = {part: part.read_bytes() for part in data_files(job.folder) if part.parent.name.endswith("=2026-02-01")}
     assert february
     for part in february:
         part.write_text("made-up damage, which fails any read")
