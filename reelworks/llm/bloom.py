@@ -68,9 +68,8 @@ def filter_parts(hashes: Iterable[np.ndarray], segments: int) -> Batches:
 
 def seen_twice(parts: DataFrame, segments: int) -> BloomFilter:
     """Merge all tasks' filters on the executors, and fetch the one that holds every repeated hash."""
-    merged = parts.repartition("segment").sortWithinPartitions("segment").mapInArrow(_merge, "segment int, twice binary")
-    twice = BloomFilter.empty(segments)
-    for segment, cells in merged.collect():
+    by_segment, twice = parts.repartition("segment").sortWithinPartitions("segment"), BloomFilter.empty(segments)
+    for segment, cells in by_segment.mapInArrow(_merge, "segment int, twice binary").collect():
         twice.cells.reshape(segments, -1)[segment] = np.frombuffer(cells, np.uint64)
     return twice
 

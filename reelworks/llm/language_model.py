@@ -101,14 +101,7 @@ class LanguageModel:
         counts = stage(partial.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
         alphabet, total, distinct = _take_stock(counts, max_common)
         shared = spark.sparkContext.broadcast(alphabet)
-
-        masses = np.zeros(SYMBOLS)
-        masses[OWN_SYMBOLS : OWN_SYMBOLS + len(alphabet.boundaries) + 1] = SMOOTHING
-        symbol = of_texts(spark, lambda some: pa.array(shared.value.look_up(some)[0], pa.int32()), "int", F.col("token"))
-        by_symbol = counts.select(symbol.alias("symbol"), "count").groupBy("symbol")
-        for number, tokens, count in by_symbol.agg(F.count("*"), F.sum("count")).collect():
-            masses[number] += count + SMOOTHING * tokens
-        masses[END] = alphabet.counts[END] + SMOOTHING
+        masses = _masses(counts, shared)
 
         def spell(some: pa.Array) -> pa.Array:
             symbols, _, bounds = shared.value.spell(_words(some))
@@ -145,11 +138,12 @@ class LanguageModel:
                 columns = [rows["doc_id"], np.diff(bounds), *sums, pa.ListArray.from_arrays(rare.bounds, rare.values)]
                 yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "log_counts", "log_rest", "rare"])
 
-        sums = stage(map_slices(texts_of(docs), add_up, SUMS).withColumn("row", F.monotonically_increasing_id()), "scores")
+        sums = map_slices(texts_of(docs), add_up, SUMS)
+        sums = stage(sums.withColumn("row", F.monotonically_increasing_id()), "scores")
         known = join_salted(sums.select("row", F.explode("rare").alias("token")), self.counts, ["token"])
         # Every rare token is first taken as unknown; these are the corrections for those that are not.
         gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
-        joined = sums.select(*sums.columns[:5], "row", F.size("rare").alias("n_rare"))
+        joined = sums.withColumn("n_rare", F.size("rare")).drop("rare")
         joined = joined.join(known.groupBy("row").agg(F.count("*").alias("found"), gain), "row", "left")
         log_counts = F.col("log_counts") + F.col("n_rare") * log10(SMOOTHING) + F.coalesce("gain", F.lit(0.0))
         return joined.select(
@@ -172,6 +166,19 @@ def _count_tokens(slices: Batches) -> Batches:
         yield pa.record_batch({"token": pa.array([END_TOKEN], rows["text"].type), "count": [len(rows)]})
 
 
+def _masses(counts: DataFrame, alphabet: Broadcast) -> np.ndarray:
+    def symbols(tokens: pa.Array) -> pa.Array:
+        return pa.array(alphabet.value.look_up(tokens)[0], pa.int32())
+
+    masses = np.zeros(SYMBOLS)
+    masses[OWN_SYMBOLS : OWN_SYMBOLS + len(alphabet.value.boundaries) + 1] = SMOOTHING
+    spelt = counts.select(of_texts(counts.sparkSession, symbols, "int", F.col("token")).alias("symbol"), "count")
+    for symbol, tokens, count in spelt.groupBy("symbol").agg(F.count("*"), F.sum("count")).collect():
+        masses[symbol] += count + SMOOTHING * tokens
+    masses[END] = alphabet.value.counts[END] + SMOOTHING
+    return masses
+
+
 def _take_stock(counts: DataFrame, max_common: int) -> tuple[Alphabet, int, int]:
     """The alphabet, and the total and distinct tokens. A histogram of the counts tells which are common."""
     may_be_common = F.octet_length("token").between(1, MAX_COMMON_BYTES)

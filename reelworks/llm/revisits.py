@@ -71,7 +71,7 @@ def resolve_revisits(
     revisits = captures.where(~F.col("is_full")).select("row", *named, "headers").join(matches, "row", "left")
     # An unresolved revisit joins on its own row, which is no response's; a null key would gather them all.
     revisits = stage(revisits.withColumn("source", F.coalesce("source", "row")), "revisits")
-    responses = captures.where("is_full").select(F.col("row").alias("source"), F.col("headers").alias("stored"), "payload")
+    responses = captures.where("is_full").select("row", "headers", "payload").toDF("source", "stored", "payload")
     return join_salted(revisits, responses, ["source"], "left").select(
         *named,
         F.coalesce(outcome, F.lit("no_response")).alias("outcome"),
@@ -90,8 +90,8 @@ def _latest_earlier_responses(captures: DataFrame) -> DataFrame:
     )
     # At one instant revisits come first, so they see only responses that are strictly earlier.
     order = ["date", "is_full", "row"]
-    ordered = sliced(timeline, ["canonical_url", *order])
-    ordered = ordered.withColumn("response", F.when(F.col("is_full"), F.struct("date", "record_id", *VALIDATORS, "row")))
+    described = F.when(F.col("is_full"), F.struct("date", "record_id", *VALIDATORS, "row"))
+    ordered = sliced(timeline, ["canonical_url", *order]).withColumn("response", described)
     carried = ordered.groupBy(*run).agg(F.max(response).alias("response"))
     carried = carried.select(*run, F.max(response).over(earlier_slices(["canonical_url"])).alias("carried"))
     so_far = Window.partitionBy(*run).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

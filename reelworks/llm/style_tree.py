@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
-from reelworks.llm.dom import Page, Role, signed_hash
+from reelworks.llm.dom import Page, Role
 from reelworks.llm.tasks import Batches, map_slices, whole_text
 from reelworks.llm.urls import host_of
 from reelworks.operators.joins import Lookup, join_lookup, join_salted
@@ -101,7 +101,8 @@ def site_style_tree(trees: DataFrame, pruning: Pruning) -> DataFrame:
     pages, chars = F.col("pages"), F.col("chars")
     carried = [F.max("role").alias("role"), F.sum("link_chars").alias("link_chars")]
     styles = trees.select(F.inline("nodes")).groupBy("key", "style").agg(F.count("*").alias("pages"), *carried)
-    nodes = styles.groupBy("key").agg(F.sum(pages).alias("pages"), F.sum(pages * F.log(pages)).alias("sameness"), *carried)
+    sameness = F.sum(pages * F.log(pages)).alias("sameness")
+    nodes = styles.groupBy("key").agg(F.sum(pages).alias("pages"), sameness, *carried)
 
     blocks = trees.select(F.col("nodes.key").alias("keys"), F.inline("blocks"))
     features = blocks.groupBy(F.col("keys")[F.col("node")].alias("key"), "feature")
@@ -146,9 +147,9 @@ def _tree(_: dict, page: Page) -> tuple:
 
 def _prune_layouts(trees: DataFrame, style_tree: DataFrame, pruning: Pruning) -> DataFrame:
     """For each distinct ``layout``, whether each of its nodes ``keeps`` its text. One has a page's nodes at most."""
-    layouts = trees.select("layout", F.col("nodes.key").alias("keys"), F.col("nodes.parent").alias("parents")).distinct()
-    nodes = layouts.select("layout", "parents", F.posexplode("keys").alias("at", "key"))
-    nodes = join_salted(nodes.select("layout", "at", "key", F.col("parents")[F.col("at")].alias("parent")), style_tree, ["key"])
+    layouts = trees.selectExpr("layout", "nodes.key AS keys", "nodes.parent AS parents").distinct()
+    places = layouts.select("layout", "parents", F.posexplode("keys").alias("at", "key"))
+    nodes = join_salted(places.selectExpr("layout", "at", "key", "parents[at] AS parent"), style_tree, ["key"])
     in_order = F.sort_array(F.collect_list(F.struct("at", "parent", "chars", "presentation", "content")))
 
     def prune(batches: Batches) -> Batches:

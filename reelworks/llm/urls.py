@@ -4,7 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Groups: scheme, host, port, path, query. The scheme may be missing, so a bare host name matches too.
-URL = r"(?s)^(?:(?:([A-Za-z][A-Za-z0-9+.-]*):)?//)?(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)(?::([^/?#]*))?([^?#]*)\??([^#]*)"
+URL = (
+    r"(?s)^(?:(?:([A-Za-z][A-Za-z0-9+.-]*):)?//)?"
+    r"(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)(?::([^/?#]*))?"
+    r"([^?#]*)\??([^#]*)"
+)
 DEFAULT_PORTS = ("http:80", "https:443")
 # Query parameters that name a campaign or a click, not the resource.
 TRACKING = r"(?i)^(utm_[^=]*|gclid|fbclid|msclkid)(=|$)"

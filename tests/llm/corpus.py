@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tests.rows import table_of
 
-VOCABULARY = ["".join(syllables) for syllables in product("ba de fé gu ho ka mu ne pa ro su vö wa ze".split(), repeat=3)]
+SYLLABLES = "ba de fé gu ho ka mu ne pa ro su vö wa ze".split()
+VOCABULARY = ["".join(syllables) for syllables in product(SYLLABLES, repeat=3)]
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = """
     a.b component_id count draw dropped fingerprint host ids key layout line lines n_lines n_words offset row score

@@ -92,7 +92,8 @@ def test_an_empty_table_on_either_side_gives_no_leaks(spark, no_documents):
 
 def test_every_verbatim_item_in_the_sample_is_found(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    docs, items = stored_rows(folder, "documents", "doc_id", "text"), stored_rows(folder, "benchmark", "item_id", "text")
+    docs = stored_rows(folder, "documents", "doc_id", "text")
+    items = stored_rows(folder, "benchmark", "item_id", "text")
     verbatim = {(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text}
     found = {(leak.doc_id, leak.item_id) for leak in queries.benchmark_leaks(spark, folder).collect()}
     assert verbatim <= found

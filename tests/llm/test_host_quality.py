@@ -80,7 +80,8 @@ def test_the_sample_is_measured_exactly_and_its_good_documents_are_kept(spark, d
     expected = [plain_measures(*row) for row in stored_rows(folder, "documents", "doc_id", "text")]
     assert_rows(found.select(["doc_id", *MEASURES, "base_failed"]), expected)
     kept = {row["doc_id"]: row["kept"] for row in found.to_pylist() if not row["base_failed"]}
-    good = [kept[doc_id] for doc_id, label in stored_rows(folder, "labels", "doc_id", "quality") if label and doc_id in kept]
+    labels = stored_rows(folder, "labels", "doc_id", "quality")
+    good = [kept[doc_id] for doc_id, label in labels if label and doc_id in kept]
     assert np.mean(good) > 0.99
 
 

@@ -22,11 +22,12 @@ def tokens(text: str | None) -> list[str | None]:
     return [*words(lower(text)), None]
 
 
-def plain_base(training, rows) -> list[tuple]:
+def plain_base(training, rows):
     counts = Counter(token for _, text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
-    by_row = [(doc_id, [counts[token] for token in tokens(text)]) for doc_id, text in rows]
-    return [(doc_id, len(own), sum(map(bool, own)), sum(log10((n + 0.1) / total) for n in own)) for doc_id, own in by_row]
+    for doc_id, text in rows:
+        own = [counts[token] for token in tokens(text)]
+        yield doc_id, len(own), sum(map(bool, own)), sum(log10((count + 0.1) / total) for count in own)
 
 
 @pytest.fixture
@@ -58,7 +59,8 @@ def test_the_model_learns_what_follows_a_word_directly_and_after_a_gap(spark):
     random, some = Random(0), VOCABULARY[:40]
 
     def sentence(order=(0, 1, 2, 3)) -> str:
-        parts = [(some[n], some[10 + n], random.choice(some[30:]), some[20 + n]) for n in random.choices(range(10), k=50)]
+        openers = random.choices(range(10), k=50)
+        parts = [(some[n], some[10 + n], random.choice(some[30:]), some[20 + n]) for n in openers]
         return " ".join(part[at] for part in parts for at in order)
 
     model = LanguageModel.train(documents(spark, [(doc_id, sentence()) for doc_id in range(200)]))

@@ -86,7 +86,8 @@ def test_with_nothing_to_learn_from_nothing_is_toxic(spark, no_documents):
 
 def test_held_out_documents_of_the_sample_are_told_apart(spark, sample):
     labels = dict(stored_rows(sample, "labels", "doc_id", "toxic"))
-    held_out = [row for row in queries.toxicity_scores(spark, sample).collect() if row.held_out and row.doc_id in labels]
+    scores = queries.toxicity_scores(spark, sample).collect()
+    held_out = [row for row in scores if row.held_out and row.doc_id in labels]
     caught = sum(row.predicted and labels[row.doc_id] for row in held_out)
     # One toxic label in twenty is noise: its text holds no insult.
     assert caught > 0.9 * sum(labels[row.doc_id] for row in held_out)
