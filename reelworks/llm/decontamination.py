@@ -1,9 +1,10 @@
 """Find and remove documents that hold a benchmark item, as it is or lightly edited.
 
 Texts are compared as sequences of lower-cased *words* of letters and digits, so case, spacing and
-punctuation do not matter. Every window of an item's length is embedded by CGK walks and looked up by bit
-sampling (see ``cgk``), and each collision is verified by its exact edit distance. The benchmark is
-broadcast in blocks of bounded size; the documents are never shuffled.
+punctuation do not matter. Windows of an item's length are embedded by CGK walks and looked up by bit
+sampling (see ``cgk``), and each collision is verified by its exact edit distance. Only a window that provably
+is no copy of any item of its length is spared the walks. The benchmark is broadcast in blocks of bounded
+size; the documents are never shuffled.
 """
 
 from collections.abc import Iterator
@@ -18,10 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.llm.arrays import bounds_of, bytes_of, from_bytes, owners, ranges
+from reelworks.llm.arrays import bounds_of, bytes_of, from_bytes, owners, ranges, row_sums
 from reelworks.llm.cgk import PatternIndex, scrambled, walks_for_recall
 from reelworks.llm.tasks import Batches, map_slices, of_texts, texts_of, whole_text
-from reelworks.llm.words import Parts, words_of
+from reelworks.llm.words import Parts, lines_of, words_of
 from reelworks.operators.ordering import running_sums
 from reelworks.scratch import materialize, stage
 
@@ -32,7 +33,7 @@ FOREIGN = -1
 PAIR_BITS = 20
 NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]"
 WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
-MATCHES = "doc_id bigint, item_id bigint, item_words bigint, edits bigint, end_word bigint"
+MATCHES = "doc_id bigint, item_id bigint, item_line bigint, item_words bigint, edits bigint, end_word bigint"
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,14 @@ class Matching:
     A copy differs by at most ``max_edit_rate`` insertions, deletions and substitutions per word of the
     item. One without edits is always found, one with the most edits with probability ``recall``, and
     nothing else is ever reported. Items of fewer than ``min_words`` words occur in any text by chance and
-    are ignored. The corpus is read once for every ``block_bytes`` of items.
+    are ignored. A line of an item with ``min_line_words`` or more is also looked for alone, since editing
+    or line dedup may have torn the item apart. The corpus is read once for every ``block_bytes`` of items.
     """
 
     max_edit_rate: float = 0.15
     recall: float = 0.95
     min_words: int = 5
+    min_line_words: int = 13
     block_bytes: int = 2 * 2**20
 
     def allowed_edits(self, words: int) -> int:
@@ -58,8 +61,9 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
-    It has ``doc_id``, ``item_id``, ``item_words``, the ``edits`` of the closest copy found, and ``end_word``,
-    the number of the document's words up to that copy's end. Of equally close copies the first counts.
+    It has ``doc_id`` and ``item_id``; ``item_line``, which is null for the whole item and else numbers from 1
+    the longest line found; that one's ``item_words``; the ``edits`` of its closest copy; and ``end_word``, the
+    number of the document's words up to that copy's end. Of equally close copies the first counts.
 
     A null or empty text holds nothing, and a long one is searched whole. Null and empty items are ignored.
     Repeated rows of either table, and rows without an id, are reported like any other. Other columns are
@@ -69,10 +73,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     def search(block: Broadcast) -> DataFrame:
         def report(slices: Batches) -> Batches:
             for rows in slices:
-                row, item, edits, end = np.array([*block.value.copies(rows["text"])], np.int64).reshape(-1, 4).T
-                sizes = np.diff(block.value.bounds)[item]
-                columns = [rows["doc_id"].take(row), block.value.item_ids.take(item), sizes, edits, end]
-                yield pa.record_batch(columns, ["doc_id", "item_id", "item_words", "edits", "end_word"])
+                row, part, edits, end = np.array([*block.value.copies(rows["text"])], np.int64).reshape(-1, 4).T
+                parts = block.value.parts.take(part)
+                columns = [rows["doc_id"].take(row), *parts.columns, edits, end]
+                yield pa.record_batch(columns, ["doc_id", *parts.column_names, "edits", "end_word"])
 
         return map_slices(texts_of(docs), report, MATCHES)
 
@@ -117,13 +121,16 @@ def closest_copy(pattern: list[int], text: list[int]) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class ItemBlock:
-    """Benchmark items as ``symbols`` that number their ``vocabulary``, and an index for each passage length.
+    """What is looked for of some benchmark items, with an index for each length of passage.
 
-    ``pairs`` has, for the hash of two successive words, one bit for each length of passage that holds them.
+    The ``parts`` are the whole items and then their long lines; ``items`` tells whose each is. Their words are
+    ``symbols`` that number the ``vocabulary``. ``pairs`` has, for the hash of two successive words, one bit for
+    each length of passage that holds them.
     """
 
     matching: Matching
-    item_ids: pa.Array
+    parts: pa.RecordBatch
+    items: np.ndarray
     vocabulary: pa.Array
     symbols: np.ndarray
     bounds: np.ndarray
@@ -133,11 +140,13 @@ class ItemBlock:
     @classmethod
     def of(cls, item_ids: pa.Array, texts: pa.Array, matching: Matching) -> "ItemBlock":
         """Index items with non-null texts."""
-        words = _plain_words(texts)
+        items, line, words = _items_and_long_lines(texts, matching.min_line_words)
+        item_line = pa.array(line, mask=line == 0)
+        parts = pa.record_batch({"item_id": item_ids.take(items), "item_line": item_line, "item_words": words.counts})
         symbols, vocabulary = words.encoded()
         passages = np.where(words.counts >= matching.min_words, -(-words.counts // PASSAGE_WORDS), 0)
-        item, nth = owners(bounds_of(passages)), ranges(np.zeros_like(passages), passages)
-        starts, ends = (words.bounds[item] + words.counts[item] * at // passages[item] for at in (nth, nth + 1))
+        part, nth = owners(bounds_of(passages)), ranges(np.zeros_like(passages), passages)
+        starts, ends = (words.bounds[part] + words.counts[part] * at // passages[part] for at in (nth, nth + 1))
         stream, indexes = scrambled(symbols), []
         pair_hashes, pairs = _pair_hashes(stream), np.zeros(2**PAIR_BITS, np.uint64)
         for length in np.unique(ends - starts).tolist():
@@ -145,27 +154,27 @@ class ItemBlock:
             walks = walks_for_recall(length, matching.allowed_edits(length), matching.recall)
             indexes.append(PatternIndex.of(stream, own, walks))
             pairs[pair_hashes[own[:, None] + np.arange(length - 1)]] |= 1 << length - 1
-        return cls(matching, item_ids, vocabulary, symbols, words.bounds, pairs, indexes)
+        return cls(matching, parts, items, vocabulary, symbols, words.bounds, pairs, indexes)
 
     def copies(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """For each text and each item that it holds: their numbers, the edits, and the copy's end."""
+        """For each text and item that it holds: the text, the item's longest part, its edits and its copy's end."""
         words = _plain_words(texts)
         # Filler around each text keeps windows from reaching another, so a result depends on its text alone.
         filler = 2 * self.matching.allowed_edits(PASSAGE_WORDS) + 1
         bounds = filler + bounds_of(words.counts + filler)
         symbols = np.full(bounds[-1], FOREIGN, np.int32)
         symbols[ranges(bounds[:-1], words.counts)] = pc.index_in(words.values, self.vocabulary).fill_null(FOREIGN)
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for row, item, start, end in self._stretches(symbols, bounds):
-            pattern = self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist()
+        best: dict[tuple[int, int], tuple[int, ...]] = {}
+        for row, part, start, end in self._stretches(symbols, bounds):
+            pattern = self.symbols[self.bounds[part] : self.bounds[part + 1]].tolist()
             edits, reach = closest_copy(pattern, symbols[start:end].tolist())
             if edits <= self.matching.allowed_edits(len(pattern)):
-                found = edits, start + reach - int(bounds[row])
-                best[row, item] = min(found, best.get((row, item), found))
-        return (pair + found for pair, found in best.items())
+                leak, found = (row, self.items[part]), (-len(pattern), edits, start + reach - int(bounds[row]), part)
+                best[leak] = min(found, best.get(leak, found))
+        return ((row, part, edits, end) for (row, _), (_, edits, end, part) in best.items())
 
     def _stretches(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item and range of words around each cluster of collisions."""
+        """The text, part and range of words around each cluster of collisions."""
         stream, collisions = scrambled(symbols), [np.zeros((2, 0), np.int64)]
         lengths = self.pairs.take(_pair_hashes(stream))
         known = np.flatnonzero((lengths != 0) & (np.minimum(symbols[:-1], symbols[1:]) != FOREIGN))
@@ -176,16 +185,25 @@ class ItemBlock:
             starts = _windows_worth_a_walk(own, len(symbols), length, self.matching.allowed_edits(length))
             collisions.append(np.array(index.collisions(stream, starts)))
         passage, window = np.hstack(collisions)
-        item = np.searchsorted(self.bounds, passage, "right") - 1
-        size = np.diff(self.bounds)[item]
-        middle = np.clip(window - (passage - self.bounds[item]) + size // 2, bounds[0], len(symbols) - 1)
-        order = np.lexsort([middle, item])
-        item, size, middle = item[order], size[order], middle[order]
+        part = np.searchsorted(self.bounds, passage, "right") - 1
+        size = np.diff(self.bounds)[part]
+        middle = np.clip(window - (passage - self.bounds[part]) + size // 2, bounds[0], len(symbols) - 1)
+        order = np.lexsort([middle, part])
+        part, size, middle = part[order], size[order], middle[order]
         row = np.searchsorted(bounds, middle, "right") - 1
         start, end = np.maximum(middle - size, bounds[row]), np.minimum(middle + size + 1, bounds[row + 1])
-        opens = np.ones(len(item), bool)
-        opens[1:] = (item[1:] != item[:-1]) | (start[1:] >= end[:-1])
-        return zip(*(values.tolist() for values in (row[opens], item[opens], start[opens], end[np.roll(opens, -1)])))
+        opens = np.ones(len(part), bool)
+        opens[1:] = (part[1:] != part[:-1]) | (start[1:] >= end[:-1])
+        return zip(*(values.tolist() for values in (row[opens], part[opens], start[opens], end[np.roll(opens, -1)])))
+
+
+def _items_and_long_lines(texts: pa.Array, min_line_words: int) -> tuple[np.ndarray, np.ndarray, Parts]:
+    """Each part's item, its line from 1 or 0 for the whole, and its words."""
+    lines, wholes = lines_of(texts), np.arange(len(texts))
+    sizes, item = _plain_words(lines.values).counts, lines.owners
+    long = np.flatnonzero((sizes >= min_line_words) & (sizes < row_sums(sizes, lines.bounds)[item]))
+    words = _plain_words(pa.concat_arrays([texts, lines.values.take(long)]))
+    return np.append(wholes, item[long]), np.append(0 * wholes, long - lines.bounds[item[long]] + 1), words
 
 
 def _windows_worth_a_walk(known_pairs: np.ndarray, words: int, length: int, edits: int) -> np.ndarray:

@@ -15,13 +15,18 @@ from tests.rows import table_of
 
 QUESTION = "Which river, in May, flows past the café of Zürich?"
 ITEMS = [(1, QUESTION), (2, prose(1, 40)), (2, prose(1, 40)), (None, prose(2, 9)), (3, "One"), (4, ""), (5, None)]
+LINES = [prose(20, 12), prose(21, 13), prose(22, 20), prose(23, 30)]
+ITEMS += [(6, "\n".join(LINES))]
 LEAKY = [
     (1, f"{prose(3, 5)} “WHICH river in may\nflows — past the CAFÉ of ZÜRICH” {QUESTION}"),
     *[(2, "river in May flows past the café of Zürich")] * 2,
     (3, f"{prose(4, 100_000)} {prose(1, 40)}"),
     (None, prose(2, 9)),
+    (4, " ".join(LINES)),
+    (5, " ".join(LINES[1:3])),
 ]
-CLEAN = [(10, "Which river, in May, flows"), (11, "past the café of Zürich?"), (12, prose(1, 30)), *ODD_ROWS]
+CLEAN = [(10, "Which river, in May, flows"), (11, "past the café of Zürich?"), (12, prose(1, 30)), (13, LINES[0])]
+CLEAN += ODD_ROWS
 
 
 def plain_closest(pattern: list, text: list) -> tuple[int, int]:
@@ -76,12 +81,13 @@ def test_more_recall_takes_more_repetitions_and_an_exact_copy_takes_one():
 
 def test_leaks_are_found_whatever_their_case_and_punctuation(spark):
     leaks = find_leaks(documents(spark, LEAKY + CLEAN).coalesce(1), benchmark(spark, ITEMS))
-    expected = [(1, 1, 10, 0, 15), *[(2, 1, 10, 1, 9), (3, 2, 40, 0, 100_040)] * 2, (None, None, 9, 0, 9)]
-    assert_rows(leaks, expected)
+    whole = [(1, 1, None, 10, 0, 15), (None, None, None, 9, 0, 9), (4, 6, None, 75, 0, 75)]
+    repeated = [(2, 1, None, 10, 1, 9), (3, 2, None, 40, 0, 100_040)]
+    assert_rows(leaks, [*whole, *repeated, *repeated, (5, 6, 3, 20, 0, 33)])
 
 
 def test_a_benchmark_in_several_blocks_drops_the_same_documents(spark):
-    kept = drop_leaks(documents(spark, LEAKY + CLEAN), benchmark(spark, ITEMS), Matching(block_bytes=300))
+    kept = drop_leaks(documents(spark, LEAKY + CLEAN), benchmark(spark, ITEMS), Matching(block_bytes=600))
     assert_rows(kept, with_extras(CLEAN))
 
 
