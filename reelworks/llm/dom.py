@@ -17,6 +17,8 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Python refuses to read a number of thousands of digits.
+OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # Elements whose content is no running text. The first four hide the rest of the page if they never close.
 UNREAD = "script style title textarea noscript template iframe svg select button object".split()
@@ -114,7 +116,7 @@ class Page:
         return signed_hash(str([node.key for node in self.nodes]))
 
     def _text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(OVERLONG_REFERENCE.sub("\ufffd", raw) if "&#" in raw else raw))
         if self._in_link:
             self.nodes[self._open[-1][1]].link_chars += len(self._pieces[-1].strip())
 

@@ -43,8 +43,8 @@ def prepare(spark: SparkSession) -> None:
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column in which null has become the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column in which null has become the empty text, and bytes that are no UTF-8 have become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame, *others: Column) -> DataFrame:

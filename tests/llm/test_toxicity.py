@@ -54,6 +54,11 @@ def test_scores_fall_with_length_and_odd_rows_are_clean(spark):
     assert_rows(drop_toxic(docs, model), with_extras(rows[2:] + ODD_ROWS))
 
 
+def test_bytes_that_are_no_text_part_words(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, concat('idiot', CAST(X'FF' AS STRING), 'idiot') AS text")
+    assert drop_toxic(docs, ToxicityModel(LEXICON)).isEmpty()
+
+
 def test_learning_finds_stems_and_exceptions_and_is_not_misled_by_near_copies(spark):
     random, insults = Random(0), ["grobnik", "grobster", "grobbo", "yuck"]
 
