@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelworks.llm import bloom, queries
+from reelworks.llm import bloom, queries, sql
 from reelworks.llm.line_dedup import drop_repeated_lines
 from reelworks.llm.tasks import prepare
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, lower, prose, stored_rows, with_extras
 
 LICENCE, FOUR_TIMES = "This line stands in a great many documents, alas.", prose(1, 10)
@@ -70,10 +70,12 @@ def test_the_filter_never_outgrows_its_bound():
     assert bloom.BloomFilter.empty(bloom.segments_for(10**12, 2**20)).cells.nbytes == 2**20
 
 
-def test_the_sample_s_digests_are_those_of_plain_python(spark, data_dir):
+def test_the_sample_s_digests_are_those_of_plain_python_and_of_sql(spark, data_dir):
     rows = plain_dedup(stored_rows(f"{data_dir}/sf0.01", "documents", "doc_id", "text"), max)
     expected = [(doc_id, lines, dropped, sha256(text.encode()).hexdigest()) for doc_id, text, lines, dropped in rows]
-    assert_rows(queries.line_dedup(spark, f"{data_dir}/sf0.01"), expected)
+    found = queries.line_dedup(spark, f"{data_dir}/sf0.01").toArrow()
+    assert_rows(found, expected)
+    assert_matches_sql(found, f"{data_dir}/sf0.01", sql.DEDUPLICATED_LINE_DIGESTS)
 
 
 def test_no_documents_give_no_rows(no_documents):
