@@ -1,10 +1,10 @@
 """Find the hashes that may occur twice, with one Bloom filter for "seen" and one for "seen again".
 
-Every task fills a pair of filters from its own rows. Pairs merge cell by cell: what two of them have both
+Every task fills pairs of filters from its own rows. Pairs merge cell by cell: what two of them have both
 seen has been seen again. So only filter cells travel, never rows. A hash sets four bits of one 64-bit cell.
+Tasks keep only the cells that they use, and merging goes segment by segment, so a filter may be of any size.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby
 from math import ceil
@@ -13,72 +13,81 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelworks.llm.arrays import from_bytes
 from reelworks.llm.tasks import Batches
+from reelworks.operators.joins import join_salted
 
 # About one in a hundred hashes that occur once is then suspected.
 BITS_PER_HASH = 12
 PROBES = 4
 CELLS_PER_SEGMENT = 2**15
-PARTS = "segment int, cells binary, once binary, twice binary"
+PARTS = "segment bigint, cells binary, once binary, twice binary"
 
 
 @dataclass(frozen=True)
-class BloomFilter:
-    """A set of 64-bit hashes that may also claim a few others."""
+class Filters:
+    """The shape that all tasks' filters share."""
 
-    cells: np.ndarray
+    segments: int
 
     @classmethod
-    def empty(cls, segments: int) -> "BloomFilter":
-        """A filter of that many segments."""
-        return cls(np.zeros(segments * CELLS_PER_SEGMENT, np.uint64))
-
-    def add(self, hashes: np.ndarray) -> None:
-        """Put hashes in."""
-        np.bitwise_or.at(self.cells, *self._places(hashes))
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether each hash may have been put in."""
-        cell, bits = self._places(hashes)
-        return self.cells[cell] & bits == bits
-
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bits = np.bitwise_or.reduce([np.uint64(1) << (hashes >> 6 * probe & 63) for probe in range(PROBES)])
-        return (hashes >> 6 * PROBES) % len(self.cells), bits
-
-
-def segments_for(count: int, max_bytes: int) -> int:
-    """The size of a filter for ``count`` hashes. One held down by ``max_bytes`` claims more, but misses none."""
-    return max(1, min(ceil(count * BITS_PER_HASH / 64 / CELLS_PER_SEGMENT), max_bytes // (8 * CELLS_PER_SEGMENT)))
-
-
-def filter_parts(hashes: Iterable[np.ndarray], segments: int) -> Batches:
-    """Inside a task: fill both filters, and give their used cells as one row of ``PARTS`` per segment."""
-    once, twice = BloomFilter.empty(segments), BloomFilter.empty(segments)
-    for some in hashes:
-        distinct, counts = np.unique(some, return_counts=True)
-        twice.add(distinct[(counts > 1) | once.holds(distinct)])
-        once.add(distinct)
-    for segment, (seen, again) in enumerate(zip(np.split(once.cells, segments), np.split(twice.cells, segments))):
-        if len(used := np.flatnonzero(seen).astype(np.uint16)):
-            columns = [pa.array([part.tobytes()]) for part in (used, seen[used], again[used])]
-            yield pa.record_batch([pa.array([segment], pa.int32()), *columns], ["segment", "cells", "once", "twice"])
-
-
-def seen_twice(parts: DataFrame, segments: int) -> BloomFilter:
-    """Merge all tasks' filters on the executors, and fetch the one that holds every repeated hash."""
-    by_segment, twice = parts.repartition("segment").sortWithinPartitions("segment"), BloomFilter.empty(segments)
-    for segment, cells in by_segment.mapInArrow(_merge, "segment int, twice binary").collect():
-        twice.cells.reshape(segments, -1)[segment] = np.frombuffer(cells, np.uint64)
-    return twice
+    def for_hashes(cls, count: int) -> "Filters":
+        """The shape that suits that many hashes."""
+        return cls(max(1, ceil(count * BITS_PER_HASH / 64 / CELLS_PER_SEGMENT)))
+
+    @property
+    def nbytes(self) -> int:
+        """The size of one whole filter."""
+        return 8 * CELLS_PER_SEGMENT * self.segments
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each unsigned hash's ``cell``, and its ``bits`` there."""
+        bits = np.bitwise_or.reduce([np.uint64(1) << ((hashes >> 6 * probe) & 63) for probe in range(PROBES)])
+        return ((hashes >> 6 * PROBES) % (CELLS_PER_SEGMENT * self.segments)).view(np.int64), bits.view(np.int64)
+
+    def fill(self, hashes: np.ndarray) -> pa.RecordBatch:
+        """Inside a task: both filters of some hashes, as one row of ``PARTS`` for each segment that they use."""
+        distinct, counts = np.unique(hashes, return_counts=True)
+        cell, bits = self.places(distinct)
+        used, slot = np.unique(cell, return_inverse=True)
+        once, twice = np.zeros((2, len(used)), np.int64)
+        np.bitwise_or.at(once, slot, bits)
+        np.bitwise_or.at(twice, slot[counts > 1], bits[counts > 1])
+        segments, firsts = np.unique(used // CELLS_PER_SEGMENT, return_index=True)
+        contents = {"cells": (used % CELLS_PER_SEGMENT).astype(np.uint16), "once": once, "twice": twice}
+        columns = {name: from_bytes(content, np.append(firsts, len(used))) for name, content in contents.items()}
+        return pa.record_batch({"segment": segments, **columns})
+
+    def fetch(self, twice: DataFrame) -> np.ndarray:
+        """All cells of the merged filter, for a caller that has checked ``nbytes``."""
+        cells, used = np.zeros(self.nbytes // 8, np.int64), twice.toArrow()
+        cells[used["cell"].to_numpy()] = used["twice"].to_numpy()
+        return cells
+
+    def holds(self, cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Whether a fetched filter may hold each hash."""
+        cell, bits = self.places(hashes)
+        return (cells[cell] & bits) == bits
+
+
+def seen_twice(parts: DataFrame) -> DataFrame:
+    """Merge all ``PARTS`` into the filter that holds every repeated hash: each used ``cell``'s ``twice`` bits."""
+    return parts.repartition("segment").sortWithinPartitions("segment").mapInArrow(_merge, "cell bigint, twice bigint")
+
+
+def held_by(twice: DataFrame, probes: DataFrame) -> DataFrame:
+    """The ``probes`` whose ``cell`` and ``bits`` the merged filter holds, without that being in any one place."""
+    return join_salted(probes, twice, ["cell"]).where(F.col("twice").bitwiseAND(F.col("bits")) == F.col("bits"))
 
 
 def _merge(batches: Batches) -> Batches:
     for segment, parts in groupby((part for batch in batches for part in batch.to_pylist()), itemgetter("segment")):
-        once, twice = np.zeros((2, CELLS_PER_SEGMENT), np.uint64)
+        once, twice = np.zeros((2, CELLS_PER_SEGMENT), np.int64)
         for part in parts:
-            cells, seen = np.frombuffer(part["cells"], np.uint16), np.frombuffer(part["once"], np.uint64)
-            twice[cells] |= np.frombuffer(part["twice"], np.uint64) | (once[cells] & seen)
+            cells, seen = np.frombuffer(part["cells"], np.uint16), np.frombuffer(part["once"], np.int64)
+            twice[cells] |= np.frombuffer(part["twice"], np.int64) | (once[cells] & seen)
             once[cells] |= seen
-        yield pa.record_batch({"segment": pa.array([segment], pa.int32()), "twice": [twice.tobytes()]})
+        used = np.flatnonzero(twice)
+        yield pa.record_batch({"cell": segment * CELLS_PER_SEGMENT + used, "twice": twice[used]})

@@ -4,6 +4,7 @@ Two Bloom filters rule out the lines that stand in one document only, which are
 are shuffled, with their text, so the count of a line's documents and the choice of its keeper are exact.
 """
 
+from collections.abc import Callable
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reelworks.llm import bloom
+from reelworks.llm.arrays import bounds_of, owners
 from reelworks.llm.tasks import Batches, map_slices, texts_of, whole_text
 from reelworks.llm.words import lines_of
 from reelworks.operators.joins import join_null_safe, join_salted
@@ -23,7 +25,7 @@ MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
 MAX_FILTER_BYTES = 64 * 2**20
 ROW = ["doc_id", "text_hash"]
-SUSPECTS = "doc_id bigint, text_hash bigint, line int, key string"
+LINE = "doc_id bigint, text_hash bigint, line int"
 
 
 def drop_repeated_lines(
@@ -41,8 +43,8 @@ def drop_repeated_lines(
     its lines, except those in the least (``keep="first"``) or greatest of these ids. ``with_counts`` adds
     ``n_lines``, before dropping, and ``n_dropped``, in place of any columns of those names.
 
-    The broadcast filter takes 1.5 bytes a line, up to ``max_filter_bytes``. With more lines, more of them
-    are suspected and shuffled; the result is the same.
+    The filters take 1.5 bytes a line. Up to ``max_filter_bytes``, that of the repeats is broadcast. A larger one
+    stays spread over the executors, and the lines' hashes are sent to it; it suspects the same lines.
 
     A null or empty text is one empty line and stays as it is. Texts and lines of any length count whole.
     Repeated rows count as one document and change alike. A row without an id does not count, and never
@@ -87,6 +89,10 @@ class _Keys(NamedTuple):
     rows: np.ndarray
     lines: np.ndarray
 
+    def located(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Each key's ``LINE`` in the rows that the keys were taken from."""
+        return rows.select(ROW).take(self.rows).append_column("line", pa.array(self.lines, pa.int32()))
+
 
 def _long_keys(texts: pa.Array, min_length: int) -> _Keys:
     lines = lines_of(pc.ascii_lower(texts))
@@ -100,18 +106,41 @@ def _long_keys(texts: pa.Array, min_length: int) -> _Keys:
 def _suspects(texts: DataFrame, min_length: int, max_filter_bytes: int) -> DataFrame:
     """The lines whose keys may occur twice."""
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    segments = bloom.segments_for(texts.agg(F.sum(breaks + 1)).first()[0] or 0, max_filter_bytes)
+    filters = bloom.Filters.for_hashes(texts.agg(F.sum(breaks + 1)).first()[0] or 0)
+
+    def fill(slices: Batches) -> Batches:
+        return (filters.fill(_long_keys(rows["text"], min_length).hashes) for rows in slices)
+
+    twice = bloom.seen_twice(map_slices(texts.select("text"), fill, bloom.PARTS))
+    if filters.nbytes > max_filter_bytes:
+        return _lines_where(_with_suspected_lines(texts, min_length, filters, twice), min_length, _is_listed)
+    cells = texts.sparkSession.sparkContext.broadcast(filters.fetch(twice))
+    return _lines_where(texts, min_length, lambda _, found: filters.holds(cells.value, found.hashes))
+
+
+def _lines_where(texts: DataFrame, min_length: int, picks: Callable[[pa.RecordBatch, _Keys], np.ndarray]) -> DataFrame:
+    def pick(slices: Batches) -> Batches:
+        for rows in slices:
+            found = _long_keys(rows["text"], min_length)
+            yield found.located(rows).append_column("key", found.keys).filter(picks(rows, found))
+
+    return map_slices(texts, pick, f"{LINE}, key string")
 
-    def fill_filters(slices: Batches) -> Batches:
-        return bloom.filter_parts((_long_keys(rows["text"], min_length).hashes for rows in slices), segments)
 
-    parts = map_slices(texts.select("text"), fill_filters, bloom.PARTS)
-    seen_twice = texts.sparkSession.sparkContext.broadcast(bloom.seen_twice(parts, segments))
+def _with_suspected_lines(texts: DataFrame, min_length: int, filters: bloom.Filters, twice: DataFrame) -> DataFrame:
+    """The rows that have ``suspected`` lines, with their numbers."""
 
-    def probe(slices: Batches) -> Batches:
+    def locate(slices: Batches) -> Batches:
         for rows in slices:
             found = _long_keys(rows["text"], min_length)
-            lines = rows.select(ROW).take(found.rows).append_column("line", pa.array(found.lines, pa.int32()))
-            yield lines.append_column("key", found.keys).filter(seen_twice.value.holds(found.hashes))
+            cell, bits = map(pa.array, filters.places(found.hashes))
+            yield found.located(rows).append_column("cell", cell).append_column("bits", bits)
+
+    held = bloom.held_by(twice, stage(map_slices(texts, locate, f"{LINE}, cell bigint, bits bigint"), "line-hashes"))
+    return join_null_safe(texts, held.groupBy(*ROW).agg(F.collect_set("line").alias("suspected")), ROW)
+
 
-    return map_slices(texts, probe, SUSPECTS)
+def _is_listed(rows: pa.RecordBatch, found: _Keys) -> np.ndarray:
+    listed = rows["suspected"]
+    holders = owners(bounds_of(listed.value_lengths().to_numpy()))
+    return np.isin(found.rows << 32 | found.lines, holders << 32 | listed.flatten().to_numpy())

@@ -49,25 +49,27 @@ def test_repeated_lines_stay_in_their_first_document_only(spark, as_if_large):
 
 
 def test_a_filter_that_suspects_every_line_gives_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(bloom, "seen_twice", lambda *_: bloom.BloomFilter(np.full(1, 2**64 - 1, np.uint64)))
+    monkeypatch.setattr(bloom.Filters, "fetch", lambda filters, _: np.full(filters.nbytes // 8, -1))
     found = drop_repeated_lines(documents(spark, ROWS), keep="last", with_counts=True)
     assert_rows(found.select("doc_id", "text", "n_lines", "n_dropped"), plain_dedup(ROWS, max))
 
 
-def test_merged_filters_hold_every_repeat_and_few_others(spark):
-    singles, in_batch, in_task, across = np.split(np.random.default_rng(0).integers(2**64, size=160_000, dtype="u8"), 4)
-    tasks = [[np.tile(in_batch, 2), across], [in_task, singles, in_task], [across]]
-    segments = bloom.segments_for(280_000, 2**26)
-    parts = pa.Table.from_batches(part for hashes in tasks for part in bloom.filter_parts(hashes, segments))
-    prepare(spark)
-    twice = bloom.seen_twice(spark.createDataFrame(parts), segments)
-    assert segments == 2
-    assert twice.holds(np.concatenate([in_batch, in_task, across])).all()
-    assert twice.holds(singles).mean() < 0.01
+def test_a_filter_that_is_too_large_to_broadcast_is_never_fetched(spark, monkeypatch, as_if_large):
+    monkeypatch.delattr(bloom.Filters, "fetch")
+    monkeypatch.setattr(bloom, "BITS_PER_HASH", 10**8)
+    expected = with_extras(row[:2] for row in plain_dedup(ROWS, min))
+    assert_rows(drop_repeated_lines(documents(spark, ROWS)), expected)
 
 
-def test_the_filter_never_outgrows_its_bound():
-    assert bloom.BloomFilter.empty(bloom.segments_for(10**12, 2**20)).cells.nbytes == 2**20
+def test_merged_filters_hold_every_repeat_and_few_others(spark):
+    singles, within, across = np.split(np.random.default_rng(0).integers(2**64, size=150_000, dtype="u8"), 3)
+    filters = bloom.Filters.for_hashes(250_000)
+    parts = pa.Table.from_batches(map(filters.fill, [np.tile(within, 2), np.append(singles, across), across]))
+    prepare(spark)
+    cells = filters.fetch(bloom.seen_twice(spark.createDataFrame(parts)))
+    assert filters.segments == 2
+    assert filters.holds(cells, np.append(within, across)).all()
+    assert filters.holds(cells, singles).mean() < 0.01
 
 
 def test_the_sample_s_digests_are_those_of_plain_python_and_of_sql(spark, data_dir):
