@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ SHARD_BYTES = 6 * 2**20
 # What a document weighs in a shard beside its text, which bounds the number of short documents in one.
 DOCUMENT_BYTES = 256
 CELLS = 2**16
+CROWD = 4
 QUERY_TERMS = 32
 BM25_K1, BM25_B = 1.2, 0.75
 PUNCTUATION = "!\"'(),.:;?[]"
@@ -42,8 +44,8 @@ def pack_related(
     """Encode each whole text, append ``end_id``, and place every id in exactly one *piece* of a sequence.
 
     A piece has ``length`` ids from ``start`` of its document's ``doc_tokens``, as little-endian uint32 in
-    ``ids``, and lies at ``offset`` of ``sequence_id``. Sequence numbers have gaps. The result does not
-    depend on how the input is partitioned.
+    ``ids``, and lies at ``offset`` of ``sequence_id``. Sequence numbers have gaps. Unless many rows
+    agree in both id and text, the result does not depend on how the input is partitioned.
 
     A null or empty text is just ``end_id``, and a long one runs on over as many sequences as it needs.
     Repeated rows and rows without an id are packed like any other. Of equally good neighbours the least
@@ -61,7 +63,8 @@ def pack_related(
         pieces = sorted(_fill_sequences(Bm25Index.of(texts), sizes, sequence_tokens))
         doc, start, length, sequence, offset = map(np.array, zip(*pieces))
         ids = from_bytes(np.concatenate([ids for ids, _ in encoded]), bounds_of(length))
-        columns = [members["doc_id"].take(doc), start, length, sizes[doc], (key[0].as_py() << 32) + sequence, offset, ids]
+        sequence_id = (key[0].as_py() << 32) + sequence
+        columns = [members["doc_id"].take(doc), start, length, sizes[doc], sequence_id, offset, ids]
         return pa.table(columns, [column.split()[0] for column in PIECES.split(",")])
 
     return _sharded(docs, shard_bytes).groupBy("shard").applyInArrow(pack_shard, PIECES)
@@ -159,13 +162,12 @@ def _fill_sequences(index: Bm25Index, sizes: np.ndarray, capacity: int) -> Itera
 
 
 def _sharded(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """Give each document a ``shard``.
+    """Give each document a ``shard``, and deal the shards to the shuffle's partitions in turn.
 
     The cells lie end to end on a line, each as long as its documents' bytes. A document draws a point in
     its cell, and the line is cut into shards. A crowded cell thus spreads over as many as it needs.
     """
-    # Rows that repeat an id and a text would draw one point; the input's ids are expected to differ.
-    texts = texts_of(docs, F.xxhash64("doc_id", whole_text()).alias("draw"))
+    spark, texts = docs.sparkSession, texts_of(docs, F.xxhash64("doc_id", whole_text()).alias("draw"))
 
     def weigh(slices: Batches) -> Batches:
         for rows in slices:
@@ -176,15 +178,20 @@ def _sharded(docs: DataFrame, shard_bytes: int) -> DataFrame:
     totals = weighed.groupBy("cell").agg(F.sum("size").alias("size")).toArrow()
     lengths = np.zeros(CELLS, np.int64)
     lengths[totals["cell"].to_numpy()] = totals["size"].to_numpy()
-    line = docs.sparkSession.sparkContext.broadcast(bounds_of(lengths))
+    line = spark.sparkContext.broadcast(bounds_of(lengths))
 
     def deal(slices: Batches) -> Batches:
+        random = np.random.default_rng(TaskContext.get().partitionId())
         for rows in slices:
-            cells = _cells(rows["text"])
+            cells, draws = _cells(rows["text"]), rows["draw"].to_numpy()
+            # Rows that agree in id and text draw alike, so a crowd of them draws anew, the same in every retry.
+            _, kinds, repeats = np.unique(draws, return_inverse=True, return_counts=True)
+            draws = np.where(repeats[kinds] > CROWD, random.integers(2**63, size=len(draws)), draws)
             start, end = line.value[cells], line.value[cells + 1]
-            yield rows.append_column("shard", pa.array((start + rows["draw"].to_numpy() % (end - start)) // shard_bytes))
+            yield rows.append_column("shard", pa.array((start + draws % (end - start)) // shard_bytes, pa.int32()))
 
-    return map_slices(texts, deal, "doc_id bigint, text string, draw bigint, shard bigint")
+    dealt = map_slices(texts, deal, "doc_id bigint, text string, draw bigint, shard int")
+    return dealt.repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
 
 
 def _cells(texts: pa.Array) -> np.ndarray:

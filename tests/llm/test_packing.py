@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from reelworks.llm import queries
 from reelworks.llm.packing import Bm25Index, pack_related, padded_sequences
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import ODD_ROWS, VOCABULARY, documents, prose, stored_rows
 from tests.llm.test_tokens import as_bytes, plain_ids
 from tests.rows import table_of
@@ -62,8 +62,8 @@ def test_every_id_of_odd_rows_and_of_a_crowd_of_copies_lies_in_one_piece(spark,
     found, expected = Counter(), Counter()
     for piece in pieces:
         assert len(piece.ids) == 4 * piece.length > 0
-        places = range(piece.length)
-        found.update((piece.doc_id, piece.doc_tokens, piece.start + at, piece.ids[4 * at : 4 * at + 4]) for at in places)
+        for at in range(piece.length):
+            found[piece.doc_id, piece.doc_tokens, piece.start + at, piece.ids[4 * at : 4 * at + 4]] += 1
     for doc_id, text in rows:
         ids = plain_ids(tokenizer, text, 2)
         expected.update((doc_id, len(ids), at, as_bytes([token])) for at, token in enumerate(ids))
@@ -76,6 +76,14 @@ def test_every_id_of_odd_rows_and_of_a_crowd_of_copies_lies_in_one_piece(spark,
     assert_rows(pack_related(documents(spark, rows).repartition(3), vocabulary, 2, 128, shard_bytes=20_000), pieces)
 
 
+def test_identical_rows_spread_over_shards_with_a_single_shuffle(spark, vocabulary):
+    packed = pack_related(documents(spark, [(None, prose(0, 40))] * 400), vocabulary, 2, 128, shard_bytes=20_000)
+    assert plan_of(packed).count(") Exchange") == 1
+    rows_by_shard = Counter(piece.sequence_id >> 32 for piece in packed.collect() if piece.start == 0)
+    assert rows_by_shard.total() == 400
+    assert max(rows_by_shard.values()) < 60
+
+
 def test_a_sequence_holds_documents_on_one_subject(spark, vocabulary):
     random, subjects = Random(0), 5
 
@@ -90,7 +98,8 @@ def test_a_sequence_holds_documents_on_one_subject(spark, vocabulary):
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = [(1, 2, 9, 1, as_bytes([7])), (1, 0, 8, 2, as_bytes([5, 6])), (2, 0, 9, 2, as_bytes([4, 2]))]
-    pieces = table_of(spark, rows, sequence_id="bigint", offset="bigint", doc_id="bigint", length="bigint", ids="binary")
+    numbers = dict.fromkeys(["sequence_id", "offset", "doc_id", "length"], "bigint")
+    pieces = table_of(spark, rows, **numbers, ids="binary")
     expected = [(1, 3, [8, 9], [2, 1], as_bytes([5, 6, 7, 300, 300])), (2, 2, [9], [2], as_bytes([4, 2]))]
     assert_rows(padded_sequences(pieces, 300, 5), expected)
 
