@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 # The shifts and multipliers of the SplitMix64 finaliser.
-MIX_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 # An odd constant that chains hashes: 2**64 over the golden ratio.
 CHAIN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -12,7 +12,7 @@ CHAIN = np.uint64(0x9E3779B97F4A7C15)
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into 64-bit hashes. Different integers give different hashes."""
     hashes = values.astype(np.uint64) + CHAIN
-    for shift, multiplier in MIX_ROUNDS:
+    for shift, multiplier in MIX_STEPS:
         hashes ^= hashes >> np.uint64(shift)
         hashes *= np.uint64(multiplier)
     return hashes

@@ -41,7 +41,7 @@ class Walks:
         samplers = np.zeros(draws.shape, np.uint32)
         for start, end in zip(legs, legs[1:]):
             sampled = start + mix(draws[start:end]).argmin(axis=0), np.arange(repetitions)
-            samplers[sampled] = draws[sampled] >> 32 | 1
+            samplers[sampled] = (draws[sampled] >> 32) | 1
         return cls(length, draws.astype(np.uint32) | 1, samplers, legs)
 
     @property
@@ -67,7 +67,7 @@ class Walks:
                     # Past the window's end there is padding, on which the pointer rests.
                     symbols[pointers - starts == self.length] = 0
                 keys += symbols * self.samplers[step].take(repetition)
-                pointers += symbols * self.coins[step].take(repetition) >> 31
+                pointers += (symbols * self.coins[step].take(repetition)) >> 31
             if fill:
                 sieve[keys % len(sieve)] = True
             elif sieve is not None:

@@ -111,10 +111,10 @@ def closest_copy(pattern: list[int], text: list[int]) -> tuple[int, int]:
     up, down, distance, best = every, 0, len(pattern), (len(pattern), 0)
     for end, symbol in enumerate(text, 1):
         free = places.get(symbol, 0) | down
-        same = ((free & up) + up ^ up | free) & every
-        gain, loss = down | every & ~(same | up), up & same
+        same = ((((free & up) + up) ^ up) | free) & every
+        gain, loss = down | (every & ~(same | up)), up & same
         distance += (gain >> last) - (loss >> last)
-        up, down = every & (loss << 1 | ~(same | gain << 1)), same & gain << 1
+        up, down = every & (loss << 1 | ~(same | gain << 1)), same & (gain << 1)
         best = min(best, (distance, end))
     return best
 
@@ -153,7 +153,7 @@ class ItemBlock:
             own = starts[ends - starts == length]
             walks = walks_for_recall(length, matching.allowed_edits(length), matching.recall)
             indexes.append(PatternIndex.of(stream, own, walks))
-            pairs[pair_hashes[own[:, None] + np.arange(length - 1)]] |= 1 << length - 1
+            pairs[pair_hashes[own[:, None] + np.arange(length - 1)]] |= 1 << (length - 1)
         return cls(matching, parts, items, vocabulary, symbols, words.bounds, pairs, indexes)
 
     def copies(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
@@ -181,7 +181,7 @@ class ItemBlock:
         lengths = lengths[known]
         for index in self.indexes:
             length = index.walks.length
-            own = known[lengths & 1 << length - 1 != 0]
+            own = known[(lengths & (1 << (length - 1))) != 0]
             starts = _windows_worth_a_walk(own, len(symbols), length, self.matching.allowed_edits(length))
             collisions.append(np.array(index.collisions(stream, starts)))
         passage, window = np.hstack(collisions)
@@ -221,7 +221,7 @@ def _windows_worth_a_walk(known_pairs: np.ndarray, words: int, length: int, edit
 
 
 def _pair_hashes(stream: np.ndarray) -> np.ndarray:
-    return (3 * stream[:-1] + stream[1:]) >> 32 - PAIR_BITS
+    return (3 * stream[:-1] + stream[1:]) >> (32 - PAIR_BITS)
 
 
 def _plain_words(texts: pa.Array) -> Parts:

@@ -99,8 +99,11 @@ class Page:
                 self._text(html[at : markup.start()])
             at, (slash, tag, attributes) = markup.end(), markup.groups("")
             tag = tag.lower()
-            if tag in CONTAINERS or tag in FLOW:
-                self._end(tag) if slash else self._start(tag, attributes)
+            is_block = tag in CONTAINERS or tag in FLOW
+            if is_block and slash:
+                self._end(tag)
+            elif is_block:
+                self._start(tag, attributes)
             elif tag in BREAKS:
                 self._end_block()
             elif tag == "a":

@@ -159,12 +159,14 @@ class Forest:
         last, levels, nodes = np.append(first[1:], len(paths)) - 1, [], 0
         while len(first):
             varying = paths[first] ^ paths[last]
+            # Every bit from the first difference on may vary below the node.
             for shift in (1, 2, 4, 8, 16, 32):
                 varying |= varying >> np.uint64(shift)
             forks, nodes = first < last, nodes + len(first)
             levels.append((first, last, ~varying, nodes + 2 * bounds_of(forks)[:-1]))
             first, last = first[forks], last[forks]
-            left_limit, low, high = paths[first] | varying[forks] >> np.uint64(1), first, last
+            # Bisect all nodes at once for the last leaf that has a 0 at the fork.
+            left_limit, low, high = paths[first] | (varying[forks] >> np.uint64(1)), first, last
             while (high - low > 1).any():
                 middle = (low + high) // 2
                 is_left = paths[middle] <= left_limit

@@ -138,7 +138,7 @@ class _Record:
 
 def _masked_checksum(content: bytes) -> bytes:
     crc = zlib.crc32(content)
-    return CHECKSUM.pack(((crc >> 15 | crc << 17) + MASK_DELTA) % 2**32)
+    return CHECKSUM.pack((((crc >> 15) | (crc << 17)) + MASK_DELTA) % 2**32)
 
 
 def _checked(content: memoryview, size: int) -> tuple[memoryview, memoryview]:
