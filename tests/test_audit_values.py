@@ -11,7 +11,7 @@ from reelworks.quality import queries
 from tests import plain
 from tests.compare import assert_rows
 from tests.plain import Row, correlation, distinct, fault, greatest, grouped, id_of, mean, nulls_first, stating, values
-from tests.rows import NOON, chunk
+from tests.rows import NOON, answer, chunk, film, page
 
 EXPECTED = {}
 states = stating(EXPECTED)
@@ -287,3 +287,16 @@ def test_drift_follows_nested_escaped_and_repeated_keys_but_enters_no_array(spar
             (later, ["id"], "null", 1, 0.5, False, later),
         ],
     )
+
+
+def test_text_that_goes_on_after_its_value_is_damage_in_chunks_pages_and_details(spark, snapshot_of):
+    more = '],"x":[1'
+    folder = snapshot_of(
+        movie=[film(1, revenue=None)],
+        landing_chunks=[chunk('[{"id":1}]' + more)],
+        discover_pages=[page(1, 1, body='{"results":[{"id":1}]}' + more)],
+        detail_responses=[answer(1, body='{"revenue":5}' + more)],
+    ).folder
+    assert_rows(queries.landing_quarantine(spark, folder).select("position", "reason"), [(0, "bad_json")])
+    assert_rows(queries.paging_audit(spark, folder).select("bad_pages", "records"), [(1, 0)])
+    assert_rows(queries.monthly_load_counts(spark, folder).select("pending", "fetched"), [(1, 0)])

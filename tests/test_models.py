@@ -4,20 +4,23 @@ import math
 from collections import Counter
 from datetime import date
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.grains import Catalogue
 from reelworks.insights.queries import correlation_influence
 from reelworks.models import queries
 from reelworks.models.genres import suggest_genres
+from reelworks.models.intervals import correlation_intervals
 from reelworks.models.revenue import estimate_hit_chances, estimate_revenues
 from reelworks.models.robust import robust_lines
 from reelworks.sources.snapshot import Snapshot
-from tests.compare import assert_rows, run_sql
+from tests.compare import assert_rows, plan_of, run_sql
 from tests.lifelike import IN_THOUSANDS
 from tests.rows import GENRES, film, frame, table_of
 
@@ -55,6 +58,19 @@ def test_intervals_agree_with_redrawing_the_titles_themselves(spark, lifelike):
     assert_rows(queries.correlation_intervals(spark, lifelike), found)
 
 
+def test_an_interval_is_the_same_however_many_tasks_share_its_genre(spark, as_if_large):
+    def titles(tasks: int):
+        measures = "double(id % 97) AS popularity", "id % 97 + pmod(hash(id), 200) AS revenue"
+        named = "'Action' AS genre_name", "id", "'' AS title", "2025 AS release_year"
+        return spark.range(40_000, numPartitions=tasks).selectExpr(*named, *measures)
+
+    (alone,) = correlation_intervals(titles(1)).collect()
+    shared = correlation_intervals(titles(7))
+    assert "FlatMapGroups" not in plan_of(shared)
+    assert_rows(shared, [alone])
+    assert alone.high - alone.low == pytest.approx(2 * 1.96 * (1 - alone.correlation**2) / 200, rel=0.2)
+
+
 def test_influential_titles_are_those_found_by_leaving_each_out(spark, lifelike):
     expected = []
     for genre, titles in titles_by_genre(spark, lifelike).items():
@@ -210,6 +226,12 @@ def test_segments_are_tight_and_hold_their_nearest_titles(spark, learnable):
     assert distances[titles.index, titles.segment - 1].mean() <= 0.6
 
 
+def test_segments_are_fitted_to_every_distinct_point(spark, lifelike):
+    with patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        titles = queries.film_segments(spark, lifelike)
+    assert fit.call_args.args[1].count() == titles.select("popularity", "revenue").distinct().count()
+
+
 @pytest.mark.parametrize("revenues", [[7], [7, 7, 7], [7, 7, 9000]])
 def test_equal_points_share_a_segment(spark, snapshot_of, revenues):
     films = [film(number, revenue=revenue, release_date=date(2025, 1, 1)) for number, revenue in enumerate(revenues)]
