@@ -4,7 +4,7 @@ Two Bloom filters rule out the lines that stand in one document only, which are
 are shuffled, with their text, so the count of a line's documents and the choice of its keeper are exact.
 """
 
-from collections.abc import Callable
+from hashlib import sha256
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reelworks.llm import bloom
-from reelworks.llm.arrays import bounds_of, owners
 from reelworks.llm.tasks import Batches, map_slices, texts_of, whole_text
 from reelworks.llm.words import lines_of
 from reelworks.operators.joins import join_null_safe, join_salted
@@ -44,7 +43,7 @@ def drop_repeated_lines(
     ``n_lines``, before dropping, and ``n_dropped``, in place of any columns of those names.
 
     The filters take 1.5 bytes a line. Up to ``max_filter_bytes``, that of the repeats is broadcast. A larger one
-    stays spread over the executors, and the lines' hashes are sent to it; it suspects the same lines.
+    stays spread over the executors. The lines then go to it, as SHA-256 digests that stand for their keys.
 
     A null or empty text is one empty line and stays as it is. Texts and lines of any length count whole.
     Repeated rows count as one document and change alike. A row without an id does not count, and never
@@ -89,9 +88,10 @@ class _Keys(NamedTuple):
     rows: np.ndarray
     lines: np.ndarray
 
-    def located(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """Each key's ``LINE`` in the rows that the keys were taken from."""
-        return rows.select(ROW).take(self.rows).append_column("line", pa.array(self.lines, pa.int32()))
+    def located(self, rows: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+        """Each key's ``LINE`` in the rows that the keys were taken from, and further ``columns``."""
+        own = {name: rows[name].take(self.rows) for name in ROW}
+        return pa.record_batch({**own, "line": pa.array(self.lines, pa.int32()), **columns})
 
 
 def _long_keys(texts: pa.Array, min_length: int) -> _Keys:
@@ -112,35 +112,28 @@ def _suspects(texts: DataFrame, min_length: int, max_filter_bytes: int) -> DataF
         return (filters.fill(_long_keys(rows["text"], min_length).hashes) for rows in slices)
 
     twice = bloom.seen_twice(map_slices(texts.select("text"), fill, bloom.PARTS))
-    if filters.nbytes > max_filter_bytes:
-        return _lines_where(_with_suspected_lines(texts, min_length, filters, twice), min_length, _is_listed)
-    cells = texts.sparkSession.sparkContext.broadcast(filters.fetch(twice))
-    return _lines_where(texts, min_length, lambda _, found: filters.holds(cells.value, found.hashes))
+    probe = _probe_in_place if filters.nbytes <= max_filter_bytes else _probe_by_join
+    return probe(texts, min_length, filters, twice)
+
 
+def _probe_in_place(texts: DataFrame, min_length: int, filters: bloom.Filters, twice: DataFrame) -> DataFrame:
+    cells = texts.sparkSession.sparkContext.broadcast(filters.fetch(twice))
 
-def _lines_where(texts: DataFrame, min_length: int, picks: Callable[[pa.RecordBatch, _Keys], np.ndarray]) -> DataFrame:
-    def pick(slices: Batches) -> Batches:
+    def probe(slices: Batches) -> Batches:
         for rows in slices:
             found = _long_keys(rows["text"], min_length)
-            yield found.located(rows).append_column("key", found.keys).filter(picks(rows, found))
+            yield found.located(rows, key=found.keys).filter(filters.holds(cells.value, found.hashes))
 
-    return map_slices(texts, pick, f"{LINE}, key string")
+    return map_slices(texts, probe, f"{LINE}, key string")
 
 
-def _with_suspected_lines(texts: DataFrame, min_length: int, filters: bloom.Filters, twice: DataFrame) -> DataFrame:
-    """The rows that have ``suspected`` lines, with their numbers."""
-
-    def locate(slices: Batches) -> Batches:
+def _probe_by_join(texts: DataFrame, min_length: int, filters: bloom.Filters, twice: DataFrame) -> DataFrame:
+    def digest(slices: Batches) -> Batches:
         for rows in slices:
             found = _long_keys(rows["text"], min_length)
-            cell, bits = map(pa.array, filters.places(found.hashes))
-            yield found.located(rows).append_column("cell", cell).append_column("bits", bits)
-
-    held = bloom.held_by(twice, stage(map_slices(texts, locate, f"{LINE}, cell bigint, bits bigint"), "line-hashes"))
-    return join_null_safe(texts, held.groupBy(*ROW).agg(F.collect_set("line").alias("suspected")), ROW)
-
+            cell, bits = filters.places(found.hashes)
+            digests = pa.array([sha256(key.as_buffer()).digest() for key in found.keys], pa.binary())
+            yield found.located(rows, key=digests, cell=cell, bits=bits)
 
-def _is_listed(rows: pa.RecordBatch, found: _Keys) -> np.ndarray:
-    listed = rows["suspected"]
-    holders = owners(bounds_of(listed.value_lengths().to_numpy()))
-    return np.isin(found.rows << 32 | found.lines, holders << 32 | listed.flatten().to_numpy())
+    probes = stage(map_slices(texts, digest, f"{LINE}, key binary, cell bigint, bits bigint"), "line-digests")
+    return bloom.held_by(twice, probes).select(*ROW, "line", "key")
