@@ -1,8 +1,10 @@
-"""Encode texts with a ``tokenizers`` file, asking it about each distinct word only once."""
+"""Encode texts with a ``tokenizers`` file, asking it only about the words that it has not just seen."""
 
 import os
+import string
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import sha256
 from itertools import chain
 from pathlib import Path
@@ -13,23 +15,65 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelworks.llm.arrays import bounds_of, bytes_of, from_bytes
+from reelworks.llm.arrays import bounds_of, bytes_of, from_bytes, mix, ranges
+from reelworks.llm.words import beginnings
 
-# About 70 MB in each worker.
-MAX_KNOWN_PIECES = 600_000
-MAX_KNOWN_BYTES = 32 * 2**20
-TEXTS_PER_CALL = 4096
+# Together about 90 MB in each worker, once all of it is in use.
+MEMORY_SLOTS = 2**21
+MEMORY_IDS = 2**23
+# A key is a piece's bytes, padded to three 64-bit numbers, with its length in the last byte.
+KEY_NUMBERS = 3
+TEXTS_PER_CALL = 256
 # The first bytes of the UTF-8 characters among which Unicode's white space lies.
 SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # A tokenizer must encode these piece by piece as it does whole, or it is given whole texts.
-PROBES = ("It's 12 o'clock,  so we go.\n\n Far away... of the  sea ", " in a b. c,d   été e.g. x\t y")
+PROBES = ("It's 12 o'clock,  so we go.\n\n Far away...\nof the  sea ", " in a b. c,d   été e.g. x\t y-z! f(x)\n1")
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+
+class PieceMemory:
+    """The ids of short pieces of text, in a table of fixed size. A piece takes its slot from any other."""
+
+    def __init__(self) -> None:
+        self.keys = np.zeros((MEMORY_SLOTS, KEY_NUMBERS), np.uint64)
+        self.starts, self.counts = np.zeros(MEMORY_SLOTS, np.int32), np.zeros(MEMORY_SLOTS, np.int16)
+        self.ids, self.filled = np.zeros(MEMORY_IDS, "<u4"), 0
+
+    def recall(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of non-empty pieces. Those that are not remembered are given to ``encode``."""
+        sizes = np.diff(bytes_of(pieces)[1])
+        keys = np.column_stack([beginnings(pieces, skip=8 * number) for number in range(KEY_NUMBERS)])
+        is_short = sizes < 8 * KEY_NUMBERS
+        keys[:, -1] |= np.where(is_short, sizes, 255).astype(np.uint64)
+        slots = (reduce(lambda mixed, part: mix(mixed ^ part), keys.T, 0) % MEMORY_SLOTS).astype(np.intp)
+        is_known = (self.keys.take(slots, axis=0) == keys).all(axis=1)
+
+        starts, counts = self.starts[slots[is_known]], self.counts[slots[is_known]]
+        known = from_bytes(self.ids[ranges(starts, counts)], bounds_of(counts))
+        new = np.flatnonzero(~is_known)
+        learnt = encode(pieces.take(new))
+        short = np.flatnonzero(is_short[new])
+        kept = short[np.unique(slots[new[short]], return_index=True)[1]]
+        self._remember(slots[new[kept]], keys[new[kept]], learnt.take(kept))
+        places = np.where(is_known, bounds_of(is_known)[:-1], len(known) + bounds_of(~is_known)[:-1])
+        return pa.concat_arrays([known, learnt]).take(places)
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, encoded: pa.Array) -> None:
+        content, bounds = bytes_of(encoded)
+        ids, bounds = content.view("<u4"), self.filled + bounds // 4
+        if bounds[-1] > MEMORY_IDS:
+            self.keys[:], self.filled = 0, 0
+        else:
+            self.keys[slots], self.starts[slots], self.counts[slots] = keys, bounds[:-1], np.diff(bounds)
+            self.ids[self.filled : bounds[-1]], self.filled = ids, bounds[-1]
 
 
 class Encoder:
     """A tokenizer with a memory.
 
     Texts are cut into *pieces* where a word-splitting tokenizer would cut them anyway: before the space
-    that leads a word, and between a letter and a full stop or comma. Most pieces have been seen before.
+    that leads a word, after a single line feed, and between a letter and punctuation. Most pieces have been
+    seen before.
     """
 
     def __init__(self, definition: str, special_as_text: bool = False):
@@ -37,13 +81,15 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_as_text
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
+        self.memory = PieceMemory()
 
+        # No cut may fall inside an added token, or next to white space that it could swallow.
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.opens_word = np.arange(256) > ord(" ")
         self.opens_word[[*SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-        spans_a_cut = any(token.rstrip or set(token.content) & set(" .,") for token in added)
+        punctuation = set(string.punctuation).difference("'", *(token.content for token in added))
+        self.ends_word = np.isin(np.arange(256), list(map(ord, punctuation)))
+        spans_a_cut = any(token.rstrip or set(token.content) & set(" \n") for token in added)
         probes = pa.array(PROBES)
         self.can_cut = not spans_a_cut and self._by_pieces(probes).equals(self._whole(probes))
 
@@ -65,29 +111,22 @@ class Encoder:
     def _by_pieces(self, texts: pa.Array) -> pa.Array:
         content, bounds = bytes_of(texts)
         is_cut = np.zeros(len(content) + 1, bool)
-        before, after = content[:-1], content[1:]
-        is_cut[1:-1] = ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
-        spaces = np.flatnonzero(before == ord(" "))
-        is_cut[spaces] = self.opens_word[after[spaces]]
+        inner = content[1:-1]
+        spaces = np.flatnonzero(inner == ord(" ")) + 1
+        is_cut[spaces] = self.opens_word[content[spaces + 1]]
+        # All other ASCII characters but letters; the subtraction overflows below "a".
+        at = np.flatnonzero(((inner | 32) - ord("a") >= 26) & (inner != ord(" ")) & (inner < 128)) + 1
+        before, own, after = content[at - 1], content[at], content[at + 1]
+        is_cut[at] = IS_LETTER[before] & self.ends_word[own]
+        is_cut[at + 1] |= (own == ord("\n")) & (before > ord(" ")) & (before < 128) & self.opens_word[after]
+        # What follows a text's last byte belongs to another text.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = from_bytes(content, cuts, pa.string()).dictionary_encode()
-        ids, piece_at = bytes_of(self._recall(pieces.dictionary).take(pieces.indices))
+        ids, piece_at = bytes_of(self.memory.recall(pieces.dictionary, self._whole).take(pieces.indices))
         return from_bytes(ids, piece_at[np.searchsorted(cuts, bounds)])
 
-    def _recall(self, pieces: pa.Array) -> pa.Array:
-        if len(self.known) > MAX_KNOWN_PIECES or self.known_bytes > MAX_KNOWN_BYTES:
-            self.known, self.known_bytes = {}, 0
-        keys = pieces.to_numpy(zero_copy_only=False)
-        recalled = pa.array(list(map(self.known.get, keys)), pa.binary())
-        is_new = recalled.is_null().to_numpy(zero_copy_only=False)
-        new = pieces.filter(is_new)
-        learnt = self._whole(new)
-        self.known.update(zip(keys[is_new], learnt.to_numpy(zero_copy_only=False)))
-        self.known_bytes += new.nbytes + learnt.nbytes
-        places = np.where(is_new, len(keys) + bounds_of(is_new)[:-1], np.arange(len(keys)))
-        return pa.concat_arrays([recalled, learnt]).take(places)
-
 
 @dataclass(frozen=True)
 class Vocabulary:

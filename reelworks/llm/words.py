@@ -50,12 +50,12 @@ def lines_of(texts: pa.Array) -> Parts:
     return _flat(pc.split_pattern(texts, "\n"))
 
 
-def beginnings(words: pa.Array) -> np.ndarray:
-    """Each word's first eight bytes as a number. The numbers sort as the words do."""
+def beginnings(words: pa.Array, skip: int = 0) -> np.ndarray:
+    """Each word's first eight bytes after ``skip`` as a number, padded with zeros. They sort as the bytes do."""
     content, bounds = bytes_of(words)
-    padded = np.concatenate([content, np.zeros(8, np.uint8)])
-    from_any_byte = np.ndarray(len(content) + 1, ">u8", padded, strides=(1,))
-    return from_any_byte[bounds[:-1]] & LEADING_BYTES[np.minimum(np.diff(bounds), 8)]
+    padded = np.concatenate([content, np.zeros(skip + 8, np.uint8)])
+    from_any_byte = np.ndarray(len(content) + 1, ">u8", padded, offset=skip, strides=(1,))
+    return from_any_byte[bounds[:-1]] & LEADING_BYTES[np.clip(np.diff(bounds) - skip, 0, 8)]
 
 
 def _flat(lists: pa.ListArray) -> Parts:

@@ -14,14 +14,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer, normalizers
 
-from reelworks.llm import queries
+from reelworks.llm import queries, tokens
 from reelworks.llm.token_records import DamagedRecord, TokenRecords, frame, unframe
 from reelworks.llm.tokens import Encoder
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\u0301", ".", ",", "...", "'s", "'"]
-FRAGMENTS += ["the", "Of", "é", "Σ", "İ", "12", "😀", "<|endoftext|>", "<|startoftext|>", "<", "\0"]
+FRAGMENTS += ["the", "Of", "é", "Σ", "İ", "12", "😀", "<|endoftext|>", "<|startoftext|>", "<", "|", "!", "\0", "x" * 11]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join)
 
 
@@ -52,6 +52,15 @@ def test_pieces_encode_as_the_whole_text_does(tokenizer_dir, name, texts):
     assert encoded(encoder, texts) == [plain_ids(encoder.tokenizer, text, 7) for text in texts]
 
 
+def test_a_memory_whose_slots_collide_and_whose_store_overflows_still_gives_the_right_ids(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_SLOTS", 64)
+    monkeypatch.setattr(tokens, "MEMORY_IDS", 700)
+    encoder = Encoder(Path(tokenizer_dir, queries.RECORD_TOKENIZER).read_text())
+    for seed in range(30):
+        text = f"{prose(seed // 2, 100)} {'y' * (10 + seed)} {'y' * 22}{'abc'[seed % 3] * (seed % 4)}"
+        assert encoded(encoder, [text]) == [plain_ids(encoder.tokenizer, text, 7)]
+
+
 def test_a_tokenizer_that_sees_across_spaces_gets_whole_texts(tokenizer_dir):
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{queries.RECORD_TOKENIZER}")
     tokenizer.normalizer = normalizers.Strip()
