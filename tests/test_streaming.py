@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelworks.catalogue import sql as catalogue_sql
 from reelworks.months import file_name
 from reelworks.plans.extract import extract_months
+from reelworks.session import SHUFFLE_PARTITIONS
 from reelworks.sources import snapshot
 from reelworks.sources.landing import LandingFolder
 from reelworks.sources.service import RecordedService
@@ -46,6 +47,15 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Each batch opens a store per partition, which is most of what a small one costs."""
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, 3)
+    yield
+    spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add one file per input to a growing snapshot, and let a job catch up with it."""
