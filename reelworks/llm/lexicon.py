@@ -1,5 +1,6 @@
 """Match a weighted lexicon against text in which disguised spellings have been undone."""
 
+import re
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ LOOKALIKES = {
     "z": "Ζ",
 }
 LETTER_OF = {lookalike: letter for letter, lookalikes in LOOKALIKES.items() for lookalike in lookalikes}
+# The lookalikes that may just as well be punctuation, as in "@name" or "cheap$$$".
+SIGNS = re.compile("[@$]")
 # Marks that combine with no letter, and invisible characters such as the zero-width space.
 SILENT_CATEGORIES = ("Mn", "Me", "Cf")
 SEPARATOR, SILENT, UNSEEN = 0, 1, 2
@@ -69,6 +72,19 @@ class Lexicon:
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
 
+    def rates(self, texts: Sequence[str], padding_words: int) -> np.ndarray:
+        """Each text's evidence per word, with ``padding_words`` added to its length.
+
+        A text with ``SIGNS`` is read twice, with them as letters and as spaces, and the greater rate counts.
+        """
+
+        def of(readings: Sequence[str]) -> np.ndarray:
+            return np.array([self.evidence(text) / (text.count(" ") - 1 + padding_words) for text in fold(readings)])
+
+        rates, signed = of(texts), [at for at, text in enumerate(texts) if SIGNS.search(text)]
+        rates[signed] = np.maximum(rates[signed], of([SIGNS.sub(" ", texts[at]) for at in signed]))
+        return rates
+
     def evidence(self, folded: str) -> float:
         """The sum of the weights in a folded text. Of entries that match at one place, the heaviest counts."""
         heaviest: dict[int, float] = {}

@@ -101,8 +101,7 @@ def learn_toxicity(
 
 def _strength(spark: SparkSession, lexicon: Lexicon, texts: Column) -> Column:
     def measure(some: pa.Array) -> pa.Array:
-        rates = [lexicon.evidence(text) / (text.count(" ") - 1 + PADDING_WORDS) for text in fold(some.to_pylist())]
-        return pa.array(np.sqrt(rates))
+        return pa.array(np.sqrt(lexicon.rates(some.to_pylist(), PADDING_WORDS)))
 
     return of_texts(spark, measure, "double", texts)
 

@@ -97,3 +97,10 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, sample):
     # One toxic label in twenty is noise: its text holds no insult.
     assert caught > 0.9 * sum(labels[row.doc_id] for row in held_out)
     assert caught > 0.97 * sum(row.predicted for row in held_out)
+
+
+def test_a_sign_may_stand_for_a_letter_or_just_next_to_a_word(spark):
+    texts = ["trash idiot", "tr@$h idiot", "@trash idiot$$$", "trash@idiot"]
+    scores = score_documents(documents(spark, enumerate(texts)), ToxicityModel(LEXICON)).collect()
+    assert [row.score for row in scores] == [scores[0].score] * len(texts)
+    assert scores[0].score > THRESHOLD
