@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from reelworks.llm.tasks import SLICE_BYTES, Batches, file_system, prepare
 
-BLANK_LINE = "\r\n\r\n"
 FIELD = r"(?md)^([^\s:]+):[ \t]*([^\r\n]*)"
 CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 
@@ -38,7 +37,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
     """Split each ``record``, given as its bytes, into ``record_id``, ``warc_type``, ``target_uri``, ``date``,
     ``profile`` and ``truncated``, and its HTTP response's ``status``, ``headers`` and ``payload``.
 
-    Headers are a list of ``name``, in lower case, and ``value``. Whatever is missing or malformed is null.
+    Headers are a list of ``name``, in lower case, and ``value``. Their lines may end in a bare line feed, as
+    some servers send them. Whatever is missing or malformed is null.
     """
     record, fields = F.col("record"), F.col("fields")
     parts = raw.select("record", _head(record).alias("head"))
@@ -68,11 +68,13 @@ def header(headers: Column, name: str) -> Column:
 
 def _head(content: Column) -> Column:
     """The text before the first blank line. The search goes by bytes, so what follows may be anything."""
-    return F.substring_index(content.cast("string"), BLANK_LINE, 1)
+    return F.substring_index(F.substring_index(content.cast("string"), "\n\r\n", 1), "\n\n", 1)
 
 
 def _after(content: Column, head: Column) -> Column:
-    return F.substr(content, F.octet_length(head) + len(BLANK_LINE) + 1)
+    """What follows the ``head``, its last line feed and the blank line."""
+    blank_line = F.octet_length(head) + 2
+    return F.substr(content, blank_line + F.when(F.substring(content, blank_line, 1) == F.lit(b"\r"), 2).otherwise(1))
 
 
 def _fields(head: Column) -> Column:

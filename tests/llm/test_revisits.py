@@ -152,3 +152,14 @@ def test_a_url_with_most_records_is_resolved_across_slices(spark, as_if_large):
 
 def test_no_records_give_no_rows(spark):
     assert resolve_revisits(parsed(spark, [])).collect() == []
+
+
+def test_a_payload_follows_the_first_blank_line_however_the_server_ends_its_lines(spark):
+    def stored(block: bytes) -> tuple[bytes]:
+        return (b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b" % (len(block), block),)
+
+    payload = b"\nServer: none\n\n\xff\r\n\r\nend"
+    endings = [(b"\r\n", b"\r\n"), (b"\n", b"\n"), (b"\r\n", b"\n"), (b"\n", b"\r\n")]
+    raw = [stored(b"HTTP/1.0 200 OK" + end + b"ETag: x" + end + blank + payload) for end, blank in endings]
+    parsed = parse_records(table_of(spark, raw, record="binary")).select("status", "headers", "payload").collect()
+    assert parsed == [(200, [("etag", "x")], payload)] * len(endings)
