@@ -1,10 +1,11 @@
 """Find and remove documents that hold a benchmark item, as it is or lightly edited.
 
 Texts are compared as sequences of lower-cased *words* of letters and digits, so case, spacing and
-punctuation do not matter. Windows of an item's length are embedded by CGK walks and looked up by bit
-sampling (see ``cgk``), and each collision is verified by its exact edit distance. Only a window that provably
-is no copy of any item of its length is spared the walks. The benchmark is broadcast in blocks of bounded
-size; the documents are never shuffled.
+punctuation do not matter. In scripts that are written without spaces, each character is a word.
+
+Windows of an item's length are embedded by CGK walks and looked up by bit sampling (see ``cgk``), and each
+collision is verified by its exact edit distance. Only a window that provably is no copy of any item of its
+length is spared the walks. The benchmark is broadcast in blocks of bounded size; the documents are never shuffled.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,9 @@ PASSAGE_WORDS = 64
 FOREIGN = -1
 PAIR_BITS = 20
 NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]"
+UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+# In UTF-8, each of those begins with this byte or a greater one.
+UNSPACED_LEAD = 0xE0
 WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
 MATCHES = "doc_id bigint, item_id bigint, item_line bigint, item_words bigint, edits bigint, end_word bigint"
 
@@ -225,7 +229,10 @@ def _pair_hashes(stream: np.ndarray) -> np.ndarray:
 
 
 def _plain_words(texts: pa.Array) -> Parts:
-    content, bounds = bytes_of(pc.replace_substring_regex(pc.utf8_lower(texts), NON_ASCII_PUNCTUATION, " "))
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), NON_ASCII_PUNCTUATION, " ")
+    if bytes_of(plain)[0].max(initial=0) >= UNSPACED_LEAD:
+        plain = pc.replace_substring_regex(plain, UNSPACED_CHARACTER, r" \0 ")
+    content, bounds = bytes_of(plain)
     return words_of(from_bytes(WORD_BYTES.take(content), bounds, pa.string()))
 
 

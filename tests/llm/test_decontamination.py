@@ -104,3 +104,10 @@ def test_every_verbatim_item_in_the_sample_is_found(spark, data_dir):
     found = {(leak.doc_id, leak.item_id) for leak in queries.benchmark_leaks(spark, folder).collect()}
     assert verbatim <= found
     assert 10 < len(found) < 1.2 * len(verbatim)
+
+
+def test_an_item_is_found_in_a_script_that_has_no_spaces(spark):
+    item = "一列火车每小时行驶六十公里，三个半小时以后它离车站有多远"
+    rows = [(1, f"老师问我们{item}然后就下课了"), (2, item.replace("六十", "八十五")), (3, "火车离车站还有三公里")]
+    leaks = find_leaks(documents(spark, rows), table_of(spark, [(7, item)], item_id="bigint", text="string"))
+    assert_rows(leaks.select("doc_id", "item_words", "edits"), [(1, 27, 0), (2, 27, 2)])
