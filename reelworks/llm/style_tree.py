@@ -27,7 +27,7 @@ from reelworks.operators.joins import Lookup, join_lookup, join_salted
 from reelworks.scratch import stage
 
 TREES = """layout bigint, nodes array<struct<key: bigint, parent: int, role: int, style: bigint, link_chars: bigint>>,
-    blocks array<struct<node: int, feature: bigint, chars: bigint>>"""
+    blocks array<struct<key: bigint, feature: bigint, chars: bigint>>"""
 BLOCKS = "page_id bigint, url string, layout bigint, blocks array<struct<node: int, text: string>>"
 
 
@@ -104,8 +104,7 @@ def site_style_tree(trees: DataFrame, pruning: Pruning) -> DataFrame:
     sameness = F.sum(pages * F.log(pages)).alias("sameness")
     nodes = styles.groupBy("key").agg(F.sum(pages).alias("pages"), sameness, *carried)
 
-    blocks = trees.select(F.col("nodes.key").alias("keys"), F.inline("blocks"))
-    features = blocks.groupBy(F.col("keys")[F.col("node")].alias("key"), "feature")
+    features = trees.select(F.inline("blocks")).groupBy("key", "feature")
     spread = F.sum(chars * F.log(pages)) / F.sum(chars)
     contents = (
         features.agg(F.count("*").alias("pages"), F.sum(chars).alias("chars"))
@@ -140,16 +139,17 @@ def _tree(_: dict, page: Page) -> tuple:
     for node, text in page.blocks:
         content = text.encode()
         letters = content.translate(None, b"0123456789")
-        features[node, xxh3_64_intdigest(letters if 2 * len(letters) > len(content) else content) >> 1] += len(text)
+        feature = xxh3_64_intdigest(letters if 2 * len(letters) > len(content) else content) >> 1
+        features[page.nodes[node].key, feature] += len(text)
     nodes = [(node.key, node.parent, node.role, node.style, node.link_chars) for node in page.nodes]
     return page.layout, nodes, [(*feature, chars) for feature, chars in features.items()]
 
 
 def _prune_layouts(trees: DataFrame, style_tree: DataFrame, pruning: Pruning) -> DataFrame:
     """For each distinct ``layout``, whether each of its nodes ``keeps`` its text. One has a page's nodes at most."""
-    layouts = trees.selectExpr("layout", "nodes.key AS keys", "nodes.parent AS parents").distinct()
-    places = layouts.select("layout", "parents", F.posexplode("keys").alias("at", "key"))
-    nodes = join_salted(places.selectExpr("layout", "at", "key", "parents[at] AS parent"), style_tree, ["key"])
+    layouts = trees.selectExpr("layout", "nodes.key", "nodes.parent").distinct()
+    places = layouts.select("layout", F.posexplode(F.arrays_zip("key", "parent")).alias("at", "node"))
+    nodes = join_salted(places.select("layout", "at", "node.*"), style_tree, ["key"])
     in_order = F.sort_array(F.collect_list(F.struct("at", "parent", "chars", "presentation", "content")))
 
     def prune(batches: Batches) -> Batches:
