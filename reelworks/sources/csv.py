@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelworks.sources import files
+from reelworks.sources.exchange import Exchanges
 
 DIALECT = {
     "header": "true",
@@ -20,12 +21,15 @@ DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the export at ``path``, a folder of parts whose names follow the order of ``rows``.
 
-    Null and '' are both written as an empty field. A folder that holds anything else is refused.
+    Null and '' are both written as an empty field. A folder that holds anything else is refused. A write
+    that fails leaves the earlier export in place; one that succeeds leaves it in the journal beside ``path``.
     """
     present = (entry.rpartition("/")[2] for entry in files.matching(rows.sparkSession, f"{path}/*"))
     if foreign := [name for name in present if not name.startswith(("part-", "_"))]:
         raise FileExistsError(f"{path} is no earlier export: it holds {foreign[0]}")
-    rows.write.mode("overwrite").options(**DIALECT, emptyValue="").csv(path)
+    parent, _, name = files.absolute(rows.sparkSession, path).rpartition("/")
+    with Exchanges(rows.sparkSession, parent).begin() as aside:
+        rows.write.options(**DIALECT, emptyValue="").csv(f"{aside}/{name}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -16,6 +16,7 @@ from reelworks.sources.exchange import Exchanges
 
 # No piece of a month holds much more than one row in this many of a write.
 PIECES = 32
+CURRENT_EDITION = "edition=current"
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -77,14 +78,20 @@ def lies_by_month(stored: DataFrame) -> bool:
 class WholeTable:
     """A table under ``location`` that is replaced as a whole.
 
-    Spark empties a plain folder before it starts to write, but swaps a partition only when all tasks
-    have succeeded. The rows therefore lie in one partition, and stay readable during a rebuild.
+    A new edition is written aside, so the rows stay readable during a rebuild, and is then exchanged for the
+    current one. Any use of the table finishes an exchange that a crash broke off.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self.folder = f"{location}/edition=current"
+        self._exchanges = Exchanges(spark, location)
+
+    @property
+    def folder(self) -> str:
+        """Where the latest committed edition lies."""
+        self._exchanges.finish()
+        return f"{self.location}/{CURRENT_EDITION}"
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -97,14 +104,8 @@ class WholeTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows``, which may be read from it, and read it back."""
-        outgoing = f"{self.folder}/_outgoing"
-        if self.exists():
-            files.touch(self.spark, outgoing)
-        writer = rows.withColumn("edition", F.lit("current")).write.partitionBy("edition")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
-        # Without a single row, Spark has no partition to swap in.
-        if not self.exists() or files.exists(self.spark, outgoing):
-            no_rows(self.spark, dict(rows.dtypes)).write.parquet(self.folder, mode="overwrite")
+        with self._exchanges.begin() as aside:
+            rows.write.parquet(f"{aside}/{CURRENT_EDITION}")
         return self.read(dict(rows.dtypes))
 
 

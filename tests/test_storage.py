@@ -47,6 +47,18 @@ def test_a_failed_rebuild_leaves_the_earlier_table(spark, warehouse):
     assert_rows(warehouse.replace("numbers", spark.range(1)), [(0,)])
 
 
+@pytest.mark.parametrize("moves_before_the_crash", range(3))
+def test_a_rebuild_is_finished_from_wherever_its_swap_stops(spark, warehouse, monkeypatch, moves_before_the_crash):
+    warehouse.replace("numbers", spark.range(1))
+    files.touch(spark, f"{warehouse.table('numbers').folder}/_about_the_old_rows")
+    with monkeypatch.context() as patched, pytest.raises(Crash):
+        patched.setattr(files, "move", Mock(wraps=files.move, side_effect=[*[DEFAULT] * moves_before_the_crash, Crash]))
+        warehouse.replace("numbers", spark.range(5, 7))
+    restarted = Warehouse(spark, warehouse.root).table("numbers")
+    assert not files.exists(spark, f"{restarted.folder}/_about_the_old_rows")
+    assert_rows(restarted.read(), [(5,), (6,)])
+
+
 def test_months_are_replaced_and_cleared_one_by_one(spark, warehouse):
     films = warehouse.films
     films.append(frame(spark, "movie", [film(1, partition_month=month) for month in (OCTOBER, NOVEMBER, DECEMBER)]))
@@ -131,6 +143,13 @@ def test_an_export_is_standard_csv_and_replaces_the_earlier_one(spark, warehouse
     assert read_by_others == [title or "" for title in titles]
 
 
+def test_a_failed_export_leaves_the_earlier_one(spark, warehouse):
+    path = warehouse.export("report", spark.range(2))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        warehouse.export("report", failing(spark.range(9)))
+    assert_rows(read_csv(spark, path, "id bigint"), [(0,), (1,)])
+
+
 def test_an_export_never_replaces_a_folder_of_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
