@@ -25,6 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,23 +181,33 @@ def _write_shard(records: str, shard: int, members: Iterator[_Record]) -> Batche
 
 
 def _fetch(records: str, batches: Batches) -> Batches:
-    """Read records in the given order, with one request for each run that lies end to end in a shard."""
+    """Give records in the order of their index entries. Each portion of them is read in the order of the files."""
     system, folder = file_system(records)
     for batch in batches:
         portion = np.cumsum(batch["n_bytes"].to_numpy()) // (BATCH_BYTES // 2)
         for first, end in _runs(portion[1:] != portion[:-1]):
-            entries, found = batch[first:end], []
-            shard, offset, size = (entries[name].to_numpy() for name in ("shard", "offset", "n_bytes"))
-            for low, high in _runs((shard[1:] != shard[:-1]) | (offset[1:] != (offset + size)[:-1])):
-                with system.open_input_file(_shard_path(folder, shard[low])) as file:
-                    found += unframe(file.read_at(size[low:high].sum(), offset[low]))
-                if len(found) != high:
-                    raise DamagedRecord(f"shard {shard[low]} does not hold the records that the index lists")
+            entries = batch[first:end]
+            as_stored = np.argsort(entries["start"].to_numpy(), kind="stable")
+            found = _read_stored(system, folder, entries.take(as_stored))
+            found = [found[at] for at in np.argsort(as_stored)]
             doc_ids = pa.array([doc_id for doc_id, _ in found], pa.int64())
             ids = pa.array([own.astype("<u4").tobytes() for _, own in found], pa.binary())
             yield pa.record_batch({"doc_id": doc_ids, "start": entries["start"], "ids": ids})
 
 
+def _read_stored(system: FileSystem, folder: str, entries: pa.RecordBatch) -> list[tuple[int | None, np.ndarray]]:
+    """Open each shard of the sorted ``entries`` once, and make one request for each run that lies end to end."""
+    shard, offset, size = (entries[name].to_numpy() for name in ("shard", "offset", "n_bytes"))
+    is_gap, found = offset[1:] != (offset + size)[:-1], []
+    for first, end in _runs(shard[1:] != shard[:-1]):
+        with system.open_input_file(_shard_path(folder, shard[first])) as file:
+            for low, high in _runs(is_gap[first : end - 1]):
+                found += unframe(file.read_at(size[first + low : first + high].sum(), offset[first + low]))
+                if len(found) != first + high:
+                    raise DamagedRecord(f"shard {shard[first]} does not hold the records that the index lists")
+    return found
+
+
 def _runs(is_break: np.ndarray) -> Iterator[tuple[int, int]]:
     """The ranges of rows between breaks, given for each row but the first whether a break precedes it."""
     return pairwise([0, *(np.flatnonzero(is_break) + 1).tolist(), len(is_break) + 1])

@@ -114,6 +114,8 @@ def test_records_come_back_in_any_order_until_one_is_damaged(spark, tmp_path, vo
 
     shuffled = list(map(tuple, records.read(records.index().where("doc_id BETWEEN 1 AND 40"), seed=1).collect()))
     assert shuffled != sorted(shuffled) == expected[-41:-1]
+    odd = records.index().where("doc_id % 2 = 1")
+    assert sorted(map(tuple, records.read(odd.union(odd), seed=2).collect())) == sorted(expected[-41:-1:2] * 2)
 
     with pytest.raises(FileExistsError):
         records.write(documents(spark, rows), vocabulary, 0)
