@@ -28,7 +28,6 @@ SHARD_BYTES = 6 * 2**20
 DOCUMENT_BYTES = 256
 CELLS = 2**16
 CROWD = 4
-QUERY_TERMS = 32
 BM25_K1, BM25_B = 1.2, 0.75
 PUNCTUATION = "!\"'(),.:;?[]"
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -125,9 +124,8 @@ class Bm25Index:
         return cls(bounds_of(np.where(holders > 1, holders, 0)), terms, documents, weights, entries, by_document)
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the query made of the seed's weightiest terms."""
-        own = self.by_document[self.entries[seed] : self.entries[seed + 1]]
-        query = self.terms[own[np.argsort(-self.weights[own], kind="stable")[:QUERY_TERMS]]]
+        """Every document's BM25 score for the query made of all the seed's terms."""
+        query = self.terms[self.by_document[self.entries[seed] : self.entries[seed + 1]]]
         hits = ranges(self.postings[query], self.postings[query + 1] - self.postings[query])
         return np.bincount(self.documents[hits], self.weights[hits], minlength=len(self.entries) - 1)
 

@@ -40,6 +40,27 @@ def gapless_sequences(pieces: list, capacity: int) -> list[list]:
     return list(sequences.values())
 
 
+def plain_scores(texts: list[str]) -> list[list[float]]:
+    """Each text's BM25 score for all the words of each other text, and 0 for its own."""
+    bags = [Counter(text.split()) for text in texts]
+    holders, mean = Counter(word for bag in bags for word in bag), fmean(bag.total() for bag in bags)
+
+    def weight(word: str, bag: Counter) -> float:
+        rarity = log(1 + (len(bags) - holders[word] + 0.5) / (holders[word] + 0.5))
+        return rarity * bag[word] * 2.2 / (bag[word] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
+
+    return [[sum(weight(word, bag) for word in query & bag if bag is not query) for bag in bags] for query in bags]
+
+
+def test_every_word_of_a_long_seed_counts():
+    texts = [prose(seed, 300) for seed in range(30)]
+    index = Bm25Index.of(pa.array(texts))
+    for seed, expected in enumerate(plain_scores(texts)):
+        scores = index.scores(seed)
+        scores[seed] = 0
+        assert scores == pytest.approx(expected)
+
+
 def test_scores_follow_the_bm25_formula():
     random = Random(0)
     texts = [random.choices(VOCABULARY[:25], k=random.randrange(30)) for _ in range(40)]
