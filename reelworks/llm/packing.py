@@ -1,35 +1,36 @@
 """Pack documents into training sequences so that each sequence holds documents on one subject.
 
-Documents are dealt into shards of bounded size, and those with words in common tend to share one. A task
-builds its shard's BM25 inverted index. It opens a sequence with an unused document, the *seed*, asks the
-index for the unused documents most like it, and appends them, best first, until the sequence is full.
+Each document is linked to its best BM25 neighbour in the whole corpus, and the trees of these links are laid
+end to end and cut into shards of bounded size. A task builds its shard's BM25 inverted index. It opens a
+sequence with an unused document, the *seed*, asks the index for the unused documents most like it, and
+appends them, best first, until the sequence is full.
 The one that overflows is cut, and its rest seeds the next sequence. So only a shard's last sequence needs
 padding. (After Staniszewski et al., 2023, "Structured Packing in LLM Training".)
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.llm.arrays import bounds_of, from_bytes, mix, ranges
+from reelworks.llm.arrays import bounds_of, from_bytes, ranges
+from reelworks.llm.neighbours import best_neighbours, link_paths, rarity, saturated, terms_of
 from reelworks.llm.tasks import Batches, map_slices, slice_bounds, texts_of, whole_text
 from reelworks.llm.tokens import Vocabulary
-from reelworks.llm.words import Parts, beginnings, words_of
+from reelworks.operators.joins import Lookup, join_lookup
+from reelworks.scratch import materialize, materialize_counted
 
 SEQUENCE_TOKENS = 4096
 SHARD_BYTES = 6 * 2**20
 # What a document weighs in a shard beside its text, which bounds the number of short documents in one.
 DOCUMENT_BYTES = 256
-CELLS = 2**16
+SHARDS_PER_BLOCK = 2
 CROWD = 4
-BM25_K1, BM25_B = 1.2, 0.75
-PUNCTUATION = "!\"'(),.:;?[]"
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -108,7 +109,7 @@ class Bm25Index:
     @classmethod
     def of(cls, texts: pa.Array) -> "Bm25Index":
         """Index the lower-cased words that stand in two texts or more; no other can find a neighbour."""
-        words, count = _terms(texts), len(texts)
+        words, count = terms_of(texts), len(texts)
         codes, vocabulary = words.encoded()
         pairs, frequency = np.unique(codes.astype(np.int64) * count + words.owners, return_counts=True)
         terms, documents = np.divmod(pairs, count)
@@ -116,9 +117,7 @@ class Bm25Index:
         is_shared = holders[terms] > 1
         terms, documents, frequency = terms[is_shared], documents[is_shared], frequency[is_shared]
 
-        rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
-        saturation = BM25_K1 * (1 - BM25_B + BM25_B * words.counts / max(words.counts.mean(), 1e-9))
-        weights = rarity[terms] * frequency * (BM25_K1 + 1) / (frequency + saturation[documents])
+        weights = rarity(holders, count)[terms] * saturated(frequency, words.counts[documents], words.counts.mean())
         by_document = np.argsort(documents.astype(np.min_scalar_type(count)), kind="stable")
         entries = bounds_of(np.bincount(documents, minlength=count))
         return cls(bounds_of(np.where(holders > 1, holders, 0)), terms, documents, weights, entries, by_document)
@@ -137,11 +136,6 @@ class Bm25Index:
             yield best
 
 
-def _terms(texts: pa.Array) -> Parts:
-    words = words_of(pc.ascii_lower(texts))
-    return Parts(pc.ascii_trim(words.values, PUNCTUATION), words.bounds)
-
-
 def _fill_sequences(index: Bm25Index, sizes: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
     """Each piece's document, start, length, sequence and offset."""
     is_unused, placed, seed = np.ones(len(sizes), bool), 0, None
@@ -162,39 +156,36 @@ def _fill_sequences(index: Bm25Index, sizes: np.ndarray, capacity: int) -> Itera
 def _sharded(docs: DataFrame, shard_bytes: int) -> DataFrame:
     """Give each document a ``shard``, and deal the shards to the shuffle's partitions in turn.
 
-    The cells lie end to end on a line, each as long as its documents' bytes. A document draws a point in
-    its cell, and the line is cut into shards. A crowded cell thus spreads over as many as it needs.
+    The distinct texts lie end to end on a line, each as long as its copies' bytes. A document draws a point in
+    its text's span, and the line is cut into shards. A crowd of copies thus spreads over as many as it needs.
     """
-    spark, texts = docs.sparkSession, texts_of(docs, F.xxhash64("doc_id", whole_text()).alias("draw"))
-
-    def weigh(slices: Batches) -> Batches:
-        for rows in slices:
-            sizes = pc.binary_length(rows["text"]).to_numpy().astype(np.int64) + DOCUMENT_BYTES
-            yield pa.record_batch({"cell": _cells(rows["text"]), "size": sizes})
-
-    weighed = map_slices(texts.select("text"), weigh, "cell bigint, size bigint")
-    totals = weighed.groupBy("cell").agg(F.sum("size").alias("size")).toArrow()
-    lengths = np.zeros(CELLS, np.int64)
-    lengths[totals["cell"].to_numpy()] = totals["size"].to_numpy()
-    line = spark.sparkContext.broadcast(bounds_of(lengths))
+    texts = texts_of(docs, F.xxhash64("doc_id", whole_text()).alias("draw"), F.xxhash64(whole_text()).alias("key"))
+    spark, spans = docs.sparkSession, Lookup.of(_spans(texts, shard_bytes))
 
     def deal(slices: Batches) -> Batches:
         random = np.random.default_rng(TaskContext.get().partitionId())
         for rows in slices:
-            cells, draws = _cells(rows["text"]), rows["draw"].to_numpy()
+            draws, start, size = (rows[name].to_numpy() for name in ("draw", "start", "size"))
             # Rows that agree in id and text draw alike, so a crowd of them draws anew, the same in every retry.
             _, kinds, repeats = np.unique(draws, return_inverse=True, return_counts=True)
             draws = np.where(repeats[kinds] > CROWD, random.integers(2**63, size=len(draws)), draws)
-            start, end = line.value[cells], line.value[cells + 1]
-            yield rows.append_column("shard", pa.array((start + draws % (end - start)) // shard_bytes, pa.int32()))
+            shards = pa.array((start + draws % size) // shard_bytes, pa.int32())
+            yield rows.select(["doc_id", "text", "draw"]).append_column("shard", shards)
 
-    dealt = map_slices(texts, deal, "doc_id bigint, text string, draw bigint, shard int")
+    dealt = map_slices(join_lookup(texts, spans, ["key"]), deal, "doc_id bigint, text string, draw bigint, shard int")
     return dealt.repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
 
 
-def _cells(texts: pa.Array) -> np.ndarray:
-    """A MinHash of each text's word beginnings: two texts share a cell as often as they share those."""
-    words, cells = words_of(pc.ascii_lower(texts)), np.zeros(len(texts), np.int64)
-    has_words = words.counts > 0
-    cells[has_words] = np.minimum.reduceat(mix(beginnings(words.values)), words.bounds[:-1][has_words]) % CELLS
-    return cells
+def _spans(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each ``key``'s ``start`` and ``size`` on a line on which a text is followed by those that link to it."""
+    weight = F.sum(F.octet_length("text").cast("bigint") + DOCUMENT_BYTES).alias("size")
+    sizes = texts.groupBy("key").agg(F.count("*").alias("copies"), weight)
+    sizes, _, count, total = materialize_counted(sizes, F.col("copies"), F.col("size"))
+    found = best_neighbours(texts, count, total // (SHARDS_PER_BLOCK * shard_bytes) + 1)
+    links = sizes.join(found, "key", "left").select("key", F.coalesce("neighbour", "key").alias("neighbour"))
+    line = link_paths(links).join(sizes, "key").repartitionByRange("path")
+    line = materialize(line.withColumn("part", F.spark_partition_id()))
+    parts = dict(line.groupBy("part").agg(F.sum("size")).collect())
+    before = accumulate((parts.get(part, 0) for part in range(max(parts, default=0))), initial=0)
+    within = F.sum("size").over(Window.partitionBy("part").orderBy("path")) - F.col("size")
+    return line.select("key", (F.lit(list(before))[F.col("part")] + within).alias("start"), "size")

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from reelworks.llm import queries
+from reelworks.llm.neighbours import best_neighbours, link_paths
 from reelworks.llm.packing import Bm25Index, pack_related, padded_sequences
 from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import ODD_ROWS, VOCABULARY, documents, prose, stored_rows
@@ -117,6 +118,31 @@ def test_a_sequence_holds_documents_on_one_subject(spark, vocabulary):
     assert fmean(len({piece.doc_id % subjects for piece in own}) == 1 for own in sequences) > 0.8
 
 
+def test_best_neighbours_over_many_blocks_are_those_of_brute_force(spark):
+    texts = [f"{prose(seed, 20 + seed % 70)} {' '.join(VOCABULARY[: seed % 9])}" for seed in range(200)]
+    rows = [*enumerate(texts), *[(0, texts[0])] * 20, (200, "alone"), (201, "")]
+    scores = plain_scores([text for _, text in rows])
+    found = dict(best_neighbours(table_of(spark, rows, key="bigint", text="string"), len(rows), 3).collect())
+    assert sorted(found) == list(range(200))
+    for key, neighbour in found.items():
+        assert scores[key][neighbour] == pytest.approx(max(scores[key][:200]))
+
+
+def test_paths_lead_from_the_least_key_of_a_cycle(spark):
+    links = table_of(spark, [(1, 5), (2, 1), (3, 4), (4, 5), (5, 3), (6, 6)], key="bigint", neighbour="bigint")
+    expected = {1: [3, 5, 1], 2: [3, 5, 1, 2], 3: [3], 4: [3, 5, 4], 5: [3, 5], 6: [6]}
+    assert dict(link_paths(links).collect()) == expected
+
+
+def test_a_document_shares_its_shard_with_its_best_neighbour(spark, vocabulary):
+    rows = [(doc_id, f"{prose(doc_id // 2, 15)} {prose(1000 + doc_id, 35)}") for doc_id in range(200)]
+    pieces = pack_related(documents(spark, rows), vocabulary, 2, 128, shard_bytes=20_000).collect()
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len(set(shards.values())) > 5
+    # Only the cut between two shards can part a pair.
+    assert sum(shards[doc_id] != shards[doc_id + 1] for doc_id in range(0, 200, 2)) < len(set(shards.values()))
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = [(1, 2, 9, 1, as_bytes([7])), (1, 0, 8, 2, as_bytes([5, 6])), (2, 0, 9, 2, as_bytes([4, 2]))]
     numbers = dict.fromkeys(["sequence_id", "offset", "doc_id", "length"], "bigint")
