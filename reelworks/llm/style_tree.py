@@ -7,6 +7,9 @@ its blocks of text spreads over the pages. Menus, footers and notices repeat, so
 
 Entropy cannot see furniture whose text changes, such as reader comments, nor anything on a lone page. So
 what the markup declares serves as the prior of each node's importance.
+
+Pages that carry one article among different adverts tell one *story*. What they share counts once, or else a
+much-copied article would look like a template.
 """
 
 from collections import Counter
@@ -27,7 +30,8 @@ from reelworks.operators.joins import Lookup, join_lookup, join_salted
 from reelworks.scratch import stage
 
 TREES = """layout bigint, nodes array<struct<key: bigint, parent: int, role: int, style: bigint, link_chars: bigint>>,
-    blocks array<struct<key: bigint, feature: bigint, chars: bigint>>"""
+    blocks array<struct<key: bigint, role: int, feature: bigint, chars: bigint>>,
+    leads array<struct<key: bigint, role: int, feature: bigint, chars: bigint>>"""
 BLOCKS = "page_id bigint, url string, layout bigint, blocks array<struct<node: int, text: string>>"
 
 
@@ -79,8 +83,8 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
     The text is the blocks that stay, in page order and joined by line feeds. Null or empty HTML gives the
     empty text, and a long page is read whole. A page without a host is a site of its own. Copies of a page
-    count once in its site's tree, and each gets its row. An importance that equals the threshold stays.
-    Other columns are ignored; no rows give no rows.
+    count once in its site's tree, whatever their adverts, and each gets its row. An importance that equals the
+    threshold stays. Other columns are ignored; no rows give no rows.
     """
     html = whole_text("html")
     site = F.xxhash64(F.coalesce(host_of(F.col("url")), html)).alias("site")
@@ -96,18 +100,22 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
 def site_style_tree(trees: DataFrame, pruning: Pruning) -> DataFrame:
     """Merge page trees: each node's ``key``, its mean own ``chars``, and its ``presentation`` and ``content``
-    importance. Entropies take the node's number of pages as their base, so they run from 0 to 1.
+    importance. Entropies take the node's number of stories as their base, so they run from 0 to 1.
     """
-    pages, chars = F.col("pages"), F.col("chars")
-    carried = [F.max("role").alias("role"), F.sum("link_chars").alias("link_chars")]
-    styles = trees.select(F.inline("nodes")).groupBy("key", "style").agg(F.count("*").alias("pages"), *carried)
+    pages, chars, trees = F.col("pages"), F.col("chars"), _with_stories(trees)
+    carried = [F.max("role").alias("role"), F.sum("link_chars").alias("link_chars"), F.sum("copies").alias("copies")]
+    places = trees.select("stories", F.inline("nodes"), F.lit(1).alias("copies"))
+    story = F.when(F.col("role") == Role.ARTICLE.value, F.col("stories.inside")).otherwise(F.col("stories.outside"))
+    told = places.groupBy("key", story.alias("story")).agg(F.min("style").alias("style"), *carried)
+    styles = told.groupBy("key", "style").agg(F.count("*").alias("pages"), *carried)
     sameness = F.sum(pages * F.log(pages)).alias("sameness")
     nodes = styles.groupBy("key").agg(F.sum(pages).alias("pages"), sameness, *carried)
 
-    features = trees.select(F.inline("blocks")).groupBy("key", "feature")
-    spread = F.sum(chars * F.log(pages)) / F.sum(chars)
+    blocks = trees.select("stories", F.inline("blocks")).groupBy("key", "feature", story.alias("story"))
+    features = blocks.agg(F.sum(chars).alias("chars"), F.max(chars).alias("once")).groupBy("key", "feature")
+    spread = F.sum(F.col("once") * F.log(pages)) / F.sum("once")
     contents = (
-        features.agg(F.count("*").alias("pages"), F.sum(chars).alias("chars"))
+        features.agg(F.count("*").alias("pages"), F.sum(chars).alias("chars"), F.sum("once").alias("once"))
         .groupBy("key")
         .agg(F.sum(chars).alias("chars"), spread.alias("spread"))
     )
@@ -116,12 +124,36 @@ def site_style_tree(trees: DataFrame, pruning: Pruning) -> DataFrame:
     prior = F.greatest(1 - F.col("link_chars") / chars, F.lit(0.0))
     return nodes.join(contents, "key", "left").select(
         "key",
-        F.coalesce(chars / pages, F.lit(0.0)).alias("chars"),
+        F.coalesce(chars / F.col("copies"), F.lit(0.0)).alias("chars"),
         pruning.importance(style_entropy, F.lit(1.0)).alias("presentation"),
         pruning.importance(1 - F.try_divide("spread", F.log(pages)), prior).alias("content"),
     )
 
 
+def _with_stories(trees: DataFrame) -> DataFrame:
+    """Add the ``stories`` that a page counts as, ``inside`` and ``outside`` of its declared article.
+
+    A story is known by the lead of the layout's main node, whose text is longest and most varied; a declared
+    article comes first. If that lead never varies, only the markup can tell article from template, so outside
+    of a declared article each page still counts.
+    """
+    role, variants = F.col("role"), F.col("variants")
+    leads = trees.select("layout", F.inline("leads"))
+    distinct = leads.groupBy("key", "feature").agg(F.max("chars").alias("chars"))
+    nodes = distinct.groupBy("key").agg(F.count("*").alias("variants"), F.avg("chars").alias("chars"))
+    is_article = role == Role.ARTICLE.value
+    volume = F.col("chars") * F.log(variants + is_article.cast("int"))
+    rank = F.struct(volume > 0, is_article, role < Role.FURNITURE.value, volume, "key")
+    candidates = join_salted(leads.select("layout", "key", role).distinct(), nodes, ["key"])
+    mains = candidates.groupBy("layout").agg(F.max_by(F.struct("key", variants), rank).alias("main"))
+
+    page = F.xxhash64("nodes", "blocks")
+    lead = F.get(F.filter("leads", lambda lead: lead["key"] == F.col("main.key")), 0)["feature"]
+    inside, outside = F.coalesce(lead, page), F.coalesce(F.when(F.col("main.variants") > 1, lead), page)
+    stories = F.struct(inside.alias("inside"), outside.alias("outside")).alias("stories")
+    return join_lookup(trees, Lookup.of(mains), ["layout"], "left").select("nodes", "blocks", stories)
+
+
 def _per_page(pages: DataFrame, describe: Callable[[dict, Page], tuple], columns: str) -> DataFrame:
     schema = to_arrow_schema(DataType.fromDDL(columns))
 
@@ -134,15 +166,25 @@ def _per_page(pages: DataFrame, describe: Callable[[dict, Page], tuple], columns
 
 
 def _tree(_: dict, page: Page) -> tuple:
-    """A page without its text. Blocks that differ only in digits, such as dates, are one feature."""
+    """A page without its text. Blocks that differ only in digits, such as dates, are one feature.
+
+    A node's *lead* is the feature of its longest block, with the number of all its characters outside of links.
+    """
     features: Counter[tuple[int, int]] = Counter()
-    for node, text in page.blocks:
+    sizes: Counter[int] = Counter()
+    longest: dict[int, tuple[int, int]] = {}
+    for at, text in page.blocks:
         content = text.encode()
         letters = content.translate(None, b"0123456789")
         feature = xxh3_64_intdigest(letters if 2 * len(letters) > len(content) else content) >> 1
-        features[page.nodes[node].key, feature] += len(text)
+        features[at, feature] += len(text)
+        sizes[at] += len(text)
+        longest[at] = max(longest.get(at, (0, 0)), (len(text), feature))
     nodes = [(node.key, node.parent, node.role, node.style, node.link_chars) for node in page.nodes]
-    return page.layout, nodes, [(*feature, chars) for feature, chars in features.items()]
+    names = [(node.key, node.role) for node in page.nodes]
+    blocks = [(*names[at], feature, chars) for (at, feature), chars in features.items()]
+    leads = [(*names[at], feature, sizes[at] - page.nodes[at].link_chars) for at, (_, feature) in longest.items()]
+    return page.layout, nodes, blocks, leads
 
 
 def _prune_layouts(trees: DataFrame, style_tree: DataFrame, pruning: Pruning) -> DataFrame:
