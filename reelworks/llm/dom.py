@@ -53,7 +53,9 @@ class Role(IntEnum):
     UNKNOWN = 0
     ARTICLE = 1
     FORM = 2
-    FURNITURE = 3
+    # An article by its tag or role, but furniture by a class or id.
+    DISPUTED = 3
+    FURNITURE = 4
 
 
 @dataclass(slots=True)
@@ -64,6 +66,8 @@ class Node:
     parent: int
     role: Role
     in_article: bool = False
+    # Whether its own markup, and not just an ancestor's, sets it apart from the content.
+    set_apart: bool = False
     link_chars: int = 0
     children: list[str] = field(default_factory=list)
     namesakes: dict[str, int] = field(default_factory=dict)
@@ -137,13 +141,14 @@ class Page:
         label, role = _describe(tag, attributes, parent.in_article)
         parent.children.append(label)
         if tag in CONTAINERS or label != tag:
+            set_apart = role >= Role.FORM
             # Roles pass down, but some pages wrap all their content in a form or a "header".
             stands_out = role == Role.ARTICLE and (parent.role == Role.FORM or tag == "main")
             if (parent.in_article or parent.role >= Role.FORM) and not stands_out:
                 role = max(role, parent.role)
             nth = parent.namesakes[label] = parent.namesakes.get(label, 0) + 1
-            in_article = parent.in_article or role == Role.ARTICLE and tag != "main"
-            self.nodes.append(Node(signed_hash(f"{label} {nth}", parent.key), number, role, in_article))
+            in_article = parent.in_article or role in (Role.ARTICLE, Role.DISPUTED) and tag != "main"
+            self.nodes.append(Node(signed_hash(f"{label} {nth}", parent.key), number, role, in_article, set_apart))
             number = len(self.nodes) - 1
         self._open.append((tag, number))
         self._open_tags[tag] += 1
@@ -173,7 +178,8 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, Role]:
     ends = {end for name in names if name and name[0] not in QUALIFIERS for end in (name[0], name[-1])}
     furniture = kinds & FURNITURE_KINDS | ends & FURNITURE_NAMES
     if furniture - ({"header"} if in_article else set()) or "hidden" in values:
-        role = Role.FURNITURE
+        is_article = kinds & {"article", "main"} and not kinds & FURNITURE_KINDS and "hidden" not in values
+        role = Role.DISPUTED if is_article else Role.FURNITURE
     else:
         role = Role.FORM if "form" in kinds else Role.ARTICLE if kinds & {"article", "main"} else Role.UNKNOWN
     name = re.sub(r"\d+", "", classes[0] if classes else values.get("id", "") * (tag in CONTAINERS))

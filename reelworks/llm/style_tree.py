@@ -6,7 +6,8 @@ styles in which its children are laid out, and in *content*, by one less the ent
 its blocks of text spreads over the pages. Menus, footers and notices repeat, so their branches go.
 
 Entropy cannot see furniture whose text changes, such as reader comments, nor anything on a lone page. So
-what the markup declares serves as the prior of each node's importance.
+what the markup declares serves as the prior of each node's importance, and declared furniture and forms are
+weighed down whatever their entropy, unless one of them holds the layout's main varying text.
 
 Pages that carry one article among different adverts tell one *story*. What they share counts once, or else a
 much-copied article would look like a template.
@@ -29,7 +30,8 @@ from reelworks.llm.urls import host_of
 from reelworks.operators.joins import Lookup, join_lookup, join_salted
 from reelworks.scratch import stage
 
-TREES = """layout bigint, nodes array<struct<key: bigint, parent: int, role: int, style: bigint, link_chars: bigint>>,
+TREES = """layout bigint,
+    nodes array<struct<key: bigint, parent: int, role: int, set_apart: boolean, style: bigint, link_chars: bigint>>,
     blocks array<struct<key: bigint, role: int, feature: bigint, chars: bigint>>,
     leads array<struct<key: bigint, role: int, feature: bigint, chars: bigint>>"""
 BLOCKS = "page_id bigint, url string, layout bigint, blocks array<struct<node: int, text: string>>"
@@ -55,11 +57,38 @@ class Pruning:
         """Blend what a node's ``pages`` show with its prior. The first page shows nothing about repetition."""
         role, evidence = F.col("role"), F.col("pages") - 1
         strength = F.when(role == Role.ARTICLE.value, self.article_prior_pages).otherwise(self.prior_pages)
-        weight = F.when(role >= Role.FORM.value, self.furniture_weight).otherwise(1.0)
-        return weight * (evidence * F.coalesce(measured, F.lit(0.0)) + strength * prior) / (evidence + strength)
+        return (evidence * F.coalesce(measured, F.lit(0.0)) + strength * prior) / (evidence + strength)
+
+    def weights(self, nodes: list[dict]) -> list[float]:
+        """For the nodes of one layout, parents first, how much of its importance each one keeps.
+
+        One branch that the markup sets apart may prove to be the content. That is the form or disputed article with
+        the most varying text, if the ordinary nodes have less than ``main_share`` beside it. Failing that, it is
+        the furniture with the most, if the layout declares no article and would be left without any text.
+        A form never overrules a declared article's text, and furniture inside the branch is still furniture.
+        """
+        branches: list[int] = []
+        telling: Counter[int] = Counter()
+        for at, node in enumerate(nodes):
+            branch = 0 if node["role"] < Role.FORM else at if node["set_apart"] else branches[node["parent"]]
+            branches.append(branch)
+            if node["content"] >= self.threshold and (node["role"] < Role.FURNITURE or node["pages"] > 1):
+                telling[branch] += node["chars"] * node["content"]
+        rest = telling.pop(0, 0)
+        has_article = any(node["role"] == Role.ARTICLE and node["content"] >= self.threshold for node in nodes)
+        doubtful = {Role.DISPUTED} if has_article else {Role.DISPUTED, Role.FORM}
+        main = max((at for at in telling if nodes[at]["role"] in doubtful), key=telling.get, default=0)
+        if rest >= self.main_share * (rest + telling[main]):
+            has_content = rest or any(node["role"] in (Role.ARTICLE, Role.DISPUTED) for node in nodes)
+            main = 0 if has_content else max(telling, key=telling.get, default=0)
+        return [1.0 if branch in (0, main) else self.furniture_weight for branch in branches]
 
     def keeps(self, nodes: list[dict]) -> list[bool]:
         """For the nodes of one layout, parents first, whether each one's own text stays."""
+        nodes = [
+            node | {"presentation": weight * node["presentation"], "content": weight * node["content"]}
+            for node, weight in zip(nodes, self.weights(nodes))
+        ]
         chars = [node["chars"] for node in nodes]
         weighted = [node["chars"] * node["content"] for node in nodes]
         telling = [weight * (node["content"] >= self.threshold) for node, weight in zip(nodes, weighted)]
@@ -103,9 +132,10 @@ def site_style_tree(trees: DataFrame, pruning: Pruning) -> DataFrame:
     importance. Entropies take the node's number of stories as their base, so they run from 0 to 1.
     """
     pages, chars, trees = F.col("pages"), F.col("chars"), _with_stories(trees)
-    carried = [F.max("role").alias("role"), F.sum("link_chars").alias("link_chars"), F.sum("copies").alias("copies")]
+    carried = [F.max(name).alias(name) for name in ("role", "set_apart")]
+    carried += [F.sum(name).alias(name) for name in ("link_chars", "copies")]
     places = trees.select("stories", F.inline("nodes"), F.lit(1).alias("copies"))
-    story = F.when(F.col("role") == Role.ARTICLE.value, F.col("stories.inside")).otherwise(F.col("stories.outside"))
+    story = F.when(_is_article(), F.col("stories.inside")).otherwise(F.col("stories.outside"))
     told = places.groupBy("key", story.alias("story")).agg(F.min("style").alias("style"), *carried)
     styles = told.groupBy("key", "style").agg(F.count("*").alias("pages"), *carried)
     sameness = F.sum(pages * F.log(pages)).alias("sameness")
@@ -124,12 +154,19 @@ def site_style_tree(trees: DataFrame, pruning: Pruning) -> DataFrame:
     prior = F.greatest(1 - F.col("link_chars") / chars, F.lit(0.0))
     return nodes.join(contents, "key", "left").select(
         "key",
+        "role",
+        "set_apart",
+        pages,
         F.coalesce(chars / F.col("copies"), F.lit(0.0)).alias("chars"),
         pruning.importance(style_entropy, F.lit(1.0)).alias("presentation"),
         pruning.importance(1 - F.try_divide("spread", F.log(pages)), prior).alias("content"),
     )
 
 
+def _is_article() -> Column:
+    return F.col("role").isin(Role.ARTICLE.value, Role.DISPUTED.value)
+
+
 def _with_stories(trees: DataFrame) -> DataFrame:
     """Add the ``stories`` that a page counts as, ``inside`` and ``outside`` of its declared article.
 
@@ -137,11 +174,10 @@ def _with_stories(trees: DataFrame) -> DataFrame:
     article comes first. If that lead never varies, only the markup can tell article from template, so outside
     of a declared article each page still counts.
     """
-    role, variants = F.col("role"), F.col("variants")
+    role, variants, is_article = F.col("role"), F.col("variants"), _is_article()
     leads = trees.select("layout", F.inline("leads"))
     distinct = leads.groupBy("key", "feature").agg(F.max("chars").alias("chars"))
     nodes = distinct.groupBy("key").agg(F.count("*").alias("variants"), F.avg("chars").alias("chars"))
-    is_article = role == Role.ARTICLE.value
     volume = F.col("chars") * F.log(variants + is_article.cast("int"))
     rank = F.struct(volume > 0, is_article, role < Role.FURNITURE.value, volume, "key")
     candidates = join_salted(leads.select("layout", "key", role).distinct(), nodes, ["key"])
@@ -180,7 +216,7 @@ def _tree(_: dict, page: Page) -> tuple:
         features[at, feature] += len(text)
         sizes[at] += len(text)
         longest[at] = max(longest.get(at, (0, 0)), (len(text), feature))
-    nodes = [(node.key, node.parent, node.role, node.style, node.link_chars) for node in page.nodes]
+    nodes = [(node.key, node.parent, node.role, node.set_apart, node.style, node.link_chars) for node in page.nodes]
     names = [(node.key, node.role) for node in page.nodes]
     blocks = [(*names[at], feature, chars) for (at, feature), chars in features.items()]
     leads = [(*names[at], feature, sizes[at] - page.nodes[at].link_chars) for at, (_, feature) in longest.items()]
@@ -192,7 +228,8 @@ def _prune_layouts(trees: DataFrame, style_tree: DataFrame, pruning: Pruning) ->
     layouts = trees.selectExpr("layout", "nodes.key", "nodes.parent").distinct()
     places = layouts.select("layout", F.posexplode(F.arrays_zip("key", "parent")).alias("at", "node"))
     nodes = join_salted(places.select("layout", "at", "node.*"), style_tree, ["key"])
-    in_order = F.sort_array(F.collect_list(F.struct("at", "parent", "chars", "presentation", "content")))
+    node = F.struct("at", "parent", "role", "set_apart", "pages", "chars", "presentation", "content")
+    in_order = F.sort_array(F.collect_list(node))
 
     def prune(batches: Batches) -> Batches:
         for batch in batches:
