@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.arrays import from_bytes
-from reelworks.llm.maxent import END, HASH_ROWS, SYMBOLS, MaxEnt
+from reelworks.llm.maxent import END, MIN_HASH_ROWS, SYMBOLS, MaxEnt, hash_rows_for
 from reelworks.llm.tasks import Batches, map_slices, of_texts, texts_of
 from reelworks.llm.words import Parts, beginnings, words_of
 from reelworks.operators.joins import join_salted
@@ -32,7 +32,7 @@ MAX_COMMON_TOKENS = 2**18
 MAX_COMMON_BYTES = 32
 # One gradient step for each rate, each on its own share of the documents.
 RATES = (0.5, 0.45, 0.35, 0.25, 0.2)
-# A task's gradient is as large as the model, so it is not worth sending for fewer tokens than this.
+# A task's gradient is as large as the model, so the smallest is not worth sending for fewer tokens than this.
 MIN_TOKENS_PER_TASK = 1_000_000
 SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_rest double, rare array<string>"
 
@@ -90,16 +90,19 @@ class LanguageModel:
     maxent: MaxEnt
 
     @classmethod
-    def train(cls, docs: DataFrame, hash_rows: int = HASH_ROWS, max_common: int = MAX_COMMON_TOKENS) -> "LanguageModel":
+    def train(
+        cls, docs: DataFrame, hash_rows: int | None = None, max_common: int = MAX_COMMON_TOKENS
+    ) -> "LanguageModel":
         """Count all tokens of all rows, and pass over them all once more in gradient steps. Nothing is sampled.
 
         A null or empty text is one end token, and repeated rows count each time. Without rows, the model
-        knows no token. ``max_common`` bounds what is broadcast.
+        knows no token. ``max_common`` bounds what is broadcast. Unless given, ``hash_rows`` grows with the tokens.
         """
         spark, texts = docs.sparkSession, texts_of(docs)
         partial = map_slices(texts.select("text"), _count_tokens, "token string, count bigint")
         counts = stage(partial.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
         alphabet, total, distinct = _take_stock(counts, max_common)
+        hash_rows = hash_rows_for(total) if hash_rows is None else hash_rows
         shared = spark.sparkContext.broadcast(alphabet)
         masses = _masses(counts, shared)
 
@@ -110,7 +113,7 @@ class LanguageModel:
         share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(len(RATES))).alias("step")
         spelt = texts.select(of_texts(spark, spell, "binary", F.col("text")).alias("symbols"), share)
         spelt, maxent = stage(spelt, "symbols", "step"), MaxEnt.untrained(masses, hash_rows)
-        tasks = max(1, ceil(total / len(RATES) / MIN_TOKENS_PER_TASK))
+        tasks = max(1, ceil(total / len(RATES) / (MIN_TOKENS_PER_TASK * hash_rows / MIN_HASH_ROWS)))
         for step, rate in enumerate(RATES):
             maxent = maxent.stepped(spelt.where(F.col("step") == step).coalesce(tasks), rate)
         return cls(counts, total, distinct, shared, masses, maxent)

@@ -11,9 +11,9 @@ import pytest
 
 from reelworks.llm import queries
 from reelworks.llm.language_model import LanguageModel
-from reelworks.llm.maxent import END, SYMBOLS, MaxEnt
+from reelworks.llm.maxent import END, SYMBOLS, MaxEnt, hash_rows_for
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_ROWS, VOCABULARY, documents, lower, stored_rows, words
+from tests.llm.corpus import ODD_ROWS, VOCABULARY, documents, lower, prose, stored_rows, words
 
 BASE = ["doc_id", "n_tokens", "n_known", "base_score"]
 
@@ -87,3 +87,9 @@ def test_a_model_of_no_documents_knows_no_token(spark, no_documents):
     model, rows = LanguageModel.train(no_documents), [(1, "some words"), (2, None)]
     assert model.score(no_documents).collect() == []
     assert_rows(model.score(documents(spark, rows)).select(BASE), plain_base([], rows))
+
+
+def test_the_hash_tables_grow_with_the_corpus_up_to_their_memory_bound(spark):
+    model = LanguageModel.train(documents(spark, [(doc_id, prose(doc_id, 3000)) for doc_id in range(100)]))
+    assert model.maxent.hash_rows == 2**14
+    assert MaxEnt.untrained(model.masses, hash_rows_for(10**12)).weights.nbytes == 24 * 2**20
