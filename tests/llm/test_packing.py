@@ -6,9 +6,11 @@ from itertools import accumulate
 from math import log
 from random import Random
 from statistics import fmean
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelworks.llm import queries
@@ -134,6 +136,15 @@ def test_paths_lead_from_the_least_key_of_a_cycle(spark):
     assert dict(link_paths(links).collect()) == expected
 
 
+def test_walks_are_never_broadcast(spark, monkeypatch):
+    broadcast = Mock(wraps=F.broadcast)
+    monkeypatch.setattr(F, "broadcast", broadcast)
+    rows = [(key, key - 1 if 0 < key < 6 else 0) for key in range(2000)]
+    paths = dict(link_paths(table_of(spark, rows, key="bigint", neighbour="bigint")).collect())
+    assert paths == {key: list(range(key + 1)) if key < 6 else [0, key] for key in range(2000)}
+    broadcast.assert_not_called()
+
+
 def test_a_document_shares_its_shard_with_its_best_neighbour(spark, vocabulary):
     rows = [(doc_id, f"{prose(doc_id // 2, 15)} {prose(1000 + doc_id, 35)}") for doc_id in range(200)]
     pieces = pack_related(documents(spark, rows), vocabulary, 2, 128, shard_bytes=20_000).collect()
