@@ -130,6 +130,32 @@ def test_best_neighbours_over_many_blocks_are_those_of_brute_force(spark):
         assert scores[key][neighbour] == pytest.approx(max(scores[key][:200]))
 
 
+def test_the_search_s_tasks_grow_with_the_blocks_and_not_with_their_pairs(spark):
+    rows = [(key, f"{prose(key // 2, 15)} {prose(1000 + key, 5)}") for key in range(200)]
+    found = best_neighbours(table_of(spark, rows, key="bigint", text="string"), len(rows), 24)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    # As with blocks of real size, no two files are read by one task.
+    spark.conf.set("spark.sql.files.openCostInBytes", "1g")
+    try:
+        assert dict(found.collect()) == {key: key ^ 1 for key in range(200)}
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= 6 * 24
+
+
+def test_neighbours_are_found_across_groups_of_blocks_and_among_many_copies(spark):
+    texts = [f"{['the', 'der'][key % 2]} " * 9 + f"{prose(key // 2, 25)} {prose(1000 + key, 9)}" for key in range(60)]
+    rows = [*enumerate(texts), (60, "the " * 70_000), *[(0, texts[0])] * 40]
+    scores = plain_scores([text for _, text in rows])
+    found = dict(best_neighbours(table_of(spark, rows, key="bigint", text="string"), len(rows), 24).collect())
+    assert sorted(found) == list(range(61))
+    assert all(found[key] == key ^ 1 for key in range(2, 60))
+    for key, neighbour in found.items():
+        assert scores[key][neighbour] == pytest.approx(max(scores[key][:61]))
+
+
 def test_paths_lead_from_the_least_key_of_a_cycle(spark):
     links = table_of(spark, [(1, 5), (2, 1), (3, 4), (4, 5), (5, 3), (6, 6)], key="bigint", neighbour="bigint")
     expected = {1: [3, 5, 1], 2: [3, 5, 1, 2], 3: [3], 4: [3, 5, 4], 5: [3, 5], 6: [6]}
