@@ -1,7 +1,7 @@
 """From landed files to the film table. A month is replaced as a whole or not at all."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -71,11 +71,14 @@ def _stage(chunks: DataFrame, expected: Sequence[date]) -> Staged:
     return Staged(rows, empty, Outcome(sorted(sound), refused))
 
 
-def store(warehouse: Warehouse, staged: Staged) -> Outcome:
-    """Report the refused months, then replace the sound ones; an empty file clears its month."""
+def store(warehouse: Warehouse, staged: Staged, portions: Iterable[DataFrame] | None = None) -> Outcome:
+    """Report the refused months, then replace the sound ones; an empty file clears its month.
+
+    Any ``portions`` are written in place of the staged rows.
+    """
     outcome = staged.outcome.logged("load")
     if outcome.done:
-        warehouse.films.replace_months(staged.rows, clearing=staged.empty)
+        warehouse.films.replace_in_portions([staged.rows] if portions is None else portions, clearing=staged.empty)
     return outcome
 
 

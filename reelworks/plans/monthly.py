@@ -2,7 +2,6 @@
 
 import logging
 import uuid
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -89,7 +88,7 @@ def store_enriched(warehouse: Warehouse, service: FilmService, staged: load.Stag
     """Fetch the staged months' revenue and then store them, so each is written once and never stands without."""
     updates = enrich.fetch_revenue(warehouse, service, staged.rows, staged.outcome.done)
     warehouse.films.add_column("revenue", MOVIE["revenue"])
-    return load.store(warehouse, replace(staged, rows=updates.applied_for_writing(staged.rows)))
+    return load.store(warehouse, staged, updates.applied_for_writing(staged.rows, staged.filled))
 
 
 def backfill(warehouse: Warehouse, service: FilmService, first: date | str, last: date | str) -> Outcome:

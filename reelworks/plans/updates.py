@@ -1,6 +1,6 @@
 """Set revenue on stored film rows. Parquet has no UPDATE, so the months concerned are rewritten."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.catalogue.corrections import latest_corrections
+from reelworks.operators import joins
 from reelworks.operators.joins import Lookup, update_from
 from reelworks.scratch import materialize
 from reelworks.sources.tables import MonthlyTable, gathered_by_month, in_months, month_counts
@@ -32,12 +33,16 @@ class RevenueUpdates:
         """The film rows after the updates; none is added or removed."""
         return update_from(films, self._lookup(*KEY, "revenue"), KEY, "revenue")
 
-    def applied_for_writing(self, films: DataFrame) -> DataFrame:
-        """The same, for rows that were read month by month, gathered again if the join mixed them."""
-        updated = self.applied_to(films)
-        if self._lookup(*KEY).is_small:
-            return updated
-        return gathered_by_month(updated, self.counts, spread=F.hash("id", F.spark_partition_id()))
+    def applied_for_writing(self, films: DataFrame, months: Iterable[date]) -> Iterator[DataFrame]:
+        """The same for some months of rows that lie month by month, in portions to be written in turn.
+
+        The rows stay where they are. Only a month that alone has too many figures to broadcast is shuffled.
+        """
+        for portion in self._portions(months):
+            updated = portion.applied_to(in_months(films, portion.counts))
+            if not portion._lookup(*KEY).is_small:
+                updated = gathered_by_month(updated, portion.counts, spread=F.hash("id", F.spark_partition_id()))
+            yield updated
 
     def compared(self, rows: DataFrame) -> DataFrame:
         """The rows with their ``old_revenue`` and ``new_revenue``, and whether it ``is_changed``."""
@@ -47,11 +52,22 @@ class RevenueUpdates:
 
     def write_to(self, table: MonthlyTable) -> list[date]:
         """Rewrite, and give, those months of a film table in which some row changes."""
-        films = table.read()
-        months = sorted(month_counts(self.compared(in_months(films, self.counts)).where("is_changed")))
+        films, months = table.read(), []
+        for portion in self._portions(self.counts):
+            months += sorted(month_counts(portion.compared(in_months(films, portion.counts)).where("is_changed")))
         if months:
-            table.replace_months(self.applied_for_writing(in_months(films, months)))
+            table.replace_in_portions(self.applied_for_writing(films, months))
         return months
 
+    def _portions(self, months: Iterable[date]) -> list["RevenueUpdates"]:
+        """The updates of runs of months. A run fills half a broadcast, since the last may not be freed yet."""
+        runs: list[dict[date, int]] = []
+        for month in sorted(months):
+            count = self.counts.get(month, 0)
+            if not runs or 2 * (sum(runs[-1].values()) + count) > joins.MAX_BROADCAST_ROWS:
+                runs.append({})
+            runs[-1][month] = count
+        return [RevenueUpdates(in_months(self.figures, run), run) for run in runs]
+
     def _lookup(self, *columns: str) -> Lookup:
         return Lookup.counted(self.figures.select(*columns), sum(self.counts.values()))

@@ -157,8 +157,12 @@ class MonthlyTable:
         """Replace each month that occurs in ``rows``, which may be read from this very table, and leave the
         other months of ``clearing`` without rows. After a crash, either all of that happens or none.
         """
+        self.replace_in_portions([] if rows is None else [rows], clearing)
+
+    def replace_in_portions(self, portions: Iterable[DataFrame], clearing: Iterable[date] = ()) -> None:
+        """The same for rows that come in portions. They are written in turn, and take effect together."""
         with self._exchanges.begin() as aside:
-            if rows is not None:
+            for rows in portions:
                 self._write(rows, aside)
             for month in clearing:
                 if files.exists(self.spark, f"{self.location}/partition_month={month}"):

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from reelworks.catalogue import hindsight, reports
 from reelworks.catalogue.grains import Catalogue
 from reelworks.months import file_name
+from reelworks.operators import joins
 from reelworks.plans import drill, enrich, extract, load, monthly, publish, refresh, upsert
 from reelworks.plans.outcome import Refused
 from reelworks.plans.updates import RevenueUpdates
 from reelworks.schemas import MOVIE
 from reelworks.sources.landing import LandingFolder
 from reelworks.sources.service import RecordedService
+from reelworks.sources.tables import MonthlyTable
 from reelworks.sources.warehouse import Warehouse
-from tests.compare import assert_rows, bag
+from tests.compare import assert_rows, bag, plan_of
 from tests.rows import (
     DECEMBER,
     GENRES,
@@ -229,6 +231,17 @@ def test_corrections_rewrite_only_months_in_which_a_row_changes(spark, stocked,
     assert_rows(stored(stocked, "revenue"), [(10, 10, 1000), (11, 11, 1000), (12, 12, None)])
 
 
+def test_corrections_shuffle_only_a_month_that_alone_has_too_many_to_broadcast(spark, stocked, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    write = Mock(wraps=stocked.films._write)
+    monkeypatch.setattr(MonthlyTable, "_write", write)
+    batches = [correction([10], [1], OCTOBER), correction([11], [None], NOVEMBER), correction([12, 13, 14], [3])]
+    updates = RevenueUpdates.of_batches(frame(spark, "revenue_batches", batches))
+    assert updates.write_to(stocked.films) == [OCTOBER, NOVEMBER, DECEMBER]
+    assert_rows(stored(stocked, "revenue"), [(10, 10, 1), (11, 11, None), (12, 12, 3)])
+    assert [") Exchange" in plan_of(call.args[0]) for call in write.call_args_list] == [False, False, True]
+
+
 def test_a_refresh_recomputes_only_the_groups_that_corrections_touch(spark, warehouse):
     films = [film(1), film(2, genre_ids=[12]), film(3, genre_ids=[18], revenue=None), film(4, genre_ids=[53])]
     catalogue = Catalogue(frame(spark, "movie", films), frame(spark, "genres", GENRES), AS_OF)
