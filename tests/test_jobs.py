@@ -380,6 +380,18 @@ def test_a_correction_that_crashes_again_and_again_loses_no_row(spark, stocked):
     assert drill.run_through_crashes(stocked, lambda opened: updates.write_to(opened.films)) == 0
 
 
+def test_many_corrections_take_effect_together_and_their_restart_shuffles_no_film(spark, stocked, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "join_salted", Mock(wraps=joins.join_salted))
+    batches = [correction([month.month], [5], month) for month in (OCTOBER, NOVEMBER, DECEMBER)]
+    updates = RevenueUpdates.of_batches(frame(spark, "revenue_batches", batches))
+    with pytest.raises(drill.Crash):
+        updates.write_to(Warehouse(spark, stocked.root, midway=Mock(side_effect=drill.Crash)).films)
+    assert_rows(stored(stocked, "revenue"), [(10, 10, 5), (11, 11, 5), (12, 12, 5)])
+    assert updates.write_to(stocked.films) == []
+    joins.join_salted.assert_not_called()
+
+
 def test_a_new_file_runs_the_whole_job_once_and_an_unsound_one_writes_nothing(stocked, december, chunks_of):
     def poll(content) -> str | None:
         return monthly.run_for_new_file(stocked, december, chunks_of(chunk(content)), AS_OF).skipped
