@@ -147,3 +147,10 @@ def test_whole_quotients_are_exact_beyond_the_precision_of_doubles(spark):
 def test_a_correlation_of_huge_values_does_not_overflow(spark):
     rows = table_of(spark, [(n * 1e150, n * 1e12) for n in (1, 2, 4)], x="double", y="double")
     assert rows.agg(stats.pearson("x", "y")).first()[0] == pytest.approx(1)
+
+
+@pytest.mark.parametrize("first", range(3))
+def test_close_large_revenues_correlate_alike_in_any_order(spark, first):
+    points = [(1.0, 3_000_000_001), (1.0, 3_000_000_000), (4.0, 3_000_000_000)]
+    rows = table_of(spark, points[first:] + points[:first], x="double", y="bigint").coalesce(1)
+    assert rows.agg(stats.pearson("x", "y")).first()[0] == pytest.approx(-0.5, rel=1e-12)
