@@ -40,8 +40,10 @@ def pearson(left: str, right: str) -> Column:
     defined = varies(F.when(y.isNotNull(), x)) & varies(paired)
 
     def against(value: Column) -> Column:
-        # The products are as exact as the running mean of the second argument, so that is the whole-numbered one.
-        return correlation_from_sums(F.regr_sxy(x, value), F.regr_sxx(y, x), F.regr_syy(value, x))
+        # The products are as exact as the running mean of the second argument, so that is the wider-spread one.
+        sxx, syy = F.regr_sxx(y, x), F.regr_syy(value, x)
+        x_is_wider = sxx * F.pow(F.avg(value), 2) > syy * F.pow(F.avg(x), 2)
+        return correlation_from_sums(F.when(x_is_wider, F.regr_sxy(value, x)).otherwise(F.regr_sxy(x, value)), sxx, syy)
 
     # An offset that all values share does not change the correlation, but would take up their mean's digits.
     shares_offset = ~varies(paired - paired % OFFSET_STEP)
