@@ -16,6 +16,8 @@ from reelworks.sources.exchange import Exchanges
 
 # No piece of a month holds much more than one row in this many of a write.
 PIECES = 32
+# Files of this many rows on average are not worth a shuffle of the whole table to make them larger.
+MIN_FILE_ROWS = 2_000
 CURRENT_EDITION = "edition=current"
 
 
@@ -66,13 +68,17 @@ def arranged_by_month(stored: DataFrame) -> DataFrame:
 
 
 def lies_by_month(stored: DataFrame) -> bool:
-    """Whether stored rows can be written without a shuffle: many tasks read them, each only a few months."""
+    """Whether stored rows can be written without a shuffle, as one file for each task and month.
+
+    Many tasks must read them, and these must hold either only a few months each or many rows of their months.
+    """
     tasks = stored.rdd.getNumPartitions()
     if 2 * tasks < stored.sparkSession.sparkContext.defaultParallelism:
         return False
-    shares = stored.select(F.spark_partition_id(), "partition_month").distinct()
-    parts, months = shares.agg(F.count("*"), F.count_distinct("partition_month")).first()
-    return parts <= 2 * (tasks + months)
+    shares = stored.select(F.spark_partition_id().alias("task"), "partition_month")
+    shares = shares.groupBy("task", "partition_month").count()
+    parts, months, rows = shares.agg(F.count("*"), F.count_distinct("partition_month"), F.sum("count")).first()
+    return parts <= 2 * (tasks + months) or rows >= MIN_FILE_ROWS * parts
 
 
 class WholeTable:

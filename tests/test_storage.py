@@ -122,6 +122,17 @@ def test_only_rows_that_many_tasks_read_month_by_month_are_spared_the_shuffle(sp
     assert not lies_by_month(laid_out(cores + 4, "id % 100"))
 
 
+def test_tasks_with_many_rows_of_every_month_write_them_without_a_shuffle(spark, warehouse):
+    tasks = spark.sparkContext.defaultParallelism + 4
+    month = F.add_months(F.lit(DECEMBER), F.expr("int(id % 6)")).alias("partition_month")
+    stored = spark.range(tasks * 6 * 2_500, numPartitions=tasks).select("id", month)
+    rows = arranged_by_month(stored)
+    assert "Exchange" not in plan_of(rows)
+    table = warehouse.monthly_table("mixed", {"id": "bigint", "partition_month": "date"})
+    table.replace_months(rows)
+    assert table.read().toArrow().sort_by("id").to_pydict() == stored.toArrow().to_pydict()
+
+
 def test_a_large_month_of_identical_rows_is_written_by_several_tasks_and_a_small_one_by_one(spark, as_if_large):
     month = F.add_months(F.lit(DECEMBER), F.expr("int(if(id % 2 = 0, 0, id % 200))"))
     rows = arranged_by_month(spark.range(10_000, numPartitions=8).select(month.alias("partition_month")))
