@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from itertools import accumulate
 from math import log
 from random import Random
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelworks.llm import queries
+from reelworks.llm import neighbours, queries
 from reelworks.llm.neighbours import best_neighbours, link_paths
 from reelworks.llm.packing import Bm25Index, pack_related, padded_sequences
 from tests.compare import assert_rows, plan_of
@@ -55,6 +56,16 @@ def plain_scores(texts: list[str]) -> list[list[float]]:
     return [[sum(weight(word, bag) for word in query & bag if bag is not query) for bag in bags] for query in bags]
 
 
+def search_as_one_task(spark, monkeypatch, texts: list[str], blocks: int) -> Callable[[], list[dict]]:
+    """Index the texts, and give a way to run their whole search in this process, where it can be watched."""
+    rows, calls = table_of(spark, list(enumerate(texts)), key="bigint", text="string"), []
+    original = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *call: calls.append(call) or original(*call))
+    best_neighbours(rows, len(texts), blocks)
+    pairs, search, _ = calls[-1]
+    return lambda: pa.Table.from_batches(search(iter(pairs.toArrow().to_batches()))).sort_by("key").to_pylist()
+
+
 def test_every_word_of_a_long_seed_counts():
     texts = [prose(seed, 300) for seed in range(30)]
     index = Bm25Index.of(pa.array(texts))
@@ -145,6 +156,24 @@ def test_the_search_s_tasks_grow_with_the_blocks_and_not_with_their_pairs(spark)
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= 6 * 24
 
 
+def test_an_index_is_read_once_for_several_asking_blocks(spark, monkeypatch):
+    texts = [f"{prose(key // 2, 15)} {prose(1000 + key, 5)}" for key in range(200)]
+    search, stored = search_as_one_task(spark, monkeypatch, texts, 24), Mock(wraps=neighbours._stored)
+    monkeypatch.setattr(neighbours, "_stored", stored)
+    assert [offer["neighbour"] for offer in search()] == [key ^ 1 for key in range(200)]
+    reads = Counter(call.args[1] for call in stored.call_args_list if call.args[0].endswith("indexes"))
+    assert 2 * max(reads.values()) < len(reads)
+
+
+def test_best_scores_do_not_depend_on_how_the_work_is_arranged(spark, monkeypatch):
+    texts = [f"{prose(seed, 20 + seed % 70)} {' '.join(VOCABULARY[: seed % 9])}" for seed in range(200)]
+    search, expected = search_as_one_task(spark, monkeypatch, texts, 4), plain_scores(texts)
+    for name, value in [("SCORES_PER_STEP", 500), ("MATRIX_CELLS", 200), ("STRIPS_PER_STEP", 20), ("MATRIX_CELLS", 0)]:
+        monkeypatch.setattr(neighbours, name, value)
+        for offer, scores in zip(search(), expected, strict=True):
+            assert (offer["score"], scores[offer["neighbour"]]) == pytest.approx((max(scores), max(scores)))
+
+
 def test_neighbours_are_found_across_groups_of_blocks_and_among_many_copies(spark):
     texts = [f"{['the', 'der'][key % 2]} " * 9 + f"{prose(key // 2, 25)} {prose(1000 + key, 9)}" for key in range(60)]
     rows = [*enumerate(texts), (60, "the " * 70_000), *[(0, texts[0])] * 40]
