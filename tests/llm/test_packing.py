@@ -9,6 +9,7 @@ from random import Random
 from statistics import fmean
 from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -174,6 +175,22 @@ def test_best_scores_do_not_depend_on_how_the_work_is_arranged(spark, monkeypatc
             assert (offer["score"], scores[offer["neighbour"]]) == pytest.approx((max(scores), max(scores)))
 
 
+def test_texts_with_a_near_copy_pass_over_the_blocks_that_cannot_beat_it(spark, monkeypatch):
+    texts = [f"{'the ' * 9}{prose(key // 2, 30 + key // 2)} {prose(1000 + key, 2)}" for key in range(200)]
+    search, expected = search_as_one_task(spark, monkeypatch, texts, 9), plain_scores(texts)
+    products = Mock(wraps=np.matmul)
+    monkeypatch.setattr(np, "matmul", products)
+    for offer, scores in zip(search(), expected, strict=True):
+        assert (offer["neighbour"], offer["score"]) == (offer["key"] ^ 1, pytest.approx(max(scores)))
+    assert sum(call.kwargs["out"].size for call in products.call_args_list) < len(texts) ** 2 / 4
+
+
+def test_of_equally_good_neighbours_in_different_blocks_the_least_key_wins(spark):
+    rows = [(key, f"the the same few words {'x' * (1 + 7 * (key * 37 % 120))}") for key in range(120)]
+    found = best_neighbours(table_of(spark, rows, key="bigint", text="string"), len(rows), 12)
+    assert dict(found.collect()) == {key: 0 if key else 1 for key in range(120)}
+
+
 def test_neighbours_are_found_across_groups_of_blocks_and_among_many_copies(spark):
     texts = [f"{['the', 'der'][key % 2]} " * 9 + f"{prose(key // 2, 25)} {prose(1000 + key, 9)}" for key in range(60)]
     rows = [*enumerate(texts), (60, "the " * 70_000), *[(0, texts[0])] * 40]
