@@ -1,19 +1,34 @@
 """The unigram scores against plain Python, and the maximum-entropy model on held-out text."""
 
+import pickle
 import zlib
 from collections import Counter
 from dataclasses import replace
 from math import log10
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from reelworks.llm import queries
-from reelworks.llm.language_model import LanguageModel
-from reelworks.llm.maxent import END, SYMBOLS, MaxEnt, hash_rows_for
+from reelworks.llm import maxent, queries
+from reelworks.llm.language_model import Alphabet, LanguageModel
+from reelworks.llm.maxent import (
+    DAMPING_COUNT,
+    END,
+    HASH_TABLES,
+    MAX_HASH_ROWS,
+    SYMBOLS,
+    WIDTH,
+    MaxEnt,
+    StoredMaxEnt,
+    hash_rows_for,
+)
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, VOCABULARY, documents, lower, prose, stored_rows, words
+from tests.rows import table_of
 
 BASE = ["doc_id", "n_tokens", "n_known", "base_score"]
 
@@ -30,6 +45,25 @@ def plain_base(training, rows):
         yield doc_id, len(own), sum(map(bool, own)), sum(log10((count + 0.1) / total) for count in own)
 
 
+def plain_softmaxes(model: MaxEnt, texts: list[np.ndarray]):
+    """For each symbol's class, and then for the symbol in it: the active rows, the answer and all probabilities."""
+    for text in texts:
+        history = [END, END]
+        for symbol in text.tolist():
+            group, member = divmod(symbol, WIDTH)
+            last, skipped = HASH_TABLES[1][history[-1]], HASH_TABLES[2][history[-2]]
+            for first, given, target in [(0, 0, group), (3, group + 1, member)]:
+                slots = (np.array([last, skipped, last ^ skipped]) ^ HASH_TABLES[0][given]) % model.hash_rows
+                rows = (first + np.arange(3)) * model.hash_rows + slots
+                odds = np.exp(model.bias[given] + model.weights[rows].sum(axis=0, dtype=float))
+                yield rows, target, odds / odds.sum()
+            history.append(symbol)
+
+
+def repetitive_texts(random: np.random.Generator, count: int) -> list[np.ndarray]:
+    return [np.append(random.choice([1, 2, 700, SYMBOLS - 1], 5), END).astype(np.uint16) for _ in range(count)]
+
+
 @pytest.fixture
 def arbitrary() -> MaxEnt:
     random = np.random.default_rng(0)
@@ -93,3 +127,63 @@ def test_the_hash_tables_grow_with_the_corpus_up_to_their_memory_bound(spark):
     model = LanguageModel.train(documents(spark, [(doc_id, prose(doc_id, 3000)) for doc_id in range(100)]))
     assert model.maxent.hash_rows == 2**14
     assert MaxEnt.untrained(model.masses, hash_rows_for(10**12)).weights.nbytes == 24 * 2**20
+
+
+def test_neither_gradients_nor_weights_pass_through_the_application(spark, monkeypatch):
+    docs, sizes = documents(spark, [(doc_id, prose(doc_id, 500)) for doc_id in range(40)]), []
+    collect, broadcast = type(docs).collect, spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return value
+
+    monkeypatch.setattr(type(docs), "collect", lambda rows: measured(collect(rows)))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: broadcast(measured(value)))
+    assert len(LanguageModel.train(docs, MAX_HASH_ROWS).score(docs).collect()) == 40
+    assert max(sizes) < 2**18
+
+
+def test_stored_weights_follow_the_gradient_and_outlast_a_step_that_does_not_use_them(spark):
+    random = np.random.default_rng(0)
+    masses = random.random(SYMBOLS)
+    stored, plain = StoredMaxEnt.untrained(masses), MaxEnt.untrained(masses)
+    for count in (0, 30, 1, 0):
+        texts = repetitive_texts(random, count)
+        observed, expected = np.zeros((2, *plain.weights.shape))
+        for rows, target, probabilities in plain_softmaxes(plain, texts):
+            observed[rows, target] += 1
+            expected[rows] += probabilities
+        plain = replace(plain, weights=plain.weights + (observed - expected) / (observed + expected + DAMPING_COUNT))
+        spelt = table_of(spark, [(text.tobytes(),) for text in texts], symbols="binary")
+        stored = stored.stepped(spelt.repartition(3), 0.5)
+        np.testing.assert_allclose(stored.load().weights, plain.weights, atol=1e-6)
+
+
+def test_symbols_in_one_context_share_a_softmax_and_keep_their_own_probabilities(arbitrary, monkeypatch):
+    texts, sums = repetitive_texts(np.random.default_rng(0), 500), Mock(wraps=np.einsum)
+    expected = [log10(probabilities[target]) for _, target, probabilities in plain_softmaxes(arbitrary, texts)]
+    monkeypatch.setattr(np, "einsum", sums)
+    found = arbitrary.log10_probabilities(np.concatenate(texts))
+    np.testing.assert_allclose(found, np.reshape(expected, (-1, 2)).sum(axis=1), rtol=1e-6)
+    assert 0 < sum(len(call.args[1]) for call in sums.call_args_list) < len(found) / 10
+
+
+def test_expected_counts_round_as_if_they_were_added_one_by_one():
+    random = np.random.default_rng(0)
+    values, totals = random.random((2, 300, WIDTH), np.float32)
+    for rows in (np.array([7]), np.full(500, 3), random.geometric(0.1, 5000)):
+        numbers, expected = random.integers(300, size=len(rows)), totals.copy()
+        np.add.at(expected, rows, values[numbers])
+        maxent._add_rows(totals, rows, values, numbers)
+        np.testing.assert_array_equal(totals, expected)
+
+
+def test_words_that_begin_alike_are_told_apart_without_hashing_all_common_ones_again(monkeypatch):
+    alike = [f"{'x' * size}{last}" for size in range(30) for last in ("\0", "a", "é")]
+    counts = {word: at + 1 for at, word in enumerate([*alike[::2], *map(str, range(5000))])}
+    alphabet = Alphabet.of(pa.table({"token": list(counts), "count": list(counts.values())}), 1)
+    asked, lookups = [*alike, *map(str, range(9000))], Mock(wraps=pc.index_in)
+    monkeypatch.setattr(pc, "index_in", lookups)
+    assert alphabet.look_up(pa.array(asked))[1].tolist() == [counts.get(word, -1) for word in asked]
+    assert sum(len(call.args[1]) for call in lookups.call_args_list) < len(counts) / 10
+    assert alphabet.look_up(pa.array([], pa.string()))[1].tolist() == []
