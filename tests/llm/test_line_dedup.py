@@ -2,12 +2,13 @@
 
 from collections import defaultdict
 from hashlib import sha256
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelworks.llm import bloom, queries, sql
+from reelworks.llm import bloom, line_dedup, queries, sql
 from reelworks.llm.line_dedup import drop_repeated_lines
 from reelworks.llm.tasks import prepare
 from tests.compare import assert_matches_sql, assert_rows
@@ -61,6 +62,18 @@ def test_a_filter_that_is_too_large_to_broadcast_is_never_fetched(spark, monkeyp
     assert_rows(drop_repeated_lines(documents(spark, ROWS)), expected)
 
 
+@pytest.mark.parametrize("max_filter_bytes", [line_dedup.MAX_FILTER_BYTES, 0])
+def test_suspected_lines_travel_as_digests_however_long_they_are(spark, monkeypatch, max_filter_bytes):
+    joined = Mock(wraps=line_dedup.join_salted)
+    monkeypatch.setattr(line_dedup, "join_salted", joined)
+    passage = prose(2, 2_000)
+    rows = [*((doc_id, f"{passage}\n{passage} {doc_id % 2}") for doc_id in range(6)), (None, passage), *ODD_ROWS]
+    found = drop_repeated_lines(documents(spark, rows), max_filter_bytes=max_filter_bytes)
+    assert_rows(found, with_extras(row[:2] for row in plain_dedup(rows, min)))
+    suspects = joined.call_args.args[0]
+    assert {len(suspect.key) for suspect in suspects.collect()} == {sha256().digest_size}
+
+
 def test_merged_filters_hold_every_repeat_and_few_others(spark):
     singles, within, across = np.split(np.random.default_rng(0).integers(2**64, size=150_000, dtype="u8"), 3)
     filters = bloom.Filters.for_hashes(250_000)
