report_as_known_at: join corrections once, not once per time

Symptom: report_as_known_at wrote and read 27 MB of shuffle for 0.06 GB of input, and more for every further time asked for.
Evidence: corrections and film rows were both repeated per time before they were grouped and joined; 190,000 corrections became 243,000 shuffled rows (7.0 MB), and a join too large to broadcast would shuffle the repeated film rows too.
Fix: reduce the corrections to one row per month and film with a figure for each time, join that to the film rows that some time covers, and repeat the rows only afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 413 -> 351 s, shuffle 1.06 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 310 -> 170 MB; at 6 GB of input CPU 1110 -> 793 s, shuffle 6.37 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.38 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 520 -> 688 MB; with hot keys, at 1 GB of input CPU 374 -> 348 s, shuffle 1.07 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 344 -> 203 MB.

@@ -4,6 +4,8 @@ Of several figures for one film and month, the one sent last holds; then that of
 id; then the last in its list. Null is a figure like any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,10 @@ def correction_pairs(batches: DataFrame) -> DataFrame:
     return pairs.where(F.col("movie_id").isNotNull()).select(*FILM_MONTH, *PRECEDENCE, "revenue")
 
 
-def prevailing_pair() -> Column:
-    """Aggregate over pairs: the one that holds, as a struct."""
-    return F.max(F.struct(*PRECEDENCE, "revenue"))
+def prevailing_pair(time: Column | None = None) -> Column:
+    """Aggregate over pairs: the one that holds, or that held at ``time``, as a struct."""
+    pair = F.struct(*PRECEDENCE, "revenue")
+    return F.max(pair if time is None else F.when(F.col("sent_at") <= time, pair))
 
 
 def latest_corrections(batches: DataFrame) -> DataFrame:
@@ -31,10 +34,18 @@ def latest_corrections(batches: DataFrame) -> DataFrame:
     return prevailing_figures(correction_pairs(batches))
 
 
-def prevailing_figures(pairs: DataFrame, *by: str) -> DataFrame:
-    """The ``revenue`` that holds among the pairs of each ``partition_month`` and ``id``, and of each ``by``."""
-    latest = pairs.groupBy(*by, *FILM_MONTH).agg(prevailing_pair()["revenue"].alias("revenue"))
-    return latest.withColumnRenamed("movie_id", "id")
+def prevailing_figures(pairs: DataFrame, times: Sequence[Column] | None = None) -> DataFrame:
+    """The ``revenue`` that holds among the pairs of each ``partition_month`` and ``id``.
+
+    With ``times``, a list of ``figures`` takes its place. For each time it has a struct of the ``revenue`` that
+    held then, which may be null, or no struct if nothing had been sent yet.
+    """
+    if times is None:
+        held = prevailing_pair()["revenue"].alias("revenue")
+    else:
+        figures = F.array(*(prevailing_pair(time).dropFields(*PRECEDENCE) for time in times))
+        held = figures.cast("array<struct<revenue bigint>>").alias("figures")
+    return pairs.groupBy(*FILM_MONTH).agg(held).withColumnRenamed("movie_id", "id")
 
 
 def revenue_periods(batches: DataFrame) -> DataFrame:

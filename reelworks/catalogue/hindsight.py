@@ -1,9 +1,9 @@
 """The genre and year report as it stood at earlier times, to explain figures that have since changed."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.catalogue import cleaning
@@ -17,12 +17,30 @@ def reports_known_at(films: DataFrame, genres: DataFrame, batches: DataFrame, ti
 
     Times are in UTC, without a zone. ``films`` holds the uncorrected revenue. All times share the same scans.
     """
-    listed = F.lit(sorted({time.isoformat() for time in times})).cast("array<timestamp_ntz>")
-    known_at = F.col("known_at")
-    sent = correction_pairs(batches).withColumn("known_at", F.explode(listed)).where(F.col("sent_at") <= known_at)
-    ended = films.withColumn("known_at", F.explode(listed)).where(F.col("partition_month") < F.trunc(known_at, "month"))
-    figures = Lookup.of(prevailing_figures(sent, "known_at"))
-    corrected = update_from(ended, figures, ["known_at", "partition_month", "id"], "revenue")
+    listed = [F.lit(text).cast("timestamp_ntz") for text in sorted({time.isoformat() for time in times})]
+    corrected = _films_known_at(films, batches, listed)
     rows = cleaning.genre_rows(corrected, genres, cleaning.first_year(min(times, default=datetime.max)), "known_at")
-    is_recent = F.col("release_year") >= F.year(known_at) - cleaning.TRAILING_YEARS
-    return genre_year_report(rows.where(is_recent), "known_at")
+    return genre_year_report(rows, "known_at")
+
+
+def _films_known_at(films: DataFrame, batches: DataFrame, times: Sequence[Column]) -> DataFrame:
+    """Each film row once per time, ``known_at``, whose report covers it, with the revenue that held then.
+
+    Rows are joined to their corrections before they are repeated, so further times add no rows to the join.
+    """
+    listed = F.array(*times).cast("array<timestamp_ntz>")
+    sent = correction_pairs(batches).where(F.col("sent_at") <= F.array_max(listed))
+    covered = films.where(F.array_contains(F.array(*map(_is_covered, times)), True)).withColumn("figures", F.lit(None))
+    figure = F.get("figures", "time_index")
+    return (
+        update_from(covered, Lookup.of(prevailing_figures(sent, times)), ["partition_month", "id"], "figures")
+        .select("*", F.posexplode(listed).alias("time_index", "known_at"))
+        .where(_is_covered(F.col("known_at")))
+        .withColumn("revenue", F.when(figure.isNull(), F.col("revenue")).otherwise(figure["revenue"]))
+    )
+
+
+def _is_covered(time: Column) -> Column:
+    """Whether, at ``time``, a film row's month had ended and its release year was recent."""
+    is_recent = F.year("release_date") >= F.year(time) - cleaning.TRAILING_YEARS
+    return (F.col("partition_month") < F.trunc(time, "month")) & is_recent
