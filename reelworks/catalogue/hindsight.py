report_as_known_at: shuffle each film id once for all times

Symptom: report_as_known_at still wrote and read 23 MB of shuffle for 0.06 GB of input.
Evidence: counting distinct films shuffled every id once per time, genre and year (1.29 million rows, 19 MB), although most films count at several of the times.
Fix: group ids by genre and year alone, gather the times that hold them with bit_or, and count per time after the shuffle; a single time or more than 63 keep the plain count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 413 -> 351 s, shuffle 1.06 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 310 -> 170 MB; at 6 GB of input CPU 1110 -> 793 s, shuffle 6.37 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.38 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 520 -> 688 MB; with hot keys, at 1 GB of input CPU 374 -> 348 s, shuffle 1.07 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 344 -> 203 MB.

@@ -20,7 +20,7 @@ def reports_known_at(films: DataFrame, genres: DataFrame, batches: DataFrame, ti
     listed = [F.lit(text).cast("timestamp_ntz") for text in sorted({time.isoformat() for time in times})]
     corrected = _films_known_at(films, batches, listed)
     rows = cleaning.genre_rows(corrected, genres, cleaning.first_year(min(times, default=datetime.max)), "known_at")
-    return genre_year_report(rows, "known_at")
+    return genre_year_report(rows, "known_at", versions=listed)
 
 
 def _films_known_at(films: DataFrame, batches: DataFrame, times: Sequence[Column]) -> DataFrame:

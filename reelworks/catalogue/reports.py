@@ -83,25 +83,55 @@ def with_logarithms(titles: DataFrame) -> DataFrame:
     return titles.where(F.col("popularity") > 0).withColumns({"x": F.ln("popularity"), "y": F.ln("revenue")})
 
 
-def with_film_counts(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+def with_film_counts(
+    rows: DataFrame, keys: Sequence[str], *figures: Column, versions: Sequence[Column] = ()
+) -> DataFrame:
     """Each group's numeric ``figures``, and then ``nb_films``, its number of distinct ids.
 
     In one aggregation, every distinct id would drag all the figures' partial sums through the shuffle.
     Apart, the figures shrink to a row per group and task, and only keys and ids are shuffled.
+
+    If the first key tells versions of the same films apart, list each of its values once as ``versions``; none
+    may be null. The result is the same, but up to ``MASK_BITS`` versions share one shuffled row per id.
     """
     groups = rows.groupBy(*keys)
-    parts = groups.agg(*figures).unionByName(groups.agg(F.count_distinct("id").alias("nb_films")), True)
+    if 1 < len(versions) <= MASK_BITS:
+        counts = _count_across(rows, keys, versions)
+    else:
+        counts = groups.agg(F.count_distinct("id").alias("nb_films"))
+    parts = groups.agg(*figures).unionByName(counts, True)
     return parts.groupBy(*keys).agg(*(F.max(name).alias(name) for name in parts.columns[len(keys) :]))
 
 
-def genre_year_report(rows: DataFrame, *by: str) -> DataFrame:
-    """Means, distinct films and the correlation of popularity and revenue per genre and year, and per ``by``."""
+def _count_across(rows: DataFrame, keys: Sequence[str], versions: Sequence[Column]) -> DataFrame:
+    """Each group's ``nb_films``, from one row per id and other keys, with a bit for each version that holds it.
+
+    Unlike a column per version, this state keeps a task's memory the same however many versions there are.
+    """
+    version, *others = keys
+    bits = F.map_from_arrays(F.array(*versions), F.lit([2**place for place in range(len(versions))]))
+    return (
+        rows.groupBy(*others, "id")
+        .agg(F.bit_or(bits[F.col(version)]).alias("gathered"))
+        .select("*", F.explode(bits).alias(version, "bit"))
+        .where(F.col("gathered").bitwiseAND(F.col("bit")) != 0)
+        .groupBy(*keys)
+        .agg(F.count("id").alias("nb_films"))
+    )
+
+
+def genre_year_report(rows: DataFrame, *by: str, versions: Sequence[Column] = ()) -> DataFrame:
+    """Means, distinct films and the correlation of popularity and revenue per genre and year, and per ``by``.
+
+    ``versions`` may list the values of the first ``by``, as for ``with_film_counts``.
+    """
     return with_film_counts(
         rows,
         [*by, *GENRE_YEAR],
         F.avg("popularity").alias("avg_popularity"),
         F.avg("revenue").alias("avg_revenue"),
         pearson("popularity", "revenue").alias("popularity_revenue_correlation"),
+        versions=versions,
     ).select(*by, *GENRE_YEAR_REPORT)
 
 
