@@ -1,5 +1,6 @@
 """Line dedup against plain Python, and its Bloom filters."""
 
+import re
 from collections import defaultdict
 from hashlib import sha256
 from unittest.mock import Mock
@@ -11,7 +12,7 @@ import pytest
 from reelworks.llm import bloom, line_dedup, queries, sql
 from reelworks.llm.line_dedup import drop_repeated_lines
 from reelworks.llm.tasks import prepare
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.llm.corpus import ODD_ROWS, documents, lower, prose, stored_rows, with_extras
 
 LICENCE, FOUR_TIMES = "This line stands in a great many documents, alas.", prose(1, 10)
@@ -74,6 +75,12 @@ def test_suspected_lines_travel_as_digests_however_long_they_are(spark, monkeypa
     assert {len(suspect.key) for suspect in suspects.collect()} == {sha256().digest_size}
 
 
+def test_suspects_meet_the_repeated_keys_without_a_sort_or_a_broadcast(spark, as_if_large):
+    plan = plan_of(drop_repeated_lines(documents(spark, ROWS)))
+    assert re.findall(r"(\w+Join)\nLeft keys \[2\]: \[key#", plan) == ["ShuffledHashJoin"]
+    assert "ShuffledHashJoin Inner BuildRight" in plan
+
+
 def test_merged_filters_hold_every_repeat_and_few_others(spark):
     singles, within, across = np.split(np.random.default_rng(0).integers(2**64, size=150_000, dtype="u8"), 3)
     filters = bloom.Filters.for_hashes(250_000)
